@@ -62,21 +62,27 @@ def previous_value(
 
 def ascending_rank(rows: DataFrame, column: str, by: Sequence[str], name: str) -> DataFrame:
     """Add ``name``: 1 plus the number of the group's rows with a lower non-null ``column``."""
+    rows = checkpoint(rows)
     ranks = _histogram(rows, column, by).select(*by, column, (F.col("_lower") + 1).alias(name))
     return lookup_join(rows, ranks, [*by, column], "left")
 
 
-def exact_median(rows: DataFrame, column: str, by: Sequence[str], name: str) -> DataFrame:
-    """One row per group that has values, with their median as the double ``name``.
+def summary_with_median(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
+    """Per group that has non-null values, their ``count``, ``sum``, ``max`` and exact ``median``.
 
     Spark's own ``median`` holds all distinct values of a group in the memory of one task.
     """
     histogram = _histogram(rows, column, by)
-    sizes = histogram.groupBy(*by).agg(F.sum("_equal").alias("_size"))
-    lower, equal = F.col("_lower"), F.col("_equal")
-    touches_middle = F.col("_size").between(2 * lower, 2 * (lower + equal))
-    middle = lookup_join(histogram, sizes, by).where(touches_middle)
-    return middle.groupBy(*by).agg(F.avg(F.col(column).cast("double")).alias(name))
+    value, lower, equal = F.col(column), F.col("_lower"), F.col("_equal")
+    totals = histogram.groupBy(*by).agg(
+        F.sum(equal).alias("count"), F.sum(value * equal).alias("sum"), F.max(value).alias("max")
+    )
+    return (
+        lookup_join(histogram, totals, by)
+        .where(F.col("count").between(2 * lower, 2 * (lower + equal)))
+        .groupBy(*totals.columns)
+        .agg(F.avg(value.cast("double")).alias("median"))
+    )
 
 
 def _histogram(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:

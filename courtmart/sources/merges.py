@@ -9,7 +9,7 @@ replacement that was cut short.
 import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from courtmart import storage
@@ -18,6 +18,19 @@ from courtmart.sources.tables import Table
 from courtmart.sources.warehouse import Warehouse
 
 
+def shard_of(warehouse: Warehouse, table: Table, *key: str) -> Column:
+    """The partition of a row in a table that has no natural one: a hash of its ``key``.
+
+    The number of shards is the session's number of shuffle partitions on first use. It is kept
+    with the table, since a row must always be looked for in the same shard.
+    """
+    spark, note = warehouse.spark, f"{warehouse.path(table)}/_shards"
+    if not (shards := storage.read_note(spark, note)):
+        shards = spark.conf.get("spark.sql.shuffle.partitions")
+        storage.write_note(spark, note, shards)
+    return F.pmod(F.xxhash64(*key), F.lit(int(shards))).cast("int")
+
+
 def upsert(warehouse: Warehouse, table: Table, changes: DataFrame, key: Sequence[str]) -> None:
     """Replace the stored rows whose ``key`` occurs in ``changes`` and insert the other changes."""
 
