@@ -9,21 +9,17 @@ from courtmart import schemas
 from courtmart.functions.exact import MILLION, millionths
 from courtmart.functions.seasons import POST, REGULAR
 from courtmart.operators.ranking import top_per_group
-from courtmart.plans.silver.stat_lines import named_lines
+from courtmart.plans.silver.stat_lines import distinct_lines, named_lines
 from courtmart.sources.inputs import read_input, spread
 
 LEADER_MEASURES = ("pts", "reb", "ast", "stl", "blk")
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Typed lines without those that the site printed a second time."""
-    return lines.drop(*schemas.SOURCE_POSITION).distinct()
-
-
 def careers(stats: DataFrame) -> DataFrame:
     """Per player and phase: seasons, teams, games and averages weighted by games."""
     return (
-        distinct_lines(named_lines(stats))
+        distinct_lines(stats)
+        .where(F.col("player") != "")
         .groupBy("player", "season_phase")
         .agg(
             F.count_distinct("season").alias("season_count"),
@@ -58,7 +54,8 @@ def playoff_form(stats: DataFrame) -> DataFrame:
 
     scored = F.when((F.col("gp") > 0) & F.col("pts").isNotNull(), F.col("gp"))
     return (
-        distinct_lines(named_lines(stats))
+        distinct_lines(stats)
+        .where(F.col("player") != "")
         .withColumn("games", scored)
         .groupBy("player", "season")
         .agg(

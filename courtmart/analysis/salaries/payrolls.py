@@ -6,14 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtmart import schemas
-from courtmart.analysis.players.performance import distinct_lines
 from courtmart.analysis.salaries.history import main_contracts
 from courtmart.functions.exact import MILLION, millionths, rounded_quotient
 from courtmart.functions.seasons import REGULAR, season_from_range
 from courtmart.functions.values import MONEY, read_money
 from courtmart.operators.joins import lookup_join
 from courtmart.operators.ordered import ascending_rank, summary_with_median
-from courtmart.plans.silver.stat_lines import typed_lines
+from courtmart.plans.silver.stat_lines import distinct_lines
 from courtmart.sources.inputs import read_input, read_inputs, spread
 
 PAYROLL = "decimal(20,0)"
@@ -69,7 +68,7 @@ def finalist_payrolls(salaries: DataFrame, teams: DataFrame, seasons: DataFrame)
 
 def point_costs(stats: DataFrame, salaries: DataFrame) -> DataFrame:
     """What a regular-season point of each paid player cost, ranked per season from the cheapest."""
-    regular = typed_lines(stats).where(F.col("season_phase") == REGULAR)
+    regular = stats.where(F.col("season_phase") == REGULAR)
     scored = F.when((F.col("gp") > 0) & (F.col("pts") > 0), F.col("gp") * millionths(F.col("pts")))
     points = distinct_lines(regular).groupBy("player", "season").agg(F.sum(scored).alias("points"))
     cost = rounded_quotient(F.col("salary") * MILLION, F.col("points"), 2).cast("decimal(18,2)")

@@ -5,41 +5,43 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtmart.operators.joins import lookup_join
-from courtmart.operators.ordered import previous_value
+from courtmart.operators.scans import LAST, Scan, per_group
 
 
-def changed_rows(
-    snapshots: DataFrame, tracked: str, by: Sequence[str], order_by: Sequence[str]
-) -> DataFrame:
-    """The snapshots whose ``tracked`` value differs from the previous one, neither being null."""
-    compared = previous_value(snapshots, tracked, by, order_by, "_previous")
-    return compared.where(F.col(tracked) != F.col("_previous")).drop("_previous")
-
-
-def versions_between_changes(
+def versions(
     snapshots: DataFrame,
-    changes: DataFrame,
     key: str,
     period: str,
-    attributes: Sequence[str],
+    tracked: str,
+    carried: Sequence[str],
+    position: Sequence[str],
+    compared_within: Sequence[str] = (),
     aggregates: Sequence[Column] = (),
 ) -> DataFrame:
     """Collapse snapshots into versions valid from ``start_<period>`` to ``end_<period>``.
 
-    Each period in which ``changes`` has a row of a key begins a new run of that key. Snapshots of
-    one run with equal ``attributes`` form a version, so missing periods are bridged, and versions
-    overlap if an attribute comes back within a run.
+    A snapshot is a change if its ``tracked`` value and that of the previous snapshot with the same
+    ``key`` and ``compared_within`` columns are both non-null and differ; ``position`` orders the
+    snapshots of one period. A period with a change begins a new run of its key. The snapshots of a
+    run that agree in the ``tracked`` and ``carried`` columns form a version. So missing periods
+    are bridged, and versions overlap if a carried value comes back within a run.
     """
-    change_periods = changes.groupBy(key).agg(F.collect_set(period).alias("_changes"))
-    run = F.array_max(F.filter("_changes", lambda changed: changed <= F.col(period)))
-    return (
-        lookup_join(snapshots, change_periods, [key], "left")
-        .withColumn("_run", run)
-        .groupBy(key, *attributes, "_run")
-        .agg(*_validity(period), *aggregates)
-        .drop("_run")
-    )
+
+    def collapse(rows: DataFrame, scan: Scan) -> DataFrame:
+        compared = scan(rows, LAST, F.struct(tracked), [key, *compared_within], [period, *position])
+        steady = F.coalesce(F.col(tracked) == F.col("_before")[tracked], F.lit(True))
+        # A run is named after the period that began it. Changes sort first within their period,
+        # so that all of its snapshots get the new name.
+        begun = F.when(~F.col("_steady"), F.col(period))
+        flagged = compared.withColumn("_steady", steady).drop("_before")
+        return (
+            scan(flagged, LAST, begun, [key], [period, "_steady", *position])
+            .groupBy(key, *carried, tracked, F.coalesce(begun, "_before").alias("_run"))
+            .agg(*_validity(period), *aggregates)
+            .drop("_run")
+        )
+
+    return per_group(snapshots, [key], collapse)
 
 
 def unbroken_runs(rows: DataFrame, by: Sequence[str], period: str, ordinal: Column) -> DataFrame:

@@ -17,13 +17,15 @@ def lookup_join(
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and no later
     step relies on the join's partitioning. That rules out the most common case, a join next to an
-    aggregation on the same keys. Comparing the keys as one struct gives the join shuffles of its
-    own. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``; null keys match nothing.
+    aggregation on the same keys. Leading with a hash of the keys gives the join shuffles of its own,
+    and a number to sort by. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``; each key
+    must have the same type on both sides.
     """
-    key = F.struct(*on)
-    values = [name for name in lookup.columns if name not in on]
-    keyed = lookup.dropna(subset=list(on)).select(key.alias("_lookup_key"), *values)
-    return rows.join(keyed, key == F.col("_lookup_key"), how).drop("_lookup_key")
+    theirs = {name: f"_lookup_{name}" for name in on}
+    same_keys = [F.col(name) == F.col(their_name) for name, their_name in theirs.items()]
+    same_hash = F.xxhash64(*theirs) == F.xxhash64(*theirs.values())
+    joined = rows.join(lookup.withColumnsRenamed(theirs), [same_hash, *same_keys], how)
+    return joined.drop(*theirs.values())
 
 
 def key_array_join(rows: DataFrame, keys: str, dimension: DataFrame, key: str) -> DataFrame:

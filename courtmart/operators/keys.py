@@ -37,7 +37,7 @@ def partitioned_key(
     over several tasks, and can be written without another shuffle.
     """
     bucket = F.pmod(F.xxhash64(*identity), F.lit(2**BUCKET_BITS))
-    ordinal = F.row_number().over(Window.partitionBy(*partition_by, "_bucket").orderBy(*identity))
-    key = F.xxhash64(*partition_by).bitwiseXOR(F.shiftleft("_bucket", ORDINAL_BITS) + ordinal)
-    bucketed = rows.withColumn("_bucket", bucket).repartitionByRange(*partition_by, "_bucket")
-    return bucketed.withColumn(name, key).drop("_bucket")
+    prefix = F.xxhash64(*partition_by).bitwiseXOR(F.shiftleft(bucket, ORDINAL_BITS))
+    ordinal = F.row_number().over(Window.partitionBy("_prefix").orderBy(*identity))
+    grouped = rows.withColumn("_prefix", prefix).repartitionByRange("_prefix")
+    return grouped.withColumn(name, F.col("_prefix").bitwiseXOR(ordinal)).drop("_prefix")

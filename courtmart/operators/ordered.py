@@ -1,63 +1,47 @@
-"""Order-dependent operators for groups of any size.
+"""Numbering, filling, ranking and medians that never sort a large group in one task."""
 
-A window function sends a whole group to one task. Here the rows are cut into contiguous slices of
-the sort order, each slice is scanned on its own, and a group that runs over several slices is
-continued from one summary row per slice. The slices are checkpointed, so these operators start a
-Spark job when called.
-"""
+from collections.abc import Sequence
+from itertools import accumulate
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtmart.operators.joins import lookup_join
+from courtmart.operators.scans import LAST, SUM, Scan, per_group
 from courtmart.storage import checkpoint
 
+# monotonically_increasing_id keeps a row's place within its partition in the low 33 bits.
+PLACE_MASK = 2**33 - 1
 
-def sum_before(
-    rows: DataFrame, value: Column, by: Sequence[str], order_by: Sequence[str], name: str
-) -> DataFrame:
-    """Add ``name``: the sum of ``value`` over the group's earlier rows, 0 on its first."""
-    scanned = _scan(rows, value, by, order_by, running=F.sum, summary=F.sum("_value"))
-    total = F.coalesce("_within", F.lit(0)) + F.coalesce("_carried", F.lit(0))
-    return scanned.select(*rows.columns, total.alias(name))
 
+def dense_key(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
+    """Add ``name``: the numbers 1 to n in the order of ``order_by``, which must be unique.
 
-def last_before(
-    rows: DataFrame, value: Column, by: Sequence[str], order_by: Sequence[str], name: str
-) -> DataFrame:
-    """Add ``name``: the nearest non-null ``value`` among the group's earlier rows."""
-    scanned = _scan(
-        rows,
-        value,
-        by,
-        order_by,
-        running=lambda column: F.last(column, ignorenulls=True),
-        summary=F.max_by("_value", F.when(F.col("_value").isNotNull(), F.struct(*order_by))),
+    The rows are sorted into partitions and numbered within each. Only one count per partition is
+    collected, to say where its numbers start.
+    """
+    place = F.monotonically_increasing_id().bitwiseAND(PLACE_MASK)
+    numbered = checkpoint(
+        rows.orderBy(*order_by).withColumns({"_slice": F.spark_partition_id(), "_place": place})
     )
-    return scanned.select(*rows.columns, F.coalesce("_within", "_carried").alias(name))
-
-
-def dense_key(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
-    """Add ``name``: the numbers 1 to n in the order of ``order_by``, which must be unique."""
-    return sum_before(rows, F.lit(1), [], order_by, name).withColumn(name, F.col(name) + 1)
+    sizes = dict(sorted(numbered.groupBy("_slice").count().collect()))
+    firsts = list(accumulate(sizes.values(), initial=1))[:-1]
+    starts = pa.table({"_slice": pa.array(list(sizes), "int32"), "_first": pa.array(firsts, "int64")})
+    keyed = numbered.join(rows.sparkSession.createDataFrame(starts), "_slice")
+    return keyed.select(*rows.columns, (F.col("_first") + F.col("_place")).alias(name))
 
 
 def forward_fill(
     rows: DataFrame, column: str, by: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:
     """Replace each null in ``column`` by the nearest earlier value of the same group."""
-    filled = last_before(rows, F.col(column), by, order_by, "_earlier")
-    return filled.withColumn(column, F.coalesce(column, "_earlier")).drop("_earlier")
 
+    def fill(groups: DataFrame, scan: Scan) -> DataFrame:
+        scanned = scan(groups, LAST, F.col(column), by, order_by)
+        return scanned.withColumn(column, F.coalesce(column, "_before")).drop("_before")
 
-def previous_value(
-    rows: DataFrame, column: str, by: Sequence[str], order_by: Sequence[str], name: str
-) -> DataFrame:
-    """Add ``name``: the ``column`` of the group's previous row, like ``lag``."""
-    lagged = last_before(rows, F.struct(column), by, order_by, name)
-    return lagged.withColumn(name, F.col(name)[column])
+    return per_group(rows, by, fill)
 
 
 def ascending_rank(rows: DataFrame, column: str, by: Sequence[str], name: str) -> DataFrame:
@@ -87,35 +71,10 @@ def summary_with_median(rows: DataFrame, column: str, by: Sequence[str]) -> Data
 
 def _histogram(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     """Per group and distinct value, how many rows are ``_equal`` to it and how many ``_lower``."""
-    counts = rows.dropna(subset=[column]).groupBy(*by, column).agg(F.count("*").alias("_equal"))
-    return sum_before(counts, F.col("_equal"), by, [column], "_lower")
 
+    def cumulate(groups: DataFrame, scan: Scan) -> DataFrame:
+        scanned = scan(groups, SUM, F.col("_equal"), by, [column])
+        return scanned.withColumnRenamed("_before", "_lower").fillna(0, "_lower")
 
-def _scan(
-    rows: DataFrame,
-    value: Column,
-    by: Sequence[str],
-    order_by: Sequence[str],
-    running: Callable[[str], Column],
-    summary: Column,
-) -> DataFrame:
-    """Aggregate earlier rows: those ``_within`` the slice, and those ``_carried`` into it."""
-    # Range bounds come from a random sample; the checkpoint fixes them for both readers below.
-    sliced = checkpoint(
-        rows.repartitionByRange(*by, *order_by).withColumn("_slice", F.spark_partition_id())
-    ).withColumn("_value", value)
-
-    earlier = (Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy("_slice", *by).orderBy(*order_by).rowsBetween(*earlier)
-    earlier_slices = Window.partitionBy(*by).orderBy("_slice").rowsBetween(*earlier)
-    piece = F.struct("_slice", *by)
-    carried = (
-        sliced.groupBy("_slice", *by)
-        .agg(summary.alias("_value"))
-        .select(piece.alias("_piece"), running("_value").over(earlier_slices).alias("_carried"))
-        .where(F.col("_carried").isNotNull())
-    )
-    # Only the first group of a slice can have begun earlier: at most one row per shuffle partition.
-    return sliced.withColumn("_within", running("_value").over(earlier_rows)).join(
-        F.broadcast(carried), piece == F.col("_piece"), "left"
-    )
+    counts = rows.dropna(subset=[column]).groupBy(*by, column).agg(F.count("*").alias("_equal"))
+    return per_group(checkpoint(counts), by, cumulate)

@@ -12,7 +12,7 @@ from courtmart.functions.values import (
     read_money,
     read_whole_number,
 )
-from courtmart.operators.history import changed_rows, versions_between_changes
+from courtmart.operators.history import versions
 from courtmart.operators.keys import position_key
 from courtmart.operators.ordered import dense_key, forward_fill
 from courtmart.plans.jobs import Job, run_alone
@@ -73,24 +73,23 @@ def salary_dimension(salaries: DataFrame) -> DataFrame:
     """
     snapshots = salaries.select(
         *schemas.SOURCE_POSITION,
+        before_comma(F.col("player_pos")).alias("player"),
         "player_pos",
         "team",
         "salary",
         season_from_range(F.col("season")).alias("season"),
     ).where(F.col("season").isNotNull())
-    changes = changed_rows(
-        snapshots.drop("team"), "salary", ["player_pos"], ["season", *schemas.SOURCE_POSITION]
-    )
-    player = before_comma(F.col("player_pos"))
-    versions = versions_between_changes(
-        snapshots.withColumn("player", player),
-        changes.withColumn("player", player),
+    collapsed = versions(
+        snapshots,
         key="player",
         period="season",
-        attributes=["team", "salary"],
+        tracked="salary",
+        carried=["team"],
+        position=list(schemas.SOURCE_POSITION),
+        compared_within=["player_pos"],
         aggregates=[F.min(position_key()).alias("salary_sk")],
     )
-    return versions.select(
+    return collapsed.select(
         "salary_sk",
         "player",
         "team",

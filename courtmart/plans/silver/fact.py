@@ -6,14 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtmart import schemas
-from courtmart.functions.names import player_of, team_code_of
 from courtmart.functions.seasons import REGULAR
 from courtmart.operators.intervals import endpoint_join
 from courtmart.operators.joins import key_array_join, lookup_join, valid_in_periods
 from courtmart.operators.keys import partitioned_key, position_key
 from courtmart.plans.jobs import Job, build_from_raw
 from courtmart.plans.silver import dimensions
-from courtmart.plans.silver.stat_lines import typed_measure
+from courtmart.plans.silver.stat_lines import pack_cells, read_cells, unpack_cells
 from courtmart.sources.tables import Table
 from courtmart.sources.warehouse import Warehouse
 
@@ -52,13 +51,13 @@ def fact_rows(
             "injury_days": F.coalesce(F.when(is_regular, F.col("injury_days")), F.lit(0)),
         }
     )
-    return gated.withColumns(
+    counted = gated.withColumns(
         {
             "award_count": F.coalesce(F.array_size("award_sks"), F.lit(0)),
             "injury_count": F.coalesce(F.array_size("injury_sks"), F.lit(0)),
-            **{name: typed_measure(name) for name in schemas.MEASURES},
         }
-    ).select(*schemas.FACT_STATS.columns)
+    )
+    return unpack_cells(read_cells(counted)).select(*schemas.FACT_STATS.columns)
 
 
 def injury_bridge(fact: DataFrame, injuries: DataFrame) -> DataFrame:
@@ -69,15 +68,10 @@ def injury_bridge(fact: DataFrame, injuries: DataFrame) -> DataFrame:
 
 def _merged_lines(stats: DataFrame, teams: DataFrame) -> DataFrame:
     """The raw lines with their team key; lines printed alike become one that counts its copies."""
-    named = stats.withColumns(
-        {
-            "player": player_of(F.col("player_team")),
-            "abbreviation": team_code_of(F.col("player_team")),
-        }
-    )
+    codes = teams.select(F.col("abbreviation").alias("team_code"), "team_sk")
     return (
-        lookup_join(named, teams.select("abbreviation", "team_sk"), ["abbreviation"], "left")
-        .groupBy("player", "team_sk", "rk", "pos", *schemas.MEASURES, *schemas.PERIOD)
+        lookup_join(pack_cells(stats), codes, ["team_code"], "left")
+        .groupBy("player", "team_sk", "pos", "counts", "rates", *schemas.PERIOD)
         .agg(F.count("*").alias("copies"), F.min(position_key()).alias("first_position"))
     )
 

@@ -9,26 +9,56 @@ from courtmart.functions.values import read_number, read_whole_number
 from courtmart.operators.joins import lookup_join
 from courtmart.sources.inputs import read_input
 
-
-def typed_measure(name: str) -> Column:
-    """A measure read from its raw text; null where that is unreadable."""
-    read = read_whole_number if schemas.MEASURES[name] == "int" else read_number
-    return read(F.col(name)).alias(name)
+COUNTS = ["rk", *(name for name, kind in schemas.MEASURES.items() if kind == "int")]
+RATES = [name for name in schemas.MEASURES if name not in COUNTS]
 
 
 def typed_lines(stats: DataFrame) -> DataFrame:
     """Every raw line, repeats included, with the name split and the measures typed."""
+
+    def typed(name: str) -> Column:
+        return (read_whole_number if name in COUNTS else read_number)(F.col(name)).alias(name)
+
     return stats.select(
         *schemas.SOURCE_POSITION,
-        read_whole_number(F.col("rk")).alias("rk"),
-        player_of(F.col("player_team")).alias("player"),
-        team_code_of(F.col("player_team")).alias("team_code"),
+        typed("rk"),
+        *_player_and_team_code(),
         "pos",
-        *map(typed_measure, schemas.MEASURES),
+        *map(typed, schemas.MEASURES),
         *schemas.PERIOD,
     )
 
 
+def pack_cells(stats: DataFrame) -> DataFrame:
+    """The raw lines with the name split and the numeric cells in two arrays, ``counts`` and ``rates``.
+
+    This is the form for jobs that need every cell: a shuffle copies an array whole, and one small
+    loop reads it, where twenty columns would each get generated code of their own.
+    """
+    arrays = [F.array(*COUNTS).alias("counts"), F.array(*RATES).alias("rates")]
+    return stats.select(
+        *schemas.SOURCE_POSITION, *_player_and_team_code(), "pos", *arrays, *schemas.PERIOD
+    )
+
+
+def read_cells(packed: DataFrame) -> DataFrame:
+    """Turn the packed texts into numbers, null where unreadable."""
+    counts, rates = F.transform("counts", read_whole_number), F.transform("rates", read_number)
+    return packed.withColumns({"counts": counts, "rates": rates})
+
+
+def unpack_cells(packed: DataFrame) -> DataFrame:
+    """Give each packed cell its column again."""
+    counts = (f"counts[{index}] AS {name}" for index, name in enumerate(COUNTS))
+    rates = (f"rates[{index}] AS {name}" for index, name in enumerate(RATES))
+    return packed.selectExpr("* EXCEPT (counts, rates)", *counts, *rates)
+
+
+def distinct_lines(stats: DataFrame) -> DataFrame:
+    """The typed lines without their source position, and so without those printed twice."""
+    return unpack_cells(read_cells(pack_cells(stats)).drop(*schemas.SOURCE_POSITION).distinct())
+
+
 def named_lines(stats: DataFrame) -> DataFrame:
     """The typed lines that name a player."""
     return typed_lines(stats).where(F.col("player") != "")
@@ -42,3 +72,8 @@ def with_team_name(lines: DataFrame, teams: DataFrame) -> DataFrame:
 def stats_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The input folder's stat lines, typed."""
     return typed_lines(read_input(spark, data_dir, schemas.PLAYER_STATS))
+
+
+def _player_and_team_code() -> list[Column]:
+    name = F.col("player_team")
+    return [player_of(name).alias("player"), team_code_of(name).alias("team_code")]
