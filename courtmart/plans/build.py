@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtmart import schemas, storage
-from courtmart.plans.bronze import lists, page_loads
+from courtmart.plans.bronze import audit, lists, page_loads
 from courtmart.plans.gold import marts
 from courtmart.plans.jobs import Job, downstream_of, run_jobs
 from courtmart.plans.silver import dimensions, fact
@@ -15,6 +15,14 @@ from courtmart.sources.tables import Table
 from courtmart.sources.warehouse import Warehouse
 
 JOBS = (*lists.JOBS, *page_loads.JOBS, *dimensions.JOBS, *fact.JOBS, *marts.JOBS)
+# Jobs that no mart depends on; they run only when asked for.
+OPTIONAL_JOBS = (
+    page_loads.PAYROLL_LOAD,
+    audit.QUARANTINE_JOB,
+    audit.LOAD_AUDIT_JOB,
+    dimensions.PLAYERS_JOB,
+    fact.BRIDGE_JOB,
+)
 INPUTS = (schemas.CSV_FILES, schemas.PAGE_FETCHES)
 
 
@@ -61,7 +69,7 @@ def build_warehouse(
     log = BuildLog(warehouse.mount(data_dir, *INPUTS))
     finished = log.finished() if resume else {}
     due = [job for job in jobs if job.name not in finished]
-    stale = downstream_of([job.table for job in due], JOBS)
+    stale = downstream_of([job.table for job in due], (*JOBS, *OPTIONAL_JOBS))
     due = [job for job in jobs if job in due or job in stale]
     attempt = log.begin_attempt([*due, *stale])
     run_jobs(warehouse, due, on_finished=lambda job: log.record(job, attempt))

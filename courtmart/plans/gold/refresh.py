@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from courtmart import schemas
 from courtmart.plans.bronze.reloads import latest_pulls
-from courtmart.plans.gold.marts import build_marts, team_averages
+from courtmart.plans.gold.marts import JOBS, build_marts, team_averages
+from courtmart.plans.jobs import run_jobs
 from courtmart.plans.silver.fact import FACT_JOB
 from courtmart.sources.inputs import read_input
 from courtmart.sources.warehouse import Warehouse
@@ -30,6 +31,14 @@ def refresh_seasons(warehouse: Warehouse, reloaded_lines: DataFrame) -> list[str
     return seasons
 
 
+def apply_pulls(warehouse: Warehouse, pulls: DataFrame) -> None:
+    """Carry corrected pulls through a built warehouse, from the raw table to every mart."""
+    reloaded_lines = latest_pulls(pulls)
+    warehouse.load_batch(schemas.PLAYER_STATS, reloaded_lines)
+    if refresh_seasons(warehouse, reloaded_lines):
+        run_jobs(warehouse, [job for job in JOBS if job.table is not schemas.TEAM_BASIC_STATS])
+
+
 def marts_refresh_after_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team mart after the delivered pulls, saying which seasons were ``refreshed``."""
     warehouse = build_marts(spark, data_dir, schemas.TEAM_BASIC_STATS)

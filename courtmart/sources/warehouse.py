@@ -94,6 +94,13 @@ class Warehouse:
         written = self._insert(table, _by_partition(rows, table), overwrite=True)
         logger.info("%s: replaced with %d rows", table, written)
 
+    def create_as(self, layer: str, name: str, rows: DataFrame) -> Table:
+        """Create or replace a table whose schema is that of a query, and return its declaration."""
+        table = Table(layer, name, dict(rows.dtypes))
+        self.recreate(table)
+        self.replace(table, rows)
+        return table
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows as new files, leaving the earlier files as they are."""
         written = self._insert(table, _by_partition(rows, table), overwrite=False)
