@@ -1,6 +1,6 @@
-"""One typed table over both salary sites."""
+"""The two salary sites side by side."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtmart import schemas
@@ -29,9 +29,31 @@ def combined_salaries(salaries: DataFrame, payroll: DataFrame) -> DataFrame:
     )
 
 
+def disagreements(combined: DataFrame) -> DataFrame:
+    """The players and seasons of ``combined_salaries`` whose top salary differs between the sites."""
+
+    def highest_on(layout: sites.Layout) -> Column:
+        return F.max(F.when(F.col("site") == layout.site, F.col("salary")))
+
+    return (
+        combined.groupBy("player", "season")
+        .agg(
+            highest_on(sites.SALARIES).alias("current_site_salary"),
+            highest_on(sites.PAYROLL).alias("older_site_salary"),
+        )
+        .withColumn("difference", F.col("current_site_salary") - F.col("older_site_salary"))
+        .where(F.col("difference") != 0)
+    )
+
+
 def salary_sources_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """The salaries on the folder's fetched pages of the current and the older site."""
     fetches = read_input(spark, data_dir, schemas.PAGE_FETCHES)
     return combined_salaries(
         current_rows(fetches, sites.SALARIES), current_rows(fetches, sites.PAYROLL)
     )
+
+
+def salary_source_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the two sites report different pay for the same player and season."""
+    return disagreements(salary_sources_union(spark, data_dir))

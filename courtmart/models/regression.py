@@ -1,6 +1,6 @@
 """Linear models, fitted by MLlib and handed back as native column expressions."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
@@ -14,25 +14,31 @@ RIDGE_PENALTY = 1e-4
 
 
 def fit_linear(training: DataFrame, label: Column, features: Sequence[Column]) -> Column:
-    """The least-squares prediction of ``label``; 0 if there is nothing to learn from."""
+    """The least-squares prediction of ``label``."""
     learner = LinearRegression(solver="normal", regParam=RIDGE_PENALTY)
-    return _fitted_score(learner, training, label, features)
+    return _fit(learner, training, label, features, link=lambda score: score)
 
 
 def fit_logistic(training: DataFrame, label: Column, features: Sequence[Column]) -> Column:
-    """The probability that ``label`` is true; one half if there is nothing to learn from."""
+    """The probability that ``label`` is true."""
     learner = LogisticRegression(regParam=RIDGE_PENALTY, tol=1e-4)
-    return 1 / (1 + F.exp(-_fitted_score(learner, training, label, features)))
+    return _fit(learner, training, label, features, link=lambda score: 1 / (1 + F.exp(-score)))
 
 
-def _fitted_score(
-    learner: Estimator, training: DataFrame, label: Column, features: Sequence[Column]
+def _fit(
+    learner: Estimator,
+    training: DataFrame,
+    label: Column,
+    features: Sequence[Column],
+    link: Callable[[Column], Column],
 ) -> Column:
+    """The fitted prediction. A label that never varies is predicted as it is, and no label as 0."""
     examples = training.select(
         label.cast("double").alias("label"), array_to_vector(F.array(*features)).alias("features")
     )
-    if examples.isEmpty():
-        return F.lit(0.0)
+    lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
+    if lowest == highest:
+        return F.lit(lowest or 0.0)
     model = learner.fit(examples)
     terms = (float(weight) * feature for weight, feature in zip(model.coefficients, features))
-    return sum(terms, F.lit(model.intercept))
+    return link(sum(terms, F.lit(model.intercept)))

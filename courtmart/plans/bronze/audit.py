@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtmart import schemas
+from courtmart.operators.joins import lookup_join
 from courtmart.plans.jobs import Job, run_alone
 from courtmart.sources.inputs import read_input
 from courtmart.sources.pages import read_pages
 from courtmart.sources.sites import LAYOUTS
 from courtmart.sources.tables import Table, text_columns
+from courtmart.storage import checkpoint
 
 # The row_idx under which a page that was rejected as a whole is listed.
 WHOLE_PAGE = -1
@@ -85,6 +87,26 @@ def header_variants(fetches: DataFrame) -> DataFrame:
     )
 
 
+def displaced_pages(fetches: DataFrame) -> DataFrame:
+    """The pages whose rows a later crawl erased without delivering that URL again.
+
+    A crawl replaces a partition whole, so one failed or rejected page of a refetch silently takes
+    its earlier rows out of the raw table. These URLs are the first to fetch again.
+    """
+    entry = ["site", "menu_text"]
+    loaded_on = F.when(F.size("records") > 0, F.col("crawl_date"))
+    urls = checkpoint(
+        read_pages(fetches, LAYOUTS)
+        .groupBy(*entry, "url")
+        .agg(
+            F.max(loaded_on).alias("last_loaded"),
+            F.max_by(F.size("records"), loaded_on).alias("rows_lost"),
+        )
+    )
+    current = urls.groupBy(*entry).agg(F.max("last_loaded").alias("current_crawl"))
+    return lookup_join(urls, current, entry).where(F.col("last_loaded") < F.col("current_crawl"))
+
+
 QUARANTINE_JOB = Job("page_quarantine", QUARANTINE, (schemas.PAGE_FETCHES,), rejects)
 LOAD_AUDIT_JOB = Job("load_audit", LOAD_AUDIT, (schemas.PAGE_FETCHES,), batch_outcomes)
 
@@ -102,3 +124,8 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_header_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column names that each site prints, showing where layouts drift."""
     return header_variants(read_input(spark, data_dir, schemas.PAGE_FETCHES))
+
+
+def pages_lost_on_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The URLs whose rows the folder's later crawls dropped from the raw tables."""
+    return displaced_pages(read_input(spark, data_dir, schemas.PAGE_FETCHES))

@@ -10,6 +10,7 @@ from courtmart.functions.values import read_number, read_whole_number
 from courtmart.operators.joins import valid_in_periods
 from courtmart.plans.silver.dimensions import salary_dimension
 from courtmart.plans.silver.fact import build_star_schema
+from courtmart.plans.silver.stat_lines import typed_lines
 from courtmart.sources.inputs import read_input, read_inputs, spread
 from courtmart.sources.tables import Table
 from courtmart.sources.warehouse import Warehouse
@@ -23,6 +24,17 @@ LINKS = (
     (schemas.DIM_INJURIES, "injury_sk", "injury_sks"),
 )
 
+# What must hold for any stat line. Pages round to tenths, which can shift the sum by 0.25.
+LINE_RULES = {
+    "field goals made within attempts": "fgm <= fga",
+    "threes made within attempts": "tpm <= tpa",
+    "free throws made within attempts": "ftm <= fta",
+    "threes within field goals": "tpm <= fgm",
+    "points add up": "abs(pts - (2 * fgm + tpm + ftm)) <= 0.25",
+    "double-doubles within games": "dd2 <= gp",
+    "triple-doubles within double-doubles": "td3 <= dd2",
+}
+
 
 def link_coverage(warehouse: Warehouse) -> DataFrame:
     """Per dimension, how many fact rows link to it and how many of its own rows go unused.
@@ -99,6 +111,23 @@ def value_profile(stats: DataFrame) -> DataFrame:
     )
 
 
+def rule_violations(stats: DataFrame) -> DataFrame:
+    """Per season and rule, how many lines have the values to be checked and how many break it.
+
+    A column that shifts on the site still reads as numbers, and shows up only here.
+    """
+    tallies = [
+        F.struct(
+            F.lit(rule).alias("rule"),
+            F.count(F.expr(holds)).alias("checked_lines"),
+            F.count_if(~F.expr(holds)).alias("violations"),
+        )
+        for rule, holds in LINE_RULES.items()
+    ]
+    per_season = typed_lines(stats).groupBy("season").agg(F.array(*tallies).alias("tallies"))
+    return per_season.select("season", F.inline("tallies"))
+
+
 def fact_link_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star schema and check the stored fact against the stored dimensions."""
     return link_coverage(build_star_schema(spark, data_dir, schemas.FACT_STATS))
@@ -113,3 +142,8 @@ def salary_version_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def stats_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values of the folder's stat lines would be lost by typing them."""
     return value_profile(spread(read_input(spark, data_dir, schemas.PLAYER_STATS)))
+
+
+def stat_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the folder's stat lines contradict themselves."""
+    return rule_violations(read_input(spark, data_dir, schemas.PLAYER_STATS))

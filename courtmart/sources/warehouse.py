@@ -4,6 +4,7 @@ import logging
 import uuid
 from collections.abc import Mapping
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -139,7 +140,7 @@ class Warehouse:
         self.spark.sql(
             f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION :folder", args={"folder": folder}
         )
-        found = self.spark.catalog.getDatabase(namespace).locationUri
+        found = unquote(self.spark.catalog.getDatabase(namespace).locationUri)
         if storage.qualified(self.spark, found) != folder:
             raise ValueError(f"The namespace {namespace} lies at {found}; choose another prefix.")
 
