@@ -88,9 +88,10 @@ def sliced_scan(
         .where(F.col("_carried").isNotNull())
         .select(F.struct(*piece).alias("_piece"), "_carried")
     )
+    one_task_each = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
     # Only the first group of a slice can have begun earlier: at most one row per shuffle partition.
     return (
-        sliced.withColumn("_within", fold.running().over(_earlier(piece, order_by)))
+        one_task_each.withColumn("_within", fold.running().over(_earlier(piece, order_by)))
         .join(F.broadcast(carried), F.struct(*piece) == F.col("_piece"), "left")
         .withColumn("_before", fold.combine(F.col("_carried"), F.col("_within")))
         .drop("_value", "_slice", "_piece", "_carried", "_within")
