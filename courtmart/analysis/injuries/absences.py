@@ -20,10 +20,8 @@ from courtmart.sources.inputs import read_input, read_inputs
 
 def continuous_absences(injuries: DataFrame) -> DataFrame:
     """Each player's overlapping, touching and repeated reports merged into unbroken absences."""
-    per_day = _per_start_day(
-        injuries, ["player"], F.count("*").alias("reports"), F.collect_set("injury").alias("types")
-    )
-    types = F.sort_array(F.array_distinct(F.flatten(F.collect_set("types"))))
+    per_day = _per_start_day(injuries, ["player", "injury"], F.count("*").alias("reports"))
+    types = F.sort_array(F.collect_set("injury"))
     totals = [F.sum("reports").alias("report_count"), types.alias("injury_types")]
     return merge_spans(per_day, ["player"], "injured_on", "returned", totals).select(
         "player",

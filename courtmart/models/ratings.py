@@ -6,7 +6,7 @@ a player's effect is a shrunken mean. Substituting that leaves a linear system i
 alone, which conjugate gradients solve in about ten passes. Both sets of effects stay in DataFrames.
 """
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtmart import schemas
@@ -56,7 +56,8 @@ def adjusted_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def _roster_effects(observations: DataFrame, penalty: float, max_error: float) -> DataFrame:
     """Solve for each roster's ``effect``. A player has at most one observation per roster."""
     # Held partitioned by player, the observations need no shuffle in any pass.
-    by_player = observations.repartition("player").sortWithinPartitions("player").persist()
+    splits = max(observations.rdd.getNumPartitions(), 1)
+    by_player = observations.repartition(splits, "player").sortWithinPartitions("player").persist()
     career = Window.partitionBy("player")
 
     def unexplained(value: str) -> Column:
@@ -74,26 +75,21 @@ def _roster_effects(observations: DataFrame, penalty: float, max_error: float) -
     ).withColumns({"effect": F.lit(0.0), "direction": residual / weight})
     try:
         while True:
-            images = (
+            state = scratch_table(
                 lookup_join(by_player, state, ROSTER)
                 .withColumn("image", unexplained("direction"))
                 .groupBy(*state.columns)
                 .agg((F.sum(image) + penalty * direction).alias("image"))
             )
-            sums = Observation()
-            state = scratch_table(
-                images.observe(
-                    sums,
-                    F.max(F.abs(residual) / weight).alias("error"),
-                    F.sum(residual * residual / weight).alias("rr"),
-                    F.sum(residual * image / weight).alias("ri"),
-                    F.sum(image * image / weight).alias("ii"),
-                    F.sum(direction * image).alias("di"),
-                )
-            )
-            if (sums.get.get("error") or 0.0) <= max_error:
+            error, rr, ri, ii, di = state.agg(
+                F.max(F.abs(residual) / weight),
+                F.sum(residual * residual / weight),
+                F.sum(residual * image / weight),
+                F.sum(image * image / weight),
+                F.sum(direction * image),
+            ).first()
+            if error is None or error <= max_error:
                 return state.select(*ROSTER, "effect")
-            rr, ri, ii, di = (sums.get[name] for name in ("rr", "ri", "ii", "di"))
             step = rr / di
             momentum = (rr - 2 * step * ri + step**2 * ii) / rr
             remaining = residual - step * image

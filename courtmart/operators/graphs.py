@@ -1,4 +1,4 @@
-"""Graph algorithms as loops of joins. Every round is written to the shared folder."""
+"""Graph algorithms as loops of joins. Every pass is written to the shared folder."""
 
 from itertools import count
 
@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has the columns ``node`` and ``other``; the root is the smallest node of a component.
     Edges are rewired until each component is a star, alternating the two steps of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (2014). The number of edges never grows, and a
-    chain of length n takes about log n rounds.
+    chain of length n takes about log n passes.
     """
     node, other = F.col("node"), F.col("other")
     downward = [F.greatest(node, other).alias("node"), F.least(node, other).alias("other")]

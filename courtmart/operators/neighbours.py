@@ -155,6 +155,10 @@ def _best_within_radius(visitors: pa.Table, residents: pa.Table, k: int) -> list
         for leaf, pairs in _groups(leaves):
             near, block = rows[pairs], blocks[leaf]
             squared = _distances(asking[near], askers[near], known[block], owners[block])
+            # A block with more than k hits tightens the radius, which keeps the hits few.
+            crowded = (squared <= radius[near, None]).sum(axis=1) > k
+            if crowded.any():
+                radius[near[crowded]] = np.partition(squared[crowded], k - 1, axis=1)[:, k - 1]
             row, column = np.nonzero(squared <= radius[near, None])
             hits.append((near[row], block[column], squared[row, column]))
     rows, found, squared = map(np.concatenate, zip(*hits))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from courtmart.functions.exact import comparable_mean
 from courtmart.operators.joins import lookup_join
+from courtmart.storage import checkpoint
 
 
 def top_groups(rows: DataFrame, by: str, column: str, k: int) -> DataFrame:
@@ -19,16 +20,23 @@ def top_groups(rows: DataFrame, by: str, column: str, k: int) -> DataFrame:
 def top_per_group(rows: DataFrame, by: Sequence[str], column: str, k: int, name: str) -> DataFrame:
     """The rows whose descending rank within their group is at most ``k``, ties included.
 
-    Ranks are worked out on distinct values, of which each task passes on only ``k`` per group, so
+    Each partition keeps only its own best rows. Those are ranked through their distinct values, so
     even a huge tie is never sorted in one place. Null values have no rank.
     """
+    local = Window.partitionBy("_partition", *by).orderBy(F.desc(column))
+    candidates = checkpoint(
+        rows.withColumn("_partition", F.spark_partition_id())
+        .withColumn("_place", F.rank().over(local))
+        .where(F.col("_place") <= k)
+        .drop("_partition", "_place")
+    )
     descending = Window.partitionBy(*by).orderBy(F.desc(column))
     ranks = (
-        rows.groupBy(*by, column)
+        candidates.groupBy(*by, column)
         .agg(F.count("*").alias("_tied"))
         .withColumn("_place", F.row_number().over(descending))
         .where(F.col("_place") <= k)
         .select(*by, column, (F.sum("_tied").over(descending) - F.col("_tied") + 1).alias(name))
         .where(F.col(name) <= k)
     )
-    return lookup_join(rows, ranks.withColumn(name, F.col(name).cast("int")), [*by, column])
+    return lookup_join(candidates, ranks.withColumn(name, F.col(name).cast("int")), [*by, column])

@@ -9,6 +9,7 @@ from courtmart.plans.bronze.batches import latest_batches
 from courtmart.sources.inputs import read_inputs
 from courtmart.sources.tables import Table
 from courtmart.sources.warehouse import Warehouse
+from courtmart.storage import scratch_table
 
 # The raw stat table in a form that also records which pull each line came from.
 PULLED_STATS = Table("bronze", "pulled_stats", schemas.STAT_RELOADS.columns, schemas.PERIOD)
@@ -31,7 +32,8 @@ def reload_changes(stats: DataFrame, pulls: DataFrame) -> DataFrame:
     """
     name = [*schemas.PERIOD, "player_team"]
     line = [*name, "pos", *schemas.MEASURES]
-    old = lookup_join(stats, pulls.select(*schemas.PERIOD).distinct(), schemas.PERIOD, "left_semi")
+    reloaded = scratch_table(pulls.select(*schemas.PERIOD).distinct())
+    old = lookup_join(stats, reloaded, schemas.PERIOD, "left_semi")
     sides = old.select(*line, F.lit(True).alias("is_old")).unionByName(
         latest_pulls(pulls).select(*line, F.lit(False).alias("is_old"))
     )

@@ -19,6 +19,7 @@ from courtmart.plans.silver import dimensions
 from courtmart.plans.silver.fact import FACT_JOB
 from courtmart.sources.tables import Table
 from courtmart.sources.warehouse import Warehouse
+from courtmart.storage import scratch_table
 
 # The columns by which reports sort a mart, each descending with nulls last.
 REPORT_ORDER = {
@@ -79,9 +80,9 @@ def team_salaries(fact: DataFrame, salaries: DataFrame, teams: DataFrame) -> Dat
         F.max("salary").alias("max_salary"),
     )
     candidates = paid.withColumnsRenamed({"salary": "max_salary", "player": "best_paid_player"})
-    best_paid = lookup_join(
-        candidates, _with_team_name(summary, teams), ["team_sk", "season", "max_salary"]
-    )
+    # Stored, the summary has a known size, so the fact rows are not shuffled to meet it.
+    summary = scratch_table(_with_team_name(summary, teams))
+    best_paid = lookup_join(candidates, summary, ["team_sk", "season", "max_salary"])
     return best_paid.select(*schemas.SALARIES_STATS.columns)
 
 

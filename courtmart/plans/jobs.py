@@ -2,8 +2,9 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
+from graphlib import TopologicalSorter
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,7 @@ class Job:
         """Run this job alone, on the tables as they are stored now."""
         logger.info("%s: started", self.name)
         self.write(warehouse, self.table, self.compute(*map(warehouse.read, self.reads)))
+        logger.info("%s: wrote %s", self.name, self.table)
 
 
 def run_jobs(
@@ -38,25 +40,26 @@ def run_jobs(
 ) -> None:
     """Run each job after those it reads from, independent ones side by side.
 
-    If a job fails, those already running complete, no further one starts, and the error is raised.
+    If a job fails, nothing that depends on it runs; the error is raised once the others are done.
     """
 
-    @inheritable_thread_target(warehouse.spark)
-    def run(job: Job) -> None:
+    def run(job: Job, upstream: list[Future]) -> None:
+        for outcome in upstream:
+            outcome.result()
         job.run(warehouse)
         on_finished(job)
 
-    waiting = list(jobs)
-    while waiting:
-        unwritten = {job.table for job in waiting}
-        ready = [job for job in waiting if unwritten.isdisjoint(job.reads)]
-        if not ready:
-            raise ValueError(f"Jobs wait for each other: {[job.name for job in waiting]}")
-        with ThreadPoolExecutor(len(ready)) as pool:
-            outcomes = [pool.submit(run, job) for job in ready]
-        for outcome in outcomes:
-            outcome.result()
-        waiting = [job for job in waiting if job not in ready]
+    writers = {job.table: job for job in jobs}
+    order = TopologicalSorter({job.table: job.reads for job in jobs}).static_order()
+    outcomes: dict[Table, Future] = {}
+    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+        for job in filter(None, map(writers.get, order)):
+            upstream = [outcomes[table] for table in job.reads if table in outcomes]
+            # Wrapped anew for each job, so that no two threads share their Spark properties.
+            target = inheritable_thread_target(warehouse.spark)(run)
+            outcomes[job.table] = pool.submit(target, job, upstream)
+    for outcome in outcomes.values():
+        outcome.result()
 
 
 def upstream_of(tables: Sequence[Table], jobs: Sequence[Job]) -> list[Job]:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtmart import schemas
+from courtmart.functions.names import player_of
 from courtmart.functions.seasons import REGULAR
 from courtmart.operators.intervals import endpoint_join
 from courtmart.operators.joins import key_array_join, lookup_join, valid_in_periods
@@ -36,7 +37,7 @@ def fact_rows(
     """
     versions = valid_in_periods(salaries, "start_season", "end_season", stats.select("season"))
     links = versions.select(*PLAYER_SEASON, "salary_sk", "salary").join(
-        _key_lists(awards, injuries, seasons), PLAYER_SEASON, "full"
+        _key_lists(stats, awards, injuries, seasons), PLAYER_SEASON, "full"
     )
     linked = lookup_join(_merged_lines(stats, teams), links, PLAYER_SEASON, "left")
     linked = lookup_join(linked, seasons.select("season", "season_sk"), ["season"], "left")
@@ -76,12 +77,18 @@ def _merged_lines(stats: DataFrame, teams: DataFrame) -> DataFrame:
     )
 
 
-def _key_lists(awards: DataFrame, injuries: DataFrame, seasons: DataFrame) -> DataFrame:
+def _key_lists(
+    stats: DataFrame, awards: DataFrame, injuries: DataFrame, seasons: DataFrame
+) -> DataFrame:
     """Per player and season, the keys of the awards won and of the injuries that count in it.
 
     An injury counts in full in each season that holds its start or its return, and not in a season
-    that it merely spans.
+    that it merely spans. Only lists that a fact row will hold are built, so a placeholder name with
+    a flood of reports but no stat line is never gathered in one place.
     """
+    played = stats.where(F.col("season_phase") == REGULAR).select(
+        player_of(F.col("player_team")).alias("player"), "season"
+    )
     dated = endpoint_join(
         injuries,
         ("injured_on", "returned"),
@@ -92,7 +99,7 @@ def _key_lists(awards: DataFrame, injuries: DataFrame, seasons: DataFrame) -> Da
         awards.select(*PLAYER_SEASON, "award_sk"), allowMissingColumns=True
     )
     return (
-        events.dropna(subset=PLAYER_SEASON)
+        lookup_join(events, played.distinct(), PLAYER_SEASON, "left_semi")
         .groupBy(*PLAYER_SEASON)
         .agg(
             _sorted_keys("award_sk").alias("award_sks"),

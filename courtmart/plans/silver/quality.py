@@ -45,11 +45,11 @@ def link_coverage(warehouse: Warehouse) -> DataFrame:
 
     def coverage(dimension: Table, key: str, link: str) -> DataFrame:
         keys = F.col(link) if link != key else F.array(link)
-        references = fact.select(F.posexplode_outer(keys).alias("place", "key")).fillna(0, "place")
+        mentions = fact.select(F.posexplode_outer(keys).alias("place", "key")).fillna(0, "place")
         uses = (
             warehouse.read(dimension)
             .select(F.col(key).alias("key"))
-            .unionByName(references, allowMissingColumns=True)
+            .unionByName(mentions, allowMissingColumns=True)
             .groupBy("key")
             .agg(
                 F.count_if(F.col("place").isNull()).alias("held"),

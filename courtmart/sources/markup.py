@@ -7,6 +7,7 @@ is decided by native expressions.
 
 import re
 import sys
+from collections.abc import Container
 from html import unescape
 
 import pyarrow as pa
@@ -24,25 +25,29 @@ _ROW = pa.struct({"section": _TEXT, "classes": pa.list_(_TEXT), "cells": pa.list
 _TABLES = pa.struct({"headings": pa.list_(_TEXT), "cells": pa.list_(_CELL), "rows": pa.list_(_ROW)})
 _ELEMENTS = pa.list_(pa.struct({"text": _TEXT, "attributes": pa.map_(_TEXT, _TEXT)}))
 
+# Groups: a tag whose content is no markup; an end tag; a start tag, its attributes and, if its end
+# tag comes next, its text. The last two branches skip comments, declarations and cut-off tags.
 _MARKUP = re.compile(
     r"""<(?:
         (script|style|title|textarea)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*>|\Z)
-      | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>
+      | /([a-z][^\s/>]*+)[^>]*+>
+      | ([a-z][^\s/>]*+)((?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>
+        (?:([^<]*+)</\3>)?
       | !--(?:-?>|.*?(?:--!?>|\Z))
       | [a-z!?/][^>]*+>?
     )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-# In an attribute only a closed reference is decoded, which keeps "?a=1&copy=2" intact.
-_REFERENCE = re.compile(r"&#?\w+;")
+# In an attribute only an entity with its semicolon is decoded, which keeps "?a=1&copy=2" intact.
+_ENTITY = re.compile(r"&#?\w+;")
 
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
+_CELLS = {"td", "th"}
 _SECTIONS = {"thead", "tbody", "tfoot"}
-_TABLE_PARTS = {"table", "caption", "tr", "td", "th", *_SECTIONS}
+_TABLE_PARTS = {"table", "caption", "tr", *_CELLS, *_SECTIONS}
 # For a start tag: the open elements that it ends, and those beyond which it does not look.
 _IMPLIED_ENDS = {
-    **dict.fromkeys(("td", "th"), ({"td", "th"}, {"tr", "table"})),
     **dict.fromkeys(_SECTIONS, (_TABLE_PARTS - {"table"}, {"table"})),
     "tr": ({"caption", "tr"}, {"table"}),
     "li": ({"li"}, {"ul", "ol", "table"}),
@@ -86,21 +91,21 @@ def find_elements(html: Column, selector: str, inside: str | None = None) -> Col
 
 
 class _Element:
-    """An element whose descendants are ``elements[first:end]`` of its page."""
+    """An element with its ``text`` and, if it has any, the slice of the page's elements inside it."""
 
-    __slots__ = ("end", "first", "parent", "raw_attributes", "tag", "text", "text_start")
+    __slots__ = ("descendants", "parent", "raw_attributes", "tag", "text")
 
-    def __init__(self, tag, raw_attributes, parent, first, text_start):
+    def __init__(self, tag: str, raw_attributes: str, parent: "_Element | None", text: str = ""):
         self.tag = tag
         self.raw_attributes = raw_attributes
         self.parent = parent
-        self.first = first
-        self.text_start = text_start
+        self.text = text
+        self.descendants = None
 
     def attributes(self) -> dict[str, str]:
         found = {}
         for name, *spellings in _ATTRIBUTE.findall(self.raw_attributes):
-            value = _REFERENCE.sub(lambda reference: unescape(reference[0]), "".join(spellings))
+            value = _ENTITY.sub(lambda entity: unescape(entity[0]), "".join(spellings))
             found.setdefault(name.lower(), value)
         return found
 
@@ -111,6 +116,13 @@ class _Element:
         tag, _, css_class = selector.partition(".")
         return tag in ("", self.tag) and (not css_class or css_class in self.classes())
 
+    def nearest(self, tags: Container[str], barriers: Container[str] = ()) -> "_Element | None":
+        """This element or its closest ancestor with one of the tags, not looking past a barrier."""
+        element = self
+        while element and element.tag not in tags:
+            element = None if element.tag in barriers else element.parent
+        return element
+
     def lies_inside(self, selector: str) -> bool:
         ancestor = self.parent
         while ancestor and not ancestor.matches(selector):
@@ -121,42 +133,46 @@ class _Element:
 def _parse(html: str) -> list[_Element]:
     """A page's elements in document order, with omitted end tags supplied as a browser would."""
     pieces = _MARKUP.split(html)
-    texts = [unescape(text) if "&" in text else text for text in pieces[::5]]
-    elements, stack = [], [_Element("", "", None, 0, 0)]
-
-    def begin(tag: str, raw_attributes: str, position: int) -> None:
-        elements.append(_Element(tag, raw_attributes, stack[-1], len(elements) + 1, position))
-        stack.append(elements[-1])
-
-    def end_through(last: _Element, position: int) -> None:
-        element = None
-        while element is not last:
-            element = stack.pop()
-            element.text = "".join(texts[element.text_start : position])
-            element.end = len(elements)
-
-    def nearest(wanted, barriers) -> _Element | None:
-        element = stack[-1]
-        while element and element.tag not in wanted:
-            element = None if element.tag in barriers else element.parent
-        return element
-
-    for position, (closing, tag, raw) in enumerate(zip(*(pieces[i::5] for i in (2, 3, 4))), 1):
-        if tag is None or (tag := tag.lower()) in _VOID:
-            continue
-        if closing:
-            if ended := nearest((tag,), ("table",) if tag in _TABLE_PARTS else _TABLE_PARTS):
-                end_through(ended, position)
-            continue
-        while tag in _IMPLIED_ENDS and (ended := nearest(*_IMPLIED_ENDS[tag])):
-            end_through(ended, position)
-        if tag in ("td", "th") and stack[-1].tag != "tr":
-            if row := nearest(("tr",), ("table",)):
-                end_through(stack[stack.index(row) + 1], position)
-            else:
-                begin("tr", "", position)
-        begin(tag, raw, position)
-    end_through(stack[0], len(texts))
+    elements, texts = [], pieces[:1]
+    current = _Element("", "", None)
+    starts = [(0, 0)]
+
+    def begin(element: _Element) -> None:
+        nonlocal current
+        current = element
+        elements.append(element)
+        starts.append((len(texts), len(elements)))
+
+    def return_to(ancestor: _Element | None) -> None:
+        nonlocal current
+        while current is not ancestor:
+            first_text, first_element = starts.pop()
+            current.text = "".join(texts[first_text:])
+            current.descendants = slice(first_element, len(elements))
+            current = current.parent
+
+    for end_tag, tag, raw, content, following in zip(*(pieces[i::6] for i in range(2, 7))):
+        if tag:
+            tag = tag.lower()
+            if tag in _CELLS and current.tag != "tr":
+                if row := current.nearest(("tr",), ("table",)):
+                    return_to(row)
+                else:
+                    begin(_Element("tr", "", current))
+            while tag in _IMPLIED_ENDS and (ended := current.nearest(*_IMPLIED_ENDS[tag])):
+                return_to(ended.parent)
+            if content is not None:
+                texts.append(unescape(content))
+                elements.append(_Element(tag, raw, current, texts[-1]))
+            elif tag not in _VOID:
+                begin(_Element(tag, raw, current))
+        elif end_tag:
+            tag = end_tag.lower()
+            if ended := current.nearest((tag,), ("table",) if tag in _TABLE_PARTS else _TABLE_PARTS):
+                return_to(ended.parent)
+        if following:
+            texts.append(unescape(following))
+    return_to(None)
     return elements
 
 
@@ -165,8 +181,8 @@ def _table_parts(elements: list[_Element]) -> tuple[list, list, list]:
     for element in elements:
         if element.tag == "td":
             link = span = None
-            if element.first < element.end:
-                inner = {e.tag: e.text for e in reversed(elements[element.first : element.end])}
+            if element.descendants:
+                inner = {e.tag: e.text for e in reversed(elements[element.descendants])}
                 link, span = inner.get("a"), inner.get("span")
             has_width = bool(element.raw_attributes) and "width" in element.attributes()
             rows[element.parent].append(len(cells))
@@ -179,7 +195,5 @@ def _table_parts(elements: list[_Element]) -> tuple[list, list, list]:
 
 
 def _section(row: _Element) -> str:
-    ancestor = row.parent
-    while ancestor and ancestor.tag not in _TABLE_PARTS:
-        ancestor = ancestor.parent
+    ancestor = row.parent.nearest(_TABLE_PARTS)
     return ancestor.tag if ancestor and ancestor.tag in _SECTIONS else "tbody"

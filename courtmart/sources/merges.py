@@ -9,7 +9,7 @@ replacement that was cut short.
 import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtmart import storage
@@ -54,8 +54,7 @@ def merge_into(
         warehouse.overwrite_partitions(table, changes)
         return
     changes = storage.checkpoint(changes)
-    labels = [label for (label,) in changes.select(*table.partition_by).distinct().collect()]
-    if labels:
+    if labels := _labels_of(changes, table):
         revise_partitions(warehouse, table, labels, lambda stored: combine(stored, changes))
 
 
@@ -68,16 +67,19 @@ def revise_partitions(
     """Set the partitions with these ``labels`` to ``revise(their rows)``, which may empty some."""
     (column,) = table.partition_by
     revised = revise(_recovered(warehouse, table).where(F.col(column).isin(list(labels))))
-    filled = Observation()
     with storage.staging_folder(warehouse.spark) as folder:
-        observed = revised.select(*table.columns).observe(filled, F.collect_set(column).alias("of"))
-        observed.write.parquet(f"{folder}/rows")
-        emptied = sorted(set(labels) - set(filled.get.get("of", [])))
-        pending = {"staged": f"{folder}/rows", "emptied": emptied}
+        staged = f"{folder}/rows"
+        revised.select(*table.columns).write.parquet(staged)
+        filled = _labels_of(warehouse.spark.read.schema(table.schema).parquet(staged), table)
+        pending = {"staged": staged, "emptied": sorted(set(labels) - set(filled))}
         storage.write_note(warehouse.spark, _pending_note(warehouse, table), json.dumps(pending))
         _publish(warehouse, table, **pending)
 
 
+def _labels_of(rows: DataFrame, table: Table) -> list[str | int]:
+    return [label for (label,) in rows.select(*table.partition_by).distinct().collect()]
+
+
 def _recovered(warehouse: Warehouse, table: Table) -> DataFrame:
     """The table's rows, after completing any replacement that an earlier run left half done."""
     warehouse.create(table)

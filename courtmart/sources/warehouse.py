@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from typing import Self
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtmart import storage
@@ -78,12 +78,17 @@ class Warehouse:
             self._declare(table)
         self._registered.add(table)
 
-    def recreate(self, table: Table) -> None:
-        """Drop the table if it exists and create it anew, empty."""
+    def drop(self, table: Table) -> None:
+        """Take the table out of the catalog. As with any external table, its files stay."""
         if self.exists(table):
             self.create(table)
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+            self.spark.sql(f"DROP TABLE {self.name(table)}")
             self._registered.discard(table)
+
+    def recreate(self, table: Table) -> None:
+        """Drop the table if it exists and create it anew, empty."""
+        if self.exists(table):
+            self.drop(table)
             writer = self._no_rows(table).write.option("partitionOverwriteMode", "static")
             writer.parquet(self.path(table), "overwrite", list(table.partition_by))
         self.create(table)
@@ -92,8 +97,7 @@ class Warehouse:
         """Create the table, or replace all of its rows."""
         if table.partition_by:
             self.recreate(table)
-        written = self._insert(table, _by_partition(rows, table), overwrite=True)
-        logger.info("%s: replaced with %d rows", table, written)
+        self._insert(table, _by_partition(rows, table), overwrite=True)
 
     def create_as(self, layer: str, name: str, rows: DataFrame) -> Table:
         """Create or replace a table whose schema is that of a query, and return its declaration."""
@@ -104,8 +108,7 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows as new files, leaving the earlier files as they are."""
-        written = self._insert(table, _by_partition(rows, table), overwrite=False)
-        logger.info("%s: appended %d rows", table, written)
+        self._insert(table, _by_partition(rows, table), overwrite=False)
 
     def overwrite_partitions(self, table: Table, rows: DataFrame, grouped: bool = False) -> None:
         """Replace exactly the partitions for which there are rows, so a rerun changes nothing.
@@ -114,16 +117,16 @@ class Warehouse:
         """
         if not table.partition_by:
             raise ValueError(f"{table} is not partitioned.")
-        written = self._insert(table, rows if grouped else _by_partition(rows, table), True)
-        logger.info("%s: replaced partitions with %d rows", table, written)
+        self._insert(table, rows if grouped else _by_partition(rows, table), overwrite=True)
 
     def load_batch(self, table: Table, batch: DataFrame) -> None:
-        """Replace the partitions that a batch has rows for; an empty batch is logged and skipped."""
+        """Log a batch's size and replace the partitions it has rows for; skip it if it is empty."""
         self.create(table)
-        if batch.isEmpty():
-            logger.info("%s: skipped a batch of 0 rows", table)
-        else:
+        if size := batch.count():
+            logger.info("%s: loading a batch of %d rows", table, size)
             self.overwrite_partitions(table, batch)
+        else:
+            logger.info("%s: skipped a batch of 0 rows", table)
 
     def empty_partition(self, table: Table, labels: Mapping[str, object]) -> None:
         """Replace one partition with no rows, which an overwrite by content cannot express."""
@@ -160,13 +163,10 @@ class Warehouse:
         if has_files and table.partition_by:
             self.spark.catalog.recoverPartitions(self.name(table))
 
-    def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> int:
+    def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
         self.create(table)
-        counted = Observation()
         in_stored_order = rows.select(*table.data_columns, *table.partition_by)
-        observed = in_stored_order.observe(counted, F.count("*").alias("rows"))
-        observed.write.insertInto(self.name(table), overwrite)
-        return counted.get.get("rows", 0)
+        in_stored_order.write.insertInto(self.name(table), overwrite)
 
     def _no_rows(self, table: Table) -> DataFrame:
         nulls = [F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items()]

@@ -1,6 +1,7 @@
 """The whole build from the command line: failure, restart and single jobs."""
 
 from dataclasses import replace
+from graphlib import CycleError
 from pathlib import Path
 
 import pytest
@@ -57,5 +58,5 @@ def test_a_failed_build_resumes_where_it_stopped(spark, tmp_path, capsys):
 
 
 def test_jobs_that_wait_for_each_other_are_refused(warehouse):
-    with pytest.raises(ValueError, match="wait for each other"):
+    with pytest.raises(CycleError):
         run_jobs(warehouse, [replace(FACT_JOB, reads=(schemas.FACT_STATS,))])

@@ -46,7 +46,7 @@ def test_a_batch_replaces_only_its_partitions_and_an_empty_one_none(warehouse, s
         warehouse.load_batch(SCORES, scores())
     assert rows_of(warehouse.read(SCORES)) == [("a", "x", 1), ("b", "z", 3), ("c", "w", 4)]
     assert untouched and files_of(warehouse, "a") == untouched
-    assert "with 2 rows" in caplog.text and "skipped" in caplog.text
+    assert "batch of 2 rows" in caplog.text and "skipped" in caplog.text
 
 
 def test_awkward_partition_labels_survive_reopening(warehouse, scores):
