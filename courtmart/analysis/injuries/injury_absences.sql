@@ -1,7 +1,9 @@
 -- Each player's runs of consecutive days out.
 -- uses: injury_days
 WITH numbered AS (
-    SELECT *, calendar_day - (dense_rank() OVER (PARTITION BY player ORDER BY calendar_day))::INT AS run
+    SELECT
+        *,
+        calendar_day - (dense_rank() OVER (PARTITION BY player ORDER BY calendar_day))::INT AS run
     FROM injury_days
 )
 SELECT

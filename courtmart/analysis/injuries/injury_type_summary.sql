@@ -15,6 +15,7 @@ WITH distinct_cases AS (
 )
 SELECT
     injury, count(*) AS cases, count(DISTINCT player) AS player_count,
-    avg(days) AS mean_days, median(days::DOUBLE) AS median_days, count(*) FILTER (recurs) AS recurrences
+    avg(days) AS mean_days, median(days::DOUBLE) AS median_days,
+    count(*) FILTER (recurs) AS recurrences
 FROM flagged
 GROUP BY ALL

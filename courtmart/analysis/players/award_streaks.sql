@@ -7,6 +7,8 @@ WITH wins AS (
     FROM dim_awards
     WHERE player IS NOT NULL AND award IS NOT NULL AND season IS NOT NULL
 )
-SELECT player, award, min(season) AS start_season, max(season) AS end_season, count(*)::INT AS season_count
+SELECT
+    player, award, min(season) AS start_season, max(season) AS end_season,
+    count(*)::INT AS season_count
 FROM wins
 GROUP BY player, award, run

@@ -11,7 +11,7 @@ from courtmart.sources.inputs import read_input
 
 
 def winning_streaks(awards: DataFrame) -> DataFrame:
-    """The runs of consecutive seasons in which a player won the same award, single wins included."""
+    """Runs of consecutive seasons in which a player won the same award, single wins included."""
     wins = award_dimension(awards).select("player", "award", "season").dropna().distinct()
     return unbroken_runs(wins, ["player", "award"], "season", start_year(F.col("season")))
 

@@ -87,4 +87,4 @@ def playoff_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 def _per_game(measure: Column) -> Column:
     """Aggregate: the mean of a per-game measure weighted by games, over lines that have both."""
     games = F.when((F.col("gp") > 0) & measure.isNotNull(), F.col("gp"))
-    return F.sum(games * millionths(measure)).cast("double") / MILLION / F.sum(games)
+    return F.sum(games * millionths(measure)) / MILLION / F.sum(games)

@@ -43,7 +43,9 @@ def squad_sizes(stats: DataFrame, teams: DataFrame) -> DataFrame:
     )
 
 
-def teammate_distance(spark: SparkSession, data_dir: str, player: str = DEFAULT_PLAYER) -> DataFrame:
+def teammate_distance(
+    spark: SparkSession, data_dir: str, player: str = DEFAULT_PLAYER
+) -> DataFrame:
     """Degrees of separation from one player to every other."""
     stats, teams = read_inputs(spark, data_dir, schemas.PLAYER_STATS, schemas.TEAMS)
     return degrees_of_separation(stats, teams, player)

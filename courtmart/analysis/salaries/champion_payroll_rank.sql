@@ -13,5 +13,6 @@ WITH payrolls AS (
 )
 SELECT
     season, finish, team_name, payroll, payroll_rank,
-    (SELECT count(*) FROM payrolls AS field WHERE field.season = finalists.season)::INT AS ranked_teams
+    (SELECT count(*) FROM payrolls AS field WHERE field.season = finalists.season)::INT
+        AS ranked_teams
 FROM finalists JOIN teams USING (team_name) LEFT JOIN payrolls USING (season, team_name)

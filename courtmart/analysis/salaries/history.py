@@ -49,7 +49,7 @@ def readable_salaries(salaries: DataFrame) -> DataFrame:
 
 
 def contract_precedence() -> Column:
-    """Of a player's rows in one season the greatest counts: the best paid, then the first listed."""
+    """Of a player's rows in a season the greatest counts: the best paid, then the first listed."""
     return F.struct("salary", *map(F.bitwise_not, schemas.SOURCE_POSITION))
 
 
@@ -107,7 +107,9 @@ def merge_season(warehouse: Warehouse, season: str, contracts: DataFrame) -> Non
         return (
             stored.unionByName(opened.select(*stored.columns))
             .groupBy(*CONTRACT)
-            .agg(F.min("start_season").alias("start_season"), F.max("end_season").alias("end_season"))
+            .agg(
+                F.min("start_season").alias("start_season"), F.max("end_season").alias("end_season")
+            )
         )
 
     revise_partitions(warehouse, SALARY_HISTORY, [previous, season], revise)

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtmart import schemas
 from courtmart.analysis.salaries.history import main_contracts
-from courtmart.functions.exact import MILLION, millionths, rounded_quotient
+from courtmart.functions.exact import MILLION, decimal_millionths, rounded_quotient
 from courtmart.functions.seasons import REGULAR, season_from_range
 from courtmart.functions.values import MONEY, read_money
 from courtmart.operators.joins import lookup_join
@@ -23,20 +23,18 @@ PERCENTILE_ACCURACY = 2000
 
 def payroll_totals(salaries: DataFrame, teams: DataFrame) -> DataFrame:
     """Payroll per season and team, per season and overall. Unlisted teams count as ``Unknown``."""
-
-    def level(grain: str, season: Column, team: Column) -> Column:
-        return F.struct(F.lit(grain).alias("grain"), season.alias("season"), team.alias("team_name"))
-
-    everything = F.lit("All")
-    levels = F.array(
-        level("team", F.col("season"), F.coalesce("team_name", F.lit("Unknown"))),
-        level("season", F.col("season"), everything),
-        level("total", everything, everything),
+    levels = F.expr(
+        """array(
+            struct('team' AS grain, season, coalesce(team_name, 'Unknown') AS team_name),
+            struct('season' AS grain, season, 'All' AS team_name),
+            struct('total' AS grain, 'All' AS season, 'All' AS team_name)
+        )"""
     )
     listed = teams.select(F.col("team_name").alias("team"), "team_name")
     contracts = lookup_join(main_contracts(salaries), listed, ["team"], "left")
     group = ["grain", "season", "team_name"]
-    return summary_with_median(contracts.select(F.inline(levels), "salary"), "salary", group).select(
+    summary = summary_with_median(contracts.select(F.inline(levels), "salary"), "salary", group)
+    return summary.select(
         *group,
         F.col("count").alias("salary_count"),
         F.col("sum").cast(PAYROLL).alias("payroll"),
@@ -69,7 +67,8 @@ def finalist_payrolls(salaries: DataFrame, teams: DataFrame, seasons: DataFrame)
 def point_costs(stats: DataFrame, salaries: DataFrame) -> DataFrame:
     """What a regular-season point of each paid player cost, ranked per season from the cheapest."""
     regular = stats.where(F.col("season_phase") == REGULAR)
-    scored = F.when((F.col("gp") > 0) & (F.col("pts") > 0), F.col("gp") * millionths(F.col("pts")))
+    games, per_game = F.col("gp"), F.col("pts")
+    scored = F.when((games > 0) & (per_game > 0), games * decimal_millionths(per_game))
     points = distinct_lines(regular).groupBy("player", "season").agg(F.sum(scored).alias("points"))
     cost = rounded_quotient(F.col("salary") * MILLION, F.col("points"), 2).cast("decimal(18,2)")
     costs = (

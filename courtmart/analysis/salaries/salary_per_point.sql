@@ -8,8 +8,8 @@ WITH points AS (
 ), costs AS (
     SELECT
         player, season, salary, millionths / 1000000 AS total_points,
-        (((salary::HUGEINT * 200000000 + millionths) // (2 * millionths))::BIGINT * 0.01)::DECIMAL(18, 2)
-            AS cost_per_point
+        (((salary::HUGEINT * 200000000 + millionths) // (2 * millionths))::BIGINT * 0.01)
+            ::DECIMAL(18, 2) AS cost_per_point
     FROM points JOIN season_salaries USING (player, season)
     WHERE salary > 0
 )

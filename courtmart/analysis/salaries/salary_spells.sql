@@ -1,7 +1,10 @@
 -- Runs of consecutive seasons with the same team and salary.
 -- uses: season_salaries
 WITH numbered AS (
-    SELECT *, season[:4]::INT - row_number() OVER (PARTITION BY player, team, salary ORDER BY season) AS run
+    SELECT
+        *,
+        season[:4]::INT - row_number() OVER (PARTITION BY player, team, salary ORDER BY season)
+            AS run
     FROM season_salaries
 )
 SELECT

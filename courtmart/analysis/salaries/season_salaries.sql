@@ -4,7 +4,8 @@ WITH main AS (
     SELECT player, season, team, salary
     FROM salary_rows
     WHERE consecutive AND salary IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY player, season ORDER BY salary DESC, page_id, row_idx) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY player, season ORDER BY salary DESC, page_id, row_idx) = 1
 )
 SELECT
     *,

@@ -30,7 +30,7 @@ def combined_salaries(salaries: DataFrame, payroll: DataFrame) -> DataFrame:
 
 
 def disagreements(combined: DataFrame) -> DataFrame:
-    """The players and seasons of ``combined_salaries`` whose top salary differs between the sites."""
+    """The players and seasons of ``combined_salaries`` whose top salary differs by site."""
 
     def highest_on(layout: sites.Layout) -> Column:
         return F.max(F.when(F.col("site") == layout.site, F.col("salary")))

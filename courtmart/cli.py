@@ -11,6 +11,7 @@ from courtmart.plans.gold.refresh import apply_pulls
 from courtmart.session import build_session
 from courtmart.sources.inputs import read_input
 from courtmart.sources.warehouse import Warehouse
+from courtmart.storage import temporary_scratch
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -18,7 +19,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("courtmart").setLevel(logging.INFO)
-    options.run(Warehouse(build_session(), options.warehouse, options.prefix), options)
+    spark = build_session()
+    with temporary_scratch(spark):
+        options.run(Warehouse(spark, options.warehouse, options.prefix), options)
 
 
 def _build(warehouse: Warehouse, options: argparse.Namespace) -> None:

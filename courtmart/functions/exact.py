@@ -11,8 +11,17 @@ MILLION = 1_000_000
 
 
 def millionths(measure: Column) -> Column:
-    """A measure as a whole number of millionths; exact, as measures have at most 15 digits."""
-    return F.rint(measure * MILLION).cast("bigint").cast("decimal(18,0)")
+    """A measure as a whole number of millionths; exact, as measures have at most 15 digits.
+
+    The result is a double, so sums are fast, and exact while they stay below 2^53. Figures that
+    get rounded use ``decimal_millionths`` instead.
+    """
+    return F.rint(measure * MILLION)
+
+
+def decimal_millionths(measure: Column) -> Column:
+    """``millionths`` as a decimal, whose sums are exact at any size."""
+    return millionths(measure).cast("bigint").cast("decimal(18,0)")
 
 
 def rounded_quotient(dividend: Column, divisor: Column, places: int) -> Column:
@@ -26,7 +35,7 @@ def rounded_quotient(dividend: Column, divisor: Column, places: int) -> Column:
 
 def rounded_mean(measure: Column, places: int) -> Column:
     """Aggregate: the exact mean of a measure, rounded half up, as a double. Nulls are ignored."""
-    total = F.sum(millionths(measure))
+    total = F.sum(decimal_millionths(measure))
     units = F.count(measure).cast("decimal(19,0)") * MILLION
     return rounded_quotient(total, units, places).cast("double")
 

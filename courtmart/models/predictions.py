@@ -33,7 +33,8 @@ def estimated_salaries(
     growth of pay forward.
     """
     paid = main_contracts(salaries).where(F.col("salary") > 0).drop("team")
-    examples = scratch_table(season_profiles(stats, OUTPUT_MEASURES).join(paid, ["player", "season"]))
+    profiles = season_profiles(stats, OUTPUT_MEASURES)
+    examples = scratch_table(profiles.join(paid, ["player", "season"]))
     recent = F.col("season") >= first_season
     features = [
         *map(F.col, OUTPUT_MEASURES),
@@ -113,7 +114,8 @@ def expected_days_out(injuries: DataFrame, first_day: date = FIRST_PREDICTED_DAY
     median = F.percentile_approx(days, 0.5)
     by_type = earlier.groupBy("injury").agg(median.alias("usual"), F.count("*").alias("cases"))
     overall = F.coalesce(earlier.agg(median).scalar(), F.lit(0)).cast("double")
-    blend = (F.col("cases") * F.col("usual") + PRIOR_CASES * overall) / (F.col("cases") + PRIOR_CASES)
+    cases = F.col("cases").cast("double")
+    blend = (cases * F.col("usual") + PRIOR_CASES * overall) / (cases + PRIOR_CASES)
     recent = reports.where(F.col("injured_on") >= first_day)
     return lookup_join(recent, scratch_table(by_type), ["injury"], "left").select(
         *schemas.SOURCE_POSITION,

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtmart.functions.exact import MILLION, millionths
@@ -20,15 +20,15 @@ def season_profiles(stats: DataFrame, measures: Sequence[str]) -> DataFrame:
 
     Profiles that lack a mean are left out. Sums are exact, so equal lines give equal profiles.
     """
-    means = [
-        (F.sum(millionths(F.col(name))).cast("double") / F.nullifzero(F.count(name)) / MILLION)
-        for name in measures
-    ]
+
+    def mean(name: str) -> Column:
+        return (F.avg(millionths(F.col(name))) / MILLION).alias(name)
+
     return (
         named_lines(stats)
         .where(F.col("season_phase") == REGULAR)
         .groupBy("player", "season")
-        .agg(*(mean.alias(name) for mean, name in zip(means, measures)))
+        .agg(*map(mean, measures))
         .dropna()
     )
 

@@ -50,7 +50,8 @@ def hops_through_groups(
         candidates = reached.unionByName(their_groups.select(*group, F.lit(hops + 1).alias("hops")))
         reached = scratch_table(candidates.groupBy(*group).agg(F.min("hops").alias("hops")))
     nearest = F.when(F.col(member) == start, 0).otherwise(F.min("hops"))
-    return lookup_join(memberships, reached, group, "left").groupBy(member).agg(nearest.alias("hops"))
+    located = lookup_join(memberships, reached, group, "left")
+    return located.groupBy(member).agg(nearest.alias("hops"))
 
 
 def page_rank(

@@ -59,4 +59,5 @@ def unbroken_runs(rows: DataFrame, by: Sequence[str], period: str, ordinal: Colu
 
 
 def _validity(period: str) -> list[Column]:
+    """Aggregates: a group's first and last period."""
     return [F.min(period).alias(f"start_{period}"), F.max(period).alias(f"end_{period}")]

@@ -17,10 +17,11 @@ def lookup_join(
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and no later
     step relies on the join's partitioning. That rules out the most common case, a join next to an
-    aggregation on the same keys. Leading with a hash of the keys gives the join shuffles of its own,
-    and a number to sort by. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``; each key
-    must have the same type on both sides.
+    aggregation on the same keys. Leading with a hash of the keys gives the join shuffles of its
+    own, and a number to sort by. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
+    if any(rows.schema[key].simpleString() != lookup.schema[key].simpleString() for key in on):
+        raise TypeError(f"The keys {list(on)} must have the same types on both sides.")
     theirs = {name: f"_lookup_{name}" for name in on}
     same_keys = [F.col(name) == F.col(their_name) for name, their_name in theirs.items()]
     same_hash = F.xxhash64(*theirs) == F.xxhash64(*theirs.values())

@@ -1,9 +1,8 @@
 """Numbering, filling, ranking and medians that never sort a large group in one task."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
-import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,11 +24,11 @@ def dense_key(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
     numbered = checkpoint(
         rows.orderBy(*order_by).withColumns({"_slice": F.spark_partition_id(), "_place": place})
     )
-    sizes = dict(sorted(numbered.groupBy("_slice").count().collect()))
-    firsts = list(accumulate(sizes.values(), initial=1))[:-1]
-    starts = pa.table({"_slice": pa.array(list(sizes), "int32"), "_first": pa.array(firsts, "int64")})
-    keyed = numbered.join(rows.sparkSession.createDataFrame(starts), "_slice")
-    return keyed.select(*rows.columns, (F.col("_first") + F.col("_place")).alias(name))
+    sizes = numbered.groupBy("_slice").count().toArrow().sort_by("_slice")
+    earlier = pc.subtract(pc.cumulative_sum(sizes["count"]), sizes["count"])
+    offsets = sizes.select(["_slice"]).append_column("_earlier", earlier)
+    keyed = numbered.join(rows.sparkSession.createDataFrame(offsets), "_slice")
+    return keyed.select(*rows.columns, (F.col("_earlier") + F.col("_place") + 1).alias(name))
 
 
 def forward_fill(

@@ -29,12 +29,12 @@ class Fold(NamedTuple):
 
 SUM = Fold(
     running=lambda: F.sum("_value"),
-    of_slice=lambda order_by: F.sum("_value"),
+    of_slice=lambda order: F.sum("_value"),
     combine=lambda earlier, later: F.coalesce(earlier + later, earlier, later),
 )
 LAST = Fold(
     running=lambda: F.last("_value", ignorenulls=True),
-    of_slice=lambda order_by: F.max_by("_value", F.when(F.isnotnull("_value"), F.struct(*order_by))),
+    of_slice=lambda order: F.max_by("_value", F.when(F.isnotnull("_value"), F.struct(*order))),
     combine=lambda earlier, later: F.coalesce(later, earlier),
 )
 

@@ -3,7 +3,9 @@
 WITH marked AS (
     SELECT event_hour, log_level, event_time, len(call_stack) AS frames FROM logs_hourly_load
     UNION ALL
-    SELECT '2025-07-15-00', unnest(['info', 'warning', 'error']), TIMESTAMPTZ '2025-07-15 00:00:00+00', 3
+    SELECT
+        '2025-07-15-00', unnest(['info', 'warning', 'error']), TIMESTAMPTZ '2025-07-15 00:00:00+00',
+        3
 )
 SELECT
     event_hour, log_level,

@@ -9,7 +9,9 @@ WITH counted AS (
     UNION ALL
     SELECT site, crawl_date, menu_text, 0, 1 FROM page_records WHERE loaded
 ), batches AS (
-    SELECT site, crawl_date, menu_text, sum(pages)::BIGINT AS page_count, sum(records)::BIGINT AS row_count
+    SELECT
+        site, crawl_date, menu_text, sum(pages)::BIGINT AS page_count,
+        sum(records)::BIGINT AS row_count
     FROM counted
     GROUP BY ALL
 )

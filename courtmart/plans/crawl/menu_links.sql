@@ -3,7 +3,8 @@
 SELECT
     page_id, site, url, place, text,
     regexp_extract(attributes, ' href="([^"]*)"', 1) AS href,
-    arg_max({'tag': tag, 'classes': classes}, place) FILTER (regexp_full_match(tag, '/?(td|th|tr|table|li|ul)'))
+    arg_max({'tag': tag, 'classes': classes}, place)
+        FILTER (regexp_full_match(tag, '/?(td|th|tr|table|li|ul)'))
         OVER (PARTITION BY page_id ORDER BY place) AS holder
 FROM page_tags
 WHERE kind = 'landing'

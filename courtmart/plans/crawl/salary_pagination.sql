@@ -1,7 +1,9 @@
 -- The further pages that the first page of each salary list announces.
 -- uses: page_tags, fetched_pages
 WITH pagers AS (
-    SELECT page_id, regexp_extract(arg_min(text, place), '^\s*(\d{1,4}) of (\d{1,4})\s*$', ['shown', 'total']) AS pager
+    SELECT page_id, regexp_extract(
+        arg_min(text, place), '^\s*(\d{1,4}) of (\d{1,4})\s*$', ['shown', 'total']
+    ) AS pager
     FROM page_tags
     WHERE kind = 'data' AND list_contains(classes, 'page-numbers')
     GROUP BY page_id

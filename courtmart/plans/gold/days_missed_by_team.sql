@@ -1,7 +1,8 @@
 -- Injury days per player for each team and calendar season.
 -- uses: fact_stats, dim_teams, dim_seasons
 WITH squads AS (
-    SELECT team_sk, season_sk, sum(injury_days) AS days, nullif(count(DISTINCT player), 0) AS players
+    SELECT
+        team_sk, season_sk, sum(injury_days) AS days, nullif(count(DISTINCT player), 0) AS players
     FROM fact_stats
     GROUP BY ALL
 )

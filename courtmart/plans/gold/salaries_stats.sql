@@ -11,7 +11,8 @@ WITH paid AS (
 )
 SELECT
     team_name, season,
-    ((sign(total) * ((200 * abs(total) + lines) // (2 * lines)))::BIGINT * 0.01)::DECIMAL(13, 2) AS avg_salary,
+    ((sign(total) * ((200 * abs(total) + lines) // (2 * lines)))::BIGINT * 0.01)::DECIMAL(13, 2)
+        AS avg_salary,
     min_salary, max_salary, player AS best_paid_player
 FROM paid
 WHERE salary = max_salary

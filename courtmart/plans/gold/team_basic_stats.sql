@@ -8,7 +8,8 @@ WITH cells AS (
     SELECT
         team_name, season, measure,
         sign(sum(millionths)) * (
-            (abs(sum(millionths)) + 5000 * count(millionths)) // nullif(10000 * count(millionths), 0)
+            (abs(sum(millionths)) + 5000 * count(millionths))
+            // nullif(10000 * count(millionths), 0)
         ) / 100 AS mean
     FROM cells
     GROUP BY ALL

@@ -6,10 +6,12 @@ WITH flagged AS (
     ) AS changed
     FROM salary_rows
 ), counted AS (
-    SELECT *, count(*) FILTER (changed) OVER (PARTITION BY player ORDER BY season) AS run FROM flagged
+    SELECT *, count(*) FILTER (changed) OVER (PARTITION BY player ORDER BY season) AS run
+    FROM flagged
 )
 SELECT
     min((page_id << 22) + row_idx) AS salary_sk, player, team, salary,
-    min(season) AS start_season, max(season) AS end_season, max(max(season)) OVER () AS current_season
+    min(season) AS start_season, max(season) AS end_season,
+    max(max(season)) OVER () AS current_season
 FROM counted
 GROUP BY player, team, run, salary_text, salary

@@ -12,13 +12,15 @@ WITH merged AS (
     )
     QUALIFY row_number() OVER alike = 1
 ), honours AS (
-    SELECT player, season, 'Regular' AS season_phase, list(award_sk) AS won FROM dim_awards GROUP BY ALL
+    SELECT player, season, 'Regular' AS season_phase, list(award_sk) AS won
+    FROM dim_awards GROUP BY ALL
 ), hurt AS (
     SELECT
         player, season, 'Regular' AS season_phase,
         list(injury_sk ORDER BY injury_sk) AS injury_sks, sum(days_missed) AS days
     FROM dim_injuries JOIN dim_seasons
-        ON injured_on BETWEEN season_start AND season_end OR returned BETWEEN season_start AND season_end
+        ON injured_on BETWEEN season_start AND season_end
+            OR returned BETWEEN season_start AND season_end
     GROUP BY ALL
 ), linked AS (
     SELECT *
@@ -29,7 +31,8 @@ WITH merged AS (
 )
 SELECT
     linked.player, team_sk, season_sk, salary_sk, salary,
-    CASE WHEN won IS NOT NULL THEN list_sort(flatten([won FOR copy_no IN range(copies)])) END AS award_sks,
+    CASE WHEN won IS NOT NULL THEN list_sort(flatten([won FOR copy_no IN range(copies)])) END
+        AS award_sks,
     coalesce(len(won) * copies, 0)::INT AS award_count,
     injury_sks,
     coalesce(len(injury_sks), 0)::INT AS injury_count,
@@ -37,4 +40,5 @@ SELECT
     pos, gp, mins, pts, fgm, fga, fg_pct, tpm, tpa, tp_pct, ftm, fta, ft_pct,
     reb, ast, stl, blk, tov, dd2, td3, season, season_phase
 FROM linked
-LEFT JOIN dim_salary ON dim_salary.player = linked.player AND season BETWEEN start_season AND end_season
+LEFT JOIN dim_salary
+    ON dim_salary.player = linked.player AND season BETWEEN start_season AND end_season

@@ -30,7 +30,7 @@ def typed_lines(stats: DataFrame) -> DataFrame:
 
 
 def pack_cells(stats: DataFrame) -> DataFrame:
-    """The raw lines with the name split and the numeric cells in two arrays, ``counts`` and ``rates``.
+    """The raw lines with the name split and the numeric cells in arrays ``counts`` and ``rates``.
 
     This is the form for jobs that need every cell: a shuffle copies an array whole, and one small
     loop reads it, where twenty columns would each get generated code of their own.

@@ -6,7 +6,8 @@ WITH cells AS (
         THEN text::DOUBLE
     END AS value
     FROM player_stats UNPIVOT INCLUDE NULLS (text FOR measure_name IN (
-        gp, mins, pts, fgm, fga, fg_pct, tpm, tpa, tp_pct, ftm, fta, ft_pct, reb, ast, stl, blk, tov, dd2, td3
+        gp, mins, pts, fgm, fga, fg_pct, tpm, tpa, tp_pct, ftm, fta, ft_pct, reb, ast, stl, blk,
+        tov, dd2, td3
     ))
 ), counted AS (
     SELECT *, count(*) OVER (PARTITION BY season, measure_name, text) AS alike FROM cells
@@ -18,6 +19,7 @@ SELECT
     count(text) - count(value) AS unreadable_count,
     min(value) AS min_value,
     max(value) AS max_value,
-    first(text ORDER BY alike DESC, text) FILTER (text IS NOT NULL AND value IS NULL) AS top_unreadable
+    first(text ORDER BY alike DESC, text) FILTER (text IS NOT NULL AND value IS NULL)
+        AS top_unreadable
 FROM counted
 GROUP BY ALL

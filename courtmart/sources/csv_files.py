@@ -11,7 +11,9 @@ from courtmart.storage import scratch_path
 QUOTED_FIELD_OR_RETURN = r'((?<![^,\n])"(?:[^"]++|"")*+")|\r(?=\n)'
 
 
-def read_csv(spark: SparkSession, path: str, fields: Mapping[str, str], sep: str = ",") -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, fields: Mapping[str, str], sep: str = ","
+) -> DataFrame:
     """Read UTF-8 CSV files with a header line, every value as untrimmed text.
 
     ``fields`` maps header names to column names. Empty and missing fields are null, and blank

@@ -7,7 +7,7 @@ is decided by native expressions.
 
 import re
 import sys
-from collections.abc import Container
+from collections.abc import Callable, Container
 from html import unescape
 
 import pyarrow as pa
@@ -54,6 +54,7 @@ _IMPLIED_ENDS = {
     "option": ({"option"}, {"select"}),
     "optgroup": ({"option", "optgroup"}, {"select"}),
     "a": ({"a"}, {"table"}),
+    "p": ({"p"}, {"li", "table"}),
 }
 
 
@@ -66,7 +67,7 @@ def table_parts(html: Column) -> Column:
     """
 
     def read_tables(pages: pa.Array) -> pa.Array:
-        return pa.array([_table_parts(_parse(page.as_py() or "")) for page in pages], _TABLES)
+        return pa.array([_table_parts(page.as_py() or "") for page in pages], _TABLES)
 
     return F.arrow_udf(read_tables, from_arrow_type(_TABLES))(html)
 
@@ -74,13 +75,13 @@ def table_parts(html: Column) -> Column:
 def find_elements(html: Column, selector: str, inside: str | None = None) -> Column:
     """The ``text`` and ``attributes`` of the matching elements, in document order.
 
-    ``selector``, and the ancestor asked for by ``inside``, are ``tag``, ``.class`` or ``tag.class``.
+    ``selector`` and the ancestor named by ``inside`` are ``tag``, ``.class`` or ``tag.class``.
     """
 
     def find(page: str) -> list[tuple]:
         return [
             (element.text, list(element.attributes().items()))
-            for element in _parse(page)
+            for element in _parse(page, lambda element: element.matches(selector))
             if element.matches(selector) and (inside is None or element.lies_inside(inside))
         ]
 
@@ -91,7 +92,7 @@ def find_elements(html: Column, selector: str, inside: str | None = None) -> Col
 
 
 class _Element:
-    """An element with its ``text`` and, if it has any, the slice of the page's elements inside it."""
+    """An element with its ``text``; its ``descendants``, if any, are a slice of the page's."""
 
     __slots__ = ("descendants", "parent", "raw_attributes", "tag", "text")
 
@@ -130,7 +131,7 @@ class _Element:
         return ancestor is not None
 
 
-def _parse(html: str) -> list[_Element]:
+def _parse(html: str, needs_text: Callable[[_Element], bool]) -> list[_Element]:
     """A page's elements in document order, with omitted end tags supplied as a browser would."""
     pieces = _MARKUP.split(html)
     elements, texts = [], pieces[:1]
@@ -147,7 +148,8 @@ def _parse(html: str) -> list[_Element]:
         nonlocal current
         while current is not ancestor:
             first_text, first_element = starts.pop()
-            current.text = "".join(texts[first_text:])
+            if needs_text(current):
+                current.text = "".join(texts[first_text:])
             current.descendants = slice(first_element, len(elements))
             current = current.parent
 
@@ -168,7 +170,8 @@ def _parse(html: str) -> list[_Element]:
                 begin(_Element(tag, raw, current))
         elif end_tag:
             tag = end_tag.lower()
-            if ended := current.nearest((tag,), ("table",) if tag in _TABLE_PARTS else _TABLE_PARTS):
+            barriers = ("table",) if tag in _TABLE_PARTS else _TABLE_PARTS
+            if ended := current.nearest((tag,), barriers):
                 return_to(ended.parent)
         if following:
             texts.append(unescape(following))
@@ -176,7 +179,8 @@ def _parse(html: str) -> list[_Element]:
     return elements
 
 
-def _table_parts(elements: list[_Element]) -> tuple[list, list, list]:
+def _table_parts(html: str) -> tuple[list, list, list]:
+    elements = _parse(html, lambda element: element.tag in ("td", "th", "a", "span"))
     headings, cells, rows = [], [], {}
     for element in elements:
         if element.tag == "td":

@@ -3,10 +3,12 @@
 WITH located AS (
     SELECT
         *,
-        max(place) FILTER (regexp_full_match(tag, '/?(td|th|tr|thead|tbody|table)')) OVER so_far AS cell,
+        max(place) FILTER (regexp_full_match(tag, '/?(td|th|tr|thead|tbody|table)')) OVER so_far
+            AS cell,
         max(place) FILTER (tag = 'tr') OVER so_far AS row_place,
         arg_max(classes, place) FILTER (tag = 'tr') OVER so_far AS row_classes,
-        arg_max(tag, place) FILTER (regexp_full_match(tag, '/?(thead|tbody|table)')) OVER so_far AS section
+        arg_max(tag, place) FILTER (regexp_full_match(tag, '/?(thead|tbody|table)')) OVER so_far
+            AS section
     FROM page_tags
     WHERE kind = 'data'
     WINDOW so_far AS (PARTITION BY page_id ORDER BY place)

@@ -1,7 +1,9 @@
 -- Each page of the five sites with its header and whether its load accepts that.
 -- uses: page_cells, fetched_pages
 WITH headings AS (
-    SELECT page_id, cell, if(site = 'payroll', coalesce(nullif(trimmed, ''), 'Rank'), cell_text) AS heading
+    SELECT
+        page_id, cell,
+        if(site = 'payroll', coalesce(nullif(trimmed, ''), 'Rank'), cell_text) AS heading
     FROM page_cells
     WHERE CASE site
         WHEN 'awards' THEN cell_tag = 'td' AND cell_idx BETWEEN 1 AND 3
@@ -23,7 +25,9 @@ SELECT *, CASE site
     WHEN 'salaries' THEN header = ['RK', 'NAME', 'TEAM', 'SALARY']
     WHEN 'injuries' THEN header = ['PLAYER', 'TEAM', 'INJURED ON', 'RETURNED', 'DAYS MISSED']
     WHEN 'stats' THEN header = string_split(
-        'RK Name POS GP MIN PTS FGM FGA FG% 3PM 3PA 3P% FTM FTA FT% REB AST STL BLK TO DD2 TD3', ' ')
+        'RK Name POS GP MIN PTS FGM FGA FG% 3PM 3PA 3P% FTM FTA FT% REB AST STL BLK TO DD2 TD3',
+        ' '
+    )
     ELSE len(header) >= 4
 END AS accepted
 FROM headers

@@ -14,7 +14,8 @@ WITH documents AS (
     SELECT * EXCLUDE (pieces), generate_subscripts(pieces, 1) AS place, unnest(pieces) AS piece
     FROM cut
 ), runs AS (
-    SELECT *, regexp_extract_all(piece[strpos(piece, '>') + 1:], '&#?\w+;|&|[^&]+') AS runs FROM tags
+    SELECT *, regexp_extract_all(piece[strpos(piece, '>') + 1:], '&#?\w+;|&|[^&]+') AS runs
+    FROM tags
 )
 SELECT
     kind, page_id, site, url, place,

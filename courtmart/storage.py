@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtmart.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SCRATCH_SETTING = "spark.courtmart.currentScratchFolder"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,7 +27,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark).rstrip('/')}/courtmart/{label}-{uuid.uuid4().hex}"
+    default = f"{shared_folder(spark).rstrip('/')}/courtmart"
+    return f"{spark.conf.get(_SCRATCH_SETTING, default)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -39,6 +41,20 @@ def staging_folder(spark: SparkSession) -> Iterator[str]:
     file_system.delete(path, True)
 
 
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the scratch data of a block into a new folder, and remove that if the block succeeds.
+
+    Results that read from scratch data must be written or collected before the block ends.
+    """
+    with staging_folder(spark) as folder:
+        spark.conf.set(_SCRATCH_SETTING, folder)
+        try:
+            yield
+        finally:
+            spark.conf.unset(_SCRATCH_SETTING)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, safe from lost executors."""
     spark = rows.sparkSession

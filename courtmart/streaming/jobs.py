@@ -27,7 +27,9 @@ class StreamJob:
     apply: Callable[[Warehouse, DataFrame, int], None]
     joins: tuple[Table, ...] = ()
 
-    def start(self, warehouse: Warehouse, data_dir: str, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, warehouse: Warehouse, data_dir: str, every: str | None = None
+    ) -> StreamingQuery:
         """Look for new files ``every`` so often, or by default stop once all are processed.
 
         The checkpoint lies in the warehouse, so starting again continues where the job stopped.

@@ -6,7 +6,8 @@ WITH paused AS (
     ) > 60000000 AS opens
     FROM fetch_attempts
 ), numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY site, url ORDER BY fetched_at) AS burst FROM paused
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY site, url ORDER BY fetched_at) AS burst
+    FROM paused
 )
 SELECT
     site, url, min(fetched_at) AS first_at, max(fetched_at) AS last_at,

@@ -71,7 +71,8 @@ def team_scoring(stats: DataFrame, teams: DataFrame) -> DataFrame:
 
 def latest_contracts(salaries: DataFrame) -> DataFrame:
     """Per player: the main contract of their latest season, their peak pay and their seasons."""
-    latest = F.max_by(F.struct("season", "team", "salary"), F.struct("season", contract_precedence()))
+    precedence = F.struct("season", contract_precedence())
+    latest = F.max_by(F.struct("season", "team", "salary"), precedence)
     return (
         readable_salaries(salaries)
         .groupBy("player")

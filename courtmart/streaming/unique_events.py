@@ -27,7 +27,9 @@ def _append(warehouse: Warehouse, events: DataFrame, batch_id: int) -> None:
     warehouse.overwrite_partitions(UNIQUE_EVENTS, events.withColumn("batch_id", F.lit(batch_id)))
 
 
-EVENTS_JOB = StreamJob("stream_events_dedup", UNIQUE_EVENTS, schemas.USER_EVENTS, new_events, _append)
+EVENTS_JOB = StreamJob(
+    "stream_events_dedup", UNIQUE_EVENTS, schemas.USER_EVENTS, new_events, _append
+)
 
 
 def stream_events_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,8 @@ def configure(spark) -> Iterator[Callable[[dict], None]]:
 def either_scan(request, configure) -> None:
     """Run a test twice: as small data runs, and with every group above two rows cut up."""
     if request.param == "sliced groups":
-        configure({MAX_GROUP_ROWS_SETTING: 2, "spark.sql.adaptive.coalescePartitions.enabled": False})
+        configure({MAX_GROUP_ROWS_SETTING: 2})
+        configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
 
 
 @pytest.fixture

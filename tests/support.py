@@ -116,7 +116,8 @@ def html_row(*cells: str, tag: str = "td", attributes: str = "") -> str:
 def salary_page(*players: str) -> str:
     """A salary list with one row per player."""
     header = html_row("RK", "NAME", "TEAM", "SALARY", tag="td width=5")
-    return f"<table>{header}{''.join(html_row('1', name, 'Owls', '$5') for name in players)}</table>"
+    rows = "".join(html_row("1", name, "Owls", "$5") for name in players)
+    return f"<table>{header}{rows}</table>"
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:

@@ -18,7 +18,12 @@ LONG_DATES = {
     **dict.fromkeys(["5 March 22", "1 May 0000", "2022-03-05", "TBD", None]),
 }
 CASES = {
-    values.read_whole_number: {" 82 ": 82, "-007": -7, "7.0": None, "1234567890": None, **UNREADABLE},
+    values.read_whole_number: {
+        " 82 ": 82,
+        "-007": -7,
+        **dict.fromkeys(["7.0", "1234567890"]),
+        **UNREADABLE,
+    },
     values.read_number: {
         " -7.5": -7.5,
         "999999999.999999": 999999999.999999,
@@ -47,7 +52,12 @@ CASES = {
     seasons.period_phase: {"2021-22 Postseason": "Post", "2021-22 Warm-up": "Regular"},
     seasons.batch_label: {"2021-22 Regular Season": "Season_Regular_2021_22", "a  b ": "_b__a"},
     names.before_comma: {"Ari Vale , PG, SG": "Ari Vale ", "Ari": "Ari", ",": "", None: None},
-    names.player_of: {"Ari Vale Jr. AAA/BBB": "Ari Vale Jr.", "Ari\xa0AAA": "", "Ari ": "Ari", "": ""},
+    names.player_of: {
+        "Ari Vale Jr. AAA/BBB": "Ari Vale Jr.",
+        "Ari\xa0AAA": "",
+        "Ari ": "Ari",
+        "": "",
+    },
     names.team_code_of: {"Ari A/B Vale AAA/BBB": "AAA", "AAA": "AAA", "Ari ": "", None: None},
     names.folded_name: {
         " ÁRI\xa0 O'Vale  Jr. ": "ari ovale",

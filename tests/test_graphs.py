@@ -23,7 +23,8 @@ def test_connected_components_on_a_long_chain_a_hub_and_loose_edges(spark):
         *((rng.randrange(2000, 2200), rng.randrange(2000, 2200)) for _ in range(120)),
     ]
     found = graphs.connected_components(frame(spark, "node int, other int", edges + edges[:5]))
-    assert rows_of(found) == sorted(pair for pair in components(edges).items() if pair[0] != pair[1])
+    expected = [(node, root) for node, root in components(edges).items() if node != root]
+    assert rows_of(found) == sorted(expected)
 
 
 def test_one_edit_links_connect_what_all_pairs_would(spark):
@@ -88,5 +89,5 @@ def test_nearest_neighbours_are_exact(spark, points):
         found[point][match] = row.distance
 
     for (owner, item), vector in vectors.items():
-        others = sorted(math.dist(vector, other) for key, other in vectors.items() if key[0] != owner)
+        others = sorted(math.dist(vector, vectors[key]) for key in vectors if key[0] != owner)
         assert list(found[owner, item].values()) == pytest.approx(others[:5])

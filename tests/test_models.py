@@ -124,7 +124,8 @@ def test_adjusted_scoring_equals_the_direct_ridge_solution(spark):
     design = pd.get_dummies(observations[["player", "roster"]], dtype=float)
     mean = observations.points.mean()
     normal = design.T @ design + 5 * np.eye(design.shape[1])
-    effects = pd.Series(np.linalg.solve(normal, design.T @ (observations.points - mean)), design.columns)
+    solution = np.linalg.solve(normal, design.T @ (observations.points - mean))
+    effects = pd.Series(solution, design.columns)
     expected = {player: mean + effects[f"player_{player}"] for player in observations.player}
     found = ratings.adjusted_scoring(spark, data_dir).select("player", "adjusted_points")
     assert dict(found.collect()) == pytest.approx(expected, rel=1e-4)

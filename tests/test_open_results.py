@@ -138,7 +138,8 @@ def test_reported_files_exist_with_their_sizes(spark, rough_dir, query):
     for row in report:
         files = [Path(unquote(urlparse(uri).path)) for uri in row.file_paths]
         assert {file.parent.name for file in files} == {"log_level=info"}
-        assert (row.file_count, row.total_bytes) == (len(files), sum(f.stat().st_size for f in files))
+        assert row.file_count == len(files)
+        assert row.total_bytes == sum(file.stat().st_size for file in files)
 
 
 def test_events_without_an_id_get_a_lasting_unique_one(spark, rough_dir):
@@ -147,5 +148,6 @@ def test_events_without_an_id_get_a_lasting_unique_one(spark, rough_dir):
     assert_matches_sql(as_given, "SELECT * FROM user_events", rough_dir)
     assert table.where("event_id <> given_id").isEmpty()
     fresh = rows_of(table.where("given_id IS NULL"), "event_id")
-    assert fresh and fresh == sorted(set(fresh)) == rows_of(table.where("given_id IS NULL"), "event_id")
+    assert fresh and len(fresh) == len(set(fresh))
+    assert fresh == rows_of(table.where("given_id IS NULL"), "event_id")
     assert all(str(uuid.UUID(event_id, version=4)) == event_id for (event_id,) in fresh)

@@ -96,23 +96,26 @@ def test_lookup_join_equals_a_plain_join(spark, records, how):
     assert rows_of(joined) == rows_of(rows.join(lookup, "value", how), *joined.columns)
 
 
-def test_merged_spans_cover_the_same_days_and_never_touch(spark, spans):
-    def days(rows):
-        return {(key, start + timedelta(n)) for key, start, end in rows for n in range((end - start).days)}
+def days_of(spans):
+    """How many spans of each group cover each day."""
+    return Counter(
+        (group, start + timedelta(offset))
+        for group, start, end in spans
+        for offset in range((end - start).days)
+    )
+
 
+def test_merged_spans_cover_the_same_days_and_never_touch(spark, spans):
     given = frame(spark, "grp string, start date, end date", spans)
     merged = rows_of(intervals.merge_spans(given, ["grp"], "start", "end"))
-    assert days(merged) == days(spans)
+    assert set(days_of(merged)) == set(days_of(spans))
     assert all(one[0] != other[0] or one[2] < other[1] for one, other in zip(merged, merged[1:]))
 
 
 def test_open_spans_per_day(spark, spans):
-    expected = Counter(
-        (group, start + timedelta(n)) for group, start, end in spans for n in range((end - start).days)
-    )
     given = frame(spark, "grp string, start date, end date", spans)
     found = rows_of(intervals.open_spans_per_day(given, ["grp"], "start", "end"))
-    assert found == sorted((*key, count) for key, count in expected.items())
+    assert found == sorted((*key, count) for key, count in days_of(spans).items())
 
 
 def test_calendar_joins(spark, spans):
@@ -127,9 +130,11 @@ def test_calendar_joins(spark, spans):
     pairs = [(span, period) for span in spans for period in periods]
 
     def expected(matches):
-        return sorted((*span, period[0]) for span, period in pairs if matches(*span[1:], *period[1:]))
+        matching = [pair for pair in pairs if matches(*pair[0][1:], *pair[1][1:])]
+        return sorted((*span, period[0]) for span, period in matching)
 
-    overlaps = intervals.overlap_join(given, (F.col("start"), F.col("end")), calendar, ("low", "high"))
+    days = (F.col("start"), F.col("end"))
+    overlaps = intervals.overlap_join(given, days, calendar, ("low", "high"))
     assert rows_of(overlaps.drop("low", "high")) == expected(
         lambda start, end, low, high: max(start, low) <= min(end, high)
     )

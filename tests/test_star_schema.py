@@ -23,7 +23,8 @@ def line(name, points, season="2021_22", phase="Regular"):
 
 
 def injury(player, start, back, days):
-    return {"player": player, "injured_on": start, "returned": back, "days_missed": days, "injury": "x"}
+    dates = {"injured_on": start, "returned": back}
+    return {"player": player, **dates, "days_missed": days, "injury": "Sprain"}
 
 
 RAW_ROWS = {
@@ -32,7 +33,11 @@ RAW_ROWS = {
         {"abbreviation": "ELK", "team_name": "Elks"},
     ],
     schemas.SEASONS: [
-        {"season": f"20{y}_{y + 1}", "season_start": f"01-10-20{y}", "season_end": f"30-06-20{y + 1}"}
+        {
+            "season": f"20{y}_{y + 1}",
+            "season_start": f"01-10-20{y}",
+            "season_end": f"30-06-20{y + 1}",
+        }
         for y in (20, 21, 22)
     ],
     schemas.PLAYER_STATS: [
@@ -76,7 +81,7 @@ def test_salary_versions(spark, either_scan):
         *(pay("Raise", 2001 + n, amount) for n, amount in enumerate(["$1", "$1", "$2", "$1"])),
         *(pay("Return", 2001 + n, "$1", team) for n, team in enumerate("ABA")),
         *(pay("Gap", year, "$1") for year in (2001, 2003)),
-        *(pay("Blank", 2001 + n, amount) for n, amount in enumerate(["$1", None, "$2", None, "$1"])),
+        *(pay("Blank", 2001 + n, text) for n, text in enumerate(["$1", None, "$2", None, "$1"])),
         pay("Moved, PG", 2001, "$1"),
         pay("Moved, SG", 2002, "$2"),
         pay("Moved, PG", 2003, "$1"),
@@ -106,7 +111,8 @@ def test_an_award_name_is_not_carried_into_the_next_season(built):
 
 def test_equal_lines_merge_and_only_regular_rows_get_awards_and_injuries(built):
     columns = ["season_phase", "salary", "award_count", "injury_count"]
-    assert rows_of(stat_lines_of(built, "Ari"), *columns) == [("Post", 300, 0, 0), ("Regular", 300, 2, 2)]
+    found = rows_of(stat_lines_of(built, "Ari"), *columns)
+    assert found == [("Post", 300, 0, 0), ("Regular", 300, 2, 2)]
     assert rows_of(built.read(schemas.MVP_STATS), "player") == [("Ari",), ("Ari",)]
     assert stat_lines_of(built, "ari").isEmpty()
 
@@ -141,7 +147,8 @@ def test_a_reload_keeps_other_partitions_and_drops_teams_left_without_lines(spar
     warehouse = build(spark)
 
     def untouched():
-        rows = warehouse.read(schemas.FACT_STATS).where("season = '2021_22' AND season_phase <> 'Post'")
+        same_season_other_phase = "season = '2021_22' AND season_phase = 'Regular'"
+        rows = warehouse.read(schemas.FACT_STATS).where(same_season_other_phase)
         return rows_of(rows, "stats_sk", "player", "_metadata.file_path")
 
     lines = [line("Ari OWL", "40", phase="Post"), line("Di OWL", "2", season="2022_23")]

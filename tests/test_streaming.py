@@ -59,8 +59,9 @@ def test_a_late_fetch_joins_two_bursts_and_a_repeated_one_adds_nothing(stream_fe
         return fetch(second, "stats", None, url="a")
 
     assert stream_fetches(BURSTS_JOB, at(0), at(120), at(181)).count() == 3
-    bursts = stream_fetches(BURSTS_JOB, at(60), at(120)).selectExpr("attempts", "last_at - first_at")
-    assert rows_of(bursts) == [(1, timedelta(0)), (3, timedelta(seconds=120))]
+    bursts = stream_fetches(BURSTS_JOB, at(60), at(120))
+    found = rows_of(bursts.selectExpr("attempts", "last_at - first_at"))
+    assert found == [(1, timedelta(0)), (3, timedelta(seconds=120))]
 
 
 def test_late_pages_displace_by_fetch_time_but_never_a_newer_crawl(stream_fetches):

@@ -35,7 +35,8 @@ def test_replace_leaves_nothing_behind(warehouse, scores, configure, table, sess
     configure({"spark.sql.sources.partitionOverwriteMode": session_mode})
     warehouse.replace(table, scores(("a", "x", 1), ("b", "y", 2)))
     warehouse.replace(table, scores(("b", "z", 3)).select("score", "name", "part"))
-    assert rows_of(warehouse.read(table)) == rows_of(reopened(warehouse).read(table)) == [("b", "z", 3)]
+    assert rows_of(warehouse.read(table)) == [("b", "z", 3)]
+    assert rows_of(reopened(warehouse).read(table)) == [("b", "z", 3)]
 
 
 def test_a_batch_replaces_only_its_partitions_and_an_empty_one_none(warehouse, scores, caplog):
@@ -77,7 +78,8 @@ def test_upsert_replaces_by_key_and_rewrites_only_touched_partitions(warehouse,
     upsert(warehouse, SCORES, scores(("a", "x", 1), ("b", "y", 2), ("b", "z", 3)), ["name"])
     untouched = files_of(warehouse, "a")
     upsert(warehouse, SCORES, scores(("b", "y", 9), ("c", "w", 4)), ["name"])
-    assert rows_of(warehouse.read(SCORES), "name", "score") == [("w", 4), ("x", 1), ("y", 9), ("z", 3)]
+    stored = dict(rows_of(warehouse.read(SCORES), "name", "score"))
+    assert stored == {"w": 4, "x": 1, "y": 9, "z": 3} and warehouse.read(SCORES).count() == 4
     assert files_of(warehouse, "a") == untouched
 
 
@@ -94,7 +96,8 @@ def test_a_merge_cut_short_after_removing_a_partition_is_completed_later(warehou
         raise OSError("lost")
 
     warehouse.append(SCORES, scores(("a", "x", 1), ("a", "y", 2)))
-    with mock.patch.object(warehouse, "overwrite_partitions", crash_halfway), pytest.raises(OSError):
+    crashing = mock.patch.object(warehouse, "overwrite_partitions", crash_halfway)
+    with crashing, pytest.raises(OSError):
         upsert(warehouse, SCORES, scores(("a", "y", 9)), ["name"])
     restarted = reopened(warehouse)
     upsert(restarted, SCORES, scores(("a", "y", 9)), ["name"])
@@ -109,10 +112,18 @@ def test_rows_keep_their_shard_when_the_session_is_resized(spark, warehouse, con
 
 def test_scratch_data_goes_to_the_configured_folder():
     cluster = mock.Mock()
-    cluster.conf.get.return_value = "hdfs:///shared/"
+    cluster.conf = {storage.SHARED_FOLDER_SETTING: "hdfs:///shared/"}
     assert storage.scratch_path(cluster, "x").startswith("hdfs:///shared/courtmart/x-")
 
 
+def test_temporary_scratch_removes_only_what_its_block_made(spark):
+    earlier = storage.scratch_table(spark.range(3))
+    with storage.temporary_scratch(spark):
+        made = storage.scratch_table(spark.range(3)).inputFiles()
+    assert made and not any(storage.exists(spark, file) for file in made)
+    assert earlier.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_an_error():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
