@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+from courtmart import storage
 from courtmart.analysis.salaries.history import SALARY_HISTORY
 from courtmart.functions.values import register_sql_functions
 from courtmart.plans.application.events import EVENTS
@@ -9,6 +10,7 @@ from courtmart.plans.application.logs import LOGS
 from courtmart.plans.bronze.injury_status import INJURY_STATUS
 from courtmart.plans.bronze.reloads import PULLED_STATS
 from courtmart.plans.build import JOBS, OPTIONAL_JOBS
+from courtmart.sources.tables import Table
 from courtmart.sources.warehouse import Warehouse
 from courtmart.streaming import bursts, salary_pages, totals, unique_events
 
@@ -39,5 +41,18 @@ def open_for_sql(spark: SparkSession, location: str, prefix: str = "") -> Wareho
     warehouse = Warehouse(spark, location, prefix)
     for table in filter(warehouse.exists, TABLES):
         warehouse.create(table)
+    for mart in sql_marts(warehouse):
+        warehouse.create(mart)
     register_sql_functions(spark)
     return warehouse
+
+
+def sql_marts(warehouse: Warehouse) -> list[Table]:
+    """The marts that were defined in SQL, with the schemas that their files have."""
+    folder = f"{warehouse.location}/gold"
+    declared = {table.name for table in TABLES if table.layer == "gold"}
+    return [
+        Table("gold", name, dict(warehouse.spark.read.parquet(f"{folder}/{name}").dtypes))
+        for name in storage.list_names(warehouse.spark, folder)
+        if name not in declared and storage.exists(warehouse.spark, f"{folder}/{name}/_SUCCESS")
+    ]

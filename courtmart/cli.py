@@ -8,6 +8,7 @@ from courtmart import schemas
 from courtmart.catalog import BATCH_JOBS, STREAM_JOBS, open_for_sql
 from courtmart.plans.build import JOBS, build_status, build_warehouse
 from courtmart.plans.gold.refresh import apply_pulls
+from courtmart.plans.gold.sql_marts import create_mart
 from courtmart.session import build_session
 from courtmart.sources.inputs import read_input
 from courtmart.sources.warehouse import Warehouse
@@ -48,7 +49,11 @@ def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
 def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Run a SQL statement on the warehouse's tables."""
     open_for_sql(warehouse.spark, warehouse.location, warehouse.prefix)
-    warehouse.spark.sql(options.statement).show(options.rows, truncate=False)
+    if options.save_as:
+        result = warehouse.read(create_mart(warehouse, options.save_as, options.statement))
+    else:
+        result = warehouse.spark.sql(options.statement)
+    result.show(options.rows, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -77,4 +82,5 @@ def _parser() -> argparse.ArgumentParser:
     sql = command("sql", _sql, reads_input=False)
     sql.add_argument("statement")
     sql.add_argument("--rows", type=int, default=50, help="how many rows to show")
+    sql.add_argument("--save-as", metavar="MART", help="store the result as this mart")
     return parser

@@ -2,12 +2,12 @@
 
 import logging
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtmart.operators.joins import lookup_join
 from courtmart.sources.tables import Table
+from courtmart.storage import scratch_table
 
 logger = logging.getLogger(__name__)
 
@@ -16,17 +16,14 @@ def latest_batches(pulled: DataFrame, table: Table, pulled_on: str, rows: Column
     """Keep, for each partition of ``table``, only the latest batch that has rows for it.
 
     That is what loading all batches in order would leave, but each partition is written once.
-    ``rows`` says how many table rows an input row stands for. Every batch is logged with its size;
-    those sizes, one per partition and pull, are all that is collected.
+    ``rows`` says how many table rows an input row stands for. Every batch is logged with its size.
     """
     partition = list(table.partition_by)
-    sizes = pulled.groupBy(pulled_on, *partition).agg(F.sum(rows).alias("rows")).toArrow()
-    for batch in sizes.sort_by([(name, "ascending") for name in sizes.column_names]).to_pylist():
-        label = "/".join(batch[name] for name in partition)
-        outcome = f"{batch['rows']} rows" if batch["rows"] else "0 rows, skipped"
-        logger.info("%s: batch %s of %s has %s", table, label, batch[pulled_on], outcome)
-
-    latest = sizes.filter(pc.field("rows") > 0).group_by(partition).aggregate([(pulled_on, "max")])
-    latest = latest.rename_columns({f"{pulled_on}_max": pulled_on})
-    winners = pulled.sparkSession.createDataFrame(latest)
-    return lookup_join(pulled, winners, [*partition, pulled_on], "left_semi")
+    sizes = pulled.groupBy(*partition, pulled_on).agg(F.sum(rows).alias("rows"))
+    if logger.isEnabledFor(logging.INFO):
+        for *labels, batch, size in sizes.orderBy(pulled_on, *partition).toLocalIterator():
+            outcome = f"{size} rows" if size else "0 rows, skipped"
+            logger.info("%s: batch %s of %s has %s", table, "/".join(labels), batch, outcome)
+
+    latest = sizes.where("rows > 0").groupBy(*partition).agg(F.max(pulled_on).alias(pulled_on))
+    return lookup_join(pulled, scratch_table(latest), [*partition, pulled_on], "left_semi")

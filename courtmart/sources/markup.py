@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 # Tasks receive this module's code with the function, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_PAGES_AT_A_TIME = 32
 _TEXT = pa.string()
 _CELL = pa.struct({"text": _TEXT, "link": _TEXT, "span": _TEXT, "has_width": pa.bool_()})
 _ROW = pa.struct({"section": _TEXT, "classes": pa.list_(_TEXT), "cells": pa.list_(pa.int32())})
@@ -65,11 +66,7 @@ def table_parts(html: Column) -> Column:
     of its first ``link`` and first ``span``, and ``has_width``. ``rows`` has, for every ``tr``,
     its ``section`` (thead, tbody or tfoot), its ``classes`` and the positions of its ``cells``.
     """
-
-    def read_tables(pages: pa.Array) -> pa.Array:
-        return pa.array([_table_parts(page.as_py() or "") for page in pages], _TABLES)
-
-    return F.arrow_udf(read_tables, from_arrow_type(_TABLES))(html)
+    return _per_page(html, _table_parts, _TABLES)
 
 
 def find_elements(html: Column, selector: str, inside: str | None = None) -> Column:
@@ -85,10 +82,17 @@ def find_elements(html: Column, selector: str, inside: str | None = None) -> Col
             if element.matches(selector) and (inside is None or element.lies_inside(inside))
         ]
 
-    def read_elements(pages: pa.Array) -> pa.Array:
-        return pa.array([find(page.as_py() or "") for page in pages], _ELEMENTS)
+    return _per_page(html, find, _ELEMENTS)
+
+
+def _per_page(html: Column, read: Callable[[str], object], kind: pa.DataType) -> Column:
+    def read_markup(pages: pa.Array) -> pa.Array:
+        # Converting a few pages at a time keeps a large batch from piling up as Python objects.
+        starts = range(0, max(len(pages), 1), _PAGES_AT_A_TIME)
+        chunks = (pages[start : start + _PAGES_AT_A_TIME].to_pylist() for start in starts)
+        return pa.concat_arrays([pa.array([read(p or "") for p in few], kind) for few in chunks])
 
-    return F.arrow_udf(read_elements, from_arrow_type(_ELEMENTS))(html)
+    return F.arrow_udf(read_markup, from_arrow_type(kind))(html)
 
 
 class _Element:

@@ -13,6 +13,11 @@ class Table:
     columns: Mapping[str, str]
     partition_by: tuple[str, ...] = ()
 
+    def __post_init__(self) -> None:
+        # Layer and name become part of a path and of SQL statements.
+        if not (self.layer.isidentifier() and self.name.isidentifier()):
+            raise ValueError(f"{self} is not a valid table name.")
+
     @property
     def schema(self) -> str:
         """The columns as a DDL string."""

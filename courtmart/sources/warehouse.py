@@ -102,6 +102,8 @@ class Warehouse:
     def create_as(self, layer: str, name: str, rows: DataFrame) -> Table:
         """Create or replace a table whose schema is that of a query, and return its declaration."""
         table = Table(layer, name, dict(rows.dtypes))
+        # Computed first, so the query may read the old table and a failing one leaves it intact.
+        rows = storage.checkpoint(rows)
         self.recreate(table)
         self.replace(table, rows)
         return table

@@ -94,7 +94,7 @@ def test_ordinary_salary_histories_need_one_shuffle(spark, plan_of):
 def test_pages_are_filtered_at_the_scan_and_parsed_once(spark, plan_of):
     plan = plan_of(read_pages(read_input(spark, DATA_DIR, schemas.PAGE_FETCHES), sites.LAYOUTS))
     assert re.search(r"PushedFilters: .*In\(site", plan)
-    assert plan.count("from_json(") == plan.count("read_tables(") == 1
+    assert plan.count("from_json(") == plan.count("read_markup(") == 1
 
 
 def test_scans_read_only_what_they_need(spark, plan_of):

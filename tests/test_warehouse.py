@@ -6,6 +6,8 @@ from unittest import mock
 import pytest
 
 from courtmart import schemas, storage
+from courtmart.catalog import open_for_sql
+from courtmart.plans.gold.sql_marts import create_mart
 from courtmart.sources.merges import revise_partitions, shard_of, upsert
 from courtmart.sources.tables import Table
 from courtmart.sources.warehouse import Warehouse
@@ -57,9 +59,12 @@ def test_awkward_partition_labels_survive_reopening(warehouse, scores):
 
 
 def test_a_table_can_be_defined_and_redefined_by_a_query(spark, warehouse):
-    warehouse.create_as("gold", "answer", spark.sql("SELECT 1 AS old"))
-    table = warehouse.create_as("gold", "answer", spark.sql("SELECT 'x' AS `FG%`"))
-    assert spark.table(warehouse.name(table)).first().asDict() == {"FG%": "x"}
+    create_mart(warehouse, "answer", "SELECT :start AS old", start=1)
+    table = create_mart(warehouse, "answer", "SELECT string(old + 1) AS `FG%` FROM {gold}.answer")
+    again = open_for_sql(spark, warehouse.location, f"{warehouse.prefix}again_")
+    assert spark.table(again.name(table)).first().asDict() == {"FG%": "2"}
+    with pytest.raises(ValueError, match="not a valid table name"):
+        create_mart(warehouse, "../bronze", "SELECT 1 AS one")
 
 
 def test_misuse_is_refused(spark, warehouse, scores, tmp_path):
