@@ -42,7 +42,8 @@ def cases_per_month(injuries: DataFrame, first_day: date, last_day: date) -> Dat
 def type_summary(injuries: DataFrame) -> DataFrame:
     """Per type: its cases, players, mean and median days, and the cases that recur within a year.
 
-    A case is a player, type and first day; of its reports, the longest counts.
+    A case is a player, type and first day; of its reports, the longest counts. The calendar thus
+    bounds a player's cases of one type.
     """
     cases = checkpoint(
         injury_dimension(injuries)

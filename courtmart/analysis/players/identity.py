@@ -1,5 +1,7 @@
-"""The sources spell names differently, and the fact links exact names only. These reports show
-which spellings belong together."""
+"""Which spellings of a name belong together.
+
+The sources spell names differently, and the fact links exact names only.
+"""
 
 from functools import reduce
 
@@ -34,12 +36,13 @@ def spellings(
         mentions(awards, schemas.AWARDS, before_comma(F.col("recipient"))),
         mentions(injuries, schemas.INJURIES, F.col("player")),
     ]
+    named_in = [F.when(F.bool_or(F.col("source") == t.name), t.name) for t in NAME_SOURCES]
     return scratch_table(
         reduce(DataFrame.unionByName, everywhere)
         .where(F.col("player") != "")
         .groupBy("player")
         .agg(
-            F.collect_set("source").alias("sources"),
+            F.array_compact(F.array(*named_in)).alias("sources"),
             F.count_if(F.col("source") == schemas.PLAYER_STATS.name).alias("stat_lines"),
         )
         .withColumn("folded_name", folded_name(F.col("player")))

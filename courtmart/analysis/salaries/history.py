@@ -63,7 +63,10 @@ def main_contracts(salaries: DataFrame) -> DataFrame:
 
 
 def with_previous(contracts: DataFrame, *columns: str) -> DataFrame:
-    """Add ``previous_<column>`` from the player's nearest earlier season of ``main_contracts``."""
+    """Add ``previous_<column>`` from the player's nearest earlier season of ``main_contracts``.
+
+    Those have one row per season, so the window stays small however hot a name is.
+    """
     career = Window.partitionBy("player").orderBy("season")
     return contracts.withColumns({f"previous_{name}": F.lag(name).over(career) for name in columns})
 

@@ -1,7 +1,13 @@
-"""Opening an existing warehouse for SQL, from a notebook or the command line."""
+"""What the library can run, by name, and opening an existing warehouse for SQL."""
 
-from pyspark.sql import SparkSession
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
 
+from pyspark.sql import DataFrame, SparkSession
+
+import courtmart
 from courtmart import storage
 from courtmart.analysis.salaries.history import SALARY_HISTORY
 from courtmart.functions.values import register_sql_functions
@@ -36,6 +42,21 @@ TABLES = (
 )
 
 
+def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every public function that needs only ``(spark, data_dir)`` to give a DataFrame."""
+    found = {}
+    for module in pkgutil.walk_packages(courtmart.__path__, "courtmart."):
+        members = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
+        for name, function in members:
+            if function.__module__ != module.name or name.startswith("_"):
+                continue
+            signature = inspect.signature(function)
+            required = [p.name for p in signature.parameters.values() if p.default is p.empty]
+            if required == ["spark", "data_dir"] and signature.return_annotation is DataFrame:
+                found[name] = function
+    return found
+
+
 def open_for_sql(spark: SparkSession, location: str, prefix: str = "") -> Warehouse:
     """Make the tables built at ``location``, and the SQL functions, known to ``spark.sql``."""
     warehouse = Warehouse(spark, location, prefix)

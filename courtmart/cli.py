@@ -1,11 +1,13 @@
-"""The command line: build, update, stream into and query a warehouse."""
+"""The command line: build, update, stream into and query a warehouse, or run a single report."""
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import SparkSession
 
 from courtmart import schemas
-from courtmart.catalog import BATCH_JOBS, STREAM_JOBS, open_for_sql
+from courtmart.catalog import BATCH_JOBS, STREAM_JOBS, open_for_sql, reports
 from courtmart.plans.build import JOBS, build_status, build_warehouse
 from courtmart.plans.gold.refresh import apply_pulls
 from courtmart.plans.gold.sql_marts import create_mart
@@ -22,65 +24,93 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("courtmart").setLevel(logging.INFO)
     spark = build_session()
     with temporary_scratch(spark):
-        options.run(Warehouse(spark, options.warehouse, options.prefix), options)
+        options.run(spark, options)
 
 
-def _build(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build the raw tables, the star schema and the marts."""
     jobs = [job for job in BATCH_JOBS.values() if job.name in options.only] or JOBS
-    build_warehouse(warehouse, options.input, jobs, options.resume)
+    build_warehouse(_warehouse(spark, options), options.input, jobs, options.resume)
 
 
-def _status(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _status(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show which jobs have finished and how many rows their tables hold."""
-    build_status(warehouse).show(len(JOBS), truncate=False)
+    build_status(_warehouse(spark, options)).show(len(JOBS), truncate=False)
 
 
-def _reload(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Apply corrected pulls of stat lines and update what depends on them."""
-    apply_pulls(warehouse, read_input(warehouse.spark, options.input, schemas.STAT_RELOADS))
+def _reload(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Apply corrected pulls of stat lines and update the fact and the marts."""
+    apply_pulls(_warehouse(spark, options), read_input(spark, options.input, schemas.STAT_RELOADS))
 
 
-def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a table current from the files that arrive in the input folder."""
-    STREAM_JOBS[options.job].start(warehouse, options.input, options.every).awaitTermination()
+    job = STREAM_JOBS[options.job]
+    job.start(_warehouse(spark, options), options.input, options.every).awaitTermination()
 
 
-def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a SQL statement on the warehouse's tables."""
-    open_for_sql(warehouse.spark, warehouse.location, warehouse.prefix)
+    warehouse = open_for_sql(spark, options.warehouse, options.prefix)
     if options.save_as:
         result = warehouse.read(create_mart(warehouse, options.save_as, options.statement))
     else:
-        result = warehouse.spark.sql(options.statement)
+        result = spark.sql(options.statement)
     result.show(options.rows, truncate=False)
 
 
+def _report(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run one job, analysis or model straight on an input folder."""
+    result = reports()[options.name](spark, options.input)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.rows, truncate=False)
+
+
+def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, options.warehouse, options.prefix)
+
+
 def _parser() -> argparse.ArgumentParser:
+    warehouse, source, display = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    warehouse.add_argument("--warehouse", required=True, help="folder or URI of the warehouse")
+    warehouse.add_argument("--prefix", default="", help="prefix of its namespaces in the catalog")
+    source.add_argument("--input", required=True, help="folder or URI of the input tables")
+    display.add_argument("--rows", type=int, default=50, help="how many rows to show")
+
     parser = argparse.ArgumentParser(prog="courtmart", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run, reads_input: bool = True) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    def command(name: str, run: Callable, *shared: argparse.ArgumentParser):
+        added = commands.add_parser(
+            name,
+            help=run.__doc__,
+            description=run.__doc__,
+            parents=shared,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         added.set_defaults(run=run)
-        added.add_argument("--warehouse", required=True, help="folder or URI of the warehouse")
-        added.add_argument("--prefix", default="", help="prefix of its namespaces in the catalog")
-        if reads_input:
-            added.add_argument("--input", required=True, help="folder or URI of the input tables")
         return added
 
-    build = command("build", _build)
+    build = command("build", _build, warehouse, source)
     build.add_argument("--resume", action="store_true", help="skip the jobs that have finished")
     build.add_argument(
         "--only", nargs="+", default=[], choices=BATCH_JOBS, metavar="JOB", help="%(choices)s"
     )
-    command("status", _status, reads_input=False)
-    command("reload", _reload)
-    stream = command("stream", _stream)
+    command("status", _status, warehouse)
+    command("reload", _reload, warehouse, source)
+
+    stream = command("stream", _stream, warehouse, source)
     stream.add_argument("job", choices=STREAM_JOBS, metavar="JOB", help="%(choices)s")
     stream.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
-    sql = command("sql", _sql, reads_input=False)
+
+    sql = command("sql", _sql, warehouse, display)
     sql.add_argument("statement")
-    sql.add_argument("--rows", type=int, default=50, help="how many rows to show")
     sql.add_argument("--save-as", metavar="MART", help="store the result as this mart")
+
+    report, known = command("report", _report, source, display), reports()
+    report.add_argument("name", choices=known, metavar="NAME", help="one of the reports below")
+    report.add_argument("--output", help="write the result to this new Parquet folder")
+    report.epilog = "\n".join(f"{name:29}{function.__doc__}" for name, function in known.items())
     return parser

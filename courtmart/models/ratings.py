@@ -3,7 +3,8 @@
 Each observation is modelled as the overall mean plus a player effect plus an effect of the roster,
 that is of the team in that season, with a ridge penalty on all effects. Given the roster effects,
 a player's effect is a shrunken mean. Substituting that leaves a linear system in the roster effects
-alone, which conjugate gradients solve in about ten passes. Both sets of effects stay in DataFrames.
+alone, which conjugate gradients solve in about ten passes. All effects stay in DataFrames, and a
+player has at most one observation per roster, however many lines carry their name.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,7 +15,7 @@ from courtmart.functions.seasons import REGULAR
 from courtmart.operators.joins import lookup_join
 from courtmart.plans.silver.stat_lines import named_lines, with_team_name
 from courtmart.sources.inputs import read_inputs
-from courtmart.storage import scratch_table
+from courtmart.storage import cached_by, scratch_table
 
 ROSTER = ["team_code", "season"]
 
@@ -35,7 +36,8 @@ def adjusted_points(
     )
     mean, scale = observations.agg(F.avg("points"), F.avg(F.abs("points"))).fillna(0).first()
     centred = observations.withColumn("excess", F.col("points") - mean)
-    effects = _roster_effects(centred, penalty, tolerance * scale)
+    with cached_by(centred, "player") as by_player:
+        effects = _roster_effects(by_player, penalty, tolerance * scale)
     own_effect = F.sum(F.col("excess") - F.col("effect")) / (F.count("*") + penalty)
     return (
         lookup_join(centred, effects, ROSTER)
@@ -54,51 +56,50 @@ def adjusted_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _roster_effects(observations: DataFrame, penalty: float, max_error: float) -> DataFrame:
-    """Solve for each roster's ``effect``. A player has at most one observation per roster."""
-    # Held partitioned by player, the observations need no shuffle in any pass.
-    splits = max(observations.rdd.getNumPartitions(), 1)
-    by_player = observations.repartition(splits, "player").sortWithinPartitions("player").persist()
+    """Solve for each roster's ``effect`` by preconditioned conjugate gradients.
+
+    A roster's ``weight`` is its row sum in the system. All entries off the diagonal are negative,
+    so the largest residual divided by its weight bounds the error of every effect.
+    """
     career = Window.partitionBy("player")
 
-    def unexplained(value: str) -> Column:
+    def unexplained(value: Column) -> Column:
         """What is left of a value after the player's effect has absorbed its share."""
-        return F.col(value) - F.sum(value).over(career) / (F.count("*").over(career) + penalty)
+        return value - F.sum(value).over(career) / (F.count("*").over(career) + penalty)
 
-    # The weights are the system's row sums. Its other entries are negative, so the largest
-    # residual divided by its weight bounds the error of every effect.
     residual, weight, direction, image = map(F.col, ("residual", "weight", "direction", "image"))
     state = scratch_table(
-        by_player.withColumn("one", F.lit(1))
-        .select(*ROSTER, unexplained("excess").alias("excess"), unexplained("one").alias("one"))
+        observations.withColumn("residual", unexplained(F.col("excess")))
+        .withColumn("weight", unexplained(F.lit(1)))
         .groupBy(*ROSTER)
-        .agg(F.sum("excess").alias("residual"), (F.sum("one") + penalty).alias("weight"))
+        .agg(F.sum(residual).alias("residual"), (F.sum(weight) + penalty).alias("weight"))
     ).withColumns({"effect": F.lit(0.0), "direction": residual / weight})
-    try:
-        while True:
-            state = scratch_table(
-                lookup_join(by_player, state, ROSTER)
-                .withColumn("image", unexplained("direction"))
-                .groupBy(*state.columns)
-                .agg((F.sum(image) + penalty * direction).alias("image"))
-            )
-            error, rr, ri, ii, di = state.agg(
-                F.max(F.abs(residual) / weight),
-                F.sum(residual * residual / weight),
-                F.sum(residual * image / weight),
-                F.sum(image * image / weight),
-                F.sum(direction * image),
-            ).first()
-            if error is None or error <= max_error:
-                return state.select(*ROSTER, "effect")
-            step = rr / di
-            momentum = (rr - 2 * step * ri + step**2 * ii) / rr
-            remaining = residual - step * image
-            state = state.select(
-                *ROSTER,
-                weight,
-                remaining.alias("residual"),
-                (F.col("effect") + step * direction).alias("effect"),
-                (remaining / weight + momentum * direction).alias("direction"),
-            )
-    finally:
-        by_player.unpersist()
+
+    while True:
+        # The image is the system's matrix times the direction: one pass over the observations.
+        state = scratch_table(
+            lookup_join(observations, state, ROSTER)
+            .withColumn("image", unexplained(direction))
+            .groupBy(*state.columns)
+            .agg((F.sum(image) + penalty * direction).alias("image"))
+        )
+        error, residual_norm, overlap, image_norm, curvature = state.agg(
+            F.max(F.abs(residual) / weight),
+            F.sum(residual * residual / weight),
+            F.sum(residual * image / weight),
+            F.sum(image * image / weight),
+            F.sum(direction * image),
+        ).first()
+        if error is None or error <= max_error:
+            return state.select(*ROSTER, "effect")
+
+        step = residual_norm / curvature
+        next_norm = residual_norm - 2 * step * overlap + step**2 * image_norm
+        remaining = residual - step * image
+        state = state.select(
+            *ROSTER,
+            weight,
+            remaining.alias("residual"),
+            (F.col("effect") + step * direction).alias("effect"),
+            (remaining / weight + next_norm / residual_norm * direction).alias("direction"),
+        )

@@ -4,11 +4,11 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtmart.operators.joins import lookup_join
-from courtmart.storage import scratch_table
+from courtmart.storage import cached_by, scratch_table
 
 # Up to this many nodes the transition matrix takes at most 8 MB and is solved directly.
 DIRECT_SOLVE_NODES = 1000
@@ -35,20 +35,24 @@ def hops_through_groups(
 ) -> DataFrame:
     """For every member, the fewest ``hops`` from ``start`` between members that share a group.
 
-    The search runs from group to group, so pairs of members are never formed. Members that
-    cannot be reached get null.
+    The search runs from group to group, so pairs of members are never formed. A group may be of
+    any size, but a member belongs to few groups. Members that cannot be reached get null.
     """
     memberships = scratch_table(memberships.select(member, *group).distinct())
     own_groups = memberships.where(F.col(member) == start)
     reached = scratch_table(own_groups.select(*group, F.lit(1).alias("hops")))
-    for hops in count(1):
-        frontier = reached.where(F.col("hops") == hops)
-        if frontier.isEmpty():
-            break
-        members = lookup_join(memberships, frontier, group, "left_semi").select(member)
-        their_groups = lookup_join(memberships, members, [member], "left_semi")
-        candidates = reached.unionByName(their_groups.select(*group, F.lit(hops + 1).alias("hops")))
-        reached = scratch_table(candidates.groupBy(*group).agg(F.min("hops").alias("hops")))
+    via_member = F.min("hops").over(Window.partitionBy(member)) + 1
+    with cached_by(memberships, member) as by_member:
+        for depth in count(1):
+            if reached.where(F.col("hops") == depth).isEmpty():
+                break
+            reached = scratch_table(
+                lookup_join(by_member, reached, group, "left")
+                .withColumn("hops", F.coalesce("hops", via_member))
+                .dropna(subset="hops")
+                .groupBy(*group)
+                .agg(F.min("hops").alias("hops"))
+            )
     nearest = F.when(F.col(member) == start, 0).otherwise(F.min("hops"))
     located = lookup_join(memberships, reached, group, "left")
     return located.groupBy(member).agg(nearest.alias("hops"))

@@ -77,6 +77,7 @@ def revise_partitions(
 
 
 def _labels_of(rows: DataFrame, table: Table) -> list[str | int]:
+    """The partitions that the rows belong to; no more than the catalog tracks for the table."""
     return [label for (label,) in rows.select(*table.partition_by).distinct().collect()]
 
 

@@ -74,6 +74,20 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached_by(stored: DataFrame, key: str) -> Iterator[DataFrame]:
+    """A stored table held partitioned and sorted by ``key``, for a loop that windows over it.
+
+    No pass then shuffles it, and a partition lost with its executor is read again from the table.
+    """
+    splits = max(stored.rdd.getNumPartitions(), 1)
+    cached = stored.repartition(splits, key).sortWithinPartitions(key).persist()
+    try:
+        yield cached
+    finally:
+        cached.unpersist()
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The location as an absolute URI with its scheme."""
     file_system, path = _locate(spark, location)

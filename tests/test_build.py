@@ -60,3 +60,9 @@ def test_a_failed_build_resumes_where_it_stopped(spark, tmp_path, capsys):
 def test_jobs_that_wait_for_each_other_are_refused(warehouse):
     with pytest.raises(CycleError):
         run_jobs(warehouse, [replace(FACT_JOB, reads=(schemas.FACT_STATS,))])
+
+
+def test_a_report_is_written_before_its_scratch_data_goes(spark, tmp_path):
+    data_dir, output = sample_dir("sf0.001"), str(tmp_path / "players")
+    main(["report", "dim_players", "--input", data_dir, "--output", output])
+    assert_matches_sql(spark.read.parquet(output), definition("dim_players"), data_dir)
