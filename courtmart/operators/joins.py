@@ -4,6 +4,7 @@ Nothing here forces a broadcast: Spark broadcasts a side whose size it finds to
 ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise.
 """
 
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,11 @@ from pyspark.sql import functions as F
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    nulls_match: bool = False,
 ) -> DataFrame:
     """``rows.join(lookup, on, how)``, shaped so that adaptive execution can split hot keys.
 
@@ -23,7 +28,8 @@ def lookup_join(
     if any(rows.schema[key].simpleString() != lookup.schema[key].simpleString() for key in on):
         raise TypeError(f"The keys {list(on)} must have the same types on both sides.")
     theirs = {name: f"_lookup_{name}" for name in on}
-    same_keys = [F.col(name) == F.col(their_name) for name, their_name in theirs.items()]
+    equal = F.equal_null if nulls_match else operator.eq
+    same_keys = [equal(F.col(name), F.col(their_name)) for name, their_name in theirs.items()]
     same_hash = F.xxhash64(*theirs) == F.xxhash64(*theirs.values())
     joined = rows.join(lookup.withColumnsRenamed(theirs), [same_hash, *same_keys], how)
     return joined.drop(*theirs.values())

@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtmart.operators.joins import lookup_join
+from courtmart.storage import scratch_table
+
 
 def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
     """Edges ``(node, other)`` that connect all distinct texts one edit apart.
@@ -13,7 +16,7 @@ def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
     So the edges have the same connected components as all such pairs, and are far fewer.
     """
     node, place = F.col("node"), F.col("place")
-    whole = texts.select(F.col(column).alias("node"))
+    whole = _with_company(texts.select(F.col(column).alias("node")))
     # Place 0 deletes nothing and stands for the text itself.
     remainder = F.concat(F.left(node, place - 1), F.substr(node, place + 1))
     variants = whole.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(node))))
@@ -26,3 +29,14 @@ def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
         .select("node", F.explode("others").alias("other"))
         .where(node != F.col("other"))
     )
+
+
+def _with_company(texts: DataFrame) -> DataFrame:
+    """The texts for which another of nearly the same length exists; no others can have a link.
+
+    Listing a text costs the square of its length, so this keeps a stray giant from being listed.
+    """
+    length = F.length("node")
+    near = texts.select(F.explode(F.sequence(length - 1, length + 1)).alias("length"))
+    shared = scratch_table(near.groupBy("length").count().where(F.col("count") > 1))
+    return lookup_join(texts.withColumn("length", length), shared, ["length"], "left_semi")

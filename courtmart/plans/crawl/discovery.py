@@ -75,13 +75,18 @@ def payroll_links(index_pages: DataFrame) -> DataFrame:
             F.when(left["menu_text"] > right["menu_text"], -1)
             .when(left["menu_text"] < right["menu_text"], 1)
             .when(left["target_url"] < right["target_url"], -1)
-            .otherwise(1)
+            .otherwise((left["target_url"] > right["target_url"]).cast("int"))
         )
 
-    seasons = F.array_distinct(F.filter(F.transform("links", entry), is_season))
+    def is_first_copy(link: Column, place: Column) -> Column:
+        return ~link.eqNullSafe(F.get("sorted", place - 1))
+
+    # Repeats are dropped after sorting, as array_distinct would compare all pairs of links.
+    seasons = F.array_sort(F.filter(F.transform("links", entry), is_season), newest_first)
     return (
         _with_links(index_pages, "payroll", inside="li.all")
-        .select("page_id", F.posexplode(F.array_sort(seasons, newest_first)).alias("place", "link"))
+        .withColumn("sorted", seasons)
+        .select("page_id", F.posexplode(F.filter("sorted", is_first_copy)).alias("place", "link"))
         .select("page_id", (F.col("place") + 1).alias("fetch_order"), "link.*")
     )
 

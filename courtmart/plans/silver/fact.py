@@ -35,11 +35,8 @@ def fact_rows(
     player and season, so the wide lines take part in a single large join and are never multiplied
     by awards or injuries.
     """
-    versions = valid_in_periods(salaries, "start_season", "end_season", stats.select("season"))
-    links = versions.select(*PLAYER_SEASON, "salary_sk", "salary").join(
-        _key_lists(stats, awards, injuries, seasons), PLAYER_SEASON, "full"
-    )
-    linked = lookup_join(_merged_lines(stats, teams), links, PLAYER_SEASON, "left")
+    links = _links(stats, seasons, salaries, awards, injuries)
+    linked = lookup_join(_merged_lines(stats, teams), links, PLAYER_SEASON, nulls_match=True)
     linked = lookup_join(linked, seasons.select("season", "season_sk"), ["season"], "left")
     keyed = partitioned_key(linked, schemas.PERIOD, ["first_position", "salary_sk"], "stats_sk")
 
@@ -77,18 +74,36 @@ def _merged_lines(stats: DataFrame, teams: DataFrame) -> DataFrame:
     )
 
 
+def _links(
+    stats: DataFrame,
+    seasons: DataFrame,
+    salaries: DataFrame,
+    awards: DataFrame,
+    injuries: DataFrame,
+) -> DataFrame:
+    """One row per player, season and salary version, with the key lists of that season.
+
+    Whoever played without a salary gets a row too. That lets the lines use an inner join, the only
+    kind in which Spark splits a key that is hot on either side: by lines or by salary versions.
+    """
+    played = stats.select(player_of(F.col("player_team")).alias("player"), "season").distinct()
+    versions = valid_in_periods(salaries, "start_season", "end_season", stats.select("season"))
+    paid = versions.select(*PLAYER_SEASON, "salary_sk", "salary")
+    unpaid = played.join(paid.select(PLAYER_SEASON).distinct(), PLAYER_SEASON, "left_anti")
+    everyone = paid.unionByName(unpaid, allowMissingColumns=True)
+    lists = _key_lists(played, awards, injuries, seasons)
+    return lookup_join(everyone, lists, PLAYER_SEASON, "left")
+
+
 def _key_lists(
-    stats: DataFrame, awards: DataFrame, injuries: DataFrame, seasons: DataFrame
+    played: DataFrame, awards: DataFrame, injuries: DataFrame, seasons: DataFrame
 ) -> DataFrame:
     """Per player and season, the keys of the awards won and of the injuries that count in it.
 
     An injury counts in full in each season that holds its start or its return, and not in a season
-    that it merely spans. Only lists that a fact row will hold are built, so a placeholder name with
+    that it merely spans. Lists are built only for those who ``played``, so a placeholder name with
     a flood of reports but no stat line is never gathered in one place.
     """
-    played = stats.where(F.col("season_phase") == REGULAR).select(
-        player_of(F.col("player_team")).alias("player"), "season"
-    )
     dated = endpoint_join(
         injuries,
         ("injured_on", "returned"),
@@ -98,8 +113,9 @@ def _key_lists(
     events = dated.select(*PLAYER_SEASON, "injury_sk", "days_missed").unionByName(
         awards.select(*PLAYER_SEASON, "award_sk"), allowMissingColumns=True
     )
+    events = events.dropna(subset=PLAYER_SEASON)
     return (
-        lookup_join(events, played.distinct(), PLAYER_SEASON, "left_semi")
+        lookup_join(events, played, PLAYER_SEASON, "left_semi", nulls_match=True)
         .groupBy(*PLAYER_SEASON)
         .agg(
             _sorted_keys("award_sk").alias("award_sks"),

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 PAGE_KEY = ("site", "crawl_date", "url")
 
 ENVELOPE_SCHEMA = "envelope struct<status: string, solution: struct<response: variant>>"
-STRICT_JSON = {
+JSON_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
+    # By default a string of over 20 million characters counts as corrupt.
+    "maxStringLen": str(2**31 - 1),
 }
 
 
@@ -32,7 +34,7 @@ def unwrap(fetches: DataFrame) -> DataFrame:
     )
     # A generator keeps later filters from being pushed below it, where they would parse again.
     return (
-        fetches.withColumn("_parsed", F.explode(F.array(F.from_json(framed, schema, STRICT_JSON))))
+        fetches.withColumn("_parsed", F.explode(F.array(F.from_json(framed, schema, JSON_OPTIONS))))
         .withColumn("html", F.when(succeeded, response.cast("string")))
         .drop("envelope", "_parsed")
     )

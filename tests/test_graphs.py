@@ -36,6 +36,11 @@ def test_one_edit_links_connect_what_all_pairs_would(spark):
     assert components(links) == components(pairs)
 
 
+def test_a_stray_giant_text_costs_nothing(spark):
+    texts = frame(spark, "text string", zip(["abc", "abcd", "xy" * 1_000_000]))
+    assert rows_of(one_edit_links(texts, "text")) == [("abcd", "abc")]
+
+
 def test_hops_follow_shared_groups(spark):
     groups = {1: "sa", 2: "abc", 3: "cd", 4: "bd", 5: "de", 6: "xy"}
     rows = [(member, group) for group, members in groups.items() for member in members * 2]

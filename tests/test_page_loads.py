@@ -37,6 +37,12 @@ def test_only_well_formed_envelopes_with_a_text_response_succeed(spark):
     assert dict(unwrap(envelopes).collect()) == expected
 
 
+def test_a_huge_response_is_read_whole(spark):
+    envelope = """concat('{"solution": {"response": "', repeat('x', 25000000 + id), '"}}')"""
+    huge = spark.range(1).selectExpr(f"{envelope} AS envelope")
+    assert unwrap(huge).selectExpr("length(html)").first()[0] == 25_000_000
+
+
 def test_a_page_is_the_earliest_success_and_copies_count_once(fetches):
     attempts = fetches(
         fetch(1, "stats", None, url="a"),
