@@ -35,8 +35,8 @@ class BuildLog:
 
     def __init__(self, warehouse: Warehouse) -> None:
         self._spark = warehouse.spark
-        self._counter = f"{warehouse.location}/_build/attempts"
-        self._jobs = f"{warehouse.location}/_build/jobs"
+        self._counter = warehouse.notes_path("build/attempts")
+        self._jobs = warehouse.notes_path("build/jobs")
 
     def finished(self) -> dict[str, int]:
         """For each job whose table is up to date, the attempt that wrote it."""

@@ -113,6 +113,7 @@ def _key_lists(
     events = dated.select(*PLAYER_SEASON, "injury_sk", "days_missed").unionByName(
         awards.select(*PLAYER_SEASON, "award_sk"), allowMissingColumns=True
     )
+    # With null keys dropped on this side only, both uses of ``played`` can share one shuffle.
     events = events.dropna(subset=PLAYER_SEASON)
     return (
         lookup_join(events, played, PLAYER_SEASON, "left_semi", nulls_match=True)

@@ -25,6 +25,13 @@ SINGLE_MACHINE_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }
 
+# Streams drop no late rows, so their state can outgrow the executors' heaps.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -34,10 +41,9 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
-    if is_local(spark):
-        for name, value in SINGLE_MACHINE_SETTINGS.items():
-            if spark.conf.get(name, None) is None:
-                spark.conf.set(name, value)
+    for name, value in (SINGLE_MACHINE_SETTINGS if is_local(spark) else CLUSTER_SETTINGS).items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 

@@ -15,13 +15,16 @@ from courtmart.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
+MARKER = "_courtmart"
+
 
 class Warehouse:
     """The tables under ``location``, known to the catalog as ``<prefix><layer>.<name>``.
 
     Tables that an earlier process wrote are entered into the catalog on first use, so no
     metastore is needed. Warehouses that share a catalog need different prefixes. A table takes
-    one writer at a time.
+    one writer at a time. A folder that holds other data is refused, so replacing a table can only
+    displace rows that this library wrote.
     """
 
     def __init__(self, spark: SparkSession, location: str, prefix: str = "") -> None:
@@ -30,6 +33,11 @@ class Warehouse:
         self.prefix = prefix
         self._mounts: dict[Table, str] = {}
         self._registered: set[Table] = set()
+        contents = storage.list_names(spark, self.location)
+        if not contents:
+            storage.make_folder(spark, f"{self.location}/{MARKER}")
+        elif MARKER not in contents:
+            raise ValueError(f"{self.location} is neither empty nor a warehouse.")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
@@ -41,6 +49,10 @@ class Warehouse:
         self._mounts.update(dict.fromkeys(tables, data_dir))
         return self
 
+    def notes_path(self, name: str) -> str:
+        """Where the warehouse keeps records of its own, such as a stream's checkpoint."""
+        return f"{self.location}/{MARKER}/{name}"
+
     def name(self, table: Table) -> str:
         """The table's name in the catalog."""
         return f"{self.prefix}{table}"

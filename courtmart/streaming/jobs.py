@@ -40,7 +40,7 @@ class StreamJob:
         return (
             self.changes(stream, *map(warehouse.read, self.joins))
             .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{warehouse.location}/_streams/{self.name}")
+            .option("checkpointLocation", warehouse.notes_path(f"streams/{self.name}"))
             .foreachBatch(lambda rows, batch_id: self.apply(warehouse, rows, batch_id))
             .trigger(**trigger)
             .start()

@@ -79,6 +79,12 @@ def test_misuse_is_refused(spark, warehouse, scores, tmp_path):
         Warehouse(spark, tmp_path, warehouse.prefix).create(SCORES)
 
 
+def test_a_folder_with_other_data_is_not_taken_over(spark, tmp_path):
+    (tmp_path / "bronze" / "teams").mkdir(parents=True)
+    with pytest.raises(ValueError, match="neither empty nor a warehouse"):
+        Warehouse(spark, tmp_path)
+
+
 def test_upsert_replaces_by_key_and_rewrites_only_touched_partitions(warehouse, scores):
     upsert(warehouse, SCORES, scores(("a", "x", 1), ("b", "y", 2), ("b", "z", 3)), ["name"])
     untouched = files_of(warehouse, "a")
