@@ -53,6 +53,7 @@ ODD_VALUES = {
     "envelope": [None, "", "[]", '{"solution": {"response": 5}}', '{"solution": {"response": ""}}'],
     **dict.fromkeys(("gp", "mins", "pts", "reb", "ast"), ODD_NUMBERS),
     **dict.fromkeys(("injured_on", "returned"), ODD_DATES),
+    **dict.fromkeys(schemas.SEASON_BOUNDS, ("TBD", "01-01-2018", "31-12-2022")),
 }
 
 
@@ -68,7 +69,9 @@ def roughened_copy(source: str, target: Path, share: float = 0.04) -> str:
         stored = pq.read_table(f"{source}/{table.name}.parquet")
         records = stored.to_pylist()
         rng.shuffle(records)
-        columns = [] if table is schemas.SEASONS else [c for c in table.columns if c in ODD_VALUES]
+        columns = [name for name in table.columns if name in ODD_VALUES]
+        if table is schemas.SEASONS:
+            columns.remove("season")
         for record in records:
             # Copies of a fetch must stay copies, so they draw the same random numbers.
             draw = random.Random(record["page_id"]) if table is schemas.PAGE_FETCHES else rng
