@@ -96,6 +96,13 @@ def test_lookup_join_equals_a_plain_join(spark, records, how):
     assert rows_of(joined) == rows_of(rows.join(lookup, "value", how), *joined.columns)
 
 
+def test_lookup_join_can_match_nulls_and_refuses_keys_that_hash_differently(spark):
+    rows = frame(spark, "key int", [(None,), (1,)])
+    assert joins.lookup_join(rows, rows, ["key"], nulls_match=True).count() == 2
+    with pytest.raises(TypeError, match="same types"):
+        joins.lookup_join(rows, frame(spark, "key long", [(1,)]), ["key"])
+
+
 def days_of(spans):
     """How many spans of each group cover each day."""
     return Counter(

@@ -11,7 +11,7 @@ from courtmart import schemas
 from courtmart.analysis.injuries import absences
 from courtmart.analysis.salaries import history
 from courtmart.operators.joins import lookup_join
-from courtmart.operators.ordered import forward_fill
+from courtmart.operators.ordered import dense_key, forward_fill
 from courtmart.plans.application import logs
 from courtmart.plans.silver import dimensions, fact, lookups
 from courtmart.sources import sites
@@ -68,6 +68,18 @@ def test_a_hot_group_is_scanned_by_many_tasks(skewed):
     assert filled.where("key = 0 AND value = id - id % 100000").count() == ROWS / 2
 
 
+def test_sliced_results_survive_the_loss_of_everything_that_executors_hold(spark, skewed):
+    first = skewed.withColumn("value", F.when(F.col("id") == 0, 7))
+    result = dense_key(forward_fill(first, "value", ["key"], ["id"]), ["id"], "number")
+
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in list(spark._jsc.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(cached, True)
+
+    assert result.where("number = id + 1 AND (key <> 0 OR value = 7)").count() == ROWS
+
+
 def test_a_hot_partition_is_written_by_many_tasks_and_a_typical_one_by_one(warehouse, skewed):
     table = Table("test", "parts", {"id": "bigint", "part": "bigint"}, ("part",))
     warehouse.append(table, skewed.withColumn("part", F.col("key") % 80))
