@@ -7,7 +7,8 @@ is decided by native expressions.
 
 import re
 import sys
-from collections.abc import Callable, Container
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator
 from html import unescape
 
 import pyarrow as pa
@@ -26,14 +27,15 @@ _ROW = pa.struct({"section": _TEXT, "classes": pa.list_(_TEXT), "cells": pa.list
 _TABLES = pa.struct({"headings": pa.list_(_TEXT), "cells": pa.list_(_CELL), "rows": pa.list_(_ROW)})
 _ELEMENTS = pa.list_(pa.struct({"text": _TEXT, "attributes": pa.map_(_TEXT, _TEXT)}))
 
-# Groups: a tag whose content is no markup; an end tag; a start tag, its attributes and, if its end
-# tag comes next, its text. The last two branches skip comments, declarations and cut-off tags.
+# Groups: a tag whose content is no markup, and that content; an end tag; a start tag, its
+# attributes and, if its end tag comes next, its text. The last two branches skip comments,
+# declarations and cut-off tags.
 _MARKUP = re.compile(
     r"""<(?:
-        (script|style|title|textarea)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*>|\Z)
+        (script|style|title|textarea)(?=[\s/>])[^>]*+>?(.*?)(?:</\1(?=[\s/>])[^>]*>|\Z)
       | /([a-z][^\s/>]*+)[^>]*+>
       | ([a-z][^\s/>]*+)((?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>
-        (?:([^<]*+)</\3>)?
+        (?:([^<]*+)</\4>)?
       | !--(?:-?>|.*?(?:--!?>|\Z))
       | [a-z!?/][^>]*+>?
     )""",
@@ -42,8 +44,9 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 # In an attribute only an entity with its semicolon is decoded, which keeps "?a=1&copy=2" intact.
 _ENTITY = re.compile(r"&#?\w+;")
+_LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 
-_VOID = set("area base br col embed hr img input link meta source track wbr".split())
+VOID_TAGS = set("area base br col embed hr img input link meta source track wbr".split())
 _CELLS = {"td", "th"}
 _SECTIONS = {"thead", "tbody", "tfoot"}
 _TABLE_PARTS = {"table", "caption", "tr", *_CELLS, *_SECTIONS}
@@ -76,15 +79,46 @@ def find_elements(html: Column, selector: str, inside: str | None = None) -> Col
     """
 
     def find(page: str) -> list[tuple]:
-        return [
-            (element.text, list(element.attributes().items()))
-            for element in _parse(page, lambda element: element.matches(selector))
-            if element.matches(selector) and (inside is None or element.lies_inside(inside))
-        ]
+        found, within = [], set()
+        for element in _parse(page):
+            if (inside is None or element.parent in within) and element.matches(selector):
+                found.append((element.text(), list(read_attributes(element.attributes).items())))
+            if inside is not None and (element.parent in within or element.matches(inside)):
+                within.add(element)
+        return found
 
     return _per_page(html, find, _ELEMENTS)
 
 
+def split_tags(html: str) -> tuple[str, Iterator[tuple]]:
+    """The text before a page's first tag, and a tuple for each tag; no text is decoded yet.
+
+    A tuple holds, where they apply: the name and content of an element that holds no markup; the
+    name of an end tag; the name and attributes of a start tag, and its content if its end tag
+    comes next; and, always, the text that follows.
+    """
+    pieces = _MARKUP.split(html)
+    step = _MARKUP.groups + 1
+    return pieces[0], zip(*(pieces[first::step] for first in range(1, step + 1)))
+
+
+def decode(text: str) -> str:
+    """``text`` with its character references decoded; a number beyond Unicode gives U+FFFD."""
+    if "&" not in text:
+        return text
+    # Python refuses to convert thousands of digits, and the first eight already decide the result.
+    return unescape(_LONG_REFERENCE.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]}", text))
+
+
+def read_attributes(written: str) -> dict[str, str]:
+    """The attributes written in a start tag, by lower-case name; the first of a name counts."""
+    found = {}
+    for name, *spellings in _ATTRIBUTE.findall(written):
+        value = _ENTITY.sub(lambda entity: decode(entity[0]), "".join(spellings))
+        found.setdefault(name.lower(), value)
+    return found
+
+
 def _per_page(html: Column, read: Callable[[str], object], kind: pa.DataType) -> Column:
     def read_markup(pages: pa.Array) -> pa.Array:
         # Converting a few pages at a time keeps a large batch from piling up as Python objects.
@@ -96,112 +130,106 @@ def _per_page(html: Column, read: Callable[[str], object], kind: pa.DataType) ->
 
 
 class _Element:
-    """An element with its ``text``; its ``descendants``, if any, are a slice of the page's."""
+    """An element; its text and its ``descendants``, if any, are slices of the page's."""
 
-    __slots__ = ("descendants", "parent", "raw_attributes", "tag", "text")
+    __slots__ = ("attributes", "depth", "descendants", "own_texts", "parent", "tag", "texts")
 
-    def __init__(self, tag: str, raw_attributes: str, parent: "_Element | None", text: str = ""):
+    def __init__(self, tag: str, attributes: str, parent: "_Element | None", texts: list[str]):
         self.tag = tag
-        self.raw_attributes = raw_attributes
+        self.attributes = attributes
         self.parent = parent
-        self.text = text
+        self.depth = parent.depth + 1 if parent else 0
+        self.texts = texts
+        self.own_texts = slice(len(texts), len(texts) + 1)
         self.descendants = None
 
-    def attributes(self) -> dict[str, str]:
-        found = {}
-        for name, *spellings in _ATTRIBUTE.findall(self.raw_attributes):
-            value = _ENTITY.sub(lambda entity: unescape(entity[0]), "".join(spellings))
-            found.setdefault(name.lower(), value)
-        return found
+    def text(self) -> str:
+        return "".join(self.texts[self.own_texts])
 
     def classes(self) -> list[str]:
-        return self.attributes().get("class", "").split() if self.raw_attributes else []
+        return read_attributes(self.attributes).get("class", "").split() if self.attributes else []
 
     def matches(self, selector: str) -> bool:
         tag, _, css_class = selector.partition(".")
         return tag in ("", self.tag) and (not css_class or css_class in self.classes())
 
-    def nearest(self, tags: Container[str], barriers: Container[str] = ()) -> "_Element | None":
-        """This element or its closest ancestor with one of the tags, not looking past a barrier."""
-        element = self
-        while element and element.tag not in tags:
-            element = None if element.tag in barriers else element.parent
-        return element
-
-    def lies_inside(self, selector: str) -> bool:
-        ancestor = self.parent
-        while ancestor and not ancestor.matches(selector):
-            ancestor = ancestor.parent
-        return ancestor is not None
 
-
-def _parse(html: str, needs_text: Callable[[_Element], bool]) -> list[_Element]:
+def _parse(html: str) -> list[_Element]:
     """A page's elements in document order, with omitted end tags supplied as a browser would."""
-    pieces = _MARKUP.split(html)
-    elements, texts = [], pieces[:1]
-    current = _Element("", "", None)
-    starts = [(0, 0)]
+    elements, texts = [], []
+    current = _Element("", "", None, texts)
+    first_descendants = []
+    # Looking up open elements by tag keeps a page with many unclosed ones linear in its length.
+    open_by_tag = defaultdict(list)
 
-    def begin(element: _Element) -> None:
+    def begin(tag: str, attributes: str) -> None:
         nonlocal current
-        current = element
-        elements.append(element)
-        starts.append((len(texts), len(elements)))
+        current = _Element(tag, attributes, current, texts)
+        elements.append(current)
+        first_descendants.append(len(elements))
+        open_by_tag[tag].append(current)
 
-    def return_to(ancestor: _Element | None) -> None:
+    def return_to(depth: int) -> None:
         nonlocal current
-        while current is not ancestor:
-            first_text, first_element = starts.pop()
-            if needs_text(current):
-                current.text = "".join(texts[first_text:])
-            current.descendants = slice(first_element, len(elements))
-            current = current.parent
-
-    for end_tag, tag, raw, content, following in zip(*(pieces[i::6] for i in range(2, 7))):
+        while current.depth > depth:
+            current.own_texts = slice(current.own_texts.start, len(texts))
+            current.descendants = slice(first_descendants.pop(), len(elements))
+            current = open_by_tag[current.tag].pop().parent
+
+    def nearest(tags: Collection[str], barriers: Collection[str]) -> int:
+        """The depth of the innermost open element with one of the tags; 0 if past a barrier."""
+        innermost = current
+        if current.tag not in tags and current.tag not in barriers:
+            last_opened = (own[-1] for tag in (*tags, *barriers) if (own := open_by_tag[tag]))
+            innermost = max(last_opened, key=lambda element: element.depth, default=current)
+        return innermost.depth if innermost.tag in tags else 0
+
+    for plain_tag, plain, end_tag, tag, attributes, content, following in split_tags(html)[1]:
         if tag:
             tag = tag.lower()
             if tag in _CELLS and current.tag != "tr":
-                if row := current.nearest(("tr",), ("table",)):
+                if row := nearest(("tr",), ("table",)):
                     return_to(row)
                 else:
-                    begin(_Element("tr", "", current))
-            while tag in _IMPLIED_ENDS and (ended := current.nearest(*_IMPLIED_ENDS[tag])):
-                return_to(ended.parent)
+                    begin("tr", "")
+            while tag in _IMPLIED_ENDS and (ended := nearest(*_IMPLIED_ENDS[tag])):
+                return_to(ended - 1)
             if content is not None:
-                texts.append(unescape(content))
-                elements.append(_Element(tag, raw, current, texts[-1]))
-            elif tag not in _VOID:
-                begin(_Element(tag, raw, current))
+                elements.append(_Element(tag, attributes, current, texts))
+                texts.append(decode(content))
+            elif tag not in VOID_TAGS:
+                begin(tag, attributes)
         elif end_tag:
             tag = end_tag.lower()
-            barriers = ("table",) if tag in _TABLE_PARTS else _TABLE_PARTS
-            if ended := current.nearest((tag,), barriers):
-                return_to(ended.parent)
+            if ended := nearest((tag,), ("table",) if tag in _TABLE_PARTS else _TABLE_PARTS):
+                return_to(ended - 1)
+        elif plain and plain_tag.lower() in ("textarea", "title"):
+            texts.append(decode(plain))
         if following:
-            texts.append(unescape(following))
-    return_to(None)
+            texts.append(decode(following))
+    return_to(0)
     return elements
 
 
 def _table_parts(html: str) -> tuple[list, list, list]:
-    elements = _parse(html, lambda element: element.tag in ("td", "th", "a", "span"))
-    headings, cells, rows = [], [], {}
+    elements = _parse(html)
+    headings, cells, rows, sections = [], [], {}, {}
     for element in elements:
         if element.tag == "td":
             link = span = None
             if element.descendants:
-                inner = {e.tag: e.text for e in reversed(elements[element.descendants])}
-                link, span = inner.get("a"), inner.get("span")
-            has_width = bool(element.raw_attributes) and "width" in element.attributes()
+                first = {inner.tag: inner for inner in reversed(elements[element.descendants])}
+                link, span = (first[tag].text() if tag in first else None for tag in ("a", "span"))
+            has_width = bool(element.attributes) and "width" in read_attributes(element.attributes)
             rows[element.parent].append(len(cells))
-            cells.append((element.text, link, span, has_width))
+            cells.append((element.text(), link, span, has_width))
         elif element.tag == "tr":
             rows[element] = []
         elif element.tag == "th":
-            headings.append(element.text)
-    return headings, cells, [(_section(row), row.classes(), own) for row, own in rows.items()]
-
-
-def _section(row: _Element) -> str:
-    ancestor = row.parent.nearest(_TABLE_PARTS)
-    return ancestor.tag if ancestor and ancestor.tag in _SECTIONS else "tbody"
+            headings.append(element.text())
+        elif element.tag in _SECTIONS:
+            sections[element] = element.tag
+        elif element.tag not in _TABLE_PARTS and element.parent in sections:
+            sections[element] = sections[element.parent]
+    records = [(sections.get(row.parent, "tbody"), row.classes(), own) for row, own in rows.items()]
+    return headings, cells, records

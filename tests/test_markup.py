@@ -1,5 +1,6 @@
 """Reading HTML. All pages here, the broken ones included, are made up for the tests."""
 
+import time
 from html import escape
 
 import pytest
@@ -32,6 +33,8 @@ def cell_texts(page):
         ("<table><tr><td>a<table><tr><td>b</table>c<td>d</table>", [["abc", "d"], ["b"]]),
         ("<table><tr><form><td>a</td></form><td>b</tr></table>", [["a", "b"]]),
         ("<tr><td>cut off<td cl", [["cut off"]]),
+        ("<td>a<textarea rows=2><td>&lt;b</TEXTAREA>c", [["a<td><bc"]]),
+        pytest.param(f"<td>&#{'9' * 5000};&#{'0' * 5000}65;", [["\ufffdA"]], id="long references"),
         ("<p>No table</p>", []),
         (None, []),
     ],
@@ -62,6 +65,16 @@ def test_elements_are_found_by_class_and_ancestor(spark):
     assert links == [("1", {"href": "?a=1&copy=2&b"}), ("2", {"href": "deep"})]
 
 
+def test_unclosed_tags_take_linear_time(spark):
+    html = f"<table><tr><td>{'<span><b>x</i><a>y' * 50_000}<td>z"
+    start = time.monotonic()
+    assert cell_texts(*apply(spark, table_parts, html)) == [["xy" * 50_000, "z"]]
+    deep = f"<li class=all>{'<b><a>y</a></i>' * 50_000}"
+    (links,) = apply(spark, lambda page: find_elements(page, "a", inside="li.all"), deep)
+    assert len(links) == 50_000
+    assert time.monotonic() - start < 30
+
+
 def test_options_end_without_end_tags(spark):
     html = "<select><optgroup><option value>a<option>b<optgroup><option>c</select>d"
     (options,) = apply(spark, lambda page: find_elements(page, "option"), html)
