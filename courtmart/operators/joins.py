@@ -1,7 +1,7 @@
 """Equi-joins that stay parallel under skew.
 
-Nothing here forces a broadcast: Spark broadcasts a side whose size it finds to be under
-``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise.
+A side is broadcast only if it was found to be small: by Spark, under
+``spark.sql.autoBroadcastJoinThreshold``, or by counting its rows. Otherwise it is shuffled.
 """
 
 import operator
@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 500_000
+
 
 def lookup_join(
     rows: DataFrame,
@@ -35,6 +37,16 @@ def lookup_join(
     return joined.drop(*theirs.values())
 
 
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
+    """A stored table of a few fixed-width columns, marked for broadcast if it has few rows.
+
+    This spares a much wider table its shuffle. The count reads only the files' footers. Nothing is
+    marked in a session that has broadcasts switched off.
+    """
+    switched_off = stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
+    return stored if switched_off or stored.count() > MAX_BROADCAST_ROWS else F.broadcast(stored)
+
+
 def key_array_join(rows: DataFrame, keys: str, dimension: DataFrame, key: str) -> DataFrame:
     """One row per element of the array ``keys``, with the dimension row that it points to."""
     return lookup_join(rows.withColumn(key, F.explode(keys)).drop(keys), dimension, [key])

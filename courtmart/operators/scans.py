@@ -88,7 +88,8 @@ def sliced_scan(
         .where(F.col("_carried").isNotNull())
         .select(F.struct(*piece).alias("_piece"), "_carried")
     )
-    one_task_each = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
+    most_slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    one_task_each = sliced.repartitionById(most_slices, "_slice")
     # Only the first group of a slice can have begun earlier: at most one row per shuffle partition.
     return (
         one_task_each.withColumn("_within", fold.running().over(_earlier(piece, order_by)))
@@ -98,5 +99,16 @@ def sliced_scan(
     )
 
 
+def sum_before(
+    rows: DataFrame, value: Column, by: Sequence[str], order_by: Sequence[str], name: str
+) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the earlier rows of a group that may be huge.
+
+    Without ``by`` the whole table is one group. ``rows`` are read twice, so store costly ones.
+    """
+    scanned = sliced_scan(rows, SUM, value, by, order_by)
+    return scanned.withColumn(name, F.coalesce("_before", F.lit(0))).drop("_before")
+
+
 def _earlier(by: Sequence[str], order_by: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
