@@ -15,7 +15,7 @@ from courtmart.functions.seasons import REGULAR
 from courtmart.operators.joins import lookup_join
 from courtmart.plans.silver.stat_lines import named_lines, with_team_name
 from courtmart.sources.inputs import read_inputs
-from courtmart.storage import cached_by, scratch_table
+from courtmart.storage import LoopState, cached_by, scratch_table
 
 ROSTER = ["team_code", "season"]
 
@@ -68,7 +68,8 @@ def _roster_effects(observations: DataFrame, penalty: float, max_error: float) -
         return value - F.sum(value).over(career) / (F.count("*").over(career) + penalty)
 
     residual, weight, direction, image = map(F.col, ("residual", "weight", "direction", "image"))
-    state = scratch_table(
+    passes = LoopState()
+    state = passes.store(
         observations.withColumn("residual", unexplained(F.col("excess")))
         .withColumn("weight", unexplained(F.lit(1)))
         .groupBy(*ROSTER)
@@ -77,7 +78,7 @@ def _roster_effects(observations: DataFrame, penalty: float, max_error: float) -
 
     while True:
         # The image is the system's matrix times the direction: one pass over the observations.
-        state = scratch_table(
+        state = passes.store(
             lookup_join(observations, state, ROSTER)
             .withColumn("image", unexplained(direction))
             .groupBy(*state.columns)

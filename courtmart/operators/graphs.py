@@ -2,16 +2,13 @@
 
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtmart.operators.joins import lookup_join
-from courtmart.storage import cached_by, scratch_table
+from courtmart.storage import LoopState, cached_by, scratch_table
 
-# Up to this many nodes the transition matrix takes at most 8 MB and is solved directly.
-DIRECT_SOLVE_NODES = 1000
+STEPS_PER_PASS = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,9 +21,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     node, other = F.col("node"), F.col("other")
     downward = [F.greatest(node, other).alias("node"), F.least(node, other).alias("other")]
-    edges = scratch_table(edges.where(node != other).select(downward).distinct())
+    state = LoopState()
+    edges = state.store(edges.where(node != other).select(downward).distinct())
     while not _are_stars(edges):
-        edges = scratch_table(_small_star(scratch_table(_large_star(edges))))
+        edges = state.store(_small_star(state.store(_large_star(edges))))
     return edges.withColumnRenamed("other", "root")
 
 
@@ -40,13 +38,14 @@ def hops_through_groups(
     """
     memberships = scratch_table(memberships.select(member, *group).distinct())
     own_groups = memberships.where(F.col(member) == start)
-    reached = scratch_table(own_groups.select(*group, F.lit(1).alias("hops")))
+    state = LoopState()
+    reached = state.store(own_groups.select(*group, F.lit(1).alias("hops")))
     via_member = F.min("hops").over(Window.partitionBy(member)) + 1
     with cached_by(memberships, member) as by_member:
         for depth in count(1):
             if reached.where(F.col("hops") == depth).isEmpty():
                 break
-            reached = scratch_table(
+            reached = state.store(
                 lookup_join(by_member, reached, group, "left")
                 .withColumn("hops", F.coalesce("hops", via_member))
                 .dropna(subset="hops")
@@ -59,21 +58,30 @@ def hops_through_groups(
 
 
 def page_rank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-7,
-    direct_solve_nodes: int = DIRECT_SOLVE_NODES,
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
 ) -> DataFrame:
     """The PageRank ``score`` of every ``node``, within a relative ``tolerance``.
 
     ``edges`` has one row per ``source`` and ``target``, with a ``weight``. A node without outgoing
     edges passes its score to all nodes equally.
+
+    What every node gets regardless of its edges only sets the scale of the fixed point, so it is
+    held constant during the steps of one pass and corrected in between. No score is further from
+    that fixed point, relatively, than the last step's largest change is from this constant.
     """
-    size = nodes.count()
-    if size <= direct_solve_nodes:
-        return _solved_rank(nodes, edges, damping)
-    return _iterated_rank(nodes, edges, size, damping, tolerance)
+    shares, state = scratch_table(_shares(nodes, edges, damping)), LoopState()
+    scores, base = nodes.select("node", F.lit(1.0).alias("score")), 1 - damping
+    score = F.col("score")
+    while True:
+        for _ in range(STEPS_PER_PASS):
+            scores = _rank_step(scores, shares, base)
+        scores = state.store(scores)
+        spread_evenly = F.when(F.col("dead_end"), score).otherwise((1 - damping) * score)
+        summary = scores.agg(F.sum(score), F.avg(spread_evenly), F.max(F.abs("change")))
+        total, next_base, change = summary.first()
+        if total is None or 2 * change <= tolerance * base:
+            return scores.select("node", (score / F.lit(total)).alias("score"))
+        base = next_base
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -98,47 +106,28 @@ def _are_stars(edges: DataFrame) -> bool:
     return degrees.where((F.col("side") == 0) & (F.col("edges") > 1)).isEmpty()
 
 
-def _solved_rank(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    names = nodes.select("node").toArrow()
-    place = {name: index for index, name in enumerate(names["node"].to_pylist())}
-    size = len(place)
-    weights = np.zeros((size, size))
-    for edge in edges.collect():
-        weights[place[edge.target], place[edge.source]] = edge.weight
-    weights[:, ~weights.any(axis=0)] = 1
-    scores = np.linalg.solve(np.eye(size) - damping * weights / weights.sum(axis=0), np.ones(size))
-    scored = names.append_column("score", pa.array(scores / scores.sum(), pa.float64()))
-    return nodes.sparkSession.createDataFrame(scored)
+def _shares(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of a node's score that each edge carries, and an empty loop at every node.
 
+    Only the loops say whether their node is a ``dead_end``. They keep every node in the result of a
+    step, so that a step reads the scores once and a plan of several steps stays a chain.
+    """
+    totals = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("total"))
+    carried = lookup_join(edges.withColumnRenamed("source", "node"), totals, ["node"]).select(
+        "node", "target", (damping * F.col("weight") / F.col("total")).alias("share")
+    )
+    loops = nodes.join(totals, "node", "left").selectExpr(
+        "node", "node AS target", "0D AS share", "total IS NULL AS dead_end"
+    )
+    return loops.unionByName(carried, allowMissingColumns=True)
 
-def _iterated_rank(
-    nodes: DataFrame, edges: DataFrame, size: int, damping: float, tolerance: float
-) -> DataFrame:
-    """Sum the series of what each node receives after 0, 1, 2, ... steps, then scale it to 1.
 
-    What dead ends pass on goes to all nodes equally, so leaving it out only changes the scale.
-    """
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = scratch_table(
-        lookup_join(edges, totals, ["source"]).select(
-            F.col("source").alias("node"),
-            "target",
-            (damping * F.col("weight") / F.col("total")).alias("share"),
-        )
+def _rank_step(scores: DataFrame, shares: DataFrame, base: float) -> DataFrame:
+    after = base + F.sum(F.col("score") * F.col("share"))
+    before = F.max(F.when(F.isnotnull("dead_end"), F.col("score")))
+    dead_end = F.bool_or("dead_end").alias("dead_end")
+    return (
+        lookup_join(shares, scores.select("node", "score"), ["node"])
+        .groupBy(F.col("target").alias("node"))
+        .agg(after.alias("score"), (after - before).alias("change"), dead_end)
     )
-    state = nodes.select("node", F.lit(1.0).alias("score"), F.lit(1.0).alias("received"))
-    in_flight = float(size)
-    while in_flight * damping / (1 - damping) > tolerance:
-        passed = F.col("received") * F.col("share")
-        arrivals = lookup_join(shares, state, ["node"]).select(
-            F.col("target").alias("node"), passed.alias("score"), passed.alias("received")
-        )
-        state = scratch_table(
-            state.withColumn("received", F.lit(0.0))
-            .unionByName(arrivals)
-            .groupBy("node")
-            .agg(F.sum("score").alias("score"), F.sum("received").alias("received"))
-        )
-        in_flight = state.agg(F.sum("received")).first()[0]
-    total = state.agg(F.sum("score")).scalar()
-    return state.select("node", (F.col("score") / total).alias("score"))

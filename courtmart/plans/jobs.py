@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass
 from graphlib import TopologicalSorter
 
@@ -57,7 +58,7 @@ def run_jobs(
             upstream = [outcomes[table] for table in job.reads if table in outcomes]
             # Wrapped anew for each job, so that no two threads share their Spark properties.
             target = inheritable_thread_target(warehouse.spark)(run)
-            outcomes[job.table] = pool.submit(target, job, upstream)
+            outcomes[job.table] = pool.submit(copy_context().run, target, job, upstream)
     for outcome in outcomes.values():
         outcome.result()
 

@@ -1,16 +1,19 @@
 """Files that every machine of the cluster can reach: lineage cuts, scratch folders, small notes."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from courtmart.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_SCRATCH_SETTING = "spark.courtmart.currentScratchFolder"
+_scratch_folder: ContextVar[str] = ContextVar("scratch_folder")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -21,14 +24,16 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="courtmart-"))
+    own_folder = tempfile.mkdtemp(prefix="courtmart-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses."""
     default = f"{shared_folder(spark).rstrip('/')}/courtmart"
-    return f"{spark.conf.get(_SCRATCH_SETTING, default)}/{label}-{uuid.uuid4().hex}"
+    return f"{_scratch_folder.get(default)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -37,8 +42,7 @@ def staging_folder(spark: SparkSession) -> Iterator[str]:
     folder = scratch_path(spark, "staging")
     make_folder(spark, folder)
     yield folder
-    file_system, path = _locate(spark, folder)
-    file_system.delete(path, True)
+    _remove_own(spark, folder)
 
 
 @contextmanager
@@ -46,13 +50,14 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     """Put the scratch data of a block into a new folder, and remove that if the block succeeds.
 
     Results that read from scratch data must be written or collected before the block ends.
+    Blocks may be nested, and each thread has its own.
     """
     with staging_folder(spark) as folder:
-        spark.conf.set(_SCRATCH_SETTING, folder)
+        outer = _scratch_folder.set(folder)
         try:
             yield
         finally:
-            spark.conf.unset(_SCRATCH_SETTING)
+            _scratch_folder.reset(outer)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -63,15 +68,30 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
+def scratch_table(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, so that later plans know the true size of the rows.
 
     A checkpoint inherits the size estimate of its plan, and in a loop of joins those multiply.
+    The table is read back in the session ``reader``, by default that of the rows.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    spark = reader or rows.sparkSession
+    return _stored(spark, rows, scratch_path(spark, "table"))
+
+
+class LoopState:
+    """The scratch table of a loop. Storing a pass removes the pass before it."""
+
+    def __init__(self) -> None:
+        self._path: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write the next pass; whatever still reads the previous one becomes invalid."""
+        spark, previous = rows.sparkSession, self._path
+        self._path = scratch_path(spark, "pass")
+        stored = _stored(spark, rows, self._path)
+        if previous:
+            _remove_own(spark, previous)
+        return stored
 
 
 @contextmanager
@@ -142,6 +162,17 @@ def read_note(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
+def _stored(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _remove_own(spark: SparkSession, scratch: str) -> None:
+    """Remove a ``scratch_path`` that this process made."""
+    file_system, path = _locate(spark, scratch)
+    file_system.delete(path, True)
+
+
 def _locate(spark: SparkSession, location: str):
     """Hadoop's file system and path for a location; PySpark has no file API of its own."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
