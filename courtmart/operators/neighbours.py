@@ -10,23 +10,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from courtmart.operators.joins import lookup_join
-from courtmart.storage import scratch_table
+from courtmart.storage import LoopState, scratch_table
 
 # Tasks receive this module's code with the function, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Cells are laid out from a sample of at most MAX_CELLS * SAMPLES_PER_CELL points. Beyond that
-# cells grow, and their tasks still search them block by block.
-MAX_CELLS = 2**16
+# A cell is cut into at most about FAN_OUT parts at a time; parts still too large are cut again.
+FAN_OUT = 1024
 SAMPLES_PER_CELL = 32
 BLOCK_POINTS = 128
 
 MATCHES = "owner string, item string, match_owner string, match_item string, distance double"
+PLACED = "owner string, item string, vector array<double>, radius double, cell string"
 
 
 def nearest_neighbours(points: DataFrame, k: int, cell_points: int = 10_000) -> DataFrame:
@@ -45,6 +46,21 @@ def nearest_neighbours(points: DataFrame, k: int, cell_points: int = 10_000) ->
     return matches.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
 
 
+def place_in_cells(
+    stored: DataFrame, cell_points: int, fan_out: int = FAN_OUT
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Stored points with a ``cell`` of at most twice ``cell_points``, and the cuts level by level.
+
+    Only points that coincide can make a larger cell. Nothing is collected.
+    """
+    state, levels = LoopState(), []
+    placed = stored.withColumns({"radius": F.lit(-1.0), "cell": F.lit("")})
+    while not (cuts := scratch_table(_cuts(placed, cell_points, fan_out, len(levels)))).isEmpty():
+        placed = state.store(_descend(placed, cuts))
+        levels.append(cuts)
+    return placed, levels
+
+
 def _coincident_matches(points: DataFrame, searched: DataFrame, k: int) -> DataFrame:
     """Matches at distance 0 for the points that were left out of the search."""
     twin = F.struct(F.col("owner").alias("match_owner"), F.col("item").alias("match_item"))
@@ -65,19 +81,9 @@ def _coincident_matches(points: DataFrame, searched: DataFrame, k: int) -> DataF
 
 def _search(points: DataFrame, k: int, cell_points: int) -> DataFrame:
     """For each point, its best ``k`` matches in every cell that could hold one of the best."""
-    spark, size = points.sparkSession, max(points.count(), 1)
-    fraction = SAMPLES_PER_CELL * min(1 / cell_points, MAX_CELLS / size)
-    sample = points.select("vector").sample(min(fraction, 1.0), seed=0).toArrow()
-    cells = _KdTree(_vectors(sample), SAMPLES_PER_CELL)
-
-    def locate(vector: pa.Array) -> pa.Array:
-        return pa.array(cells.home(_vectors(pa.table({"vector": vector}))))
 
-    def route(residents: pa.Table) -> pa.Table:
-        radius = _radii(residents, k)
-        rows, reached = cells.reach(_vectors(residents), radius)
-        visitors = residents.drop_columns("cell").append_column("radius", pa.array(radius))
-        return visitors.take(rows).append_column("cell", pa.array(reached))
+    def measure(residents: pa.Table) -> pa.Table:
+        return residents.drop_columns("radius").append_column("radius", [_radii(residents, k)])
 
     def match(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         rows, found, squared = _best_within_radius(visitors, residents, k)
@@ -85,15 +91,59 @@ def _search(points: DataFrame, k: int, cell_points: int) -> DataFrame:
         columns |= {f"match_{name}": residents[name].take(found) for name in ("owner", "item")}
         return pa.table({**columns, "distance": np.sqrt(squared)})
 
-    # These stages are bound by computation, so their tasks must not be merged for being small.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    located = points.withColumn("cell", F.arrow_udf(locate, "bigint")("vector"))
-    residents = located.repartition(tasks, "cell")
-    visitors = residents.groupBy("cell").applyInArrow(
-        route, "owner string, item string, vector array<double>, radius double, cell bigint"
+    placed, levels = place_in_cells(points, cell_points)
+    residents = _grouped(placed, "cell")
+    visitors = residents.applyInArrow(measure, PLACED).withColumn("cell", F.lit(""))
+    for cuts in levels:
+        visitors = _descend(scratch_table(visitors), cuts)
+    return _grouped(visitors, "cell").cogroup(residents).applyInArrow(match, MATCHES)
+
+
+def _cuts(placed: DataFrame, cell_points: int, fan_out: int, level: int) -> DataFrame:
+    """Per oversized cell, the ``sample`` to cut it by and the ``pieces`` that tasks take it in."""
+    spot = F.xxhash64("vector")
+    oversized = (
+        placed.groupBy("cell")
+        .agg(F.count("*").alias("size"), (F.min(spot) != F.max(spot)).alias("divisible"))
+        .where((F.col("size") > 2 * cell_points) & F.col("divisible"))
+        .select("cell", F.ceil(F.col("size") / cell_points).alias("pieces"))
     )
-    paired = visitors.repartition(tasks, "cell").groupBy("cell").cogroup(residents.groupBy("cell"))
-    return paired.applyInArrow(match, MATCHES)
+    rate = SAMPLES_PER_CELL / cell_points * F.least(F.lit(1), fan_out / F.col("pieces"))
+    return (
+        lookup_join(placed, oversized, ["cell"])
+        .where(F.pmod(F.xxhash64("owner", "item", F.lit(level)), F.lit(2**40)) < rate * 2**40)
+        .groupBy("cell", "pieces")
+        .agg(F.collect_list("vector").alias("sample"))
+    )
+
+
+def _descend(placed: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Send each point of a cut cell to every part that its ``radius`` reaches."""
+
+    def route(points: pa.Table, cut: pa.Table) -> pa.Table:
+        points = points.select(columns)
+        if not len(points):
+            return points
+        tree = _KdTree(_vectors(pa.table({"vector": cut["sample"][0].values})), SAMPLES_PER_CELL)
+        rows, parts = tree.reach(_vectors(points), points["radius"].to_numpy())
+        cells = pc.binary_join_element_wise(cut["cell"][0], pc.cast(parts, pa.string()), "/")
+        return points.drop_columns("cell").take(rows).append_column("cell", cells)
+
+    columns, piece = placed.columns, ("cell", "piece")
+    sized = lookup_join(placed, cuts.drop("sample"), ["cell"], "left")
+    moving = sized.dropna(subset="pieces")
+    moving = moving.withColumn("piece", F.pmod(F.xxhash64("owner", "item"), "pieces"))
+    # Named anew, because Spark refuses to cogroup two sides that share a column.
+    copies = cuts.select("cell", "sample", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+    copies = copies.toDF("cell", "sample", "piece")
+    routed = _grouped(moving, *piece).cogroup(_grouped(copies, *piece)).applyInArrow(route, PLACED)
+    return routed.unionByName(sized.where(F.isnull("pieces")).drop("pieces"))
+
+
+def _grouped(rows: DataFrame, *key: str) -> GroupedData:
+    """Groups for a stage bound by computation, whose tasks must not be merged for being small."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *key).groupBy(*key)
 
 
 class _KdTree:

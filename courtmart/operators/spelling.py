@@ -1,11 +1,22 @@
 """Linking texts that differ by one character, without comparing pairs."""
 
-from pyspark.sql import DataFrame, Window
+import sys
+from itertools import accumulate
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtmart.operators.joins import lookup_join
 from courtmart.storage import scratch_table
 
+# Tasks receive this module's code with the function, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_MODULUS = 2**61 - 1
+_BASE = 0x1B873593CC9E2D51
+
 
 def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
     """Edges ``(node, other)`` that connect all distinct texts one edit apart.
@@ -14,28 +25,54 @@ def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
     remainder at the same place differ by a replacement; there is at most one per character of the
     alphabet, and they are linked in a chain. A remainder that is itself a text is a deletion.
     So the edges have the same connected components as all such pairs, and are far fewer.
+
+    Remainders travel as hashes and each edge is checked on the texts, so the cost of a text is
+    linear in its length.
     """
-    node, place = F.col("node"), F.col("place")
     whole = _with_company(texts.select(F.col(column).alias("node")))
-    # Place 0 deletes nothing and stands for the text itself.
-    remainder = F.concat(F.left(node, place - 1), F.substr(node, place + 1))
-    variants = whole.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(node))))
-    alike = Window.partitionBy("remainder").orderBy("place", "node")
-    shorter = F.when(F.first("place").over(alike) == 0, F.col("remainder"))
-    replaced = F.when(F.lag("place").over(alike) == place, F.lag("node").over(alike))
+    whole = scratch_table(whole.select("node", F.monotonically_increasing_id().alias("id")))
+    hashes = F.arrow_udf(_remainder_hashes, "array<long>")("node")
+
+    place, alike = F.col("place"), Window.partitionBy("remainder").orderBy("place", "id")
+    shorter = F.when(F.first("place").over(alike) == 0, F.first("id").over(alike))
+    replaced = F.when(F.lag("place").over(alike) == place, F.lag("id").over(alike))
+    candidates = (
+        whole.select("id", F.posexplode(hashes).alias("place", "remainder"))
+        .select("id", "place", F.array(shorter, replaced).alias("others"))
+        .select("id", "place", F.explode("others").alias("other_id"))
+        .where(F.col("id") != F.col("other_id"))
+        .groupBy("id", "other_id")
+        .agg(F.min("place").alias("place"))
+    )
+    others = whole.toDF("other", "other_id")
     return (
-        variants.withColumn("remainder", remainder)
-        .select("node", F.array(shorter, replaced).alias("others"))
-        .select("node", F.explode("others").alias("other"))
-        .where(node != F.col("other"))
+        lookup_join(lookup_join(candidates, whole, ["id"]), others, ["other_id"])
+        .where(_remainder("node").isin(F.col("other"), _remainder("other")))
+        .select("node", "other")
     )
 
 
-def _with_company(texts: DataFrame) -> DataFrame:
-    """The texts for which another of nearly the same length exists; no others can have a link.
+def _remainder(text: str) -> Column:
+    return F.concat(F.left(text, F.col("place") - 1), F.substr(text, F.col("place") + 1))
 
-    Listing a text costs the square of its length, so this keeps a stray giant from being listed.
-    """
+
+def _remainder_hashes(texts: pa.Array) -> pa.Array:
+    """Per text, its polynomial hash, and then that of each remainder in the order of places."""
+
+    def hashes(text: str) -> list[int]:
+        prefixes = [*accumulate(map(ord, text), lambda a, b: (a * _BASE + b) % _MODULUS, initial=1)]
+        remainders, weight = [], 1
+        for place in range(len(text), 0, -1):
+            removed = (prefixes[place] - prefixes[place - 1]) * weight
+            remainders.append((prefixes[-1] - removed) % _MODULUS)
+            weight = weight * _BASE % _MODULUS
+        return [prefixes[-1], *reversed(remainders)]
+
+    return pa.array(map(hashes, texts.to_pylist()), pa.list_(pa.int64()))
+
+
+def _with_company(texts: DataFrame) -> DataFrame:
+    """The texts for which another of nearly the same length exists; no others can have a link."""
     length = F.length("node")
     near = texts.select(F.explode(F.sequence(length - 1, length + 1)).alias("length"))
     shared = scratch_table(near.groupBy("length").count().where(F.col("count") > 1))

@@ -3,13 +3,16 @@
 import itertools
 import math
 import random
+import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from courtmart.operators import graphs
-from courtmart.operators.neighbours import nearest_neighbours
+from courtmart.operators.neighbours import nearest_neighbours, place_in_cells
 from courtmart.operators.spelling import one_edit_links
+from courtmart.storage import scratch_table
 from tests.brute_force import components, one_edit_apart
 from tests.support import frame, rows_of
 
@@ -41,6 +44,15 @@ def test_a_stray_giant_text_costs_nothing(spark):
     assert rows_of(one_edit_links(texts, "text")) == [("abcd", "abc")]
 
 
+def test_giant_texts_one_edit_apart_are_linked_in_seconds(spark):
+    giant = "".join(random.Random(6).choices("abcé", k=100_000))
+    texts = [giant, f"{giant[:70_000]}x{giant[70_001:]}", giant[1:], giant[::-1]]
+    start = time.monotonic()
+    links = rows_of(one_edit_links(frame(spark, "text string", zip(texts)), "text"))
+    assert time.monotonic() - start < 30
+    assert sorted(sorted(map(texts.index, link)) for link in links) == [[0, 1], [0, 2]]
+
+
 def test_hops_follow_shared_groups(spark):
     groups = {1: "sa", 2: "abc", 3: "cd", 4: "bd", 5: "de", 6: "xy"}
     rows = [(member, group) for group, members in groups.items() for member in members * 2]
@@ -50,8 +62,7 @@ def test_hops_follow_shared_groups(spark):
     assert graphs.hops_through_groups(memberships, "member", ["grp"], "absent").dropna().isEmpty()
 
 
-@pytest.mark.parametrize("direct_solve_nodes", [100, 0])
-def test_page_rank_is_the_fixed_point(spark, direct_solve_nodes):
+def test_page_rank_is_the_fixed_point(spark):
     edges = [(0, 1, 1), (0, 2, 6), (1, 0, 1), (1, 3, 9), (2, 3, 2)]
     weights = np.zeros((5, 5))
     for source, target, weight in edges:
@@ -64,11 +75,19 @@ def test_page_rank_is_the_fixed_point(spark, direct_solve_nodes):
     ranked = graphs.page_rank(
         frame(spark, "node int", zip(range(5))),
         frame(spark, "source int, target int, weight long", edges),
-        direct_solve_nodes=direct_solve_nodes,
     )
     assert [score for _, score in rows_of(ranked)] == pytest.approx(expected, rel=1e-7)
 
 
+@pytest.mark.parametrize(("size", "fewest_levels"), [(500, 1), (20_000, 3)])
+def test_cells_stay_bounded_as_points_grow(spark, size, fewest_levels):
+    vector = F.array(F.randn(1), F.randn(2) ** 3).alias("vector")
+    points = spark.range(size).select(F.expr("string(id) owner"), F.lit("").alias("item"), vector)
+    placed, levels = place_in_cells(scratch_table(points), cell_points=50, fan_out=6)
+    sizes = [count for _, count in placed.groupBy("cell").count().collect()]
+    assert sum(sizes) == size and max(sizes) <= 100 and len(levels) >= fewest_levels
+
+
 def scattered_points():
     rng = random.Random(5)
     spread = [(f"p{n // 4}", str(n), [rng.gauss(0, 1) for _ in range(3)]) for n in range(900)]
