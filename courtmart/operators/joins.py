@@ -5,7 +5,7 @@ A side is broadcast only if it was found to be small: by Spark, under
 """
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,14 +52,15 @@ def key_array_join(rows: DataFrame, keys: str, dimension: DataFrame, key: str) -
     return lookup_join(rows.withColumn(key, F.explode(keys)).drop(keys), dimension, [key])
 
 
-def valid_in_periods(versions: DataFrame, start: str, end: str, periods: DataFrame) -> DataFrame:
-    """One row per version and period within its inclusive range.
+def valid_in_periods(
+    versions: DataFrame, start: str, end: str, period: str, calendar: Iterable[str]
+) -> DataFrame:
+    """One row per version and ``period`` within its inclusive range.
 
-    ``periods`` has one column, whose distinct values form a calendar such as a table's partition
-    labels. The result joins on equality of key and period, so a point-in-time lookup never
-    compares each row of a key with each of its versions.
+    ``calendar`` has the periods' labels, such as those of a table's partitions. The result joins on
+    equality of key and period, so a point-in-time lookup never compares each row of a key with each
+    of its versions.
     """
-    (period,) = periods.columns
-    with_calendar = versions.withColumn("_calendar", periods.agg(F.collect_set(period)).scalar())
-    covered = F.filter("_calendar", lambda label: label.between(F.col(start), F.col(end)))
-    return with_calendar.withColumn(period, F.explode(covered)).drop("_calendar")
+    labels = F.lit(sorted(set(calendar))).cast("array<string>")
+    covered = F.filter(labels, lambda label: label.between(F.col(start), F.col(end)))
+    return versions.withColumn(period, F.explode(covered))

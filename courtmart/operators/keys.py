@@ -3,7 +3,8 @@
 A 64-bit hash of a row starts to collide at a few billion rows, so these keys are built to differ.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,13 +13,14 @@ ROW_BITS = 22
 PAGE_BITS = 63 - ROW_BITS
 ORDINAL_BITS = 24
 BUCKET_BITS = 16
+MIN_ROWS_PER_TASK = 10_000
 
 
 def position_key() -> Column:
     """A key for the source position ``(page_id, row_idx)``, computed without a shuffle.
 
     Two trillion pages of four million rows pack exactly. Positions outside that range are hashed
-    to negative keys, which cannot meet the packed ones.
+    to negative keys, which cannot meet the packed ones; ``check_hashed_keys`` guards those.
     """
     page, row = F.col("page_id"), F.col("row_idx")
     fits = page.between(0, 2**PAGE_BITS - 1) & row.between(0, 2**ROW_BITS - 1)
@@ -26,18 +28,45 @@ def position_key() -> Column:
     return F.when(fits, F.shiftleft(page, ROW_BITS).bitwiseOR(row)).otherwise(hashed)
 
 
+def check_hashed_keys(stored: DataFrame, key: str) -> None:
+    """Raise if two rows share a hashed ``position_key``. File statistics skip all packed keys."""
+    hashed = stored.where(F.col(key) < 0)
+    if not hashed.isEmpty() and (clash := hashed.groupBy(key).count().where("count > 1").first()):
+        raise ValueError(f"Several rows were given the {key} {clash[key]}.")
+
+
 def partitioned_key(
-    rows: DataFrame, partition_by: Sequence[str], identity: Sequence[str], name: str
+    rows: DataFrame,
+    partition_by: Sequence[str],
+    identity: Sequence[str],
+    name: str,
+    sizes: Mapping[object, int],
 ) -> DataFrame:
     """Add a key ``name`` that depends only on the rows of the same table partition.
 
     Rows are numbered within hash buckets of their ``identity``, which fills the low 40 bits
-    without collisions; the hash of the partition's label tells partitions apart. So reloading one
-    partition leaves all other keys as they are. The result is grouped by partition, large ones
-    over several tasks, and can be written without another shuffle.
+    without collisions or fails; the hash of the partition's label tells partitions apart. So
+    reloading one partition leaves all other keys as they are.
+
+    ``sizes`` has the rough number of rows per value of the first partition column. The values are
+    laid end to end over the tasks by these sizes, so the result is grouped by partition, large ones
+    over several tasks, and can be written without another shuffle or a sampling pass.
     """
+    most_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows_per_task = max(sum(sizes.values()) / most_tasks, MIN_ROWS_PER_TASK)
+    place = F.array_position(F.lit([*map(str, sizes), ""]), F.col(partition_by[0]).cast("string"))
+    ends = F.lit([0, 0, *accumulate(sizes.values())])
+    start, end = (F.get(ends, place.cast("int") + step) for step in (0, 1))
+
     bucket = F.pmod(F.xxhash64(*identity), F.lit(2**BUCKET_BITS))
+    task = ((start + (end - start) * bucket / 2**BUCKET_BITS) / rows_per_task).cast("int")
     prefix = F.xxhash64(*partition_by).bitwiseXOR(F.shiftleft(bucket, ORDINAL_BITS))
-    ordinal = F.row_number().over(Window.partitionBy("_prefix").orderBy(*identity))
-    grouped = rows.withColumn("_prefix", prefix).repartitionByRange("_prefix")
-    return grouped.withColumn(name, F.col("_prefix").bitwiseXOR(ordinal)).drop("_prefix")
+    ordinal = F.row_number().over(Window.partitionBy("_task", "_prefix").orderBy(*identity))
+    overflow = F.raise_error(f"A partition has too many rows for {name}.")
+    checked = F.when(ordinal < 2**ORDINAL_BITS, ordinal).otherwise(overflow)
+    return (
+        rows.withColumns({"_task": task, "_prefix": prefix})
+        .repartitionById(most_tasks, "_task")
+        .withColumn(name, F.col("_prefix").bitwiseXOR(checked))
+        .drop("_task", "_prefix")
+    )

@@ -1,5 +1,7 @@
 """The dimensions. Each is rebuilt whole from its raw table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +15,11 @@ from courtmart.functions.values import (
     read_whole_number,
 )
 from courtmart.operators.history import versions
-from courtmart.operators.keys import position_key
+from courtmart.operators.keys import check_hashed_keys, position_key
 from courtmart.operators.ordered import dense_key, forward_fill
 from courtmart.plans.jobs import Job, run_alone
+from courtmart.sources.tables import Table
+from courtmart.sources.warehouse import Warehouse
 
 
 def team_dimension(teams: DataFrame) -> DataFrame:
@@ -115,11 +119,21 @@ def player_dimension(stats: DataFrame) -> DataFrame:
     return dense_key(players, ["player"], "player_sk")
 
 
+def _keyed_by_position(dimension: Table, raw: Table, compute: Callable, key: str) -> Job:
+    def write(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
+        warehouse.replace(table, rows)
+        check_hashed_keys(warehouse.read(table), key)
+
+    return Job(dimension.name, dimension, (raw,), compute, write)
+
+
 TEAMS_JOB = Job("dim_teams", schemas.DIM_TEAMS, (schemas.TEAMS,), team_dimension)
 SEASONS_JOB = Job("dim_seasons", schemas.DIM_SEASONS, (schemas.SEASONS,), season_dimension)
-AWARDS_JOB = Job("dim_awards", schemas.DIM_AWARDS, (schemas.AWARDS,), award_dimension)
-INJURIES_JOB = Job("dim_injuries", schemas.DIM_INJURIES, (schemas.INJURIES,), injury_dimension)
-SALARY_JOB = Job("dim_salary", schemas.DIM_SALARY, (schemas.SALARIES,), salary_dimension)
+AWARDS_JOB = _keyed_by_position(schemas.DIM_AWARDS, schemas.AWARDS, award_dimension, "award_sk")
+INJURIES_JOB = _keyed_by_position(
+    schemas.DIM_INJURIES, schemas.INJURIES, injury_dimension, "injury_sk"
+)
+SALARY_JOB = _keyed_by_position(schemas.DIM_SALARY, schemas.SALARIES, salary_dimension, "salary_sk")
 PLAYERS_JOB = Job("dim_players", schemas.DIM_PLAYERS, (schemas.PLAYER_STATS,), player_dimension)
 
 # The dimensions that the fact refers to.

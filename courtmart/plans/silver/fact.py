@@ -1,6 +1,7 @@
 """The fact table: each stat line with its team, season, salary version, awards and injuries."""
 
 from functools import partial
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +17,27 @@ from courtmart.plans.silver import dimensions
 from courtmart.plans.silver.stat_lines import pack_cells, read_cells, unpack_cells
 from courtmart.sources.tables import Table
 from courtmart.sources.warehouse import Warehouse
+from courtmart.storage import scratch_table
 
 PLAYER_SEASON = ["player", "season"]
 
 
+class Roster(NamedTuple):
+    """Who ``played`` in which season, and the ``lines`` of each, from one narrow scan."""
+
+    played: DataFrame
+    lines: dict[str, int]
+
+    @classmethod
+    def of(cls, stats: DataFrame) -> Self:
+        """The roster of raw stat lines."""
+        player = player_of(F.col("player_team")).alias("player")
+        counted = scratch_table(stats.groupBy(player, "season").count())
+        # Seasons are the fact's partitions, so there are no more than the catalog tracks anyway.
+        per_season = counted.groupBy("season").agg(F.sum("count")).collect()
+        return cls(counted.drop("count"), dict(sorted(per_season)))
+
+
 def fact_rows(
     stats: DataFrame,
     teams: DataFrame,
@@ -35,27 +53,74 @@ def fact_rows(
     player and season, so the wide lines take part in a single large join and are never multiplied
     by awards or injuries.
     """
-    links = _links(stats, seasons, salaries, awards, injuries)
+    roster = Roster.of(stats)
+    events = season_events(awards, injuries, seasons)
+    links = season_links(roster, contracts(salaries, roster), events)
+    return linked_lines(stats, teams, seasons, roster, links).select(*schemas.FACT_STATS.columns)
+
+
+def contracts(salaries: DataFrame, roster: Roster) -> DataFrame:
+    """One row per salary version and season that it is valid in."""
+    return valid_in_periods(salaries, "start_season", "end_season", "season", roster.lines)
+
+
+def season_events(awards: DataFrame, injuries: DataFrame, seasons: DataFrame) -> DataFrame:
+    """The rows of both dimensions, each with a ``season`` that it counts in.
+
+    An injury counts in full in each season that holds its start or its return, and not in a season
+    that it merely spans.
+    """
+    calendar = seasons.select("season", *schemas.SEASON_BOUNDS)
+    dated = endpoint_join(injuries, ("injured_on", "returned"), calendar, schemas.SEASON_BOUNDS)
+    return dated.unionByName(awards, allowMissingColumns=True)
+
+
+def season_links(roster: Roster, paid: DataFrame, events: DataFrame, *totals: Column) -> DataFrame:
+    """One row per player, season and contract, with the key lists and any ``totals`` of events.
+
+    Whoever played without a salary gets a row too. That lets the lines use an inner join, the only
+    kind in which Spark splits a key that is hot on either side: by lines or by salary versions.
+    Lists are built only for those who played, so a placeholder name with a flood of reports but no
+    stat line is never gathered in one place.
+    """
+    unpaid = roster.played.join(paid.select(PLAYER_SEASON).distinct(), PLAYER_SEASON, "left_anti")
+    # An inner join, because Spark would repeat a semi-join for each kind of event.
+    lists = (
+        lookup_join(events, roster.played, PLAYER_SEASON)
+        .groupBy(*PLAYER_SEASON)
+        .agg(
+            _sorted_keys("award_sk").alias("award_sks"),
+            _sorted_keys("injury_sk").alias("injury_sks"),
+            F.sum("days_missed").alias("injury_days"),
+            *totals,
+        )
+    )
+    everyone = paid.unionByName(unpaid, allowMissingColumns=True)
+    return lookup_join(everyone, lists, PLAYER_SEASON, "left")
+
+
+def linked_lines(
+    stats: DataFrame, teams: DataFrame, seasons: DataFrame, roster: Roster, links: DataFrame
+) -> DataFrame:
+    """The fact's columns, and all others of the ``season_links``."""
     linked = lookup_join(_merged_lines(stats, teams), links, PLAYER_SEASON, nulls_match=True)
+    is_regular = F.col("season_phase") == REGULAR
+    regular_only = ("award_sks", "injury_sks", "injury_days")
+    linked = linked.withColumns({name: F.when(is_regular, F.col(name)) for name in regular_only})
     linked = lookup_join(linked, seasons.select("season", "season_sk"), ["season"], "left")
-    keyed = partitioned_key(linked, schemas.PERIOD, ["first_position", "salary_sk"], "stats_sk")
+    identity = ["first_position", "salary_sk"]
+    keyed = partitioned_key(linked, schemas.PERIOD, identity, "stats_sk", roster.lines)
 
-    is_regular = F.col("season_phase") == REGULAR
-    per_copy = F.sort_array(F.flatten(F.array_repeat("award_sks", F.col("copies").cast("int"))))
-    gated = keyed.withColumns(
-        {
-            "award_sks": F.when(is_regular & F.col("award_sks").isNotNull(), per_copy),
-            "injury_sks": F.when(is_regular, F.col("injury_sks")),
-            "injury_days": F.coalesce(F.when(is_regular, F.col("injury_days")), F.lit(0)),
-        }
-    )
-    counted = gated.withColumns(
+    copies = F.col("copies").cast("int")
+    counted = keyed.withColumns(
         {
-            "award_count": F.coalesce(F.array_size("award_sks"), F.lit(0)),
+            "award_sks": F.sort_array(F.flatten(F.array_repeat("award_sks", copies))),
+            "award_count": F.coalesce(F.array_size("award_sks") * copies, F.lit(0)),
             "injury_count": F.coalesce(F.array_size("injury_sks"), F.lit(0)),
+            "injury_days": F.coalesce("injury_days", F.lit(0)),
         }
     )
-    return unpack_cells(read_cells(counted)).select(*schemas.FACT_STATS.columns)
+    return unpack_cells(read_cells(counted))
 
 
 def injury_bridge(fact: DataFrame, injuries: DataFrame) -> DataFrame:
@@ -74,58 +139,6 @@ def _merged_lines(stats: DataFrame, teams: DataFrame) -> DataFrame:
     )
 
 
-def _links(
-    stats: DataFrame,
-    seasons: DataFrame,
-    salaries: DataFrame,
-    awards: DataFrame,
-    injuries: DataFrame,
-) -> DataFrame:
-    """One row per player, season and salary version, with the key lists of that season.
-
-    Whoever played without a salary gets a row too. That lets the lines use an inner join, the only
-    kind in which Spark splits a key that is hot on either side: by lines or by salary versions.
-    """
-    played = stats.select(player_of(F.col("player_team")).alias("player"), "season").distinct()
-    versions = valid_in_periods(salaries, "start_season", "end_season", stats.select("season"))
-    paid = versions.select(*PLAYER_SEASON, "salary_sk", "salary")
-    unpaid = played.join(paid.select(PLAYER_SEASON).distinct(), PLAYER_SEASON, "left_anti")
-    everyone = paid.unionByName(unpaid, allowMissingColumns=True)
-    lists = _key_lists(played, awards, injuries, seasons)
-    return lookup_join(everyone, lists, PLAYER_SEASON, "left")
-
-
-def _key_lists(
-    played: DataFrame, awards: DataFrame, injuries: DataFrame, seasons: DataFrame
-) -> DataFrame:
-    """Per player and season, the keys of the awards won and of the injuries that count in it.
-
-    An injury counts in full in each season that holds its start or its return, and not in a season
-    that it merely spans. Lists are built only for those who ``played``, so a placeholder name with
-    a flood of reports but no stat line is never gathered in one place.
-    """
-    dated = endpoint_join(
-        injuries,
-        ("injured_on", "returned"),
-        seasons.select("season", *schemas.SEASON_BOUNDS),
-        schemas.SEASON_BOUNDS,
-    )
-    events = dated.select(*PLAYER_SEASON, "injury_sk", "days_missed").unionByName(
-        awards.select(*PLAYER_SEASON, "award_sk"), allowMissingColumns=True
-    )
-    # With null keys dropped on this side only, both uses of ``played`` can share one shuffle.
-    events = events.dropna(subset=PLAYER_SEASON)
-    return (
-        lookup_join(events, played, PLAYER_SEASON, "left_semi", nulls_match=True)
-        .groupBy(*PLAYER_SEASON)
-        .agg(
-            _sorted_keys("award_sk").alias("award_sks"),
-            _sorted_keys("injury_sk").alias("injury_sks"),
-            F.sum("days_missed").alias("injury_days"),
-        )
-    )
-
-
 def _sorted_keys(key: str) -> Column:
     return F.when(F.count(key) > 0, F.sort_array(F.collect_list(key)))
 
@@ -142,7 +155,7 @@ FACT_JOB = Job(
         schemas.DIM_INJURIES,
     ),
     fact_rows,
-    partial(Warehouse.overwrite_partitions, grouped=True),
+    partial(Warehouse.replace, grouped=True),
 )
 BRIDGE_JOB = Job(
     "stats_injury_bridge",

@@ -73,8 +73,9 @@ def link_coverage(warehouse: Warehouse) -> DataFrame:
 
 def version_overlaps(versions: DataFrame, seasons: DataFrame) -> DataFrame:
     """The players and calendar seasons that several salary versions cover; each adds fact rows."""
+    calendar = [season for (season,) in seasons.select("season").collect()]
     return (
-        valid_in_periods(versions, "start_season", "end_season", seasons.select("season"))
+        valid_in_periods(versions, "start_season", "end_season", "season", calendar)
         .groupBy("player", "season")
         .agg(
             F.count("*").alias("version_count"),

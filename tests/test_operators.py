@@ -158,9 +158,20 @@ def test_position_keys_differ_even_outside_the_packed_range(spark):
     assert len(set(keyed.collect())) == len(positions)
 
 
+def test_a_collision_of_hashed_keys_or_an_overfull_bucket_is_an_error(spark, monkeypatch):
+    keys.check_hashed_keys(frame(spark, "key long", zip([-2, -1, 0])), "key")
+    with pytest.raises(ValueError, match="key -1"):
+        keys.check_hashed_keys(frame(spark, "key long", zip([-1, -1, 0])), "key")
+    monkeypatch.setattr(keys, "ORDINAL_BITS", 1)
+    alike = frame(spark, "part int, id int", [(0, 0)] * 2)
+    with pytest.raises(Exception, match="too many rows"):
+        keys.partitioned_key(alike, ["part"], ["id"], "key", {0: 2}).collect()
+
+
 def test_partitioned_keys_are_unique_and_ignore_other_partitions(spark):
     def keyed(rows):
-        return keys.partitioned_key(rows, ["part"], ["id"], "key")
+        sizes = dict(rows.groupBy("part").count().collect())
+        return keys.partitioned_key(rows, ["part"], ["id"], "key", sizes)
 
     rows = spark.range(200_000).withColumn("part", F.col("id") % 3)
     together, alone = keyed(rows), keyed(rows.where("part = 1").repartition(5))
@@ -172,6 +183,6 @@ def test_two_centuries_of_seasons_get_disjoint_key_ranges(spark):
     labels = [f"{year}_{(year + 1) % 100:02d}" for year in range(1900, 2100)]
     periods = [(label, phase, 0) for label in labels for phase in ("Regular", "Post")]
     rows = frame(spark, "season string, season_phase string, id int", periods)
-    keyed = keys.partitioned_key(rows, ["season", "season_phase"], ["id"], "key")
+    keyed = keys.partitioned_key(rows, ["season", "season_phase"], ["id"], "key", {})
     low_bits = keys.BUCKET_BITS + keys.ORDINAL_BITS
     assert len({row.key >> low_bits for row in keyed.collect()}) == len(periods)
