@@ -7,17 +7,33 @@ from courtmart.plans.silver.fact import build_star_schema
 from courtmart.sources.tables import Table
 from courtmart.sources.warehouse import Warehouse
 
+# The fact repeats a contract and a season's injuries on every line, and every line for each
+# contract. Both are counted once per player and position here. Two contracts of a player add up,
+# and a player listed at two positions counts in full at both.
 POSITION_PAY = """
-    WITH totals AS (
+    WITH contracts AS (
         SELECT
-            season_sk,
-            pos,
-            count(*) AS line_count,
-            avg(pts) AS avg_points,
-            sum(salary) AS payroll,
-            sum(injury_days) AS injury_days
+            season_sk, pos, player,
+            count(*) AS lines, count(pts) AS scored_lines, sum(pts) AS points,
+            max(salary) AS salary, max(injury_days) AS injury_days
         FROM {silver}.fact_stats
         WHERE season_phase = :phase AND pos <> ''
+        GROUP BY season_sk, pos, player, salary_sk
+    ), players AS (
+        SELECT
+            season_sk, pos,
+            max(lines) AS lines, max(scored_lines) AS scored_lines, max(points) AS points,
+            sum(salary) AS salary, max(injury_days) AS injury_days
+        FROM contracts
+        GROUP BY season_sk, pos, player
+    ), totals AS (
+        SELECT
+            season_sk, pos,
+            sum(lines) AS line_count,
+            try_divide(sum(points), sum(scored_lines)) AS avg_points,
+            CAST(sum(salary) AS decimal(20, 0)) AS payroll,
+            sum(injury_days) AS injury_days
+        FROM players
         GROUP BY season_sk, pos
     )
     SELECT season, season_type, pos, line_count, avg_points, payroll, injury_days
