@@ -7,20 +7,25 @@ from pyspark.sql import functions as F
 
 from courtmart import schemas
 from courtmart.plans.crawl import discovery
-from courtmart.sources.fetches import PAGE_KEY, earliest_per_url, outcomes, successes
-from courtmart.sources.inputs import read_input, read_inputs
+from courtmart.sources.fetches import PAGE_KEY, outcomes, unwrap
+from courtmart.sources.inputs import read_input, read_inputs, spread
 
 
 def settled_fetches(fetches: DataFrame) -> DataFrame:
     """One row per URL and crawl: its attempts, its failures and its page, if one was delivered."""
-    counts = (
-        outcomes(fetches)
-        .distinct()
+    page = F.when(F.isnotnull("html"), F.struct("fetched_at", "page_id", "menu_text", "html"))
+    return (
+        unwrap(spread(fetches))
+        .groupBy(*PAGE_KEY, "page_id")
+        .agg(F.min(page).alias("page"))
         .groupBy(*PAGE_KEY)
-        .agg(F.count("*").alias("attempts"), F.count_if("failed").alias("failures"))
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_if(F.isnull("page")).alias("failures"),
+            F.min("page").alias("page"),
+        )
+        .select(*PAGE_KEY, "attempts", "failures", "page.page_id", "page.menu_text", "page.html")
     )
-    pages = earliest_per_url(successes(fetches)).select(*PAGE_KEY, "page_id", "menu_text", "html")
-    return counts.join(pages, list(PAGE_KEY), "left")
 
 
 def announced_urls(index_pages: DataFrame, fetches: DataFrame) -> DataFrame:
