@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from courtmart import schemas
 from courtmart.sources.inputs import read_input
+from courtmart.sources.merges import complete_pending
 from courtmart.sources.tables import Table, text_columns
 from courtmart.sources.warehouse import Warehouse
 
@@ -15,16 +16,26 @@ EVENTS = Table(
 )
 
 
-def append_events(warehouse: Warehouse, events: DataFrame) -> None:
-    """Append a batch. An event without an id gets a random one; ``given_id`` keeps what it had."""
+def with_ids(events: DataFrame) -> DataFrame:
+    """Give each event without an id a random one; ``given_id`` keeps what it had."""
     ids = {"given_id": F.col("event_id"), "event_id": F.coalesce("event_id", F.uuid())}
-    warehouse.append(EVENTS, events.withColumns(ids))
+    return events.withColumns(ids)
+
+
+def append_events(warehouse: Warehouse, events: DataFrame) -> None:
+    """Append a batch, ``with_ids``."""
+    complete_pending(warehouse, EVENTS)
+    warehouse.append(EVENTS, with_ids(events))
+
+
+def append_by_id_presence(warehouse: Warehouse, events: DataFrame) -> None:
+    """Append the events that have an id as one batch, and those that lack one as another."""
+    append_events(warehouse, events.where(F.col("event_id").isNotNull()))
+    append_events(warehouse, events.where(F.col("event_id").isNull()))
 
 
 def user_events_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table after appending the events that have an id and then those that lack one."""
     warehouse = Warehouse.scratch(spark)
-    events = read_input(spark, data_dir, schemas.USER_EVENTS)
-    append_events(warehouse, events.where(F.col("event_id").isNotNull()))
-    append_events(warehouse, events.where(F.col("event_id").isNull()))
+    append_by_id_presence(warehouse, read_input(spark, data_dir, schemas.USER_EVENTS))
     return warehouse.read(EVENTS)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from courtmart import schemas
 from courtmart.functions.hours import hour_label
 from courtmart.sources.inputs import read_input
+from courtmart.sources.merges import complete_pending
 from courtmart.sources.tables import Table
 from courtmart.sources.warehouse import Warehouse
 
@@ -35,14 +36,21 @@ def valid_logs(logs: DataFrame) -> DataFrame:
     return logs.dropna(subset=REQUIRED_FIELDS).where(~has_null_frame)
 
 
+def hourly_rows(logs: DataFrame) -> DataFrame:
+    """The valid rows with their ``event_hour``; a late row lands in the hour of its own time."""
+    return valid_logs(logs).withColumn("event_hour", hour_label(F.col("event_time")))
+
+
 def append_logs(warehouse: Warehouse, logs: DataFrame) -> None:
-    """Add the valid rows to the log table; a late row lands in the hour of its own time."""
-    rows = valid_logs(logs).withColumn("event_hour", hour_label(F.col("event_time")))
-    warehouse.append(LOGS, rows)
+    """Add the valid rows to the log table."""
+    complete_pending(warehouse, LOGS)
+    warehouse.append(LOGS, hourly_rows(logs))
 
 
 def load_logs(warehouse: Warehouse, logs: DataFrame) -> None:
     """Start the log table afresh with these rows."""
+    if warehouse.exists(LOGS):
+        complete_pending(warehouse, LOGS)
     warehouse.recreate(LOGS)
     append_logs(warehouse, logs)
 
@@ -60,9 +68,7 @@ def scan_level(warehouse: Warehouse, level: str, columns: Sequence[str]) -> Data
 
 def files_of_level(warehouse: Warehouse, level: str) -> DataFrame:
     """Per hour, the data files behind a scan of one level and the rows that they hold."""
-    located = scan_level(
-        warehouse, level, ["event_hour", "_metadata.file_path", "_metadata.file_size"]
-    )
+    located = warehouse.read(LOGS, "file_path", "file_size").where(F.col("log_level") == level)
     return (
         located.groupBy("event_hour", "file_path", "file_size")
         .count()

@@ -53,6 +53,7 @@ APP_LOGS = Table(
         "call_stack": "array<string>",
     },
 )
+LOG_DELIVERIES = Table("input", "log_deliveries", {**APP_LOGS.columns, "delivered_at": "timestamp"})
 USER_EVENTS = Table(
     "input",
     "user_events",

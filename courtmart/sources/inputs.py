@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from courtmart import storage
+from courtmart.sources import labels
 from courtmart.sources.tables import Table
 
 MAX_BYTES_PER_BATCH = 100 * 2**30
+# The subfolder by which a warehouse is recognised.
+MARKER = "_courtmart"
 
 
 def input_path(data_dir: str, table: Table) -> str:
@@ -14,7 +17,11 @@ def input_path(data_dir: str, table: Table) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """An input table under its declared schema."""
+    """An input table under its declared schema. A built warehouse can stand in with its own."""
+    if storage.exists(spark, f"{data_dir}/{MARKER}"):
+        reader = spark.read.schema(labels.stored_schema(table))
+        stored = reader.parquet(f"{data_dir}/{table.layer}/{table.name}")
+        return stored.selectExpr(*labels.from_stored(table, digested=True))
     return spark.read.schema(table.schema).parquet(input_path(data_dir, table))
 
 

@@ -9,7 +9,7 @@ replacement that was cut short.
 import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtmart import storage
@@ -18,19 +18,6 @@ from courtmart.sources.tables import Table
 from courtmart.sources.warehouse import Warehouse
 
 
-def shard_of(warehouse: Warehouse, table: Table, *key: str) -> Column:
-    """The partition of a row in a table that has no natural one: a hash of its ``key``.
-
-    The number of shards is the session's number of shuffle partitions on first use. It is kept
-    with the table, since a row must always be looked for in the same shard.
-    """
-    spark, note = warehouse.spark, f"{warehouse.path(table)}/_shards"
-    if not (shards := storage.read_note(spark, note)):
-        shards = spark.conf.get("spark.sql.shuffle.partitions")
-        storage.write_note(spark, note, shards)
-    return F.pmod(F.xxhash64(*key), F.lit(int(shards))).cast("int")
-
-
 def upsert(warehouse: Warehouse, table: Table, changes: DataFrame, key: Sequence[str]) -> None:
     """Replace the stored rows whose ``key`` occurs in ``changes`` and insert the other changes."""
 
@@ -50,10 +37,11 @@ def merge_into(
 
     Changes have the table's columns, and go into a table without files as they are.
     """
-    if not _recovered(warehouse, table).inputFiles():
+    complete_pending(warehouse, table)
+    if not warehouse.read(table).inputFiles():
         warehouse.overwrite_partitions(table, changes)
         return
-    changes = storage.checkpoint(changes)
+    changes = storage.scratch_table(changes)
     if labels := _labels_of(changes, table):
         revise_partitions(warehouse, table, labels, lambda stored: combine(stored, changes))
 
@@ -66,35 +54,51 @@ def revise_partitions(
 ) -> None:
     """Set the partitions with these ``labels`` to ``revise(their rows)``, which may empty some."""
     (column,) = table.partition_by
-    revised = revise(_recovered(warehouse, table).where(F.col(column).isin(list(labels))))
+    complete_pending(warehouse, table)
+    revised = revise(warehouse.read(table).where(F.col(column).isin(list(labels))))
     with storage.staging_folder(warehouse.spark) as folder:
         staged = f"{folder}/rows"
         revised.select(*table.columns).write.parquet(staged)
         filled = _labels_of(warehouse.spark.read.schema(table.schema).parquet(staged), table)
-        pending = {"staged": staged, "emptied": sorted(set(labels) - set(filled))}
-        storage.write_note(warehouse.spark, _pending_note(warehouse, table), json.dumps(pending))
-        _publish(warehouse, table, **pending)
-
+        publish(warehouse, table, staged, emptied=sorted(set(labels) - set(filled)))
 
-def _labels_of(rows: DataFrame, table: Table) -> list[str | int]:
-    """The partitions that the rows belong to; no more than the catalog tracks for the table."""
-    return [label for (label,) in rows.select(*table.partition_by).distinct().collect()]
 
+def publish(
+    warehouse: Warehouse,
+    table: Table,
+    staged: str,
+    emptied: Sequence[str | int] = (),
+    writers: int | None = None,
+) -> None:
+    """Let the rows in the folder ``staged`` replace their partitions, now or after a restart.
 
-def _recovered(warehouse: Warehouse, table: Table) -> DataFrame:
-    """The table's rows, after completing any replacement that an earlier run left half done."""
-    warehouse.create(table)
-    if note := storage.read_note(warehouse.spark, _pending_note(warehouse, table)):
-        _publish(warehouse, table, **json.loads(note))
-    return warehouse.read(table)
+    With a number of ``writers``, a row's ``_writer`` is the task that writes it.
+    """
+    pending = {"staged": staged, "emptied": emptied, "writers": writers}
+    storage.write_note(warehouse.spark, _pending_note(warehouse, table), json.dumps(pending))
+    complete_pending(warehouse, table)
 
 
-def _publish(warehouse: Warehouse, table: Table, staged: str, emptied: list[str | int]) -> None:
-    warehouse.overwrite_partitions(table, warehouse.spark.read.schema(table.schema).parquet(staged))
-    for label in emptied:
+def complete_pending(warehouse: Warehouse, table: Table) -> None:
+    """Create the table if it is missing, and complete a replacement that is under way."""
+    warehouse.create(table)
+    if not (note := storage.read_note(warehouse.spark, _pending_note(warehouse, table))):
+        return
+    pending = json.loads(note)
+    rows = warehouse.spark.read.schema(f"{table.schema}, _writer int").parquet(pending["staged"])
+    if pending["writers"]:
+        warehouse.overwrite(table, rows.repartitionById(pending["writers"], "_writer"))
+    else:
+        warehouse.overwrite_partitions(table, rows)
+    for label in pending["emptied"]:
         warehouse.empty_partition(table, {table.partition_by[0]: label})
     storage.write_note(warehouse.spark, _pending_note(warehouse, table), "")
 
 
+def _labels_of(rows: DataFrame, table: Table) -> list[str | int]:
+    """The partitions that the rows belong to; no more than the catalog tracks for the table."""
+    return [label for (label,) in rows.select(*table.partition_by).distinct().collect()]
+
+
 def _pending_note(warehouse: Warehouse, table: Table) -> str:
-    return f"{warehouse.path(table)}/_pending_merge"
+    return warehouse.notes_path(f"pending/{table}")

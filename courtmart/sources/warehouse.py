@@ -2,21 +2,21 @@
 
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 from typing import Self
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from courtmart import storage
-from courtmart.sources.inputs import read_input
+from courtmart.sources import labels
+from courtmart.sources.inputs import MARKER, read_input
 from courtmart.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
-MARKER = "_courtmart"
-
 
 class Warehouse:
     """The tables under ``location``, known to the catalog as ``<prefix><layer>.<name>``.
@@ -31,7 +31,7 @@ class Warehouse:
         self.spark = spark
         self.location = storage.qualified(spark, str(location))
         self.prefix = prefix
-        self._mounts: dict[Table, str] = {}
+        self._mounts: dict[Table, Callable[[], DataFrame]] = {}
         self._registered: set[Table] = set()
         contents = storage.list_names(spark, self.location)
         if not contents:
@@ -46,7 +46,13 @@ class Warehouse:
 
     def mount(self, data_dir: str, *tables: Table) -> Self:
         """Read ``tables`` in place from an input folder. Mounted tables cannot be written."""
-        self._mounts.update(dict.fromkeys(tables, data_dir))
+        for table in tables:
+            self._mounts[table] = partial(read_input, self.spark, data_dir, table)
+        return self
+
+    def mount_rows(self, table: Table, rows: DataFrame) -> Self:
+        """Like ``mount``, for rows from anywhere."""
+        self._mounts[table] = lambda: rows
         return self
 
     def notes_path(self, name: str) -> str:
@@ -65,19 +71,25 @@ class Warehouse:
         """Whether the table can be read."""
         return table in self._mounts or storage.exists(self.spark, self.path(table))
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's current rows, with the columns in declared order."""
+    def read(self, table: Table, *file_facts: str) -> DataFrame:
+        """The table's current rows in declared order, with any fields of Spark's ``_metadata``."""
         if table in self._mounts:
-            return read_input(self.spark, self._mounts[table], table)
+            return self._mounts[table]()
         if not self.exists(table):
             raise LookupError(f"{table} has not been built in {self.location}.")
         self.create(table)
         self.spark.catalog.refreshTable(self.name(table))
-        # Partition labels are never null, but Spark reads an empty one back as null.
-        labels = [name for name in table.partition_by if table.columns[name] == "string"]
-        return self.spark.table(self.name(table)).selectExpr(
-            *(f"coalesce(`{n}`, '') AS `{n}`" if n in labels else f"`{n}`" for n in table.columns)
+        stored, facts = self.spark.table(self.name(table)), [f"_metadata.{f}" for f in file_facts]
+        if not self._has_digested_labels(table):
+            return stored.selectExpr(*labels.from_stored(table, False), *facts)
+        # Two scans, so that filters still prune the partitions with ordinary labels.
+        ordinary, digested = (
+            stored.where(F.expr(labels.is_digested(table)) == kind).selectExpr(
+                *labels.from_stored(table, kind), *facts
+            )
+            for kind in (False, True)
         )
+        return ordinary.union(digested)
 
     def create(self, table: Table) -> None:
         """Create the table and its namespace if they are missing; existing rows stay."""
@@ -105,11 +117,17 @@ class Warehouse:
             writer.parquet(self.path(table), "overwrite", list(table.partition_by))
         self.create(table)
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Create the table, or replace all of its rows."""
-        if table.partition_by:
-            self.recreate(table)
-        self._insert(table, _by_partition(rows, table), overwrite=True)
+    def replace(self, table: Table, rows: DataFrame, grouped: bool = False) -> None:
+        """Create the table, or replace all of its rows; if they fail, the old ones stay."""
+        existed = self.exists(table)
+        if not table.partition_by:
+            self.overwrite(table, storage.checkpoint(rows) if existed else rows)
+            return
+        # Spark swaps partitions only once all are written. Those that kept a file got no rows.
+        before = self._first_files(table) if existed else set()
+        self.overwrite_partitions(table, rows, grouped)
+        for partition in before and before & self._first_files(table):
+            self.empty_partition(table, partition.asDict())
 
     def create_as(self, layer: str, name: str, rows: DataFrame) -> Table:
         """Create or replace a table whose schema is that of a query, and return its declaration."""
@@ -117,12 +135,29 @@ class Warehouse:
         # Computed first, so the query may read the old table and a failing one leaves it intact.
         rows = storage.checkpoint(rows)
         self.recreate(table)
-        self.replace(table, rows)
+        self.overwrite(table, rows)
         return table
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows as new files, leaving the earlier files as they are."""
-        self._insert(table, _by_partition(rows, table), overwrite=False)
+    def append(self, table: Table, rows: DataFrame, attempt: int | None = None) -> None:
+        """Add rows as new files, leaving the earlier files as they are.
+
+        Hadoop's committer would also publish the unfinished files of a process that was killed. A
+        job that can be run again prevents this with an ``attempt`` number not used before.
+        """
+        self.create(table)
+        writer = _by_partition(rows, table).selectExpr(*labels.to_stored(table)).write
+        if attempt is None:
+            writer.insertInto(self.name(table))
+            return
+        writer = writer.option("mapreduce.job.application.attempt.id", attempt)
+        writer.parquet(self.path(table), "append", list(table.partition_by))
+        if table.partition_by:
+            self.spark.catalog.recoverPartitions(self.name(table))
+
+    def overwrite(self, table: Table, rows: DataFrame) -> None:
+        """Write rows as they are laid out, over their partitions or an unpartitioned table."""
+        self.create(table)
+        rows.selectExpr(*labels.to_stored(table)).write.insertInto(self.name(table), overwrite=True)
 
     def overwrite_partitions(self, table: Table, rows: DataFrame, grouped: bool = False) -> None:
         """Replace exactly the partitions for which there are rows, so a rerun changes nothing.
@@ -131,27 +166,42 @@ class Warehouse:
         """
         if not table.partition_by:
             raise ValueError(f"{table} is not partitioned.")
-        self._insert(table, rows if grouped else _by_partition(rows, table), overwrite=True)
+        self.overwrite(table, rows if grouped else _by_partition(rows, table))
 
     def load_batch(self, table: Table, batch: DataFrame) -> None:
-        """Log a batch's size and replace the partitions it has rows for; skip it if it is empty."""
-        self.create(table)
-        if size := batch.count():
-            logger.info("%s: loading a batch of %d rows", table, size)
-            self.overwrite_partitions(table, batch)
+        """Replace the partitions that a batch has rows for, and log its size as it is written."""
+        written = Observation()
+        counted = _by_partition(batch, table).observe(written, F.count("*").alias("rows"))
+        self.overwrite_partitions(table, counted, grouped=True)
+        if size := written.get["rows"]:
+            logger.info("%s: loaded a batch of %d rows", table, size)
         else:
             logger.info("%s: skipped a batch of 0 rows", table)
 
-    def empty_partition(self, table: Table, labels: Mapping[str, object]) -> None:
+    def empty_partition(self, table: Table, partition: Mapping[str, object]) -> None:
         """Replace one partition with no rows, which an overwrite by content cannot express."""
         self.create(table)
+        folders = {name: partition[name] for name in table.partition_by}
+        for name in labels.text_labels(table):
+            query = f"SELECT {labels.folder_label(name)} FROM VALUES (:label) AS given (`{name}`)"
+            folders[name] = self.spark.sql(query, args={"label": folders[name]}).first()[0] or None
         spec = ", ".join(f"`{name}` = :{name}" for name in table.partition_by)
-        nulls = ", ".join("NULL" for _ in table.data_columns)
+        nulls = ", ".join("NULL" for _ in (*table.data_columns, *labels.text_labels(table)))
         self.spark.sql(
             f"INSERT OVERWRITE {self.name(table)} PARTITION ({spec}) SELECT {nulls} WHERE false",
-            args={name: None if label == "" else label for name, label in labels.items()},
+            args=folders,
         )
 
+    def _has_digested_labels(self, table: Table) -> bool:
+        if not labels.text_labels(table):
+            return False
+        folders = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
+        return any(f"={labels.DIGEST_MARK}" in folder for (folder,) in folders)
+
+    def _first_files(self, table: Table) -> set[Row]:
+        by_partition = self.read(table, "file_name").groupBy(*table.partition_by)
+        return set(by_partition.agg(F.min("file_name")).collect())
+
     def _create_namespace(self, layer: str) -> None:
         namespace, folder = f"{self.prefix}{layer}", f"{self.location}/{layer}"
         self.spark.sql(
@@ -169,19 +219,14 @@ class Warehouse:
         # As an option of the writer it would be ignored, and every partition would be replaced.
         self.spark.sql(
             f"""
-            CREATE TABLE IF NOT EXISTS {self.name(table)} ({table.schema}) USING parquet
-            OPTIONS (partitionOverwriteMode 'dynamic') {layout} LOCATION :folder
+            CREATE TABLE IF NOT EXISTS {self.name(table)} ({labels.stored_schema(table)})
+            USING parquet OPTIONS (partitionOverwriteMode 'dynamic') {layout} LOCATION :folder
             """,
             args={"folder": self.path(table)},
         )
         if has_files and table.partition_by:
             self.spark.catalog.recoverPartitions(self.name(table))
 
-    def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
-        self.create(table)
-        in_stored_order = rows.select(*table.data_columns, *table.partition_by)
-        in_stored_order.write.insertInto(self.name(table), overwrite)
-
     def _no_rows(self, table: Table) -> DataFrame:
         nulls = [F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items()]
         return self.spark.range(0).select(nulls)
@@ -189,4 +234,9 @@ class Warehouse:
 
 def _by_partition(rows: DataFrame, table: Table) -> DataFrame:
     """Gather each partition's rows into few files; adaptive execution splits a large partition."""
-    return rows.hint("rebalance", *table.partition_by) if table.partition_by else rows
+    if not table.partition_by:
+        return rows
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+        return rows.hint("rebalance", *table.partition_by)
+    # The hint would be ignored, and every task would write a file into every partition.
+    return rows.repartition(*table.partition_by)

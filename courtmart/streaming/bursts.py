@@ -7,27 +7,26 @@ from pyspark.sql import functions as F
 
 from courtmart import schemas
 from courtmart.operators.intervals import merge_spans
-from courtmart.operators.joins import lookup_join
+from courtmart.sources.change_logs import ChangeLog
 from courtmart.sources.fetches import outcomes
-from courtmart.sources.merges import merge_into, shard_of
-from courtmart.sources.tables import Table, text_columns
+from courtmart.sources.tables import text_columns
 from courtmart.sources.warehouse import Warehouse
+from courtmart.storage import scratch_table
 from courtmart.streaming.jobs import StreamJob, drain_into_scratch, first_arrivals
 
 # A fetch more than this long after the previous one starts a new burst.
 BURST_GAP = timedelta(seconds=60)
 URL = ["site", "url"]
 
-FETCH_BURSTS = Table(
+FETCH_BURSTS = ChangeLog.declare(
     "live",
     "fetch_bursts",
     {
         **text_columns(*URL),
         **dict.fromkeys(("first_at", "last_at"), "timestamp"),
-        **dict.fromkeys(("attempts", "failures", "batch_id"), "bigint"),
-        "shard": "int",
+        **dict.fromkeys(("attempts", "failures"), "bigint"),
     },
-    partition_by=("shard",),
+    key=URL,
 )
 
 
@@ -37,37 +36,21 @@ def new_attempts(fetches: DataFrame) -> DataFrame:
 
 
 def add_attempts(warehouse: Warehouse, attempts: DataFrame, batch_id: int) -> None:
-    """Merge new attempts into the stored bursts; a late one may join two bursts into one."""
+    """Merge new attempts into the bursts of their URLs; a late one may join two into one."""
     # Attempts within one slot as long as the gap always share a burst. Combining them first
     # bounds the rows of a URL by the clock, however often it is fetched.
     slot = F.floor(F.unix_seconds("fetched_at") / BURST_GAP.total_seconds())
-    pieces = (
-        attempts.groupBy(*URL, slot)
-        .agg(
-            F.min("fetched_at").alias("first_at"),
-            F.max("fetched_at").alias("last_at"),
-            F.count("*").alias("attempts"),
-            F.count_if("failed").alias("failures"),
-        )
-        .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .withColumn("shard", shard_of(warehouse, FETCH_BURSTS, *URL))
+    pieces = attempts.groupBy(*URL, slot).agg(
+        F.min("fetched_at").alias("first_at"),
+        F.max("fetched_at").alias("last_at"),
+        F.count("*").alias("attempts"),
+        F.count_if("failed").alias("failures"),
     )
-
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        # Counts add up, so a batch that is run again must skip the URLs that already have it.
-        counted = stored.where(F.col("batch_id") == batch_id)
-        return _bursts(stored.unionByName(lookup_join(new, counted, URL, "left_anti")))
-
-    merge_into(warehouse, FETCH_BURSTS, _bursts(pieces), combine)
-
-
-def _bursts(pieces: DataFrame) -> DataFrame:
-    totals = [
-        F.sum("attempts").alias("attempts"),
-        F.sum("failures").alias("failures"),
-        F.max("batch_id").alias("batch_id"),
-    ]
-    return merge_spans(pieces, [*URL, "shard"], "first_at", "last_at", totals, F.lit(BURST_GAP))
+    earlier = FETCH_BURSTS.before(warehouse, batch_id, attempts)
+    totals = [F.sum(name).alias(name) for name in ("attempts", "failures")]
+    spans = earlier.union(pieces.select(*earlier.columns))
+    bursts = merge_spans(spans, URL, "first_at", "last_at", totals, F.lit(BURST_GAP))
+    FETCH_BURSTS.upsert(warehouse, scratch_table(bursts), batch_id)
 
 
 BURSTS_JOB = StreamJob(
@@ -77,4 +60,4 @@ BURSTS_JOB = StreamJob(
 
 def stream_fetch_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts of every URL after streaming the folder's fetches."""
-    return drain_into_scratch(spark, data_dir, BURSTS_JOB).drop("batch_id", "shard")
+    return drain_into_scratch(spark, data_dir, BURSTS_JOB)

@@ -7,26 +7,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from courtmart.sources.change_logs import ChangeLog
 from courtmart.sources.inputs import stream_input
 from courtmart.sources.tables import Table
 from courtmart.sources.warehouse import Warehouse
+from courtmart.storage import scratch_table, temporary_scratch
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """Keeps ``table`` current from the input table ``source``.
+    """Keeps ``target`` current from the input table ``source``.
 
     ``changes`` turns the source stream, and any stored tables that it ``joins``, into a stream of
     changed rows. ``apply`` stores one micro-batch of them, given the batch's number.
     """
 
     name: str
-    table: Table
+    target: Table | ChangeLog
     source: Table
     changes: Callable[..., DataFrame]
     apply: Callable[[Warehouse, DataFrame, int], None]
     joins: tuple[Table, ...] = ()
 
+    @property
+    def table(self) -> Table:
+        """The table that the job writes."""
+        return self.target.table if isinstance(self.target, ChangeLog) else self.target
+
     def start(
         self, warehouse: Warehouse, data_dir: str, every: str | None = None
     ) -> StreamingQuery:
@@ -34,6 +41,13 @@ class StreamJob:
 
         The checkpoint lies in the warehouse, so starting again continues where the job stopped.
         """
+
+        def store(rows: DataFrame, batch_id: int) -> None:
+            # Staged, the batch is computed once and leaves the stream's session, in which adaptive
+            # execution is off, so that hot keys and partitions would not be split.
+            with temporary_scratch(warehouse.spark):
+                self.apply(warehouse, scratch_table(rows, warehouse.spark), batch_id)
+
         warehouse.create(self.table)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         stream = stream_input(warehouse.spark, data_dir, self.source)
@@ -41,15 +55,17 @@ class StreamJob:
             self.changes(stream, *map(warehouse.read, self.joins))
             .writeStream.outputMode("update")
             .option("checkpointLocation", warehouse.notes_path(f"streams/{self.name}"))
-            .foreachBatch(lambda rows, batch_id: self.apply(warehouse, rows, batch_id))
+            .foreachBatch(store)
             .trigger(**trigger)
             .start()
         )
 
     def drain(self, warehouse: Warehouse, data_dir: str) -> DataFrame:
-        """Process everything that has arrived and return the table."""
+        """Process everything that has arrived and return the current rows."""
         self.start(warehouse, data_dir).awaitTermination()
-        return warehouse.read(self.table)
+        if isinstance(self.target, ChangeLog):
+            return self.target.current(warehouse)
+        return warehouse.read(self.target)
 
 
 def drain_into_scratch(spark: SparkSession, data_dir: str, job: StreamJob) -> DataFrame:

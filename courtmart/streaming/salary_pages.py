@@ -1,9 +1,13 @@
 """The raw salary table, loaded continuously as fetches arrive in any order.
 
 A late fetch can displace a page and leave an older crawl as the latest with rows, so the records
-of every page are kept. Each micro-batch rebuilds from them only the seasons that it can affect.
+of every page are kept. A micro-batch reads only the crawls that it belongs to, and rebuilds a
+season only if it touches the crawl that the season holds, or a later one.
 """
 
+from collections.abc import Mapping
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,14 +16,16 @@ from courtmart.operators.joins import lookup_join
 from courtmart.plans.bronze.batches import latest_batches
 from courtmart.sources import sites
 from courtmart.sources.fetches import PAGE_KEY, earliest_per_url
-from courtmart.sources.merges import revise_partitions
+from courtmart.sources.merges import complete_pending, revise_partitions
 from courtmart.sources.pages import page_rows, site_pages
 from courtmart.sources.tables import Table
 from courtmart.sources.warehouse import Warehouse
-from courtmart.storage import checkpoint
+from courtmart.storage import scratch_table
 from courtmart.streaming.jobs import StreamJob, drain_into_scratch
 
-LIVE_SALARIES = Table("live", "salaries", schemas.SALARIES.columns, partition_by=("season",))
+LIVE_SALARIES = Table(
+    "live", "salaries", {**schemas.SALARIES.columns, "crawl_date": "date"}, partition_by=("season",)
+)
 SALARY_PAGES = Table(
     "live",
     "salary_pages",
@@ -33,7 +39,7 @@ SALARY_PAGES = Table(
         "season": "string",
         "batch_id": "bigint",
     },
-    partition_by=("season", "batch_id"),
+    partition_by=("crawl_date", "season", "batch_id"),
 )
 
 
@@ -47,21 +53,40 @@ def add_fetches(warehouse: Warehouse, fetches: DataFrame, batch_id: int) -> None
     arrived = site_pages(fetches, sites.SALARIES).withColumn("batch_id", F.lit(batch_id))
     warehouse.overwrite_partitions(SALARY_PAGES, arrived)
 
+    complete_pending(warehouse, LIVE_SALARIES)
     stored = warehouse.read(SALARY_PAGES)
-    rivals = _of_same_urls(stored, stored.where(F.col("batch_id") == batch_id))
-    seasons = [season for (season,) in rivals.select("season").distinct().collect()]
-    if not seasons:
+    touched = _last_crawls(_with_rivals(stored, stored.where(F.col("batch_id") == batch_id)))
+    held = _last_crawls(warehouse.read(LIVE_SALARIES).where(F.col("season").isin(list(touched))))
+    since = {season: held.get(season, date.min) for season in touched}
+    since = {season: day for season, day in since.items() if touched[season] >= day}
+    if not since:
         return
-    affected = F.col("season").isin(seasons)
-    chosen = earliest_per_url(_of_same_urls(stored, stored.where(affected)).drop("records"))
-    pages = lookup_join(stored.where(affected), chosen, ["page_id", "batch_id"], "left_semi")
-    latest = latest_batches(checkpoint(pages), LIVE_SALARIES, "crawl_date", rows=F.size("records"))
+    pages = _settled_pages(stored, since)
+    if (since.keys() & held.keys()) - _last_crawls(pages).keys():
+        pages = _settled_pages(stored, dict.fromkeys(since, date.min))
+    latest = latest_batches(pages, LIVE_SALARIES, "crawl_date", rows=F.size("records"))
     rows = page_rows(latest, sites.SALARIES)
-    revise_partitions(warehouse, LIVE_SALARIES, seasons, lambda earlier_rows: rows)
+    revise_partitions(warehouse, LIVE_SALARIES, list(since), lambda earlier_rows: rows)
+
+
+def _last_crawls(rows: DataFrame) -> dict[str, date]:
+    return dict(rows.groupBy("season").agg(F.max("crawl_date")).collect())
+
+
+def _settled_pages(stored: DataFrame, since: Mapping[str, date]) -> DataFrame:
+    """The pages with records that count for these seasons, from their earliest crawl on."""
+    wanted = stored.where(F.col("season").isin(list(since)))
+    wanted = wanted.where(F.col("crawl_date") >= min(since.values()).isoformat())
+    chosen = earliest_per_url(_with_rivals(stored, wanted).drop("records"))
+    pages = lookup_join(wanted, chosen, ["page_id", "batch_id"], "left_semi")
+    return scratch_table(pages.where(F.size("records") > 0))
 
 
-def _of_same_urls(pages: DataFrame, others: DataFrame) -> DataFrame:
-    return lookup_join(pages, others.select(*PAGE_KEY), PAGE_KEY, "left_semi")
+def _with_rivals(stored: DataFrame, pages: DataFrame) -> DataFrame:
+    """All stored pages of the same URL and crawl as one of ``pages``; other crawls are not read."""
+    crawls = [day for (day,) in pages.select("crawl_date").distinct().collect()]
+    same_crawls = stored.where(F.col("crawl_date").isin(crawls))
+    return lookup_join(same_crawls, pages.select(*PAGE_KEY), PAGE_KEY, "left_semi")
 
 
 SALARY_PAGES_JOB = StreamJob(
@@ -71,4 +96,4 @@ SALARY_PAGES_JOB = StreamJob(
 
 def stream_salary_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw salary table after streaming the folder's fetches."""
-    return drain_into_scratch(spark, data_dir, SALARY_PAGES_JOB)
+    return drain_into_scratch(spark, data_dir, SALARY_PAGES_JOB).drop("crawl_date")

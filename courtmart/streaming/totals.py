@@ -9,7 +9,8 @@ from courtmart.functions.hours import day_label, hour_start
 from courtmart.functions.values import MONEY
 from courtmart.plans.application.logs import valid_logs
 from courtmart.plans.silver.stat_lines import typed_lines, with_team_name
-from courtmart.sources.merges import shard_of, upsert
+from courtmart.sources.change_logs import ChangeLog
+from courtmart.sources.merges import upsert
 from courtmart.sources.tables import Table, text_columns
 from courtmart.sources.warehouse import Warehouse
 from courtmart.streaming.jobs import StreamJob, drain_into_scratch
@@ -25,7 +26,7 @@ LIVE_TEAM_STATS = Table(
     },
     partition_by=("season",),
 )
-CURRENT_SALARY = Table(
+CURRENT_SALARY = ChangeLog.declare(
     "live",
     "current_salary",
     {
@@ -33,9 +34,8 @@ CURRENT_SALARY = Table(
         "salary": MONEY,
         "peak_salary": MONEY,
         "season_count": "int",
-        "shard": "int",
     },
-    partition_by=("shard",),
+    key=["player"],
 )
 HOURLY_LOGS = Table(
     "live",
@@ -102,11 +102,6 @@ def _store_team_scoring(warehouse: Warehouse, changed: DataFrame, batch_id: int)
     upsert(warehouse, LIVE_TEAM_STATS, changed, ["team_name", *schemas.PERIOD])
 
 
-def _store_contracts(warehouse: Warehouse, changed: DataFrame, batch_id: int) -> None:
-    sharded = changed.withColumn("shard", shard_of(warehouse, CURRENT_SALARY, "player"))
-    upsert(warehouse, CURRENT_SALARY, sharded, ["player"])
-
-
 def _store_hourly_counts(warehouse: Warehouse, changed: DataFrame, batch_id: int) -> None:
     dated = changed.withColumn("event_day", day_label(F.col("hour_start")))
     upsert(warehouse, HOURLY_LOGS, dated, ["hour_start", "log_level"])
@@ -121,7 +116,11 @@ TEAM_STATS_JOB = StreamJob(
     joins=(schemas.TEAMS,),
 )
 CURRENT_SALARY_JOB = StreamJob(
-    "stream_current_salary", CURRENT_SALARY, schemas.SALARIES, latest_contracts, _store_contracts
+    "stream_current_salary",
+    CURRENT_SALARY,
+    schemas.SALARIES,
+    latest_contracts,
+    CURRENT_SALARY.upsert,
 )
 HOURLY_LOGS_JOB = StreamJob(
     "stream_logs_hourly", HOURLY_LOGS, schemas.APP_LOGS, hourly_counts, _store_hourly_counts
@@ -135,7 +134,7 @@ def stream_team_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_current_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's latest team and salary after streaming the folder's salary rows."""
-    return drain_into_scratch(spark, data_dir, CURRENT_SALARY_JOB).drop("shard")
+    return drain_into_scratch(spark, data_dir, CURRENT_SALARY_JOB)
 
 
 def stream_logs_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

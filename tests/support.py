@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from courtmart import schemas
 from courtmart.sources.tables import Table
+from courtmart.sources.warehouse import Warehouse
 
 INPUT_TABLES = (
     *schemas.RAW_TABLES,
@@ -25,6 +26,7 @@ INPUT_TABLES = (
     schemas.PAGE_FETCHES,
     schemas.STAT_RELOADS,
     schemas.APP_LOGS,
+    schemas.LOG_DELIVERIES,
     schemas.USER_EVENTS,
 )
 CRAWL_START = datetime(2025, 7, 1, tzinfo=UTC)
@@ -45,11 +47,11 @@ ODD_VALUES = {
     "season_phase": ["", "Warm-up"],
     "injury": ["", "50% tear = ö", "007"],
     "days_missed": [None, "-4", "0", "999999999", "3.5"],
-    "log_level": [None, "", "INFO"],
+    "log_level": [None, "", "INFO", "é" * 300, "__HIVE_DEFAULT_PARTITION__"],
     "message": [None, ""],
     "call_stack": [None, [], [None]],
     "event_id": [None, ""],
-    "menu_text": ["", "Ä/b-c d"],
+    "menu_text": ["", "Ä/b-c d", "long" * 80],
     "envelope": [None, "", "[]", '{"solution": {"response": 5}}', '{"solution": {"response": ""}}'],
     **dict.fromkeys(("gp", "mins", "pts", "reb", "ast"), ODD_NUMBERS),
     **dict.fromkeys(("injured_on", "returned"), ODD_DATES),
@@ -123,6 +125,11 @@ def salary_page(*players: str) -> str:
     return f"<table>{header}{rows}</table>"
 
 
+def reopened(warehouse: Warehouse) -> Warehouse:
+    """The same folder as a process with an empty catalog sees it."""
+    return Warehouse(warehouse.spark, warehouse.location, f"{warehouse.prefix}again_")
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as tuples in ascending order with nulls first."""
     chosen = result.select(*columns) if columns else result
@@ -132,8 +139,8 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over an input folder."""
     with duckdb.connect() as database:
-        for table in INPUT_TABLES:
-            database.read_parquet(f"{data_dir}/{table.name}.parquet").create_view(table.name)
+        for file in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(file)).create_view(file.stem)
         return database.sql(sql).to_arrow_table()
 
 

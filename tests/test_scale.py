@@ -13,6 +13,7 @@ from courtmart.analysis.salaries import history
 from courtmart.operators.joins import lookup_join
 from courtmart.operators.ordered import dense_key, forward_fill
 from courtmart.plans.application import logs
+from courtmart.plans.crawl import deliveries
 from courtmart.plans.silver import dimensions, fact, lookups
 from courtmart.sources import sites
 from courtmart.sources.inputs import read_input
@@ -98,6 +99,27 @@ def test_range_conditions_become_equi_joins_without_python(spark, configure, pla
         assert not re.search("Cartesian|NestedLoop|Broadcast|Python", plan_of(result))
 
 
+def test_the_fact_scans_its_lines_once_and_samples_nothing(spark, configure, plan_of):
+    warehouse = fact.build_star_schema(spark, DATA_DIR, *fact.FACT_JOB.reads)
+    configure(MINIATURE_CLUSTER)
+    stats, teams, seasons, *large = map(warehouse.read, fact.FACT_JOB.reads)
+    plan = plan_of(fact.fact_rows(stats, F.broadcast(teams), F.broadcast(seasons), *large))
+    assert plan.count("player_stats.parquet") == 1
+    assert "rangepartitioning" not in plan
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) <= 11
+
+
+def test_envelopes_are_parsed_once_to_settle_fetches(spark, plan_of):
+    assert plan_of(deliveries.fetched_pages(spark, DATA_DIR)).count("from_json(") == 1
+
+
+def test_partitions_get_one_file_each_without_adaptive_execution(warehouse, skewed, configure):
+    configure({"spark.sql.adaptive.enabled": False})
+    table = Table("test", "parts", {"id": "bigint", "part": "bigint"}, ("part",))
+    warehouse.append(table, skewed.withColumn("part", F.col("id") % 24))
+    assert len(warehouse.read(table).inputFiles()) == 24
+
+
 def test_ordinary_salary_histories_need_one_shuffle(spark, plan_of):
     versions = dimensions.salary_dimension(read_input(spark, DATA_DIR, schemas.SALARIES))
     assert plan_of(versions).count("hashpartitioning") == 1

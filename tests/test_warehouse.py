@@ -1,17 +1,21 @@
 """Stored tables: replacing, appending, merging, reopening and recovering."""
 
 import logging
+import re
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from courtmart import schemas, storage
 from courtmart.catalog import open_for_sql
 from courtmart.plans.gold.sql_marts import create_mart
-from courtmart.sources.merges import revise_partitions, shard_of, upsert
+from courtmart.sources import change_logs
+from courtmart.sources.inputs import read_input
+from courtmart.sources.merges import revise_partitions, upsert
 from courtmart.sources.tables import Table
 from courtmart.sources.warehouse import Warehouse
-from tests.support import frame, rows_of, sample_dir
+from tests.support import frame, reopened, rows_of, sample_dir
 
 SCORES = Table("test", "scores", {"part": "string", "name": "string", "score": "int"}, ("part",))
 FLAT = Table("test", "flat", SCORES.columns)
@@ -22,11 +26,6 @@ def scores(spark):
     return lambda *rows: frame(spark, SCORES.schema, rows)
 
 
-def reopened(warehouse):
-    """The same folder as a process with an empty catalog sees it."""
-    return Warehouse(warehouse.spark, warehouse.location, f"{warehouse.prefix}again_")
-
-
 def files_of(warehouse, label):
     return {file for file in warehouse.read(SCORES).inputFiles() if f"part={label}/" in file}
 
@@ -115,10 +114,54 @@ def test_a_merge_cut_short_after_removing_a_partition_is_completed_later(warehou
     assert rows_of(restarted.read(SCORES)) == [("a", "x", 1), ("a", "y", 9)]
 
 
-def test_rows_keep_their_shard_when_the_session_is_resized(spark, warehouse, configure):
-    before = spark.range(50).select(shard_of(warehouse, SCORES, "id")).collect()
-    configure({"spark.sql.shuffle.partitions": 3})
-    assert spark.range(50).select(shard_of(warehouse, SCORES, "id")).collect() == before
+@pytest.mark.parametrize("table", [SCORES, FLAT], ids=str)
+def test_a_failing_replacement_keeps_the_last_good_rows(warehouse, scores, table):
+    warehouse.replace(table, scores(("a", "x", 1), ("b", "y", 2)))
+    failing = scores(("a", "z", 0)).repartition(2).withColumn("score", F.expr("1 div score"))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        warehouse.replace(table, failing)
+    assert rows_of(reopened(warehouse).read(table)) == [("a", "x", 1), ("b", "y", 2)]
+
+
+def test_labels_unfit_for_folder_names_are_kept_and_others_still_prune(warehouse, scores, capsys):
+    unfit = ["x" * 300, "x" * 300 + "y", "__HIVE_DEFAULT_PARTITION__", "~1", "a\0b", "/" * 73]
+    rows = sorted((label, "x", 1) for label in [*unfit, "", "plain", "/" * 72])
+    warehouse.append(SCORES, scores(*rows))
+    assert rows_of(reopened(warehouse).read(SCORES)) == rows
+    assert rows_of(read_input(warehouse.spark, warehouse.location, SCORES)) == rows
+    assert files_of(warehouse, "plain")
+    warehouse.read(SCORES).where("part = 'plain'").explain("formatted")
+    assert re.search("PartitionFilters: .*plain", capsys.readouterr().out)
+    warehouse.replace(SCORES, scores((unfit[1], "y", 2)))
+    assert rows_of(warehouse.read(SCORES)) == [(unfit[1], "y", 2)]
+
+
+def test_a_change_log_upserts_without_rewriting_and_survives_a_replayed_fold(
+    spark, warehouse, scores, monkeypatch
+):
+    monkeypatch.setattr(change_logs, "FOLD_EVERY", 3)
+    log = change_logs.ChangeLog.declare("test", "latest", SCORES.columns, ["part"])
+    log.upsert(warehouse, scores(("a", "x", 1), ("a", "y", 1), ("b", "x", 1)), 0)
+    first_files = set(warehouse.read(log.table).inputFiles())
+    log.upsert(warehouse, scores(("a", "z", 2)), 1)
+    assert first_files < set(warehouse.read(log.table).inputFiles())
+    log.upsert(warehouse, scores(), 2)
+    for _ in range(2):
+        log.upsert(warehouse, scores(("b", "x", 4), ("c", "x", 4)), 3)
+    expected = [("a", "z", 2), ("b", "x", 4), ("c", "x", 4)]
+    log.create_view(warehouse)
+    assert rows_of(log.current(warehouse)) == expected
+    assert rows_of(spark.table(f"{warehouse.prefix}test.latest").drop("batch_id")) == expected
+    assert rows_of(log.before(warehouse, 3, scores(("b", "", 0)))) == [("b", "x", 1)]
+    assert warehouse.read(log.table).count() == 4
+
+
+def test_a_loop_keeps_only_its_last_pass(spark):
+    state = storage.LoopState()
+    first = state.store(spark.range(3))
+    files = first.inputFiles()
+    assert state.store(first.where("id > 0")).count() == 2
+    assert files and not any(storage.exists(spark, file) for file in files)
 
 
 def test_scratch_data_goes_to_the_configured_folder():
