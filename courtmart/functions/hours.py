@@ -24,5 +24,18 @@ def hour_label(instant: Column) -> Column:
     return F.concat(day_label(instant), F.lit("-"), F.lpad(hour, 2, "0"))
 
 
+def instant_label(instant: Column) -> Column:
+    """The UTC time, written like ``2025-07-14T04:00:00.000000``."""
+    seconds = F.unix_seconds(instant)
+    return F.format_string(
+        "%sT%02d:%02d:%02d.%06d",
+        day_label(instant),
+        F.pmod(_hours_since_epoch(instant), F.lit(HOURS_PER_DAY)),
+        F.pmod(F.floor(seconds / 60), F.lit(60)),
+        F.pmod(seconds, F.lit(60)),
+        F.pmod(F.unix_micros(instant), F.lit(10**6)),
+    )
+
+
 def _hours_since_epoch(instant: Column) -> Column:
     return F.floor(F.unix_seconds(instant) / SECONDS_PER_HOUR)
