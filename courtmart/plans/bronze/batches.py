@@ -1,17 +1,70 @@
 """Choosing among several batches that were pulled for the same partition."""
 
+import json
 import logging
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtmart.operators.joins import lookup_join
 from courtmart.sources.tables import Table
-from courtmart.storage import scratch_table
+from courtmart.sources.warehouse import Warehouse
+from courtmart.storage import read_note, scratch_table, write_note
 
 logger = logging.getLogger(__name__)
 
 
+class Batch(NamedTuple):
+    """A crawl or pull: its time in microseconds, its size, and the number of the load of it."""
+
+    as_of: int
+    size: int
+    load: int
+
+
+class LoadLog:
+    """Which batch each partition of a raw table ``holds``, kept so that any process can see it.
+
+    ``seen`` has the size of every crawl that was read, by its time. The log has an entry per
+    partition and per crawl, never per row. It is saved after the rows, so a load that was cut short
+    is done again.
+    """
+
+    def __init__(self, warehouse: Warehouse, table: Table) -> None:
+        self._spark, self._note = warehouse.spark, f"{warehouse.path(table)}/_loads"
+        loads, seen, holds = json.loads(read_note(self._spark, self._note) or "[0, [], []]")
+        self.load: int = loads + 1
+        self.seen: dict[int, int] = dict(seen)
+        self.holds = {tuple(partition): Batch(*batch) for partition, batch in holds}
+
+    def offer(self, partition: tuple[str, ...], as_of: int, size: int = 0) -> bool:
+        """Give a partition to a batch, unless it holds a later one or a fuller copy of this one."""
+        if partition in self.holds and (as_of, size) < self.holds[partition][:2]:
+            return False
+        self.holds[partition] = Batch(as_of, size, self.load)
+        return True
+
+    def save(self) -> None:
+        """Record that the accepted offers have been written."""
+        entries = [self.load, list(self.seen.items()), list(self.holds.items())]
+        write_note(self._spark, self._note, json.dumps(entries))
+
+
+def is_among(columns: Sequence[str], chosen: Collection[tuple[str, ...]]) -> Column:
+    """Whether text columns hold one of the chosen label tuples, in a form that prunes folders."""
+    spelt = F.concat_ws("/", *map(F.hex, columns))
+    wanted = ["/".join(label.encode().hex().upper() for label in labels) for labels in chosen]
+    return F.col(columns[0]).isin({labels[0] for labels in chosen}) & spelt.isin(wanted)
+
+
+def log_batch(table: Table, labels: Sequence[str], batch: object, rows: int, loaded: bool) -> None:
+    """Say how many rows a batch has for a partition, and whether they are skipped."""
+    outcome = f"{rows} rows" if loaded else f"{rows} rows, skipped"
+    logger.info("%s: batch %s of %s has %s", table, "/".join(labels), batch, outcome)
+
+
 def latest_batches(pulled: DataFrame, table: Table, pulled_on: str, rows: Column) -> DataFrame:
     """Keep, for each partition of ``table``, only the latest batch that has rows for it.
 
@@ -22,8 +75,7 @@ def latest_batches(pulled: DataFrame, table: Table, pulled_on: str, rows: Column
     sizes = pulled.groupBy(*partition, pulled_on).agg(F.sum(rows).alias("rows"))
     if logger.isEnabledFor(logging.INFO):
         for *labels, batch, size in sizes.orderBy(pulled_on, *partition).toLocalIterator():
-            outcome = f"{size} rows" if size else "0 rows, skipped"
-            logger.info("%s: batch %s of %s has %s", table, "/".join(labels), batch, outcome)
+            log_batch(table, labels, batch, size, loaded=size > 0)
 
     latest = sizes.where("rows > 0").groupBy(*partition).agg(F.max(pulled_on).alias(pulled_on))
     return lookup_join(pulled, scratch_table(latest), [*partition, pulled_on], "left_semi")

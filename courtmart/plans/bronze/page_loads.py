@@ -1,22 +1,27 @@
 """Loads of fetched pages into the raw tables.
 
 A crawl replaces the seasons or injury types for which it yields rows and leaves the others alone,
-so a failed or empty refetch never erases data and loading again changes nothing.
+so a failed or empty refetch never erases data and loading again changes nothing. An older crawl
+never replaces a newer crawl or correction, and a crawl is read again only if it gained fetches.
 """
 
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtmart import schemas
-from courtmart.plans.bronze.batches import latest_batches
+from courtmart.plans.bronze.batches import LoadLog, is_among, latest_batches, log_batch
 from courtmart.plans.jobs import Job, run_alone
 from courtmart.sources import sites
 from courtmart.sources.pages import page_rows, site_pages
+from courtmart.sources.tables import Table
 from courtmart.sources.warehouse import Warehouse
 from courtmart.storage import checkpoint
 
+EPOCH = date(1970, 1, 1)
+
 
 def current_rows(fetches: DataFrame, layout: sites.Layout) -> DataFrame:
     """Per partition of a site's table, the records of the latest crawl that yields any."""
@@ -25,13 +30,64 @@ def current_rows(fetches: DataFrame, layout: sites.Layout) -> DataFrame:
     return page_rows(latest, layout).drop("crawl_date")
 
 
+def load_crawls(
+    warehouse: Warehouse, table: Table, fetches: DataFrame, layout: sites.Layout
+) -> None:
+    """Write the partitions for which a site's new or grown crawls are the latest with records.
+
+    A crawl must be given with all its fetches so far. Others are filtered out at the scan.
+    """
+    warehouse.create(table)
+    log = LoadLog(warehouse, table)
+    crawls = dict(fetches.groupBy("crawl_date").agg(F.count_distinct("page_id")).collect())
+    fresh = {day: size for day, size in crawls.items() if size > log.seen.get(_as_of(day), 0)}
+    _write_latest(warehouse, log, fetches, fresh, layout)
+
+    # A late fetch can displace the only page with records, and an older crawl then counts again.
+    grown = {_as_of(day): size for day, size in fresh.items()}
+    lost = [part for part, held in log.holds.items() if 0 < held.size < grown.get(held.as_of, 0)]
+    for partition in lost:
+        warehouse.empty_partition(table, dict(zip(table.partition_by, partition)))
+        del log.holds[partition]
+    if lost:
+        _write_latest(warehouse, log, fetches, crawls, layout)
+    log.seen |= grown
+    log.save()
+
+
+def _write_latest(
+    warehouse: Warehouse,
+    log: LoadLog,
+    fetches: DataFrame,
+    crawls: dict[date, int],
+    layout: sites.Layout,
+) -> None:
+    """Offer the crawls to their partitions from old to new, and write each partition once."""
+    if not crawls:
+        return
+    table, chosen = layout.table, {}
+    pages = checkpoint(site_pages(fetches.where(F.col("crawl_date").isin(list(crawls))), layout))
+    sizes = pages.groupBy("crawl_date", *table.partition_by).agg(F.sum(F.size("records")))
+    for day, *labels, rows in sorted(sizes.collect()):
+        if loaded := rows > 0 and log.offer(tuple(labels), _as_of(day), crawls[day]):
+            chosen[tuple(labels)] = (*labels, day.isoformat())
+        log_batch(table, labels, day, rows, loaded)
+    dated = pages.withColumn("day", F.col("crawl_date").cast("string"))
+    latest = dated.where(is_among([*table.partition_by, "day"], chosen.values()))
+    warehouse.overwrite_partitions(table, page_rows(latest, layout))
+
+
+def _as_of(day: date) -> int:
+    return (day - EPOCH) // timedelta(microseconds=1)
+
+
 def _load_of(layout: sites.Layout) -> Job:
     return Job(
         f"bronze_{layout.site}_load",
         layout.table,
         (schemas.PAGE_FETCHES,),
-        partial(current_rows, layout=layout),
-        Warehouse.overwrite_partitions,
+        lambda fetches: fetches.where(F.col("site") == layout.site),
+        partial(load_crawls, layout=layout),
     )
 
 

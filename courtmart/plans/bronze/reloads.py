@@ -1,16 +1,22 @@
 """Corrected pulls of whole season and phase pairs of stat lines."""
 
+import logging
+from itertools import groupby
+from operator import itemgetter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtmart import schemas
 from courtmart.operators.joins import lookup_join
-from courtmart.plans.bronze.batches import latest_batches
+from courtmart.plans.bronze.batches import LoadLog, is_among, latest_batches
 from courtmart.sources.inputs import read_inputs
 from courtmart.sources.tables import Table
 from courtmart.sources.warehouse import Warehouse
 from courtmart.storage import scratch_table
 
+logger = logging.getLogger(__name__)
+
 # The raw stat table in a form that also records which pull each line came from.
 PULLED_STATS = Table("bronze", "pulled_stats", schemas.STAT_RELOADS.columns, schemas.PERIOD)
 
@@ -21,8 +27,21 @@ def latest_pulls(pulls: DataFrame) -> DataFrame:
 
 
 def load_pulls(warehouse: Warehouse, table: Table, pulls: DataFrame) -> None:
-    """Replace the season and phase partitions that ``pulls`` holds; nothing is merged by line."""
-    warehouse.load_batch(table, latest_pulls(pulls))
+    """Load the pulls one by one, oldest first.
+
+    A pull replaces the season and phase pairs that it has rows for, unless they already hold a
+    later pull or crawl. Nothing is merged by line.
+    """
+    warehouse.create(table)
+    log, as_of = LoadLog(warehouse, table), F.unix_micros("pulled_at")
+    offered = sorted(pulls.select(as_of, *schemas.PERIOD).distinct().collect())
+    if not offered:
+        logger.info("%s: skipped a batch of 0 rows", table)
+    for time, rows in groupby(offered, itemgetter(0)):
+        periods = [row[1:] for row in rows if log.offer(row[1:], time)]
+        pull = pulls.where(F.col("pulled_at") == F.timestamp_micros(F.lit(time)))
+        warehouse.load_batch(table, pull.where(is_among(schemas.PERIOD, periods)))
+        log.save()
 
 
 def reload_changes(stats: DataFrame, pulls: DataFrame) -> DataFrame:

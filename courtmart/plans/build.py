@@ -10,7 +10,7 @@ from courtmart import schemas, storage
 from courtmart.plans.bronze import audit, lists, page_loads
 from courtmart.plans.gold import marts
 from courtmart.plans.jobs import Job, downstream_of, run_jobs
-from courtmart.plans.silver import dimensions, fact
+from courtmart.plans.silver import dimensions, fact, resolved_names
 from courtmart.sources.tables import Table
 from courtmart.sources.warehouse import Warehouse
 
@@ -22,7 +22,9 @@ OPTIONAL_JOBS = (
     audit.LOAD_AUDIT_JOB,
     dimensions.PLAYERS_JOB,
     fact.BRIDGE_JOB,
+    resolved_names.RESOLVED_FACT_JOB,
 )
+ALL_JOBS = (*JOBS, *OPTIONAL_JOBS)
 INPUTS = (schemas.CSV_FILES, schemas.PAGE_FETCHES)
 
 
@@ -40,16 +42,26 @@ class BuildLog:
 
     def finished(self) -> dict[str, int]:
         """For each job whose table is up to date, the attempt that wrote it."""
-        names = storage.list_names(self._spark, self._jobs)
-        notes = {name: storage.read_note(self._spark, f"{self._jobs}/{name}") for name in names}
-        return {name: int(note) for name, note in notes.items() if note}
-
-    def begin_attempt(self, stale: Sequence[Job]) -> int:
-        """Mark jobs as unfinished, the last one first, and return the new attempt's number."""
-        finished = self.finished()
+        return {name: int(note) for name, note in self._notes().items() if note}
+
+    def require_inputs(self, due: Sequence[Job]) -> None:
+        """Raise if the jobs would read a table that is stale or half written, and stays so."""
+        notes = self._notes()
+        read = {table for job in due for table in job.reads} - {job.table for job in due}
+        names = [job.name for job in ALL_JOBS if job.table in read and notes.get(job.name) == ""]
+        if names:
+            raise RuntimeError(f"These jobs must be finished first: {', '.join(names)}.")
+
+    def mark_unfinished(self, stale: Sequence[Job]) -> None:
+        """Blank the notes of jobs, the last one first."""
+        notes = self._notes()
         for job in reversed(stale):
-            if job.name in finished:
+            if notes.get(job.name) != "":
                 storage.write_note(self._spark, f"{self._jobs}/{job.name}", "")
+
+    def begin_attempt(self, stale: Sequence[Job]) -> int:
+        """Mark jobs as unfinished and return the new attempt's number."""
+        self.mark_unfinished(stale)
         attempt = int(storage.read_note(self._spark, self._counter) or 0) + 1
         storage.write_note(self._spark, self._counter, str(attempt))
         return attempt
@@ -58,21 +70,50 @@ class BuildLog:
         """Note that the job's table is written."""
         storage.write_note(self._spark, f"{self._jobs}/{job.name}", str(attempt))
 
+    def _notes(self) -> dict[str, str]:
+        names = storage.list_names(self._spark, self._jobs)
+        return {name: storage.read_note(self._spark, f"{self._jobs}/{name}") for name in names}
+
 
 def build_warehouse(
-    warehouse: Warehouse, data_dir: str, jobs: Sequence[Job] = JOBS, resume: bool = False
+    warehouse: Warehouse,
+    data_dir: str,
+    jobs: Sequence[Job] = JOBS,
+    resume: bool = False,
+    settings: marts.MartSettings | None = None,
 ) -> None:
     """Run ``jobs``, by default all, on the CSV files and page fetches in ``data_dir``.
 
     With ``resume``, jobs that an earlier attempt finished are skipped and their tables left alone.
+    New ``settings`` make the top-k marts unfinished.
     """
-    log = BuildLog(warehouse.mount(data_dir, *INPUTS))
+    log = BuildLog(warehouse)
+    if settings and settings != marts.MartSettings.of(warehouse):
+        log.mark_unfinished(marts.TOP_K_JOBS)
+        settings.store(warehouse)
     finished = log.finished() if resume else {}
     due = [job for job in jobs if job.name not in finished]
-    stale = downstream_of([job.table for job in due], (*JOBS, *OPTIONAL_JOBS))
-    due = [job for job in jobs if job in due or job in stale]
-    attempt = log.begin_attempt([*due, *stale])
-    run_jobs(warehouse, due, on_finished=lambda job: log.record(job, attempt))
+    stale = downstream_of([job.table for job in due], ALL_JOBS)
+    run_attempt(warehouse.mount(data_dir, *INPUTS), [job for job in jobs if job in (*due, *stale)])
+
+
+def run_attempt(warehouse: Warehouse, due: Sequence[Job]) -> None:
+    """Run jobs as one logged attempt, with the warehouse's mart settings.
+
+    Whatever else depends on their tables is marked as unfinished.
+    """
+    log, settings = BuildLog(warehouse), marts.MartSettings.of(warehouse)
+    log.require_inputs(due)
+    stale = downstream_of([job.table for job in due], ALL_JOBS)
+    attempt = log.begin_attempt([*due, *(job for job in stale if job not in due)])
+    configured = [settings.applied_to(job) for job in due]
+    run_jobs(warehouse, configured, on_finished=lambda job: log.record(job, attempt))
+
+
+def with_dependents(warehouse: Warehouse, loads: Sequence[Job]) -> list[Job]:
+    """The loads and all jobs that they make stale; optional ones only if they were ever built."""
+    stale = downstream_of([job.table for job in loads], ALL_JOBS)
+    return [*loads, *(job for job in stale if job in JOBS or warehouse.exists(job.table))]
 
 
 def build_status(warehouse: Warehouse) -> DataFrame:

@@ -5,7 +5,11 @@ counts twice in a team's means. Rows of unknown teams are left out of the team m
 no order; ``read_mart`` returns a mart in the order in which reports show it.
 """
 
+import json
 from collections.abc import Callable
+from dataclasses import asdict, dataclass, replace
+from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +23,7 @@ from courtmart.plans.silver import dimensions
 from courtmart.plans.silver.fact import FACT_JOB
 from courtmart.sources.tables import Table
 from courtmart.sources.warehouse import Warehouse
-from courtmart.storage import scratch_table
+from courtmart.storage import read_note, scratch_table, write_note
 
 # The columns by which reports sort a mart, each descending with nulls last.
 REPORT_ORDER = {
@@ -31,6 +35,39 @@ REPORT_ORDER = {
 }
 
 
+@dataclass(frozen=True)
+class MartSettings:
+    """The sizes of the three top-k marts, and the inclusive season window of the injury mart.
+
+    A warehouse keeps its settings, so later builds and reloads go on with them.
+    """
+
+    scoring_teams: int = 7
+    paying_teams: int = 15
+    injured_teams: int = 10
+    first_season: str = "2019_20"
+    last_season: str = "2023_24"
+
+    @classmethod
+    def of(cls, warehouse: Warehouse) -> Self:
+        """The settings last stored in a warehouse, or the defaults."""
+        return cls(**json.loads(read_note(warehouse.spark, warehouse.notes_path("marts")) or "{}"))
+
+    def store(self, warehouse: Warehouse) -> None:
+        """Make these the warehouse's settings."""
+        write_note(warehouse.spark, warehouse.notes_path("marts"), json.dumps(asdict(self)))
+
+    def applied_to(self, job: Job) -> Job:
+        """The job with those of the settings that concern it."""
+        window = {"first_season": self.first_season, "last_season": self.last_season}
+        arguments = {
+            schemas.MOST_SCORING_TEAMS: {"k": self.scoring_teams},
+            schemas.SALARIES_RUNAWAY: {"k": self.paying_teams},
+            schemas.MOST_INJURED_TEAMS: {"k": self.injured_teams, **window},
+        }
+        return replace(job, compute=partial(job.compute, **arguments.get(job.table, {})))
+
+
 def team_averages(fact: DataFrame, teams: DataFrame) -> DataFrame:
     """Mean player points, minutes and assists per team and season."""
     means = fact.groupBy("team_sk", "season").agg(
@@ -41,7 +78,7 @@ def team_averages(fact: DataFrame, teams: DataFrame) -> DataFrame:
     return _with_team_name(means, teams).select(*schemas.TEAM_BASIC_STATS.columns)
 
 
-def top_scoring_teams(averages: DataFrame, k: int = 7) -> DataFrame:
+def top_scoring_teams(averages: DataFrame, k: int = MartSettings.scoring_teams) -> DataFrame:
     """Every season of the ``k`` teams whose players score most on average."""
     return top_groups(averages, "team_name", "avg_player_points_per_game", k)
 
@@ -70,8 +107,7 @@ def team_salaries(fact: DataFrame, salaries: DataFrame, teams: DataFrame) -> Dat
     The team is that of the stat line, not that of the salary list.
     """
     amounts = salaries.select("salary_sk", "salary").where(F.col("salary").isNotNull())
-    lines = fact.select("team_sk", "season", "player", "salary_sk")
-    paid = lookup_join(lines.dropna(), amounts, ["salary_sk"])
+    paid = lookup_join(fact.select("team_sk", "season", "salary_sk"), amounts, ["salary_sk"])
     summary = paid.groupBy("team_sk", "season").agg(
         rounded_quotient(F.sum("salary"), F.count("*"), 2)
         .cast("decimal(13,2)")
@@ -79,14 +115,14 @@ def team_salaries(fact: DataFrame, salaries: DataFrame, teams: DataFrame) -> Dat
         F.min("salary").alias("min_salary"),
         F.max("salary").alias("max_salary"),
     )
-    candidates = paid.withColumnsRenamed({"salary": "max_salary", "player": "best_paid_player"})
+    candidates = fact.withColumnsRenamed({"salary": "max_salary", "player": "best_paid_player"})
     # Stored, the summary has a known size, so the fact rows are not shuffled to meet it.
     summary = scratch_table(_with_team_name(summary, teams))
     best_paid = lookup_join(candidates, summary, ["team_sk", "season", "max_salary"])
     return best_paid.select(*schemas.SALARIES_STATS.columns)
 
 
-def top_paying_teams(salaries: DataFrame, k: int = 15) -> DataFrame:
+def top_paying_teams(salaries: DataFrame, k: int = MartSettings.paying_teams) -> DataFrame:
     """The salary history of the ``k`` teams whose top salaries are highest on average."""
     return top_groups(salaries, "team_name", "max_salary", k)
 
@@ -110,7 +146,10 @@ def injury_days_per_player(
 
 
 def top_injured_teams(
-    days: DataFrame, first_season: str = "2019_20", last_season: str = "2023_24", k: int = 10
+    days: DataFrame,
+    first_season: str = MartSettings.first_season,
+    last_season: str = MartSettings.last_season,
+    k: int = MartSettings.injured_teams,
 ) -> DataFrame:
     """Within a range of seasons, the rows of the ``k`` teams that lost most days per player."""
     in_range = days.where(F.col("season").between(first_season, last_season))
@@ -125,8 +164,16 @@ def _mart_job(mart: Table, compute: Callable[..., DataFrame], *reads: Table) ->
     return Job(mart.name, mart, reads, compute)
 
 
+TEAM_MART_JOB = _mart_job(
+    schemas.TEAM_BASIC_STATS, team_averages, schemas.FACT_STATS, schemas.DIM_TEAMS
+)
+TOP_K_JOBS = (
+    _mart_job(schemas.MOST_SCORING_TEAMS, top_scoring_teams, schemas.TEAM_BASIC_STATS),
+    _mart_job(schemas.SALARIES_RUNAWAY, top_paying_teams, schemas.SALARIES_STATS),
+    _mart_job(schemas.MOST_INJURED_TEAMS, top_injured_teams, schemas.DAYS_MISSED_BY_TEAM),
+)
 JOBS = (
-    _mart_job(schemas.TEAM_BASIC_STATS, team_averages, schemas.FACT_STATS, schemas.DIM_TEAMS),
+    TEAM_MART_JOB,
     _mart_job(schemas.MVP_STATS, award_winner_lines, schemas.FACT_STATS, schemas.DIM_AWARDS),
     _mart_job(
         schemas.SALARIES_STATS,
@@ -143,9 +190,7 @@ JOBS = (
         schemas.DIM_SEASONS,
         schemas.DIM_TEAMS,
     ),
-    _mart_job(schemas.MOST_SCORING_TEAMS, top_scoring_teams, schemas.TEAM_BASIC_STATS),
-    _mart_job(schemas.SALARIES_RUNAWAY, top_paying_teams, schemas.SALARIES_STATS),
-    _mart_job(schemas.MOST_INJURED_TEAMS, top_injured_teams, schemas.DAYS_MISSED_BY_TEAM),
+    *TOP_K_JOBS,
 )
 
 

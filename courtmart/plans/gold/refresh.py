@@ -1,48 +1,73 @@
 """Carrying reloaded stat lines into the fact and the team mart without a full rebuild."""
 
+from collections.abc import Collection
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtmart import schemas
-from courtmart.plans.bronze.reloads import latest_pulls
-from courtmart.plans.gold.marts import JOBS, build_marts, team_averages
-from courtmart.plans.jobs import run_jobs
+from courtmart.plans.bronze.batches import is_among
+from courtmart.plans.bronze.reloads import latest_pulls, load_pulls
+from courtmart.plans.build import BuildLog, run_attempt, with_dependents
+from courtmart.plans.gold.marts import TEAM_MART_JOB, build_marts, team_averages
+from courtmart.plans.jobs import Job, run_jobs
 from courtmart.plans.silver.fact import FACT_JOB
 from courtmart.sources.inputs import read_input
 from courtmart.sources.warehouse import Warehouse
-from courtmart.storage import checkpoint
 
 
-def refresh_seasons(warehouse: Warehouse, reloaded_lines: DataFrame) -> list[str]:
-    """Bring the fact and the team mart up to date, and return the seasons that were recomputed.
+def pulled_periods(pulls: DataFrame) -> list[tuple[str, str]]:
+    """The season and phase pairs that the pulls have rows for; each is a partition."""
+    return pulls.select(*schemas.PERIOD).distinct().collect()
+
+
+def pull_job(pulls: DataFrame) -> Job:
+    """The job that loads these pulls into the raw stat table."""
+    return Job("stats_reload", schemas.PLAYER_STATS, (), lambda: pulls, load_pulls)
+
+
+def refresh_jobs(warehouse: Warehouse, periods: Collection[tuple[str, str]]) -> list[Job]:
+    """The jobs of the fact and the team mart, narrowed to reloaded season and phase pairs.
 
-    ``reloaded_lines`` holds whole season and phase pairs. Only their fact partitions are replaced.
-    The mart pools both phases, so it reads those seasons back from the fact, and no others.
+    Only those fact partitions are replaced. The mart pools both phases, so it reads their seasons
+    back from the fact, and no others.
     """
-    dimensions = map(warehouse.read, FACT_JOB.reads[1:])
-    FACT_JOB.write(warehouse, schemas.FACT_STATS, FACT_JOB.compute(reloaded_lines, *dimensions))
+    reloaded = F.col("season").isin({season for season, _ in periods})
 
-    seasons = sorted(season for (season,) in reloaded_lines.select("season").distinct().collect())
-    reloaded = F.col("season").isin(seasons)
-    fact = warehouse.read(schemas.FACT_STATS).where(reloaded)
-    fresh = team_averages(fact, warehouse.read(schemas.DIM_TEAMS))
-    kept = warehouse.read(schemas.TEAM_BASIC_STATS).where(~reloaded)
-    warehouse.replace(schemas.TEAM_BASIC_STATS, checkpoint(kept.unionByName(fresh)))
-    return seasons
+    def fact_partitions(stats: DataFrame, *dimensions: DataFrame) -> DataFrame:
+        return FACT_JOB.compute(stats.where(is_among(schemas.PERIOD, periods)), *dimensions)
+
+    def team_mart(fact: DataFrame, teams: DataFrame) -> DataFrame:
+        kept = warehouse.read(schemas.TEAM_BASIC_STATS).where(~reloaded)
+        return kept.unionByName(team_averages(fact.where(reloaded), teams))
+
+    write = partial(Warehouse.overwrite_partitions, grouped=True)
+    return [
+        replace(FACT_JOB, compute=fact_partitions, write=write),
+        replace(TEAM_MART_JOB, compute=team_mart),
+    ]
 
 
 def apply_pulls(warehouse: Warehouse, pulls: DataFrame) -> None:
-    """Carry corrected pulls through a built warehouse, from the raw table to every mart."""
-    reloaded_lines = latest_pulls(pulls)
-    warehouse.load_batch(schemas.PLAYER_STATS, reloaded_lines)
-    if refresh_seasons(warehouse, reloaded_lines):
-        run_jobs(warehouse, [job for job in JOBS if job.table is not schemas.TEAM_BASIC_STATS])
+    """Carry corrected pulls through a built warehouse, into every table that depends on them.
+
+    The fact and the team mart are rebuilt whole only if an earlier run left them unfinished.
+    """
+    jobs = {job.name: job for job in with_dependents(warehouse, [pull_job(pulls)])}
+    narrowed = {job.name: job for job in refresh_jobs(warehouse, pulled_periods(pulls))}
+    if narrowed.keys() <= BuildLog(warehouse).finished().keys():
+        jobs |= narrowed
+    run_attempt(warehouse, list(jobs.values()))
 
 
 def marts_refresh_after_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team mart after the delivered pulls, saying which seasons were ``refreshed``."""
     warehouse = build_marts(spark, data_dir, schemas.TEAM_BASIC_STATS)
     pulls = read_input(spark, data_dir, schemas.STAT_RELOADS)
-    seasons = refresh_seasons(warehouse, latest_pulls(pulls))
-    mart = warehouse.read(schemas.TEAM_BASIC_STATS)
-    return mart.withColumn("refreshed", F.col("season").isin(seasons))
+    periods = pulled_periods(pulls)
+    warehouse.mount_rows(schemas.PLAYER_STATS, latest_pulls(pulls))
+    run_jobs(warehouse, refresh_jobs(warehouse, periods))
+    refreshed = F.col("season").isin({season for season, _ in periods})
+    return warehouse.read(schemas.TEAM_BASIC_STATS).withColumn("refreshed", refreshed)

@@ -1,10 +1,14 @@
-"""One player's rows in the star schema. Names match exactly."""
+"""Looking players up in the stored star schema. Names match exactly."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtmart import schemas
-from courtmart.plans.silver.fact import build_star_schema
+from courtmart.operators.joins import lookup_join
+from courtmart.plans.silver.fact import PLAYER_SEASON, build_star_schema
+from courtmart.sources.tables import Table
 from courtmart.sources.warehouse import Warehouse
 
 DEFAULT_PLAYER = "Tavlo Quenmarrick"
@@ -26,6 +30,53 @@ def stat_lines_of(warehouse: Warehouse, player: str) -> DataFrame:
     )
 
 
+def dossiers(warehouse: Warehouse, player: str | None = None) -> DataFrame:
+    """Per season of one player, or of everyone: teams, pay, honours and injuries spelt out.
+
+    Both phases are pooled, and a dimension row counts once however many fact rows refer to it.
+    """
+    chosen = F.col("player") != ""
+    if player is not None:
+        chosen &= F.col("player") == player
+    fact = warehouse.read(schemas.FACT_STATS).where(chosen)
+
+    def referred(dimension: Table, key: str, keys: Column, *columns: str) -> DataFrame:
+        references = fact.select(*PLAYER_SEASON, keys.alias(key)).distinct()
+        rows = warehouse.read(dimension).select(key, *columns)
+        return lookup_join(references, rows, [key], "left").drop(key)
+
+    def names(column: str) -> Column:
+        return F.sort_array(F.collect_set(column))
+
+    parts = [
+        referred(schemas.DIM_TEAMS, "team_sk", F.col("team_sk"), "team_name"),
+        referred(schemas.DIM_SEASONS, "season_sk", F.col("season_sk"), "champion"),
+        referred(schemas.DIM_SALARY, "salary_sk", F.col("salary_sk"), "salary"),
+        referred(schemas.DIM_AWARDS, "award_sk", F.explode("award_sks"), "award"),
+        referred(
+            schemas.DIM_INJURIES, "injury_sk", F.explode("injury_sks"), "injury", "days_missed"
+        ),
+    ]
+    is_champion = F.array_contains(names("team_name"), F.max("champion"))
+    return (
+        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        .groupBy(*PLAYER_SEASON)
+        .agg(
+            names("team_name").alias("team_names"),
+            F.max("salary").alias("top_salary"),
+            names("award").alias("award_names"),
+            names("injury").alias("injury_types"),
+            F.coalesce(F.sum("days_missed"), F.lit(0)).alias("injury_days"),
+            is_champion.eqNullSafe(True).alias("on_champion_team"),
+        )
+    )
+
+
+def player_dossiers(spark: SparkSession, data_dir: str, player: str | None = None) -> DataFrame:
+    """Build the star schema and spell out the seasons of every player, or of one."""
+    return dossiers(build_star_schema(spark, data_dir, schemas.FACT_STATS), player)
+
+
 def player_salary_lookup(
     spark: SparkSession, data_dir: str, player: str = DEFAULT_PLAYER
 ) -> DataFrame:

@@ -9,11 +9,11 @@ import pytest
 from courtmart import schemas
 from courtmart.cli import main
 from courtmart.definitions import definition
-from courtmart.plans.build import JOBS, BuildLog, build_warehouse, team_overview
+from courtmart.plans.build import JOBS, BuildLog, build_status, build_warehouse, team_overview
 from courtmart.plans.jobs import run_jobs
 from courtmart.plans.silver.fact import FACT_JOB
 from courtmart.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, sample_dir
+from tests.support import assert_matches_sql, rows_of, sample_dir
 
 
 def write_half_and_fail(warehouse, table, rows):
@@ -40,6 +40,9 @@ def test_a_failed_build_resumes_where_it_stopped(spark, tmp_path, capsys):
     assert first.exists(schemas.FACT_STATS) and not (folder / "gold").exists()
     assert command("status").count("NULL") == 2 * 8
 
+    with pytest.raises(RuntimeError, match="finished first: fact_stats"):
+        command("build", "--input", data_dir, "--only", "mvp_stats")
+
     finished_files = files_under(folder, "bronze") | files_under(folder, "silver/dim_*")
     command("build", "--input", data_dir, "--resume")
     assert files_under(folder, "bronze") | files_under(folder, "silver/dim_*") == finished_files
@@ -48,6 +51,10 @@ def test_a_failed_build_resumes_where_it_stopped(spark, tmp_path, capsys):
     assert_matches_sql(team_overview(restarted), definition("warehouse_full_run"), data_dir)
     assert "|35 " in command("sql", "SELECT count(*) FROM restarted_silver.dim_teams")
 
+    sizes = dict(rows_of(build_status(restarted), "job_name", "row_count"))
+    assert sizes == {job.name: restarted.read(job.table).count() for job in JOBS}
+    assert sizes["dim_teams"] == 35
+
     command("build", "--input", data_dir, "--only", "salaries_stats")
     finished = BuildLog(first).finished()
     assert finished["salaries_stats"] == 3 and "salaries_runaway" not in finished

@@ -6,7 +6,7 @@ from courtmart.analysis.injuries import absences, kinds
 from courtmart.analysis.players import honours, performance
 from courtmart.analysis.salaries import history, moves, payrolls, sources
 from courtmart.definitions import definition
-from courtmart.plans import build
+from courtmart.plans import build, updates
 from courtmart.plans.application import logs
 from courtmart.plans.bronze import audit, injury_status, lists, page_loads, reloads
 from courtmart.plans.crawl import deliveries, discovery
@@ -39,6 +39,8 @@ QUERIES = [
     marts.days_missed_by_team,
     marts.most_injured_teams,
     build.warehouse_full_run,
+    updates.season_rollover,
+    lookups.player_dossiers,
     refresh.marts_refresh_after_reload,
     reloads.stats_reload_changes,
     injury_status.injury_status_upsert,

@@ -4,11 +4,12 @@ import pytest
 
 from courtmart import schemas
 from courtmart.analysis.salaries import history
+from courtmart.plans.build import run_attempt
 from courtmart.plans.gold import marts
 from courtmart.plans.gold.refresh import apply_pulls
-from courtmart.plans.jobs import run_jobs
-from courtmart.plans.silver import dimensions, fact
-from courtmart.plans.silver.lookups import stat_lines_of
+from courtmart.plans.gold.sql_marts import POSITION_PAY, create_mart
+from courtmart.plans.silver import dimensions, fact, resolved_names
+from courtmart.plans.silver.lookups import dossiers, stat_lines_of
 from courtmart.plans.silver.quality import link_coverage
 from courtmart.sources.warehouse import Warehouse
 from tests.support import CRAWL_START, rows_of, table_frame
@@ -63,11 +64,11 @@ RAW_ROWS = {
 }
 
 
-def build(spark):
+def build(spark, raw_rows=RAW_ROWS, jobs=(*marts.JOBS, *fact.JOBS)):
     warehouse = Warehouse.scratch(spark)
-    for table, records in RAW_ROWS.items():
+    for table, records in raw_rows.items():
         warehouse.replace(table, table_frame(spark, table, records))
-    run_jobs(warehouse, [*marts.JOBS, *fact.JOBS, *dimensions.JOBS])
+    run_attempt(warehouse, [*jobs, *dimensions.JOBS])
     return warehouse
 
 
@@ -178,3 +179,48 @@ def test_merging_seasons_one_by_one_equals_a_rebuild_and_can_be_repeated(spark,
         history.merge_season(warehouse, season, contracts)
     expected = history.spells(contracts).drop("season_count")
     assert rows_of(warehouse.read(history.SALARY_HISTORY)) == rows_of(expected)
+    merged = history.merged_history(warehouse, ["2000_01"])
+    assert rows_of(merged, "player", "start_season", "merge_result", "is_current") == [
+        ("Raised", "1999_00", "kept", False),
+        ("Raised", "2000_01", "inserted", True),
+        ("Steady", "1998_99", "extended", True),
+    ]
+
+
+def test_a_dossier_counts_each_dimension_row_once(built):
+    assert rows_of(dossiers(built, "Ari")) == [
+        ("Ari", "2021_22", ["Owls"], 300, ["MVP"], ["Sprain"], 15, False)
+    ]
+    assert rows_of(dossiers(built, "Cy")) == [("Cy", "2021_22", [], None, [], [], 0, False)]
+    assert dossiers(built).count() == 5
+
+
+def test_the_position_mart_counts_a_salary_and_an_injury_once(spark):
+    lines = [*(line("Ari OWL", points) for points in "123"), line("Bo OWL", "6")]
+    raw_rows = {
+        **RAW_ROWS,
+        schemas.PLAYER_STATS: [{**own, "pos": own["player_team"][0]} for own in lines],
+        schemas.SALARIES: [pay("Ari", 2021, "$300"), pay("Bo", 2021, "$10"), pay("Bo", 2021, "$5")],
+        schemas.INJURIES: [injury(name, "1 May 2022", None, "7") for name in ("Ari", "Bo")],
+    }
+    warehouse = build(spark, raw_rows, fact.JOBS)
+    mart = warehouse.read(create_mart(warehouse, "pay", POSITION_PAY, phase="Regular"))
+    assert rows_of(mart.drop("season", "season_type")) == [("A", 3, 2, 300, 7), ("B", 1, 6, 15, 7)]
+
+
+def test_matched_spellings_add_links_but_never_double_pay(spark):
+    misspelt = {
+        schemas.SALARIES: [pay("ARI", 2021, "$999"), pay("cy", 2021, "--")],
+        schemas.AWARDS: [{"award": "Cup", "recipient": "Arí", "season": "2022"}],
+        schemas.INJURIES: [injury("ari ", "1 May 2022", None, "1")],
+    }
+    raw_rows = {table: rows + misspelt.get(table, []) for table, rows in RAW_ROWS.items()}
+    warehouse = build(spark, raw_rows, [resolved_names.RESOLVED_FACT_JOB])
+    resolved = warehouse.read(resolved_names.RESOLVED_FACT)
+    columns = ["player", "salary", "award_count", "injury_days", *resolved_names.GAINS]
+    assert rows_of(resolved.where("player <> 'Bo'"), *columns) == [
+        ("Ari", 300, 0, 0, False, 0, 0),
+        ("Ari", 300, 4, 16, False, 2, 1),
+        ("Cy", None, 0, 0, True, 0, 0),
+    ]
+    assert list(resolved_names.links_gained(resolved).values()) == [1, 2, 1]
