@@ -4,23 +4,25 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
-import courtmart
-from courtmart import storage
+from courtmart import analysis, models, plans, storage, streaming
 from courtmart.analysis.salaries.history import SALARY_HISTORY
 from courtmart.functions.values import register_sql_functions
+from courtmart.plans.application import ingest
 from courtmart.plans.application.events import EVENTS
 from courtmart.plans.application.logs import LOGS
 from courtmart.plans.bronze.injury_status import INJURY_STATUS
 from courtmart.plans.bronze.reloads import PULLED_STATS
-from courtmart.plans.build import JOBS, OPTIONAL_JOBS
+from courtmart.plans.build import ALL_JOBS
+from courtmart.sources.change_logs import ChangeLog
 from courtmart.sources.tables import Table
 from courtmart.sources.warehouse import Warehouse
-from courtmart.streaming import bursts, salary_pages, totals, unique_events
+from courtmart.streaming import bursts, late_logs, salary_pages, totals, unique_events
 
-BATCH_JOBS = {job.name: job for job in (*JOBS, *OPTIONAL_JOBS)}
+BATCH_JOBS = {job.name: job for job in ALL_JOBS}
 STREAM_JOBS = {
     job.name: job
     for job in (
@@ -30,22 +32,26 @@ STREAM_JOBS = {
         totals.HOURLY_LOGS_JOB,
         unique_events.EVENTS_JOB,
         bursts.BURSTS_JOB,
+        late_logs.watermarked_job(),
     )
 }
+APPENDED_TABLES = (LOGS, EVENTS, *ingest.TABLES.values())
 TABLES = (
     *(job.table for job in (*BATCH_JOBS.values(), *STREAM_JOBS.values())),
     PULLED_STATS,
     INJURY_STATUS,
     SALARY_HISTORY,
-    LOGS,
-    EVENTS,
+    *APPENDED_TABLES,
+    ingest.LOADED_BATCHES,
+    late_logs.LATE_LOGS,
 )
 
 
 def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public function that needs only ``(spark, data_dir)`` to give a DataFrame."""
     found = {}
-    for module in pkgutil.walk_packages(courtmart.__path__, "courtmart."):
+    packages = (analysis, models, plans, streaming)
+    for module in chain(*(pkgutil.walk_packages(p.__path__, f"{p.__name__}.") for p in packages)):
         members = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
         for name, function in members:
             if function.__module__ != module.name or name.startswith("_"):
@@ -62,6 +68,9 @@ def open_for_sql(spark: SparkSession, location: str, prefix: str = "") -> Wareho
     warehouse = Warehouse(spark, location, prefix)
     for table in filter(warehouse.exists, TABLES):
         warehouse.create(table)
+    for job in STREAM_JOBS.values():
+        if isinstance(job.target, ChangeLog) and warehouse.exists(job.table):
+            job.target.create_view(warehouse)
     for mart in sql_marts(warehouse):
         warehouse.create(mart)
     register_sql_functions(spark)

@@ -1,20 +1,44 @@
 """The command line: build, update, stream into and query a warehouse, or run a single report."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields, replace
+from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from courtmart import schemas
-from courtmart.catalog import BATCH_JOBS, STREAM_JOBS, open_for_sql, reports
+from courtmart.analysis.salaries import history
+from courtmart.catalog import APPENDED_TABLES, BATCH_JOBS, STREAM_JOBS, open_for_sql, reports
+from courtmart.plans import updates
+from courtmart.plans.application import events, ingest, logs
+from courtmart.plans.application.upkeep import compact_tables
+from courtmart.plans.bronze.injury_status import upsert_crawls
 from courtmart.plans.build import JOBS, build_status, build_warehouse
+from courtmart.plans.gold.marts import MartSettings
 from courtmart.plans.gold.refresh import apply_pulls
 from courtmart.plans.gold.sql_marts import create_mart
+from courtmart.plans.silver import lookups
 from courtmart.session import build_session
-from courtmart.sources.inputs import read_input
+from courtmart.sources.inputs import read_input, read_inputs
 from courtmart.sources.warehouse import Warehouse
-from courtmart.storage import temporary_scratch
+from courtmart.storage import scratch_table, temporary_scratch
+
+LOOKUPS = {
+    "dossier": lookups.dossiers,
+    "salaries": lookups.salary_versions_of,
+    "stats": lookups.stat_lines_of,
+}
+# Per table that ``load`` can write, the input that it reads and how it is stored.
+LOADS = {
+    "logs": (schemas.APP_LOGS, logs.load_logs),
+    "user_events": (schemas.USER_EVENTS, events.append_events),
+    "injury_status": (schemas.PAGE_FETCHES, upsert_crawls),
+}
+# How a report's parameter is read, by the type of its default.
+_READERS = {int: int, float: float, date: date.fromisoformat, tuple: lambda text: text.split(",")}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -30,7 +54,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build the raw tables, the star schema and the marts."""
     jobs = [job for job in BATCH_JOBS.values() if job.name in options.only] or JOBS
-    build_warehouse(_warehouse(spark, options), options.input, jobs, options.resume)
+    warehouse = _warehouse(spark, options)
+    settings = _mart_settings(warehouse, options)
+    build_warehouse(warehouse, options.input, jobs, options.resume, settings)
 
 
 def _status(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -39,10 +65,65 @@ def _status(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _reload(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Apply corrected pulls of stat lines and update the fact and the marts."""
+    """Apply corrected pulls of stat lines and update every table that depends on them."""
     apply_pulls(_warehouse(spark, options), read_input(spark, options.input, schemas.STAT_RELOADS))
 
 
+def _update(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load further crawls, update what depends on them, and show what each partition holds."""
+    warehouse = _warehouse(spark, options)
+    updates.add_crawls(warehouse, read_input(spark, options.input, schemas.PAGE_FETCHES))
+    _present(updates.partition_status(warehouse), options)
+
+
+def _rollover(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Open a new season from the next team and season lists and new stat pulls."""
+    warehouse = _warehouse(spark, options)
+    delivered = read_inputs(spark, options.input, schemas.CSV_FILES, schemas.STAT_RELOADS)
+    updates.roll_over(warehouse, *delivered, _mart_settings(warehouse, options))
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Replace the log table, append to the event table or upsert into the injury status."""
+    source, load = LOADS[options.table]
+    load(_warehouse(spark, options), read_input(spark, options.input, source))
+
+
+def _merge_salaries(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge seasons into the salary history, or start it afresh if none is named."""
+    warehouse = _warehouse(spark, options)
+    salaries = read_input(spark, options.input, schemas.SALARIES)
+    contracts = scratch_table(history.main_contracts(salaries))
+    if not options.seasons:
+        history.start_history(warehouse, contracts)
+    for season in sorted(options.seasons):
+        history.merge_season(warehouse, season, contracts)
+
+
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append the log deliveries and event batches that no earlier run has loaded."""
+    warehouse = _warehouse(spark, options)
+    deliveries = read_input(spark, options.input, schemas.LOG_DELIVERIES)
+    arrived = read_input(spark, options.input, schemas.USER_EVENTS)
+    batches = ingest.log_batches(deliveries), ingest.event_batches(arrived, options.event_prefix)
+    ingest.ingest(warehouse, *batches)
+    _present(ingest.batch_report(warehouse), options)
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite the small files of the log and event tables."""
+    warehouse = _warehouse(spark, options)
+    if tables := {table.name: table for table in filter(warehouse.exists, APPENDED_TABLES)}:
+        _present(compact_tables(warehouse, tables, options.target_mib * 2**20), options)
+
+
+def _lookup(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Look a player up in a built warehouse; the dossier also comes for everyone."""
+    if options.player is None and options.what != "dossier":
+        raise SystemExit(f"Name the player whose {options.what} to look up.")
+    _present(LOOKUPS[options.what](_warehouse(spark, options), options.player), options)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a table current from the files that arrive in the input folder."""
     job = STREAM_JOBS[options.job]
@@ -56,12 +137,22 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
         result = warehouse.read(create_mart(warehouse, options.save_as, options.statement))
     else:
         result = spark.sql(options.statement)
-    result.show(options.rows, truncate=False)
+    _present(result, options)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run one job, analysis or model straight on an input folder."""
-    result = reports()[options.name](spark, options.input)
+    """Run one job, analysis or model on an input folder or on a warehouse's raw tables."""
+    report = reports()[options.name]
+    parameters, given = inspect.signature(report).parameters, {}
+    for name, _, text in (setting.partition("=") for setting in options.set):
+        if name not in parameters:
+            raise SystemExit(f"{options.name} has no parameter {name}.")
+        kind = type(parameters[name].default)
+        given[name] = _READERS.get(kind, str)(text)
+    _present(report(spark, options.input, **given), options)
+
+
+def _present(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -72,12 +163,22 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.prefix)
 
 
+def _mart_settings(warehouse: Warehouse, options: argparse.Namespace) -> MartSettings:
+    given = {field.name: getattr(options, field.name) for field in fields(MartSettings)}
+    changed = {name: value for name, value in given.items() if value is not None}
+    return replace(MartSettings.of(warehouse), **changed)
+
+
 def _parser() -> argparse.ArgumentParser:
-    warehouse, source, display = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    warehouse, source, display, marts = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     warehouse.add_argument("--warehouse", required=True, help="folder or URI of the warehouse")
     warehouse.add_argument("--prefix", default="", help="prefix of its namespaces in the catalog")
     source.add_argument("--input", required=True, help="folder or URI of the input tables")
     display.add_argument("--rows", type=int, default=50, help="how many rows to show")
+    display.add_argument("--output", help="write the result to this new Parquet folder instead")
+    for field in fields(MartSettings):
+        kept = f"kept for later runs; at first {field.default}"
+        marts.add_argument(f"--{field.name.replace('_', '-')}", type=field.type, help=kept)
 
     parser = argparse.ArgumentParser(prog="courtmart", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -93,13 +194,29 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    build = command("build", _build, warehouse, source)
+    build = command("build", _build, warehouse, source, marts)
     build.add_argument("--resume", action="store_true", help="skip the jobs that have finished")
     build.add_argument(
         "--only", nargs="+", default=[], choices=BATCH_JOBS, metavar="JOB", help="%(choices)s"
     )
     command("status", _status, warehouse)
     command("reload", _reload, warehouse, source)
+    command("update", _update, warehouse, source, display)
+    command("rollover", _rollover, warehouse, source, marts)
+    command("load", _load, warehouse, source).add_argument("table", choices=LOADS)
+
+    merge = command("merge-salaries", _merge_salaries, warehouse, source)
+    merge.add_argument("seasons", nargs="*", metavar="SEASON", help="a label such as 2024_25")
+
+    ingesting = command("ingest", _ingest, warehouse, source, display)
+    ingesting.add_argument("--event-prefix", default="", help="tells deliveries of events apart")
+
+    compact = command("compact", _compact, warehouse, display)
+    compact.add_argument("--target-mib", type=int, default=128, help="the file size to aim at")
+
+    lookup = command("lookup", _lookup, warehouse, display)
+    lookup.add_argument("what", choices=LOOKUPS)
+    lookup.add_argument("player", nargs="?", help="the exact name")
 
     stream = command("stream", _stream, warehouse, source)
     stream.add_argument("job", choices=STREAM_JOBS, metavar="JOB", help="%(choices)s")
@@ -111,6 +228,6 @@ def _parser() -> argparse.ArgumentParser:
 
     report, known = command("report", _report, source, display), reports()
     report.add_argument("name", choices=known, metavar="NAME", help="one of the reports below")
-    report.add_argument("--output", help="write the result to this new Parquet folder")
+    report.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
     report.epilog = "\n".join(f"{name:29}{function.__doc__}" for name, function in known.items())
     return parser

@@ -2,25 +2,35 @@
 
 from dataclasses import replace
 from datetime import timedelta
+from itertools import pairwise
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from courtmart import schemas
+from courtmart import schemas, storage
 from courtmart.catalog import STREAM_JOBS
 from courtmart.definitions import definition
+from courtmart.session import CLUSTER_SETTINGS
+from courtmart.streaming import late_logs
 from courtmart.streaming.bursts import BURSTS_JOB
 from courtmart.streaming.salary_pages import SALARY_PAGES_JOB
+from courtmart.streaming.totals import CURRENT_SALARY_JOB
 from tests.support import assert_matches_sql, fetch, rows_of, salary_page, table_frame
 
-LAYOUT_COLUMNS = ("batch_id", "shard", "event_day")
+LAYOUT_COLUMNS = ("batch_id", "crawl_date", "event_day")
+UNORDERED_JOBS = {
+    name: job for name, job in STREAM_JOBS.items() if job.source is not schemas.LOG_DELIVERIES
+}
 
 
-@pytest.mark.parametrize("job", STREAM_JOBS.values(), ids=list(STREAM_JOBS))
+@pytest.mark.parametrize("job", UNORDERED_JOBS.values(), ids=list(UNORDERED_JOBS))
 def test_a_stream_survives_a_stop_and_a_batch_that_is_applied_twice(
-    warehouse, rough_dir, tmp_path, job
+    warehouse, rough_dir, tmp_path, configure, job
 ):
+    if job is CURRENT_SALARY_JOB:
+        configure(CLUSTER_SETTINGS)
     rows = pq.read_table(f"{rough_dir}/{job.source.name}.parquet")
     inbox = tmp_path / f"{job.source.name}.parquet"
     inbox.mkdir()
@@ -44,6 +54,50 @@ def test_a_stream_survives_a_stop_and_a_batch_that_is_applied_twice(
     assert_matches_sql(table, definition(expected), rough_dir)
 
 
+def test_batches_write_few_files_rewrite_none_and_leave_no_scratch(
+    spark, warehouse, rough_dir, tmp_path, configure
+):
+    configure({"spark.sql.shuffle.partitions": 24})
+    rows, inbox = pq.read_table(f"{rough_dir}/salaries.parquet"), tmp_path / "salaries.parquet"
+    inbox.mkdir()
+    scratch = f"{storage.shared_folder(spark)}/courtmart"
+    scratch_before = storage.list_names(spark, scratch)
+
+    def files_after(name, delivery):
+        pq.write_table(delivery, inbox / f"{name}.parquet")
+        return set(CURRENT_SALARY_JOB.drain(warehouse, tmp_path).inputFiles())
+
+    first, second = files_after("most", rows[20:]), files_after("few", rows[:20])
+    assert len(first) <= 24
+    assert first < second and len(second - first) == 1
+    assert storage.list_names(spark, scratch) == scratch_before
+
+
+def test_watermarks_follow_deliveries_however_batches_cut_them(warehouse, rough_dir, tmp_path):
+    rows = pq.read_table(f"{rough_dir}/log_deliveries.parquet")
+    # The far-off clocks would make all later rows late, and the test trivial.
+    rows = rows.filter(pc.year(pc.field("event_time")) < 2026).sort_by("delivered_at")
+    job, inbox, whole = late_logs.watermarked_job(), tmp_path / "in", tmp_path / "whole"
+    (inbox / "log_deliveries.parquet").mkdir(parents=True)
+    whole.mkdir()
+    pq.write_table(rows, whole / "log_deliveries.parquet")
+
+    def apply_and_crash(*batch):
+        job.apply(*batch)
+        raise OSError("lost before the batch was recorded")
+
+    for start, stop in pairwise([0, 130, 140, len(rows) * 2 // 3, len(rows)]):
+        pq.write_table(rows[start:stop], inbox / "log_deliveries.parquet" / f"{start}.parquet")
+        if start == 140:
+            with pytest.raises(StreamingQueryException, match="lost before"):
+                replace(job, apply=apply_and_crash).drain(warehouse, inbox)
+        else:
+            job.drain(warehouse, inbox)
+    report = late_logs.hourly_report(warehouse)
+    assert_matches_sql(report, definition("watermarked_log_counts"), whole)
+    assert not report.where("late_count > 0 AND row_count > 0 AND is_closed").isEmpty()
+
+
 @pytest.fixture
 def stream_fetches(spark, warehouse, tmp_path):
     def deliver(job, *attempts):
