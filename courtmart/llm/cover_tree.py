@@ -73,7 +73,10 @@ class DualTreeSearch:
     """The ``k`` largest inner products of every query with the data points of other ids."""
 
     def __init__(self, queries: CoverTree, data: CoverTree, k: int) -> None:
-        self.queries, self.data, self.k = queries, data, k
+        # Components that one side lacks count as zero; without them the radii still cover.
+        shared = min(queries.points.shape[1], data.points.shape[1])
+        self.queries, self.data = (t._replace(points=t.points[:, :shared]) for t in (queries, data))
+        self.k = k
         lowest = -_LARGEST_LONG if data.points.dtype.kind == "i" else -math.inf
         self.scores = np.full((len(queries.ids), k), lowest)
         # Ties go by rank in the order of ids; a rank past the last marks a place not yet filled.
