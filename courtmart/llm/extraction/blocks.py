@@ -117,7 +117,8 @@ def read_page(html: str, known_tags: dict) -> Page:
         nonlocal current
         key = (tag, attributes if attributes and _TELLING.search(attributes) else "")
         roles, style, hidden = known_tags.get(key) or known_tags.setdefault(key, _describe(*key))
-        if is_box := _is_block(tag) and not current.hidden:
+        # Blocks inside a hidden inline element do not break the text around it.
+        if is_box := _is_block(tag) and current.hidden == boxes[-1].hidden:
             end_block()
             while boxes[-1].tag in _ALWAYS_ENDED or boxes[-1].tag in _ENDED_BY.get(tag, ()):
                 close_innermost()

@@ -11,8 +11,10 @@ from collections.abc import Container, Iterator
 from courtmart.llm.extraction.blocks import CONTENT, HEADINGS, Block, Element, Page
 
 # Tags that structure running text, so that their blocks belong to the container around them.
-_FLOW_TAGS = HEADINGS | set("blockquote dd dl dt figcaption figure li ol p pre ul".split())
-_GRID_TAGS = {"table", "tbody", "tfoot", "thead", "tr"}
+_FLOW_TAGS = HEADINGS | set(
+    "blockquote dd dl dt figcaption figure li ol p pre table tbody tfoot thead tr ul".split()
+)
+_SENTENCE_ENDS = tuple(".!?…。")
 _WORD_STEPS = (2, 4, 8, 16, 40)
 _LINK_STEPS = (0.01, 0.4, 0.8)
 # A block's claim to be in the core is multiplied by these.
@@ -26,44 +28,51 @@ def block_features(page: Page) -> list[tuple[str, ...]]:
     if not page.blocks:
         return []
     roles = inherited_roles(page)
-    containers, headline = _containers(page), _headline(page, roles)
+    containers, wrappers = _containers(page)
+    headline = _headline(page, roles)
     core = _core(page, roles, containers, headline)
     around_core = set(_lineage(core))
     own_roles = inherited_roles(page, ignoring=around_core)
     regions = _regions(page, core, around_core, headline)
 
-    in_core = [block for block, container in zip(page.blocks, containers) if container is core]
-    kinds = Counter()
-    for block in in_core:
-        kinds[block.box.tag, block.box.style] += _mass(block)
-    usual_tag, usual_style = max(kinds, key=kinds.get)
-    vouched_for = CONTENT in core.roles or (headline and regions[headline.box] != "outside")
-    wrappers = [f"core within {role}, {bool(vouched_for)}" for role in sorted(roles[core])]
+    kinds, linked, held = Counter(), Counter(), Counter(containers)
+    for block, container, wrapper in zip(page.blocks, containers, wrappers):
+        linked[container] += block.link_share
+        if container is core and own_roles[block.holder] <= {CONTENT} and block is not headline:
+            kinds[block.box.tag, block.box.style, wrapper] += _mass(block)
+    usual_kind = max(kinds, key=kinds.get, default=None)
+    headline_region = headline and regions[headline.box]
+    vouched_for = CONTENT in core.roles or headline_region not in (None, "outside")
+    setting = [f"core within {role}, {vouched_for}" for role in sorted(roles[core])]
 
     features = []
-    for block, container in zip(page.blocks, containers):
+    for block, container, wrapper in zip(page.blocks, containers, wrappers):
         tag = "heading" if block.box.tag in HEADINGS else block.box.tag
         region = "headline" if block is headline else regions[block.box]
         place = "nested" if region == "core" and container is not core else region
-        words = bisect(_WORD_STEPS, block.text.count(" ") + 1)
         links = bisect(_LINK_STEPS, block.link_share)
         traits = (
             f"tag {tag}",
-            f"words {words}",
+            f"tag {tag} in {wrapper}",
+            f"words {bisect(_WORD_STEPS, block.text.count(' ') + 1)}",
             f"links {links}",
+            f"links around {bisect(_LINK_STEPS, linked[container] / held[container])}",
             f"boilerplate {bool(own_roles[block.holder] - {CONTENT})}",
-            f"usual tag {block.box.tag == usual_tag}, style {block.box.style == usual_style}",
-            f"sentence {block.text.endswith(tuple('.!?…。'))}",
+            f"usual {(block.box.tag, block.box.style, wrapper) == usual_kind}",
+            f"sentence {block.text.endswith(_SENTENCE_ENDS)}",
+            f"headline in {headline_region}",
         )
         features.append(
             (
                 place,
+                f"{place}, container {container.tag}",
                 f"parent {block.box.parent and block.box.parent.tag}",
+                f"inline {block.holder is not block.box and block.holder.tag}",
                 f"tag {tag}, links {links}",
                 *traits,
                 *(f"{place}, {trait}" for trait in traits),
                 *(f"within {role}" for role in sorted(own_roles[block.holder])),
-                *(wrappers if region != "outside" else ()),
+                *(setting if region != "outside" else ()),
             )
         )
     return features
@@ -90,17 +99,24 @@ def _mass(block: Block) -> float:
     return max(characters - 25, characters / 10)
 
 
-def _containers(page: Page) -> list[Element]:
-    """Per block, the nearest ancestor that groups several blocks or is declared to be content."""
+def _containers(page: Page) -> tuple[list[Element], list[str]]:
+    """Per block, its container and the tag of any box between the two that wraps only this block.
+
+    A container is the nearest ancestor that groups several blocks or is declared to be content.
+    """
     held = Counter(block.box for block in page.blocks)
     for element in reversed(page.elements):
         held[element.parent] += held[element]
-    nearest = {None: page.elements[0]}
+    nearest = {None: (page.elements[0], "")}
     for element in page.elements:
-        groups = held[element] > 1 or CONTENT in element.roles
-        qualifies = groups and element.tag not in _FLOW_TAGS and element.tag not in _GRID_TAGS
-        nearest[element] = element if qualifies else nearest[element.parent]
-    return [nearest[block.box] for block in page.blocks]
+        if element.tag in _FLOW_TAGS:
+            nearest[element] = nearest[element.parent]
+        elif held[element] > 1 or CONTENT in element.roles or element.tag in ("html", "body"):
+            nearest[element] = element, ""
+        else:
+            nearest[element] = nearest[element.parent][0], element.tag
+    containers, wrappers = zip(*(nearest[block.box] for block in page.blocks))
+    return list(containers), list(wrappers)
 
 
 def _headline(page: Page, roles: dict) -> Block | None:

@@ -24,6 +24,7 @@ _MARKUP = {
     "section": ("section", "chapter part"),
     "frame": ("main", "page wrapper main sidebar-layout"),
 }
+_PARAGRAPHS = {"<p>{}</p>": 12, "<div>{}</div>": 3, "{}<br><br>": 2, "<div><p>{}</p></div>": 1}
 _DIALECTS = (["tags"], ["names"], ["anonymous"], ["tags", "names"], ["tags", "names", "anonymous"])
 
 
@@ -39,7 +40,7 @@ class _Composer:
     def __init__(self, rng: random.Random) -> None:
         self.rng = rng
         self.dialects = rng.choice(_DIALECTS)
-        self.paragraph = rng.choices(["<p>{}</p>", "<div>{}</div>", "{}<br><br>"], [8, 1, 1])[0]
+        self.paragraph = rng.choices(list(_PARAGRAPHS), _PARAGRAPHS.values())[0]
         self.main: list[str] = []
 
     def page(self) -> tuple[str, str]:
@@ -69,8 +70,8 @@ class _Composer:
         else:
             body = self.prose() + self.several(0, self.rng.choice([1, 6, 16]), self.passage)
         body = self.part("body", body) if self.chance(0.4) else body
-        if self.chance(0.1):
-            return heading + self.part("article", body)
+        if self.chance(0.2):
+            return heading + self.rng.choice([body, self.part("article", body)])
         appendix = self.some(0.1, self.comments, self.sidebar, self.footer)
         return self.part("article", heading + body + appendix)
 
@@ -95,10 +96,11 @@ class _Composer:
         return self.rng.choices(list(kinds), kinds.values())[0]()
 
     def prose(self) -> str:
-        start, end = self.words(1, self.rng.choice([2, 20, 70])), self.rng.choice("...!:|")
+        start, end = self.words(1, self.rng.choice([2, 20, 70, 70])), "." * self.chance(0.8)
         link = self.words(1, 8) if self.chance(0.25) else ""
         self.keep(f"{start} {link}".strip() + end)
-        return self.paragraph.format(start + (link and f" <a>{link}</a>") + end)
+        written = start + (link and f" <a>{link}</a>") + end
+        return self.paragraph.format(f"<b>{written}</b>" if self.chance(0.1) else written)
 
     def teaser(self) -> str:
         return f"<p>{self.words(4, 50)}.{self.some(0.4, self.link)}</p>"
