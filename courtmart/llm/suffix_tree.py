@@ -211,14 +211,16 @@ def _choose_states(
         if suffixes:
             suffix = strings[length - 1].get_indexer(suffixes[-1][context] * len(root) + suffix)
         seen = counts[length - 1]
-        inherited, probability = probability[suffix], (counts[length] - DISCOUNT) / seen[context]
-        gain = probability * np.log(probability / inherited)
-        successors, own_mass, inherited_mass, divergence = (
+        observed, expected = counts[length], seen[context] * probability[suffix]
+        successors, listed, listed_expected, divergence = (
             np.bincount(context, values, len(seen))
-            for values in (None, probability, inherited, gain)
+            for values in (None, observed, expected, observed * np.log(observed / expected))
         )
-        backoff = (1 - own_mass) / (1 - inherited_mass)
-        statistic = 2 * seen * (divergence + (1 - own_mass) * np.log(backoff))
+        # All the infrequent successors of a context form one further cell of the test.
+        rest, rest_expected = seen - listed, seen - listed_expected
+        statistic = 2 * (divergence + rest * np.log(np.maximum(rest, 1) / rest_expected))
+        probability = (observed - DISCOUNT) / seen[context]
+        backoff = (rest + DISCOUNT * successors) / rest_expected
         retained.append(statistic > successors + significance * np.sqrt(2 * successors))
         suffixes.append(suffix)
         depths.append(Depth(*(np.append(np.log10(v), np.nan) for v in (backoff, probability))))
