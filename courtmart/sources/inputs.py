@@ -7,6 +7,8 @@ from courtmart.sources import labels
 from courtmart.sources.tables import Table
 
 MAX_BYTES_PER_BATCH = 100 * 2**30
+# Spark cuts a scan no finer than this, the default of spark.sql.files.openCostInBytes.
+SMALLEST_SPLIT_BYTES = 4 * 2**20
 # The subfolder by which a warehouse is recognised.
 MARKER = "_courtmart"
 
@@ -43,7 +45,9 @@ def stream_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits, ahead of costly per-row work.
 
-    A large input has more splits than there are cores and is returned as it is.
+    A large input has more splits than there are cores and is returned as it is. The optimizer's
+    size estimate decides, so nothing is run to find out.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return scan.repartition(cores) if 2 * size <= cores * SMALLEST_SPLIT_BYTES else scan
