@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtmart.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _scratch_folder: ContextVar[str] = ContextVar("scratch_folder")
 
 
@@ -163,7 +164,15 @@ def read_note(spark: SparkSession, location: str) -> str:
 
 
 def _stored(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    """Write rows and read them back; their shuffle files go at once, unless the user decides."""
+    settings = rows.sparkSession.conf
+    if is_open := settings.get(_SHUFFLE_CLEANUP_SETTING, None) is None:
+        settings.set(_SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        rows.write.parquet(path)
+    finally:
+        if is_open:
+            settings.unset(_SHUFFLE_CLEANUP_SETTING)
     return spark.read.schema(rows.schema).parquet(path)
 
 
