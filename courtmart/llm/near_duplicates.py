@@ -206,9 +206,9 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
 def _canopies(sets: DataFrame, share: Fraction) -> DataFrame:
     """Overlapping groups such that any two sets whose prefixes meet are together in one of them.
 
-    The sets that share a prefix token join the canopy of their ``leader``, the one with the fewest
-    rare shingles and so the likeliest original. A set thus lands in a few canopies instead of one
-    bucket per token. ``pieces`` says into how many a canopy must be cut to fit into tiles.
+    The sets that share a prefix token follow the one with the fewest rare shingles, the likeliest
+    original, into the canopy of its own best ``leader``. A family of near copies thus lands in one
+    canopy instead of one bucket per token. ``pieces`` says into how many it must be cut for tiles.
     """
     size = F.size("shingles")
     postings = sets.select(
@@ -217,12 +217,12 @@ def _canopies(sets: DataFrame, share: Fraction) -> DataFrame:
         (F.col("rare") * 2**32 + F.hash("node")).alias("oddness"),
         F.explode(F.slice("shingles", 1, _prefix_length(size, share))).alias("shingle"),
     )
-    leaders = (
-        postings.groupBy("shingle")
-        .agg(F.min_by("node", "oddness").alias("leader"), F.count("*").alias("sets"))
-        .where(F.col("sets") > 1)
-    )
-    members = lookup_join(postings, leaders, ["shingle"]).select("leader", "node", "load")
+    best = (F.min_by("node", "oddness").alias("guide"), F.min("oddness").alias("oddness"))
+    guides = postings.groupBy("shingle").agg(*best, F.count("*").alias("sets")).where("sets > 1")
+    following = lookup_join(postings.drop("oddness"), guides, ["shingle"])
+    following = scratch_table(following.drop("shingle", "sets").distinct())
+    homes = following.groupBy("node").agg(F.min_by("guide", "oddness")).toDF("guide", "leader")
+    members = lookup_join(following, homes, ["guide"]).select("leader", "node", "load")
     members = scratch_table(members.distinct())
     return lookup_join(members, members.groupBy("leader").agg(_pieces("pieces")), ["leader"])
 
