@@ -85,11 +85,14 @@ def shard_documents(
     placed = _level(scratch_table(lookup_join(units, nodes, ["node"])), shards, even_share)
     slotted = sum_before(placed, F.col("rows"), ["shard"], ["fingerprint", "doc_id"], "first_slot")
 
+    # With one plain key for the join and the window, the texts are shuffled only once.
+    unit = F.concat_ws("/", *IDENTITY).alias("unit")
     repeat = F.row_number().over(Window.partitionBy("unit").orderBy("unit")) - 1
     replaced = F.col("document").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
     return (
-        docs.select(F.struct(*identity()).alias("unit"), F.struct("*").alias("document"))
-        .join(slotted.select(F.struct(*IDENTITY).alias("unit"), "shard", "first_slot"), "unit")
+        docs.select(*identity(), F.struct("*").alias("document"))
+        .select(unit, "document")
+        .join(slotted.select(unit, "shard", "first_slot"), "unit")
         .withColumn("slot", F.col("first_slot") + repeat)
         .select(replaced.alias("document"))
         .select("document.*")
