@@ -5,6 +5,7 @@ raw text are each modelled as a bag of hashed unigrams and bigrams, a document's
 of its two likelihoods, and the Gumbel top-k trick draws documents by weight without replacement.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,7 +13,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtmart.llm.corpus import DOCUMENTS, IDENTITY, LABELS, exponential_draw, identity, without
+from courtmart.llm.corpus import (
+    DOCUMENTS,
+    IDENTITY,
+    LABELS,
+    exponential_draw,
+    identity,
+    in_fold,
+    without,
+)
 from courtmart.llm.tokens import (
     WORDS_AND_PUNCTUATION,
     chunks,
@@ -22,7 +31,7 @@ from courtmart.llm.tokens import (
     places,
     sums,
 )
-from courtmart.operators.joins import broadcast_if_few, lookup_join
+from courtmart.operators.joins import lookup_join
 from courtmart.operators.scans import sum_before
 from courtmart.sources.inputs import read_inputs, spread
 from courtmart.storage import scratch_table
@@ -74,25 +83,32 @@ def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
 
 
 def resample_by_quality(
-    docs: DataFrame, labels: DataFrame, k: int | None = None, seed: int = 0
+    docs: DataFrame,
+    labels: DataFrame,
+    k: int | None = None,
+    seed: int = 0,
+    max_target_docs: int = 250_000,
 ) -> DataFrame:
     """Weigh every row against the good documents among them, and draw ``k`` rows to ``keep``.
 
-    ``labels`` gives some ids a ``quality`` and ``toxic`` of 0 or 1. The target is what has quality
-    and is not toxic; a null says nothing, and of several labels the worst counts. By default ``k``
-    is the number of texts whose log ratio is nearer to the mean of the good examples than to that
-    of the bad, so a clean corpus loses nothing. Lacking either kind of example, it is the number
-    of texts with a token. Null and blank texts are thus not kept. Further columns are ignored, and
-    no rows give no rows.
+    ``labels`` gives some ids a ``quality`` and ``toxic`` of 0 or 1; a null says nothing, and of
+    several labels the worst counts. The target is what has quality and is not toxic, but for a
+    held-out fifth. Beyond about ``max_target_docs`` it is sampled, so no text is ever shuffled.
+
+    By default ``k`` is the number of texts whose log ratio is nearer to the mean of the held-out
+    good examples than to that of the bad ones, so a clean corpus loses nothing. Lacking either
+    kind, it is the number of texts with a token. Null and blank texts are thus not kept. Further
+    columns are ignored, and no rows give no rows.
     """
     labels = scratch_table(
-        labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
-            F.min("quality").alias("quality"), F.max("toxic").alias("toxic")
-        )
+        labels.groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+        .agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
+        .withColumn("held_out", in_fold(5, 0))
     )
-    trusted = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
-    texts = docs.select(*identity(), "text")
-    target = lookup_join(texts, broadcast_if_few(trusted), ["doc_id"], "left_semi")
+    trusted = labels.where("quality = 1 AND toxic IS DISTINCT FROM 1 AND NOT held_out")
+    one_in = max(math.ceil(trusted.count() / max_target_docs), 1)
+    sample = trusted.select("doc_id").where(F.hash("doc_id") % one_in == 0)
+    target = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left_semi")
     weights = scratch_table(importance_weights(docs, fit_log_ratios(docs, target)))
     return gumbel_top_k(weights, _count_good(weights, labels) if k is None else k, seed)
 
@@ -142,7 +158,8 @@ def _bucket_counts(docs: DataFrame, buckets: int) -> np.ndarray:
 def _count_good(weights: DataFrame, labels: DataFrame) -> int:
     """How many texts lie on the good side of the midpoint between good and bad examples."""
     texts = weights.where(F.col("n_tokens") > 0)
-    means = (F.avg(F.when(F.col("quality") == quality, F.col("log_ratio"))) for quality in (0, 1))
+    kinds = (F.col("quality") == 0, (F.col("quality") == 1) & F.col("held_out"))
+    means = (F.avg(F.when(kind, F.col("log_ratio"))) for kind in kinds)
     bad, good = lookup_join(texts, labels, ["doc_id"]).agg(*means).first()
     if bad is None or good is None or bad >= good:
         return texts.count()
