@@ -103,7 +103,10 @@ def _marked_article(page: Page) -> str | None:
         block.box in inside and (roles[block.holder] == {CONTENT} or block.box.tag == "h1")
         for block in page.blocks
     ]
-    return _text(page, chosen)
+    # The tag may mark a mere teaser, so it must hold most of what could be the article.
+    unmarked = [roles[own.holder] <= {CONTENT} and own.link_share < 0.5 for own in page.blocks]
+    text = _text(page, chosen)
+    return text if 2 * len(text) > len(_text(page, unmarked)) else None
 
 
 def _states(page: Page, text: str) -> list[int]:
