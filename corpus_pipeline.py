@@ -1,40 +1,48 @@
 """From raw documents to a sharded training mix.
 
-Each stage takes ``(spark, docs, data_dir)`` and works on all that the stage before it kept. Its
-result is written as Parquet and read again, so a lost executor never reruns an earlier stage. Null
-and blank texts leave at the first stage, and no documents give no rows.
+Each stage gets all ``docs`` that the stage before it kept, and the input folder ``sf_dir`` for its
+other tables. Its result is written as Parquet and read again, so a lost executor never reruns an
+earlier stage.
+
+Every stage reads whole texts, keeps all columns of ``docs``, accepts nulls in any of them, breaks
+ties the same way on every run, and gives no rows for none. Null and blank texts are dropped by the
+quality and mixing stages and pass the others.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from courtmart.llm import decontamination, mixing, near_duplicates, quality, sharding
 from courtmart.llm.corpus import BENCHMARK, DOCUMENTS, LABELS
+from courtmart.session import build_session
 from courtmart.sources.inputs import read_input
-from courtmart.storage import scratch_table
+from courtmart.storage import scratch_path, temporary_scratch
 
 
-def filter_by_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that importance resampling draws as resembling those labelled good."""
-    return quality.drop_low_quality(docs, read_input(spark, data_dir, LABELS))
+    return quality.drop_low_quality(docs, read_input(spark, sf_dir, LABELS))
 
 
-def deduplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that with the least id, of every group of exact and near copies."""
     return near_duplicates.drop_near_duplicates(docs)
 
 
-def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain a benchmark item."""
-    return decontamination.decontaminate(docs, read_input(spark, data_dir, BENCHMARK))
+    return decontamination.decontaminate(docs, read_input(spark, sf_dir, BENCHMARK))
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their target weights; a document taken twice has two rows."""
-    weights = mixing.label_weights(read_input(spark, data_dir, LABELS))
+    weights = mixing.label_weights(read_input(spark, sf_dir, LABELS))
     return mixing.apply_mix(docs, mixing.plan_mix(docs, quality=weights))
 
 
-def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its ``shard`` and ``slot`` in eight shards of equal bytes."""
     return sharding.shard_documents(docs)
 
@@ -48,9 +56,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of an input folder."""
-    docs = read_input(spark, data_dir, DOCUMENTS)
-    for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, data_dir))
+    docs = read_input(spark, sf_dir, DOCUMENTS)
+    for name, stage in STAGES:
+        folder = scratch_path(spark, name)
+        with temporary_scratch(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write its shards."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--input", required=True, help="folder or URI of the input tables")
+    parser.add_argument("--output", required=True, help="a new folder for the shards")
+    options = parser.parse_args(argv)
+    spark = build_session()
+    with temporary_scratch(spark):
+        sharding.write_shards(run(spark, options.input), options.output)
+
+
+if __name__ == "__main__":
+    main()
