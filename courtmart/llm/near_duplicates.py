@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtmart.llm.corpus import DOCUMENTS, IDENTITY, identity, join_decisions, without
@@ -204,29 +204,64 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
 
 
 def _canopies(sets: DataFrame, share: Fraction) -> DataFrame:
-    """Overlapping groups such that any two sets whose prefixes meet are together in one of them.
+    """Overlapping groups such that any two sets that can be linked are together in one of them.
 
-    The sets that share a prefix token follow the one with the fewest rare shingles, the likeliest
-    original, into the canopy of its own best ``leader``. A family of near copies thus lands in one
-    canopy instead of one bucket per token. ``pieces`` says into how many it must be cut for tiles.
+    Sets that share a prefix token follow a guide, the one with the fewest rare shingles and so the
+    likeliest original, into the canopy of its own best ``leader``. A family of near copies thus
+    lands in one canopy instead of one bucket per token. It takes ``pieces`` tiles to hold a canopy.
     """
     size = F.size("shingles")
     postings = sets.select(
         "node",
-        F.greatest(size, F.lit(TILE_SHINGLES // TILE_SETS)).alias("load"),
+        "rare",
+        size.alias("size"),
         (F.col("rare") * 2**32 + F.hash("node")).alias("oddness"),
-        F.explode(F.slice("shingles", 1, _prefix_length(size, share))).alias("shingle"),
+        F.posexplode(F.slice("shingles", 1, _prefix_length(size, share))).alias("place", "shingle"),
+    )
+    is_rare = F.col("place") < F.col("rare")
+    following = scratch_table(
+        _following_by_rare(postings.where(is_rare), share)
+        .unionByName(_following_by_common(postings.where(~is_rare), share))
+        .distinct()
     )
-    best = (F.min_by("node", "oddness").alias("guide"), F.min("oddness").alias("oddness"))
-    guides = postings.groupBy("shingle").agg(*best, F.count("*").alias("sets")).where("sets > 1")
-    following = lookup_join(postings.drop("oddness"), guides, ["shingle"])
-    following = scratch_table(following.drop("shingle", "sets").distinct())
     homes = following.groupBy("node").agg(F.min_by("guide", "oddness")).toDF("guide", "leader")
-    members = lookup_join(following, homes, ["guide"]).select("leader", "node", "load")
+    load = F.greatest("size", F.lit(TILE_SHINGLES // TILE_SETS)).alias("load")
+    members = lookup_join(following, homes, ["guide"]).select("leader", "node", load)
     members = scratch_table(members.distinct())
     return lookup_join(members, members.groupBy("leader").agg(_pieces("pieces")), ["leader"])
 
 
+def _following_by_rare(postings: DataFrame, share: Fraction) -> DataFrame:
+    """At most ``_RARE_SETS`` sets have such a token, so their sizes are compared pair by pair."""
+    member = F.struct("node", "size", "oddness")
+    better = Window.partitionBy("shingle").orderBy("oddness", "node")
+    guides = F.collect_list(member).over(better.rowsBetween(Window.unboundedPreceding, -1))
+    sizes = [F.col(name).cast("long") for name in ("size", "guide.size")]
+    return (
+        postings.withColumn("guides", guides)
+        .withColumn("guide", F.explode("guides"))
+        .where(F.least(*sizes) * share.denominator >= F.greatest(*sizes) * share.numerator)
+        .select(F.explode(F.array(member, "guide")).alias("member"), "guide")
+        .select("member.node", "member.size", F.col("guide.node").alias("guide"), "guide.oddness")
+    )
+
+
+def _following_by_common(postings: DataFrame, share: Fraction) -> DataFrame:
+    """Any number of sets can have such a token, so all of them follow one guide.
+
+    The smaller of two linked sets shares at least ``2t / (1 + t)`` of its tokens. A token that no
+    set has that early, as when a template is filled in differently each time, gathers nobody.
+    """
+    is_early = F.col("place") < _prefix_length(F.col("size"), 2 * share / (1 + share))
+    guides = postings.groupBy("shingle").agg(
+        F.min_by("node", "oddness").alias("guide"),
+        F.min("oddness").alias("oddness"),
+        ((F.count("*") > 1) & F.bool_or(is_early)).alias("gathers"),
+    )
+    following = lookup_join(postings.drop("oddness"), guides.where("gathers"), ["shingle"])
+    return following.select("node", "size", "guide", "oddness")
+
+
 def _pieces(name: str) -> Column:
     return F.ceil(F.sum("load") / TILE_SHINGLES).alias(name)
 
@@ -285,7 +320,7 @@ def _links(tiles: DataFrame, sets: DataFrame, share: Fraction, spanning: bool) -
     # An explicit number of tasks, because this step costs far more than its bytes suggest.
     tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        lookup_join(tiles, sets.drop("rare"), ["node"])
+        lookup_join(sets.drop("rare"), broadcast_if_few(scratch_table(tiles)), ["node"])
         .repartition(tasks, "tile")
         .sortWithinPartitions("tile", "node")
         .mapInArrow(
