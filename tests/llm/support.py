@@ -24,7 +24,7 @@ def prose(seed: int, words: int = 60) -> str:
     return " ".join("".join(rng.choices(string.ascii_lowercase, k=6)) for _ in range(words))
 
 
-LONG_TEXT = prose(-1000, 200_000)
+LONG_TEXT = prose(10**6, 200_000)
 # Null and blank texts, a null id, a repeated row, an id used twice and a very long text.
 AWKWARD_ROWS = [
     (1, None),

@@ -1,4 +1,4 @@
-"""Main text extraction on hand-written pages, and the CRF against enumeration."""
+"""Main text extraction on made-up pages, and the CRF against enumeration."""
 
 import html
 import itertools

@@ -1,4 +1,4 @@
-"""Licence phrases against a plain search, and expressions worked out by hand."""
+"""Licence phrases in made-up texts against a plain search, and expressions worked out by hand."""
 
 import random
 import re

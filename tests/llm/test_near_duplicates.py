@@ -90,19 +90,32 @@ def test_the_join_lists_every_link_between_different_sets(spark, tiny_tiles):
     assert rows_of(members) == [(key, own, degrees[key]) for key, own in enumerate(first)]
 
 
-def test_a_huge_group_of_near_copies_costs_about_its_size(spark, monkeypatch):
-    shipped, links = [], near_duplicates._links
+@pytest.fixture
+def shipped(monkeypatch):
+    """Collects how many sets each wave of tiles holds."""
+    counts, links = [], near_duplicates._links
 
     def counted(tiles, *arguments):
-        shipped.append(tiles.count())
+        counts.append(tiles.count())
         return links(tiles, *arguments)
 
     monkeypatch.setattr(near_duplicates, "_links", counted)
+    return counts
+
+
+def test_a_huge_group_of_near_copies_costs_about_its_size(spark, shipped):
     words = prose(1, 150).split()
     texts = (" ".join([*words[: n % 150], f"own{n}", *words[n % 150 + 1 :]]) for n in range(6000))
     classes = duplicate_classes(documents(spark, enumerate(texts)))
     assert rows_of(classes, "component_id") == [(0,)] * 6000
-    assert sum(shipped) < 5 * 6000
+    assert sum(shipped) < 2 * 6000
+
+
+def test_texts_that_only_share_a_template_are_never_compared(spark, shipped):
+    texts = (f"{prose(5000, 84)} {prose(n, 20)}" for n in range(3000))
+    classes = duplicate_classes(documents(spark, enumerate(texts)))
+    assert classes.where("doc_id = component_id").count() == 3000
+    assert sum(shipped) == 0
 
 
 def test_the_query_equals_its_definition(spark):
