@@ -54,7 +54,8 @@ def partitioned_key(
     """
     most_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows_per_task = max(sum(sizes.values()) / most_tasks, MIN_ROWS_PER_TASK)
-    place = F.array_position(F.lit([*map(str, sizes), ""]), F.col(partition_by[0]).cast("string"))
+    labels = F.lit(list(sizes)).cast("array<string>")
+    place = F.array_position(labels, F.col(partition_by[0]).cast("string"))
     ends = F.lit([0, 0, *accumulate(sizes.values())])
     start, end = (F.get(ends, place.cast("int") + step) for step in (0, 1))
 

@@ -51,6 +51,7 @@ def load_crawls(
         del log.holds[partition]
     if lost:
         _write_latest(warehouse, log, fetches, crawls, layout)
+        log.seen.clear()
     log.seen |= grown
     log.save()
 

@@ -53,7 +53,7 @@ def compact(warehouse: Warehouse, table: Table, target_bytes: int = TARGET_FILE_
     writers = max(*pieces, int(warehouse.spark.conf.get("spark.sql.shuffle.partitions")))
     piece = F.pmod(F.xxhash64("file_path", "row_index"), "_pieces")
     writer = F.pmod(F.col("_end") - piece, F.lit(writers)).cast("int").alias("_writer")
-    with storage.staging_folder(warehouse.spark) as folder:
+    with storage.staging_folder(warehouse.spark, warehouse.notes_path("staging")) as folder:
         staged = f"{folder}/rows"
         rows.select(*table.columns, writer).write.parquet(staged)
         if _checksum(warehouse.spark.read.parquet(staged), table) != _checksum(rows, table):

@@ -2,8 +2,8 @@
 
 Parquet has no ``MERGE``, so the partitions concerned are read, revised and replaced; all others
 keep their files. Replacing several folders is not atomic, and rows lost halfway could not be made
-again. The revised rows are therefore staged first, and the next merge into the table completes a
-replacement that was cut short.
+again. The revised rows are therefore staged in the warehouse first, and the next merge into the
+table completes a replacement that was cut short.
 """
 
 import json
@@ -56,7 +56,7 @@ def revise_partitions(
     (column,) = table.partition_by
     complete_pending(warehouse, table)
     revised = revise(warehouse.read(table).where(F.col(column).isin(list(labels))))
-    with storage.staging_folder(warehouse.spark) as folder:
+    with storage.staging_folder(warehouse.spark, warehouse.notes_path("staging")) as folder:
         staged = f"{folder}/rows"
         revised.select(*table.columns).write.parquet(staged)
         filled = _labels_of(warehouse.spark.read.schema(table.schema).parquet(staged), table)

@@ -38,9 +38,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def staging_folder(spark: SparkSession) -> Iterator[str]:
-    """A new scratch folder, removed if the block succeeds and kept for recovery if it fails."""
-    folder = scratch_path(spark, "staging")
+def staging_folder(spark: SparkSession, parent: str | None = None) -> Iterator[str]:
+    """A new folder, removed if the block succeeds and kept for recovery if it fails.
+
+    It lies in ``parent``, by default among the scratch data.
+    """
+    folder = f"{parent}/{uuid.uuid4().hex}" if parent else scratch_path(spark, "staging")
     make_folder(spark, folder)
     yield folder
     _remove_own(spark, folder)
@@ -177,7 +180,7 @@ def _stored(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
 
 
 def _remove_own(spark: SparkSession, scratch: str) -> None:
-    """Remove a ``scratch_path`` that this process made."""
+    """Remove a folder that this process made under a random name."""
     file_system, path = _locate(spark, scratch)
     file_system.delete(path, True)
 
