@@ -1,11 +1,16 @@
 """The Spark session that the command line uses. The library itself works with any session."""
 
 import os
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# A batch of long texts is held in full on both sides of the way to Python, outside the heap.
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 RECOMMENDED_SETTINGS = {
+    **SMALL_ARROW_BATCHES,
     "spark.sql.session.timeZone": "UTC",
     # Joins and partitioned writes count on adaptive execution to split hot keys.
     "spark.sql.adaptive.enabled": "true",
@@ -47,6 +52,19 @@ def build_session(
     return spark
 
 
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the actions of a block, those settings that the session leaves open."""
+    applied = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in applied:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in this process's own JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"

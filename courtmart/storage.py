@@ -10,10 +10,14 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtmart.session import is_local
+from courtmart.session import SMALL_ARROW_BATCHES, is_local, unless_set
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    **SMALL_ARROW_BATCHES,
+    # Once rows are stored their shuffle files are of no use, and need not wait for a collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 _scratch_folder: ContextVar[str] = ContextVar("scratch_folder")
 
 
@@ -167,15 +171,8 @@ def read_note(spark: SparkSession, location: str) -> str:
 
 
 def _stored(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    """Write rows and read them back; their shuffle files go at once, unless the user decides."""
-    settings = rows.sparkSession.conf
-    if is_open := settings.get(_SHUFFLE_CLEANUP_SETTING, None) is None:
-        settings.set(_SHUFFLE_CLEANUP_SETTING, True)
-    try:
+    with unless_set(rows.sparkSession, _WHILE_STORING):
         rows.write.parquet(path)
-    finally:
-        if is_open:
-            settings.unset(_SHUFFLE_CLEANUP_SETTING)
     return spark.read.schema(rows.schema).parquet(path)
 
 
