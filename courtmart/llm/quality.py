@@ -48,8 +48,7 @@ def fit_log_ratios(raw: DataFrame, target: DataFrame, buckets: int = 10_000) ->
     """
     raw_counts, target_counts = (_bucket_counts(docs, buckets) for docs in (raw, target))
     raw_model = (raw_counts + 1) / (raw_counts.sum() + buckets)
-    target_model = (target_counts + buckets * raw_model) / (target_counts.sum() + buckets)
-    return np.log(target_model / raw_model)
+    return np.log((target_counts / raw_model + buckets) / (target_counts.sum() + buckets))
 
 
 def importance_weights(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
@@ -96,9 +95,10 @@ def resample_by_quality(
     held-out fifth. Beyond about ``max_target_docs`` it is sampled, so no text is ever shuffled.
 
     By default ``k`` is the number of texts whose log ratio is nearer to the mean of the held-out
-    good examples than to that of the bad ones, so a clean corpus loses nothing. Lacking either
-    kind, it is the number of texts with a token. Null and blank texts are thus not kept. Further
-    columns are ignored, and no rows give no rows.
+    good examples than to that of the bad ones, so a clean corpus loses nothing. Without held-out
+    examples their mean counts as 0, and without bad ones or a target ``k`` is the number of texts
+    with a token. Null and blank texts are thus not kept. Further columns are ignored, and no rows
+    give no rows.
     """
     labels = scratch_table(
         labels.groupBy(F.col("doc_id").cast("long").alias("doc_id"))
@@ -161,6 +161,7 @@ def _count_good(weights: DataFrame, labels: DataFrame) -> int:
     kinds = (F.col("quality") == 0, (F.col("quality") == 1) & F.col("held_out"))
     means = (F.avg(F.when(kind, F.col("log_ratio"))) for kind in kinds)
     bad, good = lookup_join(texts, labels, ["doc_id"]).agg(*means).first()
-    if bad is None or good is None or bad >= good:
+    good = good or 0.0
+    if bad is None or bad >= good:
         return texts.count()
     return texts.where(F.col("log_ratio") > (bad + good) / 2).count()

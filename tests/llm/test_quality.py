@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from courtmart.llm.corpus import DOCUMENTS, LABELS
 from courtmart.llm.quality import drop_low_quality, gumbel_top_k, resample_by_quality
 from courtmart.sources.inputs import read_inputs
-from tests.llm.support import AWKWARD_ROWS, WITHOUT_BROADCASTS, documents
+from tests.llm.support import AWKWARD_ROWS, WITHOUT_BROADCASTS, documents, prose
 from tests.support import frame, rows_of, sample_dir
 
 
@@ -47,3 +47,8 @@ def test_without_labels_all_text_stays_unless_k_is_given(spark):
     assert rows_of(drop_low_quality(docs, labels), "text") == [("a",), ("b",), ("c",)]
     assert resample_by_quality(docs, labels, k=2).where("keep AND n_tokens > 0").count() == 2
     assert drop_low_quality(docs.limit(0), labels).isEmpty()
+
+
+def test_bad_examples_without_a_target_reject_nothing(spark):
+    docs = documents(spark, [(n, prose(n)) for n in range(50)])
+    assert drop_low_quality(docs, frame(spark, LABELS.schema, [(1, 0, 0)])).count() == 50
