@@ -1,6 +1,6 @@
 """Tables that are kept current as files arrive.
 
-No job here has a watermark: sources deliver days late, and no row may be dropped for that. Every
-micro-batch is applied in a way that can be repeated, so a stream that is stopped or crashes resumes
-from its checkpoint without losing or doubling rows.
+Sources deliver days late, and no job drops a row for that; the one with a watermark sets late rows
+aside. Every micro-batch is applied in a way that can be repeated, so a stream that is stopped or
+crashes resumes from its checkpoint without losing or doubling rows.
 """
