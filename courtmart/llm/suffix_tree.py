@@ -1,16 +1,16 @@
 """Scoring texts with a probabilistic suffix tree over words.
 
-The model follows Ron, Singer and Tishby, "The Power of Amnesia" (1996). Its root is the whole
-vocabulary, a table that grows with the corpus and is only ever joined. Longer strings take part if
-their empirical probability reaches a threshold ``p``, so there are at most ``1 / p`` of each length
-and tasks can hold them. This also settles skew: frequent words are scored where the text is, and
-only rare ones, which cannot be hot, are shuffled.
+The model follows Ron, Singer and Tishby, "The Power of Amnesia" (1996). The tree is a table that
+grows with the corpus: any context that passes the divergence test is a state, however many do.
+
+The log probability of a token in its longest matching state telescopes along the path from the
+root. Each state on the way adds its back-off weight, and each that lists the token adds what its
+own estimate gains over backing off. A text's score is therefore a sum of one term per string that
+it holds, and both counting and scoring take a single shuffle of ``token_windows``.
 """
 
 import math
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -19,75 +19,80 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtmart.llm.corpus import DOCUMENTS, in_fold
-from courtmart.llm.tokens import chunks, hash_tokens, lists, map_texts, sums
+from courtmart.llm.token_windows import (
+    END_OF_TEXT,
+    HOT,
+    NO_TOKEN,
+    Router,
+    bucket_count,
+    fit_router,
+    parcels,
+    run_starts,
+    string_keys,
+    text_bytes,
+    text_tag,
+    unpacked,
+)
 from courtmart.operators.joins import lookup_join
-from courtmart.sources.inputs import read_input, spread
-from courtmart.storage import scratch_table
+from courtmart.sources.inputs import read_input
+from courtmart.storage import LoopState, scratch_table
 
-END_OF_TEXT = 0
 PSEUDO_COUNT = 0.5
 DISCOUNT = 0.9
-ABSENT = -1
-
-
-class Depth(NamedTuple):
-    """The states with contexts of one length. Each array ends with NaN, the entry of ``ABSENT``.
 
-    ``log_backoff`` has, per context, the factor for tokens that it leaves to its suffix, or NaN if
-    it is no state. ``log_probability`` has, per string one token longer, that of its last token.
-    """
+# The text and the part of the tree that one task gets. Counting unpacks all its windows at once.
+COUNTING_BYTES = 16 * 2**20
+SCORING_BYTES = 40 * 2**20
+SCORING_STRINGS = 1_000_000
 
-    log_backoff: np.ndarray
-    log_probability: np.ndarray
+_TERMS = ("known", "base", "gain", "states")
+_TOTALS = ("rows", "tokens", *_TERMS)
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A fitted model. ``vocabulary`` has the ``count`` of every token, by its hash ``key``.
+    """A fitted model. ``strings`` says, by ``key`` and ``route``, what each occurrence adds.
 
-    ``strings[0]`` has the hashes of the frequent tokens. ``strings[n]`` has the frequent strings of
-    n + 1 tokens, each coded as the places of its first n tokens and of its last in those indexes.
+    A single token has ``known`` 1 and its log10 probability at the root as ``base``. ``gain`` is a
+    string's term of the score beyond that, and ``states`` is 1 if the string is a state.
     """
 
-    vocabulary: DataFrame
+    strings: DataFrame
+    router: Router
     train_tokens: int
     root_mass: float
-    root_log_probability: np.ndarray
-    strings: list[pd.Index]
-    depths: list[Depth]
 
 
 def fit_suffix_tree(
     docs: DataFrame,
     max_depth: int = 3,
-    min_probability: float = 1e-6,
     min_count: int = 3,
     significance: float = 3.0,
+    max_hot_strings: int = 2_000_000,
 ) -> SuffixTree:
-    """Learn from every ``text`` of ``docs``, with one counting pass per string length.
+    """Learn from exact counts over every ``text`` of ``docs``.
 
     Tokens are the words between ASCII white space, with A-Z in lower case, and an end mark. A
-    context of up to ``max_depth`` tokens becomes a state if its next tokens diverge from those of
-    its suffix by ``significance`` standard deviations of a G-test, or if a longer state ends with
-    it. A null text is empty, repeated rows count each time, and no rows give a model that knows
-    no token.
-    """
-    texts = spread(docs.select("text"))
-    vocabulary = scratch_table(_count_longer_strings(texts, []))
-    total, distinct = vocabulary.agg(F.sum("count"), F.count("*")).fillna(0).first()
-    is_frequent = F.col("count") >= max(min_count, math.ceil(min_probability * total))
+    context of up to ``max_depth`` tokens lists those that follow it ``min_count`` times or more. It
+    becomes a state if they diverge from those of its suffix by ``significance`` standard deviations
+    of a G-test, or if a longer state ends with it. ``max_hot_strings`` bounds what every task holds
+    and has no effect on the model.
 
-    strings, counts = [], []
-    while len(strings) <= max_depth and (not strings or len(strings[-1])):
-        counted = _count_longer_strings(texts, strings) if strings else vocabulary
-        frequent = counted.where(is_frequent).toArrow().sort_by("key")
-        strings.append(pd.Index(frequent["key"].to_numpy()))
-        counts.append(frequent["count"].to_numpy())
+    A null text is empty, repeated rows count each time, and no rows give a model that knows no
+    token.
+    """
+    size, stage = text_bytes(docs), LoopState()
+    router = fit_router(docs, size, max_depth + 1, max_hot_strings)
+    windows = parcels(docs, router, bucket_count(docs, size / COUNTING_BYTES))
+    counts = _whole_counts(stage.store(_bucket_counts(windows, router, min_count)), min_count)
 
+    vocabulary = counts.where(F.col("length") == 1)
+    total, distinct = vocabulary.agg(F.sum("count"), F.count("*")).fillna(0).first()
     root_mass = total + PSEUDO_COUNT * (distinct + 1)
-    root = (counts[0] + PSEUDO_COUNT) / root_mass
-    depths = _choose_states(strings, counts, root, significance)
-    return SuffixTree(vocabulary, total, root_mass, np.log10(root), strings, depths)
+    strings = stage.store(_with_probabilities(counts, root_mass, max_depth))
+    strings = stage.store(_with_inherited(strings, max_depth))
+    terms = stage.store(_terms(strings, _states(strings, max_depth, significance)))
+    return SuffixTree(terms, router, total, root_mass)
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -98,46 +103,17 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     the end mark. Repeated rows and null ids are scored like any other, further columns are
     ignored, and no rows give no rows.
     """
-    strings, depths = tree.strings, tree.depths
-    root = np.append(tree.root_log_probability, 0.0)
-
-    def score_without_rare_tokens(texts: pa.Array) -> tuple:
-        tokens, counts = _tokens(texts)
-        matches = _match(tokens, strings)
-        score = base = root[matches[0]]
-        depth_used = np.zeros(len(tokens))
-        for depth, shorter, longer in zip(depths, matches, matches[1:]):
-            backoff = depth.log_backoff[_contexts(tokens, shorter)]
-            refined = np.where(longer == ABSENT, score + backoff, depth.log_probability[longer])
-            score = np.where(np.isnan(backoff), score, refined)
-            depth_used += ~np.isnan(backoff)
-        rare = matches[0] == ABSENT
-        rare_tokens = lists(tokens[rare], sums(rare.astype(np.int64), counts))
-        return counts, *(sums(values, counts) for values in (base, score, depth_used)), rare_tokens
-
-    schema = "n_tokens long, base double, score double, depths double, rare array<long>"
-    scored = map_texts(docs.select("doc_id", "text"), score_without_rare_tokens, schema)
-    scored = scratch_table(scored.withColumn("row", F.monotonically_increasing_id()))
-
-    # Every state hands a rare token down to the root, so both scores lack the same term for it.
-    rare = scored.select("row", F.explode("rare").alias("key"))
-    at_root = F.log10((F.coalesce("count", F.lit(0)) + PSEUDO_COUNT) / tree.root_mass)
-    rest = (
-        lookup_join(rare, tree.vocabulary, ["key"], "left")
-        .groupBy("row")
-        .agg(F.sum(at_root).alias("rest"), F.count_if(F.isnull("count")).alias("unknown"))
-    )
-    return (
-        scored.join(rest, "row", "left")
-        .fillna(0, ["rest", "unknown"])
-        .select(
-            "doc_id",
-            "n_tokens",
-            (F.col("n_tokens") - F.col("unknown")).alias("n_known"),
-            (F.col("base") + F.col("rest")).alias("base_score"),
-            (F.col("score") + F.col("rest")).alias("score"),
-            (F.col("depths") / F.col("n_tokens")).alias("mean_depth"),
-        )
+    per_row = ((F.sum(name) / F.sum("rows")).alias(name) for name in ("tokens", *_TERMS))
+    totals = scratch_table(_bucket_totals(docs, tree).groupBy("tag").agg(*per_row))
+    unknown = F.col("tokens") - F.col("known")
+    base = F.col("base") + unknown * math.log10(PSEUDO_COUNT / tree.root_mass)
+    return lookup_join(docs.select("doc_id", text_tag()), totals, ["tag"]).select(
+        "doc_id",
+        F.col("tokens").cast("long").alias("n_tokens"),
+        F.col("known").cast("long").alias("n_known"),
+        base.alias("base_score"),
+        (base + F.col("gain")).alias("score"),
+        (F.col("states") / F.col("tokens")).alias("mean_depth"),
     )
 
 
@@ -157,76 +133,156 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    hashes, counts = hash_tokens(texts)
-    return np.insert(hashes.view(np.int64), np.cumsum(counts), END_OF_TEXT), counts + 1
-
-
-def _contexts(tokens: np.ndarray, ending_here: np.ndarray) -> np.ndarray:
-    """For every token, the string that ends just before it in the same text."""
-    return np.roll(np.where(tokens == END_OF_TEXT, ABSENT, ending_here), 1)
-
-
-def _extensions(
-    tokens: np.ndarray, matches: Sequence[np.ndarray], strings: Sequence[pd.Index]
-) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and codes of the strings one token longer whose prefix and suffix are frequent."""
-    if not matches:
-        return np.arange(len(tokens)), tokens
-    contexts = _contexts(tokens, matches[-1])
-    at = np.flatnonzero((contexts != ABSENT) & (matches[-1] != ABSENT))
-    return at, contexts[at] * len(strings[0]) + matches[0][at]
-
-
-def _match(tokens: np.ndarray, strings: Sequence[pd.Index]) -> list[np.ndarray]:
-    """Per length and token, the place of the frequent string that ends there, or ``ABSENT``."""
-    matches = []
-    for index in strings:
-        at, codes = _extensions(tokens, matches, strings)
-        matches.append(np.full(len(tokens), ABSENT))
-        matches[-1][at] = index.get_indexer(codes)
-    return matches
-
-
-def _count_longer_strings(texts: DataFrame, strings: Sequence[pd.Index]) -> DataFrame:
-    """The ``count`` by ``key`` of all strings of the next length that can still be frequent."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            tokens, _ = _tokens(chunk["text"])
-            _, codes = _extensions(tokens, _match(tokens, strings), strings)
-            yield pa.record_batch(list(np.unique(codes, return_counts=True)), ["key", "count"])
-
-    partial = texts.mapInArrow(count, "key long, count long")
-    return partial.groupBy("key").agg(F.sum("count").alias("count"))
-
-
-def _choose_states(
-    strings: Sequence[pd.Index], counts: Sequence[np.ndarray], root: np.ndarray, significance: float
-) -> list[Depth]:
-    """Smooth every context's distribution by discounting and back-off, and test its divergence."""
-    depths, retained, suffixes, probability = [], [], [], root
-    for length in range(1, len(strings)):
-        context, suffix = np.divmod(strings[length].to_numpy(), len(root))
-        if suffixes:
-            suffix = strings[length - 1].get_indexer(suffixes[-1][context] * len(root) + suffix)
-        seen = counts[length - 1]
-        observed, expected = counts[length], seen[context] * probability[suffix]
-        successors, listed, listed_expected, divergence = (
-            np.bincount(context, values, len(seen))
-            for values in (None, observed, expected, observed * np.log(observed / expected))
+def _bucket_counts(windows: DataFrame, router: Router, min_count: int) -> DataFrame:
+    """Per bucket, the ``count`` of every token, and of the hot or frequent longer strings.
+
+    ``context`` is the key of a string without its last token, and ``suffix`` without its first.
+    """
+
+    def of_length(windows: np.ndarray, keys: np.ndarray) -> pa.Table:
+        length, complete = len(windows), np.flatnonzero(windows[-1] != NO_TOKEN)
+        codes, distinct = pd.factorize(keys[complete])
+        counts, examples = np.bincount(codes), np.empty(len(distinct), np.int64)
+        examples[codes] = complete
+        kept = (counts >= (min_count if length > 1 else 1)) | router.is_hot(distinct)
+        strings = windows[:, examples[kept]]
+        parts = (strings[1:], strings[:-1]) if length > 1 else [np.zeros_like(strings)] * 2
+        context, suffix = (string_keys(part)[-1].view(np.int64) for part in parts)
+        return pa.table(
+            {
+                "key": distinct[kept].view(np.int64),
+                "context": context,
+                "suffix": suffix,
+                "route": router.routes(strings),
+                "length": np.full(len(context), length, np.int32),
+                "count": counts[kept],
+            }
+        )
+
+    def count(bucket: pa.Table) -> pa.Table:
+        own = np.hstack(list(unpacked(bucket, router.width)))
+        by_length = enumerate(string_keys(own), 1)
+        return pa.concat_tables(of_length(own[:length], keys) for length, keys in by_length)
+
+    schema = "key long, context long, suffix long, route int, length int, count long"
+    return windows.groupBy("bucket").applyInArrow(count, schema)
+
+
+def _whole_counts(counts: DataFrame, min_count: int) -> DataFrame:
+    """One row per string: only the hot ones were counted in several buckets."""
+    is_hot = F.col("route") == HOT
+    hot = scratch_table(
+        counts.where(is_hot)
+        .groupBy(*counts.drop("count").columns)
+        .agg(F.sum("count").alias("count"))
+        .where((F.col("count") >= min_count) | (F.col("length") == 1))
+    )
+    return counts.where(~is_hot).unionByName(hot)
+
+
+def _with_probabilities(counts: DataFrame, root_mass: float, max_depth: int) -> DataFrame:
+    """Add the smoothed ``probability`` of each string's last token, and facts of its context.
+
+    These are how often it was ``seen``, its route, and its ``parent`` in the tree.
+    """
+    count, length = F.col("count"), F.col("length")
+    contexts = counts.where(length <= max_depth).select("key", "count", "route", "suffix")
+    contexts = contexts.toDF("context", "seen", "context_route", "parent")
+    root = counts.where(length == 1).withColumn("probability", (count + PSEUDO_COUNT) / root_mass)
+    return (
+        lookup_join(counts.where(length > 1), contexts, ["context"])
+        .withColumn("probability", (count - DISCOUNT) / F.col("seen"))
+        .unionByName(root, allowMissingColumns=True)
+    )
+
+
+def _with_inherited(strings: DataFrame, max_depth: int) -> DataFrame:
+    """Replace ``suffix`` by the probability ``inherited`` from the context's parent."""
+    length = F.col("length")
+    suffixes = strings.where(length <= max_depth).select("key", "probability")
+    return (
+        lookup_join(strings.where(length > 1), suffixes.toDF("suffix", "inherited"), ["suffix"])
+        .unionByName(strings.where(length == 1), allowMissingColumns=True)
+        .drop("suffix")
+    )
+
+
+def _states(strings: DataFrame, max_depth: int, significance: float) -> DataFrame:
+    """The contexts that diverge from their parents, and their ancestors, with ``log_backoff``."""
+    observed, expected = F.col("count"), F.col("seen") * F.col("inherited")
+    successors = F.count("*")
+    # All the tokens that a context does not list form one further cell of the test.
+    rest, rest_expected = F.col("seen") - F.sum(observed), F.col("seen") - F.sum(expected)
+    divergence = F.sum(observed * F.log(observed / expected))
+    statistic = 2 * (divergence + rest * F.log(F.greatest(rest, F.lit(1)) / rest_expected))
+    contexts = scratch_table(
+        strings.where(F.col("length") > 1)
+        .groupBy("context", "context_route", "parent", "seen")
+        .agg(
+            F.log10((rest + DISCOUNT * successors) / rest_expected).alias("log_backoff"),
+            (statistic > successors + significance * F.sqrt(2 * successors)).alias("diverges"),
         )
-        # All the infrequent successors of a context form one further cell of the test.
-        rest, rest_expected = seen - listed, seen - listed_expected
-        statistic = 2 * (divergence + rest * np.log(np.maximum(rest, 1) / rest_expected))
-        probability = (observed - DISCOUNT) / seen[context]
-        backoff = (rest + DISCOUNT * successors) / rest_expected
-        retained.append(statistic > successors + significance * np.sqrt(2 * successors))
-        suffixes.append(suffix)
-        depths.append(Depth(*(np.append(np.log10(v), np.nan) for v in (backoff, probability))))
-
-    for level in reversed(range(len(depths))):
-        depths[level].log_backoff[np.flatnonzero(~retained[level])] = np.nan
-        if level:
-            retained[level - 1][suffixes[level - 1][retained[level]]] = True
-    return depths
+    )
+    children = diverging = contexts.where("diverges")
+    ancestors = contexts.limit(0)
+    for _ in range(max_depth - 1):
+        parents = children.select(F.col("parent").alias("context")).distinct()
+        children = contexts.where("NOT diverges").join(parents, "context", "left_semi")
+        ancestors = ancestors.unionByName(children)
+    return diverging.unionByName(scratch_table(ancestors.distinct()))
+
+
+def _terms(strings: DataFrame, states: DataFrame) -> DataFrame:
+    """What a string adds to a score as a token of the root, as a state, and as listed by one."""
+    root = strings.where(F.col("length") == 1).select(
+        "key", "route", F.lit(1).alias("known"), F.log10("probability").alias("base")
+    )
+    as_state = states.select("context", "context_route", "log_backoff", F.lit(1))
+    gain = F.log10(F.col("probability") / F.col("inherited")) - F.col("log_backoff")
+    listed = lookup_join(
+        strings.where(F.col("length") > 1), states.select("context", "log_backoff"), ["context"]
+    )
+    return (
+        root.unionByName(as_state.toDF("key", "route", "gain", "states"), allowMissingColumns=True)
+        .unionByName(listed.select("key", "route", gain.alias("gain")), allowMissingColumns=True)
+        .groupBy("key", "route")
+        .agg(*(F.sum(name).alias(name) for name in _TERMS))
+        .fillna(0)
+    )
+
+
+def _bucket_totals(docs: DataFrame, tree: SuffixTree) -> DataFrame:
+    """Per bucket and ``tag``, its text ends as ``rows``, its ``tokens`` and their summed terms."""
+    is_hot, width = F.col("route") == HOT, tree.router.width
+    hot = tree.strings.where(is_hot).drop("route").toArrow()
+    (end_of_text,) = tree.router.symbols(np.array([END_OF_TEXT]))
+
+    def add_up(bucket: pa.Table, own: pa.Table) -> pa.Table:
+        if not len(bucket):
+            return pa.table({})
+        keys, *columns = (np.append(hot[name], own[name]) for name in ("key", *_TERMS))
+        index = pd.Index(keys.view(np.uint64))
+        # The last row, of zeros, is where the lookup of a missing string ends up.
+        terms = np.pad(np.column_stack(columns), ((0, 1), (0, 0)))
+        parts = []
+        for parcel in unpacked(bucket, width + 1):
+            windows, tags = parcel[:-1], parcel[-1].view(np.int64)
+            found = sum(
+                terms.take(np.where(tokens == NO_TOKEN, -1, index.get_indexer(endings)), axis=0)
+                for tokens, endings in zip(windows, string_keys(windows))
+            )
+            values = np.column_stack([windows[0] == end_of_text, np.ones(len(tags)), found])
+            starts = run_starts(tags)
+            totals = np.add.reduceat(values, starts)
+            parts.append(pa.table([tags[starts], *totals.T], ["tag", *_TOTALS]))
+        return pa.concat_tables(parts).combine_chunks()
+
+    needed = max(text_bytes(docs) / SCORING_BYTES, tree.strings.count() / SCORING_STRINGS)
+    buckets = bucket_count(docs, needed)
+    subtrees = tree.strings.where(~is_hot).withColumn("bucket", F.col("route") % buckets)
+    return (
+        parcels(docs, tree.router, buckets, tagged=True)
+        .groupBy("bucket")
+        .cogroup(subtrees.drop("route").repartitionById(buckets, "bucket").groupBy("bucket"))
+        .applyInArrow(add_up, ", ".join(["tag long", *(f"{name} double" for name in _TOTALS)]))
+    )

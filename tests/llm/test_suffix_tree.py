@@ -3,13 +3,14 @@
 import math
 import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 
 from courtmart.llm.suffix_tree import fit_suffix_tree, language_model_scores, score_texts
-from tests.llm.support import AWKWARD_ROWS, ascii_words, documents
+from courtmart.llm.token_windows import HOT, fit_router, parcels, text_bytes
+from tests.llm.support import AWKWARD_ROWS, WITHOUT_BROADCASTS, ascii_words, documents, prose
 from tests.support import rows_of, sample_dir
 
 
@@ -69,6 +70,77 @@ def test_every_state_is_a_distribution(spark, tree, context):
     assert total + 10 ** (ended.score - start) == pytest.approx(1)
 
 
+class PlainTree:
+    """The same model held in dictionaries, and walked down from the longest state."""
+
+    def __init__(self, texts):
+        self.followers = defaultdict(Counter)
+        for context, token in (step for text in texts for step in self.steps(text)):
+            for start in range(len(context) + 1):
+                self.followers[context[start:]][token] += 1
+        diverging = [own for own in self.followers if own and self.diverges(own)]
+        self.states = {own[start:] for own in diverging for start in range(len(own))}
+
+    @staticmethod
+    def steps(text):
+        tokens = (*ascii_words(text), None)
+        return [(tokens[max(at - 3, 0) : at], token) for at, token in enumerate(tokens)]
+
+    def listed(self, context):
+        return {token: count for token, count in self.followers[context].items() if count >= 3}
+
+    def probability(self, context, token):
+        counts, listed = self.followers[context], self.listed(context)
+        if not context:
+            return (counts[token] + 0.5) / (counts.total() + 0.5 * (len(counts) + 1))
+        if token in listed:
+            return (counts[token] - 0.9) / counts.total()
+        left, inherited = (
+            1 - sum(self.probability(own, other) for other in listed)
+            for own in (context, context[1:])
+        )
+        return left / inherited * self.probability(context[1:], token)
+
+    def diverges(self, context):
+        seen, listed = self.followers[context].total(), self.listed(context)
+        cells = [(n, seen * self.probability(context[1:], token)) for token, n in listed.items()]
+        cells.append((seen - sum(n for n, _ in cells), seen - sum(e for _, e in cells)))
+        statistic = 2 * sum(n * math.log(n / expected) for n, expected in cells if n)
+        return statistic > len(listed) + 3 * math.sqrt(2 * len(listed))
+
+    def score(self, text):
+        total = 0
+        for context, token in self.steps(text):
+            while context and context not in self.states:
+                context = context[1:]
+            total += math.log10(self.probability(context, token))
+        return total
+
+
+@pytest.mark.parametrize("max_hot_strings", [0, 40, 10**6])
+def test_scores_equal_a_plain_tree_whichever_strings_are_hot(spark, configure, max_hot_strings):
+    configure(WITHOUT_BROADCASTS)
+    rng = random.Random(2)
+    phrases = [" ".join(rng.choices("abcdefghij", k=rng.randint(1, 6))) for _ in range(40)]
+    texts = [" ".join([*rng.choices(phrases, k=12), prose(n % 50, 1)]) for n in range(80)]
+    docs, plain = documents(spark, enumerate(texts)), PlainTree(texts[:60])
+
+    tree = fit_suffix_tree(docs.where("doc_id < 60"), max_hot_strings=max_hot_strings)
+    assert tree.strings.where(f"route = {HOT}").count() <= max_hot_strings
+    assert tree.strings.where("states = 1").count() == len(plain.states) > 40
+    found = [row.score for row in scores(spark, tree, texts)]
+    assert found == pytest.approx(list(map(plain.score, texts)))
+
+
+def test_common_words_and_copies_overload_no_bucket(spark):
+    texts = [prose(0) if n % 2 else " the ".join(prose(n, 30).split()) for n in range(1000)]
+    docs = documents(spark, enumerate(texts))
+    router = fit_router(docs, text_bytes(docs), width=4, max_hot=1000)
+    loads = dict(parcels(docs, router, 16).groupBy("bucket").sum("windows").collect())
+    assert sum(loads.values()) == sum(len(text.split()) + 1 for text in texts)
+    assert max(loads.values()) < 1.5 * sum(loads.values()) / 16
+
+
 def test_awkward_rows(spark):
     docs = documents(spark, AWKWARD_ROWS)
     scored = score_texts(docs, fit_suffix_tree(docs))
