@@ -86,6 +86,11 @@ def scratch_table(rows: DataFrame, reader: SparkSession | None = None) -> DataFr
     return _stored(spark, rows, scratch_path(spark, "table"))
 
 
+def stored_in(folder: str, rows: DataFrame) -> DataFrame:
+    """A ``scratch_table`` in a new ``folder``, as for a result that outlives its scratch data."""
+    return _stored(rows.sparkSession, rows, folder)
+
+
 class LoopState:
     """The scratch table of a loop. Storing a pass removes the pass before it."""
 
