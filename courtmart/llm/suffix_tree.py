@@ -10,12 +10,13 @@ it holds, and both counting and scoring take a single shuffle of ``token_windows
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtmart.llm.corpus import DOCUMENTS, in_fold
@@ -26,6 +27,7 @@ from courtmart.llm.token_windows import (
     Router,
     bucket_count,
     fit_router,
+    occurrences,
     parcels,
     run_starts,
     string_keys,
@@ -35,15 +37,15 @@ from courtmart.llm.token_windows import (
 )
 from courtmart.operators.joins import lookup_join
 from courtmart.sources.inputs import read_input
-from courtmart.storage import LoopState, scratch_table
+from courtmart.storage import scratch_path, scratch_table, stored_in, temporary_scratch
 
 PSEUDO_COUNT = 0.5
 DISCOUNT = 0.9
 
 # The text and the part of the tree that one task gets. Counting unpacks all its windows at once.
-COUNTING_BYTES = 16 * 2**20
-SCORING_BYTES = 40 * 2**20
-SCORING_STRINGS = 1_000_000
+COUNTING_BYTES = 5 * 2**20
+SCORING_BYTES = 32 * 2**20
+SCORING_STRINGS = 500_000
 
 _TERMS = ("known", "base", "gain", "states")
 _TOTALS = ("rows", "tokens", *_TERMS)
@@ -81,18 +83,19 @@ def fit_suffix_tree(
     A null text is empty, repeated rows count each time, and no rows give a model that knows no
     token.
     """
-    size, stage = text_bytes(docs), LoopState()
-    router = fit_router(docs, size, max_depth + 1, max_hot_strings)
-    windows = parcels(docs, router, bucket_count(docs, size / COUNTING_BYTES))
-    counts = _whole_counts(stage.store(_bucket_counts(windows, router, min_count)), min_count)
+    spark, size = docs.sparkSession, text_bytes(docs)
+    folder = scratch_path(spark, "suffix-tree")
+    with temporary_scratch(spark):
+        router = fit_router(docs, size, max_depth + 1, max_hot_strings)
+        windows = parcels(docs, router, bucket_count(docs, size / COUNTING_BYTES))
+        counts = _whole_counts(scratch_table(_bucket_counts(windows, router, min_count)), min_count)
 
-    vocabulary = counts.where(F.col("length") == 1)
-    total, distinct = vocabulary.agg(F.sum("count"), F.count("*")).fillna(0).first()
-    root_mass = total + PSEUDO_COUNT * (distinct + 1)
-    strings = stage.store(_with_probabilities(counts, root_mass, max_depth))
-    strings = stage.store(_with_inherited(strings, max_depth))
-    terms = stage.store(_terms(strings, _states(strings, max_depth, significance)))
-    return SuffixTree(terms, router, total, root_mass)
+        vocabulary = counts.where(F.col("length") == 1)
+        total, distinct = vocabulary.agg(F.sum("count"), F.count("*")).fillna(0).first()
+        root_mass = total + PSEUDO_COUNT * (distinct + 1)
+        states = _states(_tested_contexts(counts, root_mass, max_depth, significance), max_depth)
+        strings = stored_in(folder, _terms(counts, states, root_mass))
+    return SuffixTree(strings, router, total, root_mass)
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -137,114 +140,120 @@ def _bucket_counts(windows: DataFrame, router: Router, min_count: int) -> DataFr
     """Per bucket, the ``count`` of every token, and of the hot or frequent longer strings.
 
     ``context`` is the key of a string without its last token, and ``suffix`` without its first.
+    A suffix that is not hot lies wholly in the same bucket, which so knows its ``suffix_count``.
     """
 
-    def of_length(windows: np.ndarray, keys: np.ndarray) -> pa.Table:
-        length, complete = len(windows), np.flatnonzero(windows[-1] != NO_TOKEN)
-        codes, distinct = pd.factorize(keys[complete])
-        counts, examples = np.bincount(codes), np.empty(len(distinct), np.int64)
-        examples[codes] = complete
-        kept = (counts >= (min_count if length > 1 else 1)) | router.is_hot(distinct)
-        strings = windows[:, examples[kept]]
-        parts = (strings[1:], strings[:-1]) if length > 1 else [np.zeros_like(strings)] * 2
-        context, suffix = (string_keys(part)[-1].view(np.int64) for part in parts)
-        return pa.table(
-            {
-                "key": distinct[kept].view(np.int64),
-                "context": context,
-                "suffix": suffix,
-                "route": router.routes(strings),
-                "length": np.full(len(context), length, np.int32),
-                "count": counts[kept],
-            }
-        )
+    def by_length(own: np.ndarray) -> Iterator[pa.Table]:
+        suffixes = suffix_counts = np.zeros(own.shape[1], np.int64)
+        for length, keys in enumerate(string_keys(own), 1):
+            at, counts = occurrences(keys, own[length - 1] != NO_TOKEN)
+            if length > 1:
+                at = at[(counts[at] >= min_count) | router.is_hot(keys[at])]
+            contexts = string_keys(own[1:length, at])[-1] if length > 1 else suffixes[at]
+            yield pa.table(
+                {
+                    "key": keys[at].view(np.int64),
+                    "context": contexts.view(np.int64),
+                    "suffix": suffixes[at].view(np.int64),
+                    "route": router.routes(own[:length, at]),
+                    "length": np.full(len(at), length, np.int32),
+                    "count": counts[at],
+                    "suffix_count": suffix_counts[at],
+                }
+            )
+            suffixes, suffix_counts = keys, counts
 
     def count(bucket: pa.Table) -> pa.Table:
-        own = np.hstack(list(unpacked(bucket, router.width)))
-        by_length = enumerate(string_keys(own), 1)
-        return pa.concat_tables(of_length(own[:length], keys) for length, keys in by_length)
+        return pa.concat_tables(by_length(np.hstack(list(unpacked(bucket, router.width)))))
 
-    schema = "key long, context long, suffix long, route int, length int, count long"
-    return windows.groupBy("bucket").applyInArrow(count, schema)
+    strings = "key long, context long, suffix long, route int, length int"
+    counted = f"{strings}, count long, suffix_count long"
+    return windows.groupBy("bucket").applyInArrow(count, counted)
 
 
 def _whole_counts(counts: DataFrame, min_count: int) -> DataFrame:
-    """One row per string: only the hot ones were counted in several buckets."""
+    """One row per string. Only the hot ones, whose number is bounded, were counted in parts."""
     is_hot = F.col("route") == HOT
     hot = scratch_table(
         counts.where(is_hot)
-        .groupBy(*counts.drop("count").columns)
+        .groupBy(*counts.drop("count", "suffix_count").columns)
         .agg(F.sum("count").alias("count"))
         .where((F.col("count") >= min_count) | (F.col("length") == 1))
     )
-    return counts.where(~is_hot).unionByName(hot)
-
-
-def _with_probabilities(counts: DataFrame, root_mass: float, max_depth: int) -> DataFrame:
-    """Add the smoothed ``probability`` of each string's last token, and facts of its context.
-
-    These are how often it was ``seen``, its route, and its ``parent`` in the tree.
-    """
-    count, length = F.col("count"), F.col("length")
-    contexts = counts.where(length <= max_depth).select("key", "count", "route", "suffix")
-    contexts = contexts.toDF("context", "seen", "context_route", "parent")
-    root = counts.where(length == 1).withColumn("probability", (count + PSEUDO_COUNT) / root_mass)
     return (
-        lookup_join(counts.where(length > 1), contexts, ["context"])
-        .withColumn("probability", (count - DISCOUNT) / F.col("seen"))
-        .unionByName(root, allowMissingColumns=True)
+        counts.where(~is_hot)
+        .unionByName(hot, allowMissingColumns=True)
+        .join(F.broadcast(hot.select("key", "count").toDF("suffix", "if_hot")), "suffix", "left")
+        .withColumn("suffix_count", F.coalesce("if_hot", "suffix_count"))
+        .drop("if_hot")
     )
 
 
-def _with_inherited(strings: DataFrame, max_depth: int) -> DataFrame:
-    """Replace ``suffix`` by the probability ``inherited`` from the context's parent."""
-    length = F.col("length")
-    suffixes = strings.where(length <= max_depth).select("key", "probability")
-    return (
-        lookup_join(strings.where(length > 1), suffixes.toDF("suffix", "inherited"), ["suffix"])
-        .unionByName(strings.where(length == 1), allowMissingColumns=True)
-        .drop("suffix")
-    )
+def _smoothed_suffix_count() -> Column:
+    """The weight of a string's last token in the parent of its context."""
+    return F.col("suffix_count") + F.when(F.col("length") == 2, PSEUDO_COUNT).otherwise(-DISCOUNT)
 
 
-def _states(strings: DataFrame, max_depth: int, significance: float) -> DataFrame:
-    """The contexts that diverge from their parents, and their ancestors, with ``log_backoff``."""
-    observed, expected = F.col("count"), F.col("seen") * F.col("inherited")
-    successors = F.count("*")
-    # All the tokens that a context does not list form one further cell of the test.
-    rest, rest_expected = F.col("seen") - F.sum(observed), F.col("seen") - F.sum(expected)
-    divergence = F.sum(observed * F.log(observed / expected))
-    statistic = 2 * (divergence + rest * F.log(F.greatest(rest, F.lit(1)) / rest_expected))
-    contexts = scratch_table(
-        strings.where(F.col("length") > 1)
-        .groupBy("context", "context_route", "parent", "seen")
+def _tested_contexts(
+    counts: DataFrame, root_mass: float, max_depth: int, significance: float
+) -> DataFrame:
+    """Per context that lists a token: whether it ``diverges``, and its ``log_backoff``.
+
+    ``share`` is the part of its parent's occurrences that are its own.
+    """
+    count, length, inherited = F.col("count"), F.col("length"), _smoothed_suffix_count()
+    listings = (
+        counts.where(length > 1)
+        .groupBy(F.col("context").alias("key"))
         .agg(
-            F.log10((rest + DISCOUNT * successors) / rest_expected).alias("log_backoff"),
-            (statistic > successors + significance * F.sqrt(2 * successors)).alias("diverges"),
+            F.count("*").alias("successors"),
+            F.sum(count).alias("listed"),
+            F.sum(inherited).alias("inherited"),
+            F.sum(count * F.log(count / inherited)).alias("log_ratios"),
         )
     )
+    successors, listed = F.col("successors"), F.col("listed")
+    share = count / F.when(length == 1, root_mass).otherwise(F.col("suffix_count"))
+    divergence = F.col("log_ratios") - listed * F.log(share)
+    # All the tokens that a context does not list form one further cell of the test.
+    rest, rest_expected = count - listed, count - share * F.col("inherited")
+    statistic = 2 * (divergence + rest * F.log(F.greatest(rest, F.lit(1)) / rest_expected))
+    return listings.join(counts.where(length <= max_depth), "key").select(
+        "key",
+        "route",
+        "suffix",
+        share.alias("share"),
+        F.log10((rest + DISCOUNT * successors) / rest_expected).alias("log_backoff"),
+        (statistic > successors + significance * F.sqrt(2 * successors)).alias("diverges"),
+    )
+
+
+def _states(contexts: DataFrame, max_depth: int) -> DataFrame:
+    """The contexts that diverge from their parents, and all on their paths to the root."""
+    contexts = scratch_table(contexts)
     children = diverging = contexts.where("diverges")
     ancestors = contexts.limit(0)
     for _ in range(max_depth - 1):
-        parents = children.select(F.col("parent").alias("context")).distinct()
-        children = contexts.where("NOT diverges").join(parents, "context", "left_semi")
+        parents = children.select(F.col("suffix").alias("key")).distinct()
+        children = contexts.where("NOT diverges").join(parents, "key", "left_semi")
         ancestors = ancestors.unionByName(children)
     return diverging.unionByName(scratch_table(ancestors.distinct()))
 
 
-def _terms(strings: DataFrame, states: DataFrame) -> DataFrame:
+def _terms(counts: DataFrame, states: DataFrame, root_mass: float) -> DataFrame:
     """What a string adds to a score as a token of the root, as a state, and as listed by one."""
-    root = strings.where(F.col("length") == 1).select(
-        "key", "route", F.lit(1).alias("known"), F.log10("probability").alias("base")
-    )
-    as_state = states.select("context", "context_route", "log_backoff", F.lit(1))
-    gain = F.log10(F.col("probability") / F.col("inherited")) - F.col("log_backoff")
-    listed = lookup_join(
-        strings.where(F.col("length") > 1), states.select("context", "log_backoff"), ["context"]
+    count, length = F.col("count"), F.col("length")
+    base = F.log10((count + PSEUDO_COUNT) / root_mass).alias("base")
+    root = counts.where(length == 1).select("key", "route", F.lit(1).alias("known"), base)
+    as_state = states.selectExpr("key", "route", "log_backoff AS gain", "1 AS states")
+    contexts = states.select(F.col("key").alias("context"), "share", "log_backoff")
+    over_parent = (count - DISCOUNT) / (F.col("share") * _smoothed_suffix_count())
+    listed = lookup_join(counts.where(length > 1), contexts, ["context"]).select(
+        "key", "route", (F.log10(over_parent) - F.col("log_backoff")).alias("gain")
     )
     return (
-        root.unionByName(as_state.toDF("key", "route", "gain", "states"), allowMissingColumns=True)
-        .unionByName(listed.select("key", "route", gain.alias("gain")), allowMissingColumns=True)
+        root.unionByName(as_state, allowMissingColumns=True)
+        .unionByName(listed, allowMissingColumns=True)
         .groupBy("key", "route")
         .agg(*(F.sum(name).alias(name) for name in _TERMS))
         .fillna(0)

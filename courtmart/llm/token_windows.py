@@ -15,7 +15,7 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtmart.llm.tokens import chunks, hash_tokens, places, scrambled
@@ -26,23 +26,24 @@ NO_TOKEN = 0
 END_OF_TEXT = np.uint64(2**64 - 1)
 HOT = -1
 
-# Hot strings are sought in this share of the texts, or in about this many bytes if that is more.
-_SAMPLE_SHARE = 1 / 64
+# The shares of the texts in which common tokens and hot strings are sought, and their least size.
+_TOKEN_SAMPLE = 1 / 4
+_STRING_SAMPLE = 1 / 64
 _SAMPLE_BYTES = 2**19
 _MIN_SAMPLED = 3
 _PARCELS = pa.schema({"bucket": pa.int32(), "windows": pa.int64(), "parcel": pa.binary()})
 
 
 class Router:
-    """Knows the hot strings, given as windows of token hashes with the most frequent first."""
+    """Knows the common ``tokens``, most frequent first, and the ``hot`` strings as windows."""
 
-    def __init__(self, hot: np.ndarray) -> None:
+    def __init__(self, tokens: np.ndarray, hot: np.ndarray) -> None:
         self.width = len(hot)
-        self._tokens = pd.Index(pd.unique(hot[0]))
+        self._tokens = pd.Index(tokens)
         self._keys = pd.Index(string_keys(np.stack([self.symbols(row) for row in hot]))[-1])
 
     def symbols(self, tokens: np.ndarray) -> np.ndarray:
-        """The tokens as they travel: hot ones as small numbers, which compress well."""
+        """The tokens as they travel: common ones as small numbers, which compress well."""
         ranks = (self._tokens.get_indexer(tokens) + 1).astype(np.uint64)
         return np.where(ranks > 0, ranks, tokens)
 
@@ -80,31 +81,13 @@ def text_tag() -> Column:
 
 
 def fit_router(docs: DataFrame, size: int, width: int, max_hot: int) -> Router:
-    """Take as hot the ``max_hot`` or fewer commonest strings in a sample of ``size`` bytes of text.
+    """Find up to ``max_hot`` common tokens and hot strings in samples of ``size`` bytes of text.
 
     Every ending of a string is at least as frequent as the string, and so is hot if that is.
     """
-    columns = [f"back_{back}" for back in range(width)]
-
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            windows = _windows(*_tokens(chunk["text"]), width).view(np.int64)
-            for back in reversed(range(width)):
-                yield pa.record_batch(list(windows[:, windows[back] != NO_TOKEN]), columns)
-                windows[back] = NO_TOKEN
-
-    share = max(_SAMPLE_SHARE, _SAMPLE_BYTES / max(size, _SAMPLE_BYTES))
-    counts = scratch_table(
-        spread(docs.select("text").sample(fraction=share, seed=0))
-        .mapInArrow(strings, ", ".join(f"{name} long" for name in columns))
-        .groupBy(*columns)
-        .count()
-        .where(F.col("count") >= _MIN_SAMPLED)
-    )
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    hot = counts.where(F.col("count") > total // (max_hot + 1)).toArrow()
-    hot = hot.sort_by([(name, "descending") for name in ("count", *columns)])
-    return Router(np.stack([hot[name].to_numpy() for name in columns]).view(np.uint64))
+    least = _SAMPLE_BYTES / max(size, _SAMPLE_BYTES)
+    (tokens,) = _commonest(docs, max(_TOKEN_SAMPLE, least), 1, max_hot)
+    return Router(tokens, _commonest(docs, max(_STRING_SAMPLE, least), width, max_hot))
 
 
 def bucket_count(rows: DataFrame, needed: float) -> int:
@@ -145,11 +128,53 @@ def unpacked(bucket: pa.Table, rows: int) -> Iterator[np.ndarray]:
         yield by_token.view(np.uint64).reshape(rows, count)
 
 
+def occurrences(keys: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One position of each distinct key that is ``present``, and per position its key's count."""
+    positions, counts = np.flatnonzero(present), np.zeros(len(keys), np.int64)
+    codes, distinct = pd.factorize(keys[positions])
+    examples = np.empty(len(distinct), np.int64)
+    examples[codes], counts[positions] = positions, np.bincount(codes)[codes]
+    return examples, counts
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins, in an array that is not empty."""
     return np.flatnonzero(np.append(True, values[1:] != values[:-1]))
 
 
+def _commonest(docs: DataFrame, share: float, width: int, most: int) -> np.ndarray:
+    """The commonest strings of up to ``width`` tokens in a ``share`` of the texts, as windows."""
+    columns = [f"back_{back}" for back in range(width)]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            windows = _windows(*_tokens(chunk["text"]), width)
+            for back, keys in reversed(list(enumerate(string_keys(windows)))):
+                examples, counts = occurrences(keys, windows[back] != NO_TOKEN)
+                strings = windows[:, examples].view(np.int64)
+                yield pa.record_batch([*strings, counts[examples]], [*columns, "count"])
+                windows[back] = NO_TOKEN
+
+    counts = scratch_table(
+        spread(docs.select("text").sample(fraction=share, seed=0))
+        .mapInArrow(count, ", ".join(f"{name} long" for name in (*columns, "count")))
+        .groupBy(*columns)
+        .agg(F.sum("count").alias("count"))
+        .where(F.col("count") >= _MIN_SAMPLED)
+    )
+    # The window holds one row per distinct count, and n tokens have fewer than sqrt(2n) of those.
+    as_common = F.sum("strings").over(Window.partitionBy().orderBy(F.desc("count")))
+    too_rare = (
+        counts.groupBy("count")
+        .agg(F.count("*").alias("strings"))
+        .select(F.when(as_common > most, F.col("count")).alias("count"))
+        .agg(F.max("count"))
+    )
+    found = counts.where(F.col("count") > (too_rare.first()[0] or 0)).toArrow()
+    found = found.sort_by([(name, "descending") for name in ("count", *columns)])
+    return np.stack([found[name].to_numpy() for name in columns]).view(np.uint64)
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     hashes, counts = hash_tokens(texts)
     return np.insert(hashes, np.cumsum(counts), END_OF_TEXT), counts + 1
