@@ -29,7 +29,6 @@ from courtmart.llm.token_windows import (
     fit_router,
     occurrences,
     parcels,
-    run_starts,
     string_keys,
     text_bytes,
     text_tag,
@@ -42,10 +41,10 @@ from courtmart.storage import scratch_path, scratch_table, stored_in, temporary_
 PSEUDO_COUNT = 0.5
 DISCOUNT = 0.9
 
-# The text and the part of the tree that one task gets. Counting unpacks all its windows at once.
+# A counting task holds the windows of its text; a scoring task streams them past its strings.
 COUNTING_BYTES = 5 * 2**20
-SCORING_BYTES = 32 * 2**20
-SCORING_STRINGS = 500_000
+SCORING_BYTES = 256 * 2**20
+SCORING_STRINGS = 2_000_000
 
 _TERMS = ("known", "base", "gain", "states")
 _TOTALS = ("rows", "tokens", *_TERMS)
@@ -261,37 +260,57 @@ def _terms(counts: DataFrame, states: DataFrame, root_mass: float) -> DataFrame:
 
 
 def _bucket_totals(docs: DataFrame, tree: SuffixTree) -> DataFrame:
-    """Per bucket and ``tag``, its text ends as ``rows``, its ``tokens`` and their summed terms."""
+    """Per bucket and ``tag``, its text ends as ``rows``, its ``tokens`` and their summed terms.
+
+    A text gets a row from every bucket that it reaches, so buckets are as large as memory allows.
+    """
     is_hot, width = F.col("route") == HOT, tree.router.width
     hot = tree.strings.where(is_hot).drop("route").toArrow()
     (end_of_text,) = tree.router.symbols(np.array([END_OF_TEXT]))
 
-    def add_up(bucket: pa.Table, own: pa.Table) -> pa.Table:
-        if not len(bucket):
-            return pa.table({})
-        keys, *columns = (np.append(hot[name], own[name]) for name in ("key", *_TERMS))
-        index = pd.Index(keys.view(np.uint64))
-        # The last row, of zeros, is where the lookup of a missing string ends up.
-        terms = np.pad(np.column_stack(columns), ((0, 1), (0, 0)))
-        parts = []
-        for parcel in unpacked(bucket, width + 1):
-            windows, tags = parcel[:-1], parcel[-1].view(np.int64)
-            found = sum(
-                terms.take(np.where(tokens == NO_TOKEN, -1, index.get_indexer(endings)), axis=0)
-                for tokens, endings in zip(windows, string_keys(windows))
-            )
-            values = np.column_stack([windows[0] == end_of_text, np.ones(len(tags)), found])
-            starts = run_starts(tags)
-            totals = np.add.reduceat(values, starts)
-            parts.append(pa.table([tags[starts], *totals.T], ["tag", *_TOTALS]))
-        return pa.concat_tables(parts).combine_chunks()
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subtrees = _Subtrees(hot)
+        for batch in batches:
+            subtrees.add(batch.slice(0, batch["parcel"].null_count))
+            for parcel in unpacked(batch.slice(batch["parcel"].null_count), width + 1):
+                windows, tags = parcel[:-1], parcel[-1].view(np.int64)
+                values = [windows[0] == end_of_text, np.ones(len(tags)), subtrees.terms(windows)]
+                starts = np.flatnonzero(tags)
+                totals = np.add.reduceat(np.column_stack(values), starts)
+                yield pa.record_batch([tags[starts], *totals.T], ["tag", *_TOTALS])
 
     needed = max(text_bytes(docs) / SCORING_BYTES, tree.strings.count() / SCORING_STRINGS)
     buckets = bucket_count(docs, needed)
-    subtrees = tree.strings.where(~is_hot).withColumn("bucket", F.col("route") % buckets)
     return (
-        parcels(docs, tree.router, buckets, tagged=True)
-        .groupBy("bucket")
-        .cogroup(subtrees.drop("route").repartitionById(buckets, "bucket").groupBy("bucket"))
-        .applyInArrow(add_up, ", ".join(["tag long", *(f"{name} double" for name in _TOTALS)]))
+        tree.strings.where(~is_hot)
+        .select((F.col("route") % buckets).alias("bucket"), "key", *_TERMS)
+        .unionByName(parcels(docs, tree.router, buckets, tagged=True), allowMissingColumns=True)
+        .repartitionById(buckets, "bucket")
+        .sortWithinPartitions(F.isnotnull("parcel"))
+        .mapInArrow(add_up, ", ".join(["tag long", *(f"{name} double" for name in _TOTALS)]))
     )
+
+
+class _Subtrees:
+    """The strings of a tree that one task needs. All are added before the first is looked up."""
+
+    def __init__(self, hot: pa.Table) -> None:
+        # The first row of terms, all zero, stands for any string that the tree lacks.
+        self._keys, self._terms, self._index = [], [np.zeros((1, len(_TERMS)))], None
+        self.add(hot)
+
+    def add(self, strings: pa.Table | pa.RecordBatch) -> None:
+        """Take in rows of ``SuffixTree.strings``."""
+        if self._index is None:
+            self._keys.append(np.array(strings["key"], np.int64))
+            self._terms.append(np.column_stack([strings[name] for name in _TERMS]))
+
+    def terms(self, windows: np.ndarray) -> np.ndarray:
+        """Per window, the summed terms of all the strings that it ends with."""
+        if self._index is None:
+            self._keys, self._terms = np.concatenate(self._keys), np.concatenate(self._terms)
+            self._index = pd.Index(self._keys.view(np.uint64))
+        return sum(
+            self._terms.take((self._index.get_indexer(keys) + 1) * (tokens != NO_TOKEN), axis=0)
+            for tokens, keys in zip(windows, string_keys(windows))
+        )

@@ -10,7 +10,6 @@ Windows are the columns of an array whose row ``n`` holds the token ``n`` places
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -31,6 +30,7 @@ _TOKEN_SAMPLE = 1 / 4
 _STRING_SAMPLE = 1 / 64
 _SAMPLE_BYTES = 2**19
 _MIN_SAMPLED = 3
+_ESCAPE = 2**32 - 1
 _PARCELS = pa.schema({"bucket": pa.int32(), "windows": pa.int64(), "parcel": pa.binary()})
 
 
@@ -54,11 +54,10 @@ class Router:
     def routes(self, windows: np.ndarray) -> np.ndarray:
         """Per window, 31 bits of the key of its shortest ending that is not hot; else ``HOT``."""
         routes = np.full(windows.shape[1], HOT, np.int32)
-        unrouted = np.arange(len(routes))
         for keys in string_keys(windows):
-            is_hot = self.is_hot(keys[unrouted])
-            routed, unrouted = unrouted[~is_hot], unrouted[is_hot]
-            routes[routed] = keys[routed] >> 33
+            unrouted = np.flatnonzero(routes == HOT)
+            endings = keys[unrouted]
+            routes[unrouted] = np.where(self.is_hot(endings), HOT, (endings >> 33).astype(np.int32))
         return routes
 
 
@@ -76,8 +75,8 @@ def text_bytes(docs: DataFrame) -> int:
 
 
 def text_tag() -> Column:
-    """A name for a row that is the same on every retry. Repeated rows share it."""
-    return F.xxhash64("doc_id", "text").alias("tag")
+    """A name for a row that is the same on every retry, and never 0. Repeated rows share it."""
+    return F.xxhash64("doc_id", "text").bitwiseOR(1).alias("tag")
 
 
 def fit_router(docs: DataFrame, size: int, width: int, max_hot: int) -> Router:
@@ -96,9 +95,10 @@ def bucket_count(rows: DataFrame, needed: float) -> int:
 
 
 def parcels(docs: DataFrame, router: Router, buckets: int, tagged: bool = False) -> DataFrame:
-    """The windows of all tokens and text ends, in compressed parcels, partitioned by ``bucket``.
+    """The windows of all tokens and text ends, in compressed parcels that name their ``bucket``.
 
-    If ``tagged``, the windows have a further row with the ``text_tag`` of their text.
+    If ``tagged``, a further row has the ``text_tag`` under a text's first window in a parcel, and 0
+    under its others.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,24 +108,28 @@ def parcels(docs: DataFrame, router: Router, buckets: int, tagged: bool = False)
             windows = _windows(router.symbols(tokens), counts, router.width)
             routes = router.routes(windows)
             bucket = np.where(routes == HOT, salts, routes) % buckets
+            order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
+            windows, bucket, tags = windows.take(order, axis=1), bucket[order], tags[order]
             if tagged:
-                windows = np.vstack([windows, tags.view(np.uint64)])
-            yield _packed(windows, bucket.astype(np.min_scalar_type(buckets)))
+                marks = np.where(_begins_run(tags) | _begins_run(bucket), tags, 0)
+                windows = np.vstack([windows, marks.view(np.uint64)])
+            yield _packed(windows, bucket)
 
     return (
         spread(docs.select(text_tag(), "text"))
         .withColumn("salt", F.xxhash64("tag", F.spark_partition_id()))
         .mapInArrow(pack, "bucket int, windows long, parcel binary")
-        .repartitionById(buckets, "bucket")
     )
 
 
-def unpacked(bucket: pa.Table, rows: int) -> Iterator[np.ndarray]:
-    """The windows in each of a bucket's ``parcels``, which were packed with this many ``rows``."""
-    for count, parcel in zip(bucket["windows"].to_pylist(), bucket["parcel"]):
-        planes = np.frombuffer(pa.decompress(parcel.as_buffer(), rows * 8 * count, "zstd"), "u1")
-        by_token = planes.reshape(rows, 8, count).transpose(0, 2, 1).copy()
-        yield by_token.view(np.uint64).reshape(rows, count)
+def unpacked(packed: pa.Table | pa.RecordBatch, rows: int) -> Iterator[np.ndarray]:
+    """The windows in each of these ``parcels``, which were packed with this many ``rows``."""
+    for count, parcel in zip(packed["windows"].to_pylist(), packed["parcel"]):
+        content = pa.CompressedInputStream(parcel.as_buffer(), "zstd").read()
+        planes = np.frombuffer(content, np.uint8, 4 * rows * count).reshape(4, -1)
+        symbols = np.stack(planes, axis=1).view(np.uint32).astype(np.uint64)
+        symbols[symbols == _ESCAPE] = np.frombuffer(content, np.uint64, offset=planes.size)
+        yield symbols.reshape(rows, count)
 
 
 def occurrences(keys: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -137,9 +141,8 @@ def occurrences(keys: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, np.n
     return examples, counts
 
 
-def run_starts(values: np.ndarray) -> np.ndarray:
-    """Where each run of equal values begins, in an array that is not empty."""
-    return np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+def _begins_run(values: np.ndarray) -> np.ndarray:
+    return np.append(True, values[1:] != values[:-1])
 
 
 def _commonest(docs: DataFrame, share: float, width: int, most: int) -> np.ndarray:
@@ -188,13 +191,15 @@ def _windows(tokens: np.ndarray, counts: np.ndarray, width: int) -> np.ndarray:
 
 
 def _packed(windows: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
-    """A parcel per bucket. Bytes of equal significance lie together, as most high ones are 0."""
-    order = np.argsort(bucket, kind="stable")
-    starts = run_starts(bucket[order])
-    planes = windows.take(order, axis=1).view("u1").reshape(*windows.shape, 8).transpose(0, 2, 1)
-    contents = [
-        pa.compress(planes[:, :, start:stop].copy(), "zstd", asbytes=True)
-        for start, stop in pairwise([*starts, len(order)])
-    ]
-    sizes = np.diff(starts, append=len(order))
-    return pa.record_batch([bucket[order[starts]], sizes, contents], _PARCELS)
+    """A parcel per run of ``bucket``.
+
+    Symbols take four bytes, and those of equal significance lie together because the high ones are
+    mostly 0. The few longer symbols follow in full.
+    """
+    starts, contents = np.flatnonzero(_begins_run(bucket)), []
+    for own in np.split(windows, starts[1:], axis=1):
+        planes = np.minimum(own, _ESCAPE).astype(np.uint32).ravel().view(np.uint8).reshape(-1, 4).T
+        content = planes.copy().tobytes() + own[own >= _ESCAPE].tobytes()
+        contents.append(pa.compress(content, "zstd", asbytes=True))
+    sizes = np.diff(starts, append=len(bucket))
+    return pa.record_batch([bucket[starts], sizes, contents], _PARCELS)
