@@ -44,7 +44,7 @@ DISCOUNT = 0.9
 # A counting task holds the windows of its text; a scoring task streams them past its strings.
 COUNTING_BYTES = 5 * 2**20
 SCORING_BYTES = 256 * 2**20
-SCORING_STRINGS = 2_000_000
+SCORING_STRINGS = 1_250_000
 
 _TERMS = ("known", "base", "gain", "states")
 _TOTALS = ("rows", "tokens", *_TERMS)
@@ -296,21 +296,23 @@ class _Subtrees:
 
     def __init__(self, hot: pa.Table) -> None:
         # The first row of terms, all zero, stands for any string that the tree lacks.
-        self._keys, self._terms, self._index = [], [np.zeros((1, len(_TERMS)))], None
+        self._keys, self._terms = bytearray(), bytearray(np.zeros(len(_TERMS)))
+        self._index = None
         self.add(hot)
 
     def add(self, strings: pa.Table | pa.RecordBatch) -> None:
-        """Take in rows of ``SuffixTree.strings``."""
-        if self._index is None:
-            self._keys.append(np.array(strings["key"], np.int64))
-            self._terms.append(np.column_stack([strings[name] for name in _TERMS]))
+        """Take in rows of ``SuffixTree.strings``; the buffers grow in place."""
+        if len(strings):
+            terms = np.column_stack([np.asarray(strings[name], float) for name in _TERMS])
+            self._keys += np.asarray(strings["key"], np.int64).tobytes()
+            self._terms += terms.tobytes()
 
     def terms(self, windows: np.ndarray) -> np.ndarray:
         """Per window, the summed terms of all the strings that it ends with."""
         if self._index is None:
-            self._keys, self._terms = np.concatenate(self._keys), np.concatenate(self._terms)
-            self._index = pd.Index(self._keys.view(np.uint64))
+            self._index = pd.Index(np.frombuffer(self._keys, np.uint64), copy=False)
+        terms = np.frombuffer(self._terms).reshape(-1, len(_TERMS))
         return sum(
-            self._terms.take((self._index.get_indexer(keys) + 1) * (tokens != NO_TOKEN), axis=0)
+            terms.take((self._index.get_indexer(keys) + 1) * (tokens != NO_TOKEN), axis=0)
             for tokens, keys in zip(windows, string_keys(windows))
         )
