@@ -12,6 +12,7 @@ it holds, and both counting and scoring take a single shuffle of ``token_windows
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -24,16 +25,18 @@ from courtmart.llm.token_windows import (
     END_OF_TEXT,
     HOT,
     NO_TOKEN,
+    TEXT_SHARE,
     Router,
     bucket_count,
+    counted_strings,
     fit_router,
-    occurrences,
     parcels,
     string_keys,
     text_bytes,
     text_tag,
     unpacked,
 )
+from courtmart.llm.tokens import scrambled, sums
 from courtmart.operators.joins import lookup_join
 from courtmart.sources.inputs import read_input
 from courtmart.storage import scratch_path, scratch_table, stored_in, temporary_scratch
@@ -143,24 +146,23 @@ def _bucket_counts(windows: DataFrame, router: Router, min_count: int) -> DataFr
     """
 
     def by_length(own: np.ndarray) -> Iterator[pa.Table]:
-        suffixes = suffix_counts = np.zeros(own.shape[1], np.int64)
-        for length, keys in enumerate(string_keys(own), 1):
-            at, counts = occurrences(keys, own[length - 1] != NO_TOKEN)
-            if length > 1:
-                at = at[(counts[at] >= min_count) | router.is_hot(keys[at])]
-            contexts = string_keys(own[1:length, at])[-1] if length > 1 else suffixes[at]
+        levels = pairwise(counted_strings(own, router, min_count))
+        for length, (shorter, strings) in enumerate(levels, 1):
+            frequent = strings.occurrences >= min_count
+            at = np.flatnonzero(frequent | (strings.route == HOT) | (length == 1))
+            suffixes, examples = strings.suffix[at], own[1:length, strings.example[at]]
+            contexts = string_keys(examples)[-1] if length > 1 else shorter.key[suffixes]
             yield pa.table(
                 {
-                    "key": keys[at].view(np.int64),
+                    "key": strings.key[at].view(np.int64),
                     "context": contexts.view(np.int64),
-                    "suffix": suffixes[at].view(np.int64),
-                    "route": router.routes(own[:length, at]),
+                    "suffix": shorter.key[suffixes].view(np.int64),
+                    "route": strings.route[at],
                     "length": np.full(len(at), length, np.int32),
-                    "count": counts[at],
-                    "suffix_count": suffix_counts[at],
+                    "count": strings.occurrences[at],
+                    "suffix_count": shorter.occurrences[suffixes],
                 }
             )
-            suffixes, suffix_counts = keys, counts
 
     def count(bucket: pa.Table) -> pa.Table:
         return pa.concat_tables(by_length(np.hstack(list(unpacked(bucket, router.width)))))
@@ -272,12 +274,12 @@ def _bucket_totals(docs: DataFrame, tree: SuffixTree) -> DataFrame:
         subtrees = _Subtrees(hot)
         for batch in batches:
             subtrees.add(batch.slice(0, batch["parcel"].null_count))
-            for parcel in unpacked(batch.slice(batch["parcel"].null_count), width + 1):
-                windows, tags = parcel[:-1], parcel[-1].view(np.int64)
-                values = [windows[0] == end_of_text, np.ones(len(tags)), subtrees.terms(windows)]
-                starts = np.flatnonzero(tags)
-                totals = np.add.reduceat(np.column_stack(values), starts)
-                yield pa.record_batch([tags[starts], *totals.T], ["tag", *_TOTALS])
+            packed = batch.slice(batch["parcel"].null_count)
+            for windows, texts in zip(unpacked(packed, width), packed["texts"].to_pylist()):
+                tags, shares = (np.frombuffer(texts, TEXT_SHARE)[name] for name in TEXT_SHARE.names)
+                rows = sums((windows[0] == end_of_text).astype(float), shares)
+                totals = [rows, shares.astype(float), *subtrees.terms(windows, shares).T]
+                yield pa.record_batch([tags.copy(), *totals], ["tag", *_TOTALS])
 
     needed = max(text_bytes(docs) / SCORING_BYTES, tree.strings.count() / SCORING_STRINGS)
     buckets = bucket_count(docs, needed)
@@ -287,6 +289,7 @@ def _bucket_totals(docs: DataFrame, tree: SuffixTree) -> DataFrame:
         .unionByName(parcels(docs, tree.router, buckets, tagged=True), allowMissingColumns=True)
         .repartitionById(buckets, "bucket")
         .sortWithinPartitions(F.isnotnull("parcel"))
+        .drop("bucket")
         .mapInArrow(add_up, ", ".join(["tag long", *(f"{name} double" for name in _TOTALS)]))
     )
 
@@ -295,8 +298,7 @@ class _Subtrees:
     """The strings of a tree that one task needs. All are added before the first is looked up."""
 
     def __init__(self, hot: pa.Table) -> None:
-        # The first row of terms, all zero, stands for any string that the tree lacks.
-        self._keys, self._terms = bytearray(), bytearray(np.zeros(len(_TERMS)))
+        self._keys, self._terms = bytearray(), bytearray()
         self._index = None
         self.add(hot)
 
@@ -307,12 +309,21 @@ class _Subtrees:
             self._keys += np.asarray(strings["key"], np.int64).tobytes()
             self._terms += terms.tobytes()
 
-    def terms(self, windows: np.ndarray) -> np.ndarray:
-        """Per window, the summed terms of all the strings that it ends with."""
+    def terms(self, windows: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        """For runs of ``shares`` windows, the summed terms of all the strings that they end with.
+
+        The tree has every ending of its strings, so a window leaves at the first one it lacks.
+        """
         if self._index is None:
             self._index = pd.Index(np.frombuffer(self._keys, np.uint64), copy=False)
         terms = np.frombuffer(self._terms).reshape(-1, len(_TERMS))
-        return sum(
-            terms.take((self._index.get_indexer(keys) + 1) * (tokens != NO_TOKEN), axis=0)
-            for tokens, keys in zip(windows, string_keys(windows))
-        )
+        totals, bounds = np.zeros((len(shares), len(_TERMS))), np.append(0, np.cumsum(shares))
+        alive, keys = np.arange(windows.shape[1]), np.uint64(0)
+        for row in windows:
+            tokens = row[alive]
+            keys = scrambled(keys + tokens)
+            places = self._index.get_indexer(keys)
+            found = np.flatnonzero((places >= 0) & (tokens != NO_TOKEN))
+            alive, keys = alive[found], keys[found]
+            totals += sums(terms.take(places[found], axis=0), np.diff(alive.searchsorted(bounds)))
+        return totals

@@ -5,33 +5,54 @@ shortest string at its end that is not *hot*, so every longer string with that e
 occurrences in one bucket. Hot strings turn up in any bucket, and windows that are hot throughout
 are scattered. Which strings count as hot thus decides where work is done, and never its result.
 
-Windows are the columns of an array whose row ``n`` holds the token ``n`` places back.
+Windows are the columns of an array whose row ``n`` holds the token ``n`` places back. Before they
+are packed they are just the places at which they end in a *line*, the tokens of many texts in turn.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from courtmart.llm.tokens import chunks, hash_tokens, places, scrambled
+from courtmart.llm.tokens import chunks, hash_tokens, scrambled
 from courtmart.sources.inputs import spread
 from courtmart.storage import scratch_table
 
 NO_TOKEN = 0
 END_OF_TEXT = np.uint64(2**64 - 1)
 HOT = -1
+TEXT_SHARE = np.dtype([("tag", "<i8"), ("windows", "<i4")])
 
 # The shares of the texts in which common tokens and hot strings are sought, and their least size.
 _TOKEN_SAMPLE = 1 / 4
 _STRING_SAMPLE = 1 / 64
 _SAMPLE_BYTES = 2**19
 _MIN_SAMPLED = 3
-_ESCAPE = 2**32 - 1
-_PARCELS = pa.schema({"bucket": pa.int32(), "windows": pa.int64(), "parcel": pa.binary()})
+_LEAST_LONG_SYMBOL = 2**24 - 1
+# ``texts`` is not a list, because Spark is very slow to hand long runs of null lists to Python.
+_PARCELS = pa.schema(
+    {"bucket": pa.int32(), "windows": pa.int64(), "parcel": pa.binary(), "texts": pa.binary()}
+)
+
+
+class Strings(NamedTuple):
+    """The distinct strings of one length in some windows, each with one window as its ``example``.
+
+    ``suffix`` is a string's place among those that are a token shorter.
+    """
+
+    key: np.ndarray
+    occurrences: np.ndarray
+    route: np.ndarray
+    suffix: np.ndarray
+    example: np.ndarray
 
 
 class Router:
@@ -47,26 +68,49 @@ class Router:
         ranks = (self._tokens.get_indexer(tokens) + 1).astype(np.uint64)
         return np.where(ranks > 0, ranks, tokens)
 
-    def is_hot(self, keys: np.ndarray) -> np.ndarray:
-        """Which of these ``string_keys`` are those of hot strings."""
-        return self._keys.get_indexer(keys) >= 0
-
-    def routes(self, windows: np.ndarray) -> np.ndarray:
-        """Per window, 31 bits of the key of its shortest ending that is not hot; else ``HOT``."""
-        routes = np.full(windows.shape[1], HOT, np.int32)
-        for keys in string_keys(windows):
-            unrouted = np.flatnonzero(routes == HOT)
-            endings = keys[unrouted]
-            routes[unrouted] = np.where(self.is_hot(endings), HOT, (endings >> 33).astype(np.int32))
+    def own_routes(self, keys: np.ndarray) -> np.ndarray:
+        """Per string, 31 bits of its key, or ``HOT`` if it is hot."""
+        return np.where(self._keys.get_indexer(keys) >= 0, HOT, (keys >> 33).astype(np.int32))
+
+    def routes(self, line: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Per window of a line, the route of its shortest ending that is not hot; else ``HOT``."""
+        keys = scrambled(line[ends])
+        routes = self.own_routes(keys)
+        unrouted = still_hot = np.flatnonzero(routes == HOT)
+        for back in range(1, self.width):
+            keys = _longer_keys(keys[still_hot], line[ends[unrouted] - back])
+            routes[unrouted] = own = self.own_routes(keys)
+            still_hot = np.flatnonzero(own == HOT)
+            unrouted = unrouted[still_hot]
         return routes
 
 
-def string_keys(windows: np.ndarray) -> np.ndarray:
-    """Row ``n`` has the hash of each window's last ``n + 1`` tokens, or of as many as it has."""
-    keys, shorter = np.empty_like(windows), np.uint64(0)
-    for back, tokens in enumerate(windows):
-        keys[back] = shorter = np.where(tokens == NO_TOKEN, shorter, scrambled(shorter + tokens))
-    return keys
+def string_keys(windows: np.ndarray) -> list[np.ndarray]:
+    """Item ``n`` has the hash of each window's last ``n + 1`` tokens, or of as many as it has."""
+    return list(accumulate(windows, _longer_keys, initial=np.uint64(0)))[1:]
+
+
+def counted_strings(windows: np.ndarray, router: Router, min_count: int) -> Iterator[Strings]:
+    """The strings that a bucket's windows end with, for each length from 0 up.
+
+    A string that is neither hot nor seen ``min_count`` times is not extended, because nothing that
+    ends with it can be either.
+    """
+    alive, suffixes = np.arange(windows.shape[1]), np.zeros(windows.shape[1], np.int64)
+    zero = np.zeros(1, np.int64)
+    strings = Strings(zero.view(np.uint64), zero, np.full(1, HOT, np.int32), zero, zero)
+    yield strings
+    for tokens in windows:
+        extended = (strings.occurrences >= min_count) | (strings.route == HOT)
+        going_on = np.flatnonzero(extended[suffixes] & (tokens[alive] != NO_TOKEN))
+        alive, suffixes = alive[going_on], suffixes[going_on]
+        codes, distinct, at = distinct_values(strings.key[suffixes] + tokens[alive])
+        keys, routes = scrambled(distinct), strings.route[suffixes[at]]
+        unrouted = np.flatnonzero(routes == HOT)
+        routes[unrouted] = router.own_routes(keys[unrouted])
+        strings = Strings(keys, np.bincount(codes), routes, suffixes[at], alive[at])
+        suffixes = codes
+        yield strings
 
 
 def text_bytes(docs: DataFrame) -> int:
@@ -97,52 +141,74 @@ def bucket_count(rows: DataFrame, needed: float) -> int:
 def parcels(docs: DataFrame, router: Router, buckets: int, tagged: bool = False) -> DataFrame:
     """The windows of all tokens and text ends, in compressed parcels that name their ``bucket``.
 
-    If ``tagged``, a further row has the ``text_tag`` under a text's first window in a parcel, and 0
-    under its others.
+    If ``tagged``, a parcel comes with a ``TEXT_SHARE`` for each of its ``texts`` in turn: the
+    ``text_tag``, and how many of the windows are that text's.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             tokens, counts = _tokens(chunk["text"])
-            tags, salts = (np.repeat(chunk[name].to_numpy(), counts) for name in ("tag", "salt"))
-            windows = _windows(router.symbols(tokens), counts, router.width)
-            routes = router.routes(windows)
-            bucket = np.where(routes == HOT, salts, routes) % buckets
-            order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-            windows, bucket, tags = windows.take(order, axis=1), bucket[order], tags[order]
-            if tagged:
-                marks = np.where(_begins_run(tags) | _begins_run(bucket), tags, 0)
-                windows = np.vstack([windows, marks.view(np.uint64)])
-            yield _packed(windows, bucket)
+            line, ends, texts = _lined_up(router.symbols(tokens), counts, router.width)
+            routes = router.routes(line, ends)
+            scattered = np.flatnonzero(routes == HOT)
+            routes[scattered] = (chunk["salt"].to_numpy() % buckets)[texts[scattered]]
+            packed, tags = [], chunk["tag"].to_numpy()
+            for bucket, own in _by_bucket(routes, buckets):
+                parcel = _packed(line, _window_places(ends[own], router.width))
+                packed.append({"bucket": bucket, "windows": len(own), "parcel": parcel})
+                if tagged:
+                    packed[-1]["texts"] = _shares(tags[texts[own]]).tobytes()
+            yield pa.RecordBatch.from_pylist(packed, _PARCELS)
 
     return (
         spread(docs.select(text_tag(), "text"))
         .withColumn("salt", F.xxhash64("tag", F.spark_partition_id()))
-        .mapInArrow(pack, "bucket int, windows long, parcel binary")
+        .mapInArrow(pack, from_arrow_schema(_PARCELS))
     )
 
 
-def unpacked(packed: pa.Table | pa.RecordBatch, rows: int) -> Iterator[np.ndarray]:
-    """The windows in each of these ``parcels``, which were packed with this many ``rows``."""
+def unpacked(packed: pa.Table | pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
+    """The windows of ``width`` tokens in each of these ``parcels``."""
     for count, parcel in zip(packed["windows"].to_pylist(), packed["parcel"]):
-        content = pa.CompressedInputStream(parcel.as_buffer(), "zstd").read()
-        planes = np.frombuffer(content, np.uint8, 4 * rows * count).reshape(4, -1)
-        symbols = np.stack(planes, axis=1).view(np.uint32).astype(np.uint64)
-        symbols[symbols == _ESCAPE] = np.frombuffer(content, np.uint64, offset=planes.size)
-        yield symbols.reshape(rows, count)
+        content = parcel.as_buffer()
+        split = 4 + int.from_bytes(content[:4].to_pybytes())
+        planes = pa.decompress(content[4:split], 3 * width * count, "zstd")
+        high, middle, low = np.frombuffer(planes, np.uint8).reshape(3, -1)
+        short = (high.astype(np.uint32) << 8 | middle) << 8 | low
+        symbols = (short - 1).astype(np.uint64)
+        symbols[np.flatnonzero(short == 0)] = np.frombuffer(content, np.uint64, offset=split)
+        yield symbols.reshape(width, count)
 
 
-def occurrences(keys: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One position of each distinct key that is ``present``, and per position its key's count."""
-    positions, counts = np.flatnonzero(present), np.zeros(len(keys), np.int64)
-    codes, distinct = pd.factorize(keys[positions])
-    examples = np.empty(len(distinct), np.int64)
-    examples[codes], counts[positions] = positions, np.bincount(codes)[codes]
-    return examples, counts
+def distinct_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each value's place among the distinct ones; those; and a position where each of them is."""
+    codes, distinct = pd.factorize(values)
+    positions = np.empty(len(distinct), np.int64)
+    positions[codes] = np.arange(len(values))
+    return codes, distinct, positions
 
 
-def _begins_run(values: np.ndarray) -> np.ndarray:
-    return np.append(True, values[1:] != values[:-1])
+def _longer_keys(keys: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    return np.where(tokens == NO_TOKEN, keys, scrambled(keys + tokens))
+
+
+def _run_bounds(values: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1], [True]]))
+
+
+def _shares(tags: np.ndarray) -> np.ndarray:
+    bounds = _run_bounds(tags)
+    shares = np.empty(len(bounds) - 1, TEXT_SHARE)
+    shares["tag"], shares["windows"] = tags[bounds[:-1]], np.diff(bounds)
+    return shares
+
+
+def _by_bucket(routes: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Every bucket that some routes lead to, with their positions in order."""
+    bucket = (routes % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    for start, stop in pairwise(_run_bounds(bucket[order])):
+        yield int(bucket[order[start]]), order[start:stop]
 
 
 def _commonest(docs: DataFrame, share: float, width: int, most: int) -> np.ndarray:
@@ -151,11 +217,13 @@ def _commonest(docs: DataFrame, share: float, width: int, most: int) -> np.ndarr
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            windows = _windows(*_tokens(chunk["text"]), width)
+            line, ends, _ = _lined_up(*_tokens(chunk["text"]), width)
+            windows = line[_window_places(ends, width)]
             for back, keys in reversed(list(enumerate(string_keys(windows)))):
-                examples, counts = occurrences(keys, windows[back] != NO_TOKEN)
-                strings = windows[:, examples].view(np.int64)
-                yield pa.record_batch([*strings, counts[examples]], [*columns, "count"])
+                whole = np.flatnonzero(windows[back] != NO_TOKEN)
+                codes, _, at = distinct_values(keys[whole])
+                strings = windows[:, whole[at]].view(np.int64)
+                yield pa.record_batch([*strings, np.bincount(codes)], [*columns, "count"])
                 windows[back] = NO_TOKEN
 
     counts = scratch_table(
@@ -183,23 +251,30 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashes, np.cumsum(counts), END_OF_TEXT), counts + 1
 
 
-def _windows(tokens: np.ndarray, counts: np.ndarray, width: int) -> np.ndarray:
-    place = places(counts)
-    return np.stack(
-        [np.where(place >= back, np.roll(tokens, back), NO_TOKEN) for back in range(width)]
-    )
+def _lined_up(
+    tokens: np.ndarray, counts: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts in a line, with gaps that no window spans; and each token's place and text."""
+    texts = np.repeat(np.arange(len(counts)), counts)
+    ends = np.arange(len(tokens)) + (texts + 1) * (width - 1)
+    line = np.full(ends[-1] + 1, NO_TOKEN, np.uint64)
+    line[ends] = tokens
+    return line, ends, texts
+
+
+def _window_places(ends: np.ndarray, width: int) -> np.ndarray:
+    return ends - np.arange(width)[:, None]
 
 
-def _packed(windows: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
-    """A parcel per run of ``bucket``.
+def _packed(line: np.ndarray, places: np.ndarray) -> bytes:
+    """The symbols at these places of a line, as a compressed part that its size precedes.
 
-    Symbols take four bytes, and those of equal significance lie together because the high ones are
-    mostly 0. The few longer symbols follow in full.
+    A symbol plus one takes three bytes, and those of equal significance lie together because the
+    high ones are mostly 0. A longer symbol is marked by 0 and follows in full.
     """
-    starts, contents = np.flatnonzero(_begins_run(bucket)), []
-    for own in np.split(windows, starts[1:], axis=1):
-        planes = np.minimum(own, _ESCAPE).astype(np.uint32).ravel().view(np.uint8).reshape(-1, 4).T
-        content = planes.copy().tobytes() + own[own >= _ESCAPE].tobytes()
-        contents.append(pa.compress(content, "zstd", asbytes=True))
-    sizes = np.diff(starts, append=len(bucket))
-    return pa.record_batch([bucket[starts], sizes, contents], _PARCELS)
+    symbols = line[places.ravel()]
+    short, long = symbols.astype(np.uint32) + 1, np.flatnonzero(symbols >= _LEAST_LONG_SYMBOL)
+    short[long] = 0
+    planes = b"".join((short >> shift).astype(np.uint8) for shift in (16, 8, 0))
+    compressed = pa.compress(planes, "zstd")
+    return b"".join([compressed.size.to_bytes(4), compressed, symbols[long]])

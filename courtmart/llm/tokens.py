@@ -71,13 +71,12 @@ def hash_tokens(texts: pa.Array, classes: bytes = WORDS) -> tuple[np.ndarray, np
     opening = np.flatnonzero(kinds[edges])
     starts, stops = edges[opening], edges[opening + 1]
 
-    # A token is read eight bytes at a time; its last piece is shifted clear of what follows it.
-    pieces = (stops - starts + 7) >> 3
-    at = np.repeat(starts, pieces) + 8 * places(pieces)
-    remaining = (np.repeat(stops, pieces) - at).view(np.uint64)
-    values = np.ndarray(len(data) - 7, "<u8", data, strides=1)[at]
-    values <<= 64 - 8 * np.minimum(remaining, 8)
-    hashes = sums(scrambled(values + remaining * MULTIPLIER), pieces)
+    # A token is read eight bytes at a time, and most tokens have only one such piece.
+    hashes = _piece_hashes(data, starts, stops)
+    long = np.flatnonzero(stops - starts > 8)
+    further = (stops[long] - starts[long] - 1) >> 3
+    at = np.repeat(starts[long] + 8, further) + 8 * places(further)
+    hashes[long] += sums(_piece_hashes(data, at, np.repeat(stops[long], further)), further)
     return hashes, np.diff(np.searchsorted(starts, text_ends), prepend=0)
 
 
@@ -94,9 +93,12 @@ def hash_ngrams(hashes: np.ndarray, counts: np.ndarray, width: int) -> np.ndarra
 
 def scrambled(values: np.ndarray) -> np.ndarray:
     """Unsigned 64-bit values mapped one to one to random-looking ones (SplitMix64's last step)."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    mixed = values ^ (values >> 30)
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= mixed >> 27
+    mixed *= np.uint64(0x94D049BB133111EB)
+    mixed ^= mixed >> 31
+    return mixed
 
 
 def places(counts: np.ndarray) -> np.ndarray:
@@ -106,7 +108,7 @@ def places(counts: np.ndarray) -> np.ndarray:
 
 def sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The sum of each run of ``values``, for runs of these lengths; 0 for an empty run."""
-    totals = np.zeros(len(counts), values.dtype)
+    totals = np.zeros((len(counts), *values.shape[1:]), values.dtype)
     totals[counts > 0] = np.add.reduceat(values, (np.cumsum(counts) - counts)[counts > 0])
     return totals
 
@@ -114,3 +116,12 @@ def sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     """The runs of ``values`` as an Arrow list array."""
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), values)
+
+
+def _piece_hashes(data: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Hash the eight bytes at each start, shifted clear of whatever lies beyond its stop."""
+    remaining = (stops - starts).view(np.uint64)
+    values = np.ndarray(len(data) - 7, "<u8", data, strides=1)[starts]
+    values <<= 64 - 8 * np.minimum(remaining, 8)
+    values += remaining * MULTIPLIER
+    return scrambled(values)
