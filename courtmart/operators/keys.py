@@ -66,8 +66,9 @@ def partitioned_key(
     overflow = F.raise_error(f"A partition has too many rows for {name}.")
     checked = F.when(ordinal < 2**ORDINAL_BITS, ordinal).otherwise(overflow)
     return (
-        rows.withColumns({"_task": task, "_prefix": prefix})
+        rows.withColumn("_task", task)
         .repartitionById(most_tasks, "_task")
+        .withColumn("_prefix", prefix)
         .withColumn(name, F.col("_prefix").bitwiseXOR(checked))
         .drop("_task", "_prefix")
     )

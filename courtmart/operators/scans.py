@@ -7,6 +7,7 @@ and large ones cut into contiguous slices that are scanned in parallel and then
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -17,6 +18,7 @@ from courtmart.storage import checkpoint, scratch_table
 
 MAX_GROUP_ROWS_SETTING = "spark.courtmart.maxGroupRows"
 MAX_GROUP_ROWS = 100_000
+KEY_BUCKETS = 2048
 
 
 class Fold(NamedTuple):
@@ -51,8 +53,7 @@ def per_group(
     Counting the groups starts a Spark job and reads ``rows`` once more, so checkpoint them if they
     are costly. A group is large above ``spark.courtmart.maxGroupRows`` rows.
     """
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(MAX_GROUP_ROWS)))
-    large = rows.groupBy(*key).count().where(F.col("count") > limit).drop("count")
+    large = rows.groupBy(*key).count().where(F.col("count") > _group_limit(rows)).drop("count")
     if large.isEmpty():
         return compute(rows.repartition(*key), window_scan)
     large = scratch_table(large)
@@ -62,6 +63,20 @@ def per_group(
     )
 
 
+def crowded_keys(tables: Sequence[DataFrame], key: Sequence[str]) -> Column | None:
+    """A condition that holds for the keys with large groups in ``tables``; None if there are none.
+
+    Only hash buckets of the key are counted, so hardly anything is shuffled. The condition also
+    holds for the ordinary keys that share a bucket with a large group.
+    """
+    bucket = F.pmod(F.xxhash64(*key), F.lit(KEY_BUCKETS))
+    buckets = reduce(DataFrame.union, (rows.select(bucket.alias("bucket")) for rows in tables))
+    sizes = dict(buckets.groupBy("bucket").count().collect())
+    limit = sum(sizes.values()) / KEY_BUCKETS + _group_limit(buckets)
+    crowded = sorted(number for number, size in sizes.items() if size > limit)
+    return bucket.isin(crowded) if crowded else None
+
+
 def window_scan(
     rows: DataFrame, fold: Fold, value: Column, by: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:
@@ -110,5 +125,9 @@ def sum_before(
     return scanned.withColumn(name, F.coalesce("_before", F.lit(0))).drop("_before")
 
 
+def _group_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(MAX_GROUP_ROWS)))
+
+
 def _earlier(by: Sequence[str], order_by: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)

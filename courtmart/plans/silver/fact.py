@@ -1,20 +1,25 @@
 """The fact table: each stat line with its team, season, salary version, awards and injuries."""
 
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
-from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtmart import schemas
-from courtmart.functions.names import player_of
 from courtmart.functions.seasons import REGULAR
 from courtmart.operators.intervals import endpoint_join
 from courtmart.operators.joins import key_array_join, lookup_join, valid_in_periods
 from courtmart.operators.keys import partitioned_key, position_key
+from courtmart.operators.scans import crowded_keys
 from courtmart.plans.jobs import Job, build_from_raw
 from courtmart.plans.silver import dimensions
-from courtmart.plans.silver.stat_lines import pack_cells, read_cells, unpack_cells
+from courtmart.plans.silver.stat_lines import (
+    pack_cells,
+    read_squeezed_cells,
+    squeeze_cells,
+    unpack_cells,
+)
 from courtmart.sources.tables import Table
 from courtmart.sources.warehouse import Warehouse
 from courtmart.storage import scratch_table
@@ -22,20 +27,10 @@ from courtmart.storage import scratch_table
 PLAYER_SEASON = ["player", "season"]
 
 
-class Roster(NamedTuple):
-    """Who ``played`` in which season, and the ``lines`` of each, from one narrow scan."""
-
-    played: DataFrame
-    lines: dict[str, int]
-
-    @classmethod
-    def of(cls, stats: DataFrame) -> Self:
-        """The roster of raw stat lines."""
-        player = player_of(F.col("player_team")).alias("player")
-        counted = scratch_table(stats.groupBy(player, "season").count())
-        # Seasons are the fact's partitions, so there are no more than the catalog tracks anyway.
-        per_season = counted.groupBy("season").agg(F.sum("count")).collect()
-        return cls(counted.drop("count"), dict(sorted(per_season)))
+def season_sizes(stats: DataFrame) -> dict[str, int]:
+    """The number of raw stat lines in each season."""
+    # Seasons are the fact's partitions, so there are no more than the catalog tracks anyway.
+    return dict(sorted(stats.groupBy("season").count().collect()))
 
 
 def fact_rows(
@@ -49,19 +44,18 @@ def fact_rows(
     """One row per distinct raw stat line and salary version valid in its season.
 
     The other arguments are the five dimensions. Awards and injuries are attached to regular-season
-    rows only, as sorted key lists. The three large dimensions are first reduced to one lookup by
-    player and season, so the wide lines take part in a single large join and are never multiplied
-    by awards or injuries.
+    rows only, as sorted key lists. They are first reduced to one row per player and season, so the
+    wide lines are never multiplied by them.
     """
-    roster = Roster.of(stats)
-    events = season_events(awards, injuries, seasons)
-    links = season_links(roster, contracts(salaries, roster), events)
-    return linked_lines(stats, teams, seasons, roster, links).select(*schemas.FACT_STATS.columns)
+    sizes = season_sizes(stats)
+    paid, events = contracts(salaries, sizes), season_events(awards, injuries, seasons)
+    linked = linked_lines(stats, teams, seasons, sizes, paid, events)
+    return linked.select(*schemas.FACT_STATS.columns)
 
 
-def contracts(salaries: DataFrame, roster: Roster) -> DataFrame:
+def contracts(salaries: DataFrame, seasons: Iterable[str]) -> DataFrame:
     """One row per salary version and season that it is valid in."""
-    return valid_in_periods(salaries, "start_season", "end_season", "season", roster.lines)
+    return valid_in_periods(salaries, "start_season", "end_season", "season", seasons)
 
 
 def season_events(awards: DataFrame, injuries: DataFrame, seasons: DataFrame) -> DataFrame:
@@ -75,41 +69,36 @@ def season_events(awards: DataFrame, injuries: DataFrame, seasons: DataFrame) ->
     return dated.unionByName(awards, allowMissingColumns=True)
 
 
-def season_links(roster: Roster, paid: DataFrame, events: DataFrame, *totals: Column) -> DataFrame:
-    """One row per player, season and contract, with the key lists and any ``totals`` of events.
+def linked_lines(
+    stats: DataFrame,
+    teams: DataFrame,
+    seasons: DataFrame,
+    sizes: Mapping[str, int],
+    paid: DataFrame,
+    events: DataFrame,
+    *totals: Column,
+) -> DataFrame:
+    """The fact's columns, the others of the contracts in ``paid``, and any ``totals`` of events.
 
-    Whoever played without a salary gets a row too. That lets the lines use an inner join, the only
-    kind in which Spark splits a key that is hot on either side: by lines or by salary versions.
-    Lists are built only for those who played, so a placeholder name with a flood of reports but no
-    stat line is never gathered in one place.
+    The lines are shuffled twice, in squeezed form: by player and season to be merged and linked,
+    and by partition to be keyed and written. Only crowded names take further shuffles.
     """
-    unpaid = roster.played.join(paid.select(PLAYER_SEASON).distinct(), PLAYER_SEASON, "left_anti")
-    # An inner join, because Spark would repeat a semi-join for each kind of event.
-    lists = (
-        lookup_join(events, roster.played, PLAYER_SEASON)
-        .groupBy(*PLAYER_SEASON)
-        .agg(
-            _sorted_keys("award_sk").alias("award_sks"),
-            _sorted_keys("injury_sk").alias("injury_sks"),
-            F.sum("days_missed").alias("injury_days"),
-            *totals,
+    codes = teams.select(F.col("abbreviation").alias("team_code"), "team_sk")
+    lines = lookup_join(squeeze_cells(pack_cells(stats)), codes, ["team_code"], "left")
+    sides = (lines.withColumn("position", position_key()), paid, events)
+    crowded = crowded_keys(sides, PLAYER_SEASON)
+    if crowded is None:
+        linked = _link_ordinary(*sides, totals)
+    else:
+        linked = _link_ordinary(*(side.where(~crowded) for side in sides), totals).unionByName(
+            _link_crowded(*(side.where(crowded) for side in sides), totals)
         )
-    )
-    everyone = paid.unionByName(unpaid, allowMissingColumns=True)
-    return lookup_join(everyone, lists, PLAYER_SEASON, "left")
-
-
-def linked_lines(
-    stats: DataFrame, teams: DataFrame, seasons: DataFrame, roster: Roster, links: DataFrame
-) -> DataFrame:
-    """The fact's columns, and all others of the ``season_links``."""
-    linked = lookup_join(_merged_lines(stats, teams), links, PLAYER_SEASON, nulls_match=True)
     is_regular = F.col("season_phase") == REGULAR
     regular_only = ("award_sks", "injury_sks", "injury_days")
     linked = linked.withColumns({name: F.when(is_regular, F.col(name)) for name in regular_only})
     linked = lookup_join(linked, seasons.select("season", "season_sk"), ["season"], "left")
     identity = ["first_position", "salary_sk"]
-    keyed = partitioned_key(linked, schemas.PERIOD, identity, "stats_sk", roster.lines)
+    keyed = partitioned_key(linked, schemas.PERIOD, identity, "stats_sk", sizes)
 
     copies = F.col("copies").cast("int")
     counted = keyed.withColumns(
@@ -120,7 +109,7 @@ def linked_lines(
             "injury_days": F.coalesce("injury_days", F.lit(0)),
         }
     )
-    return unpack_cells(read_cells(counted))
+    return unpack_cells(read_squeezed_cells(counted))
 
 
 def injury_bridge(fact: DataFrame, injuries: DataFrame) -> DataFrame:
@@ -129,13 +118,49 @@ def injury_bridge(fact: DataFrame, injuries: DataFrame) -> DataFrame:
     return key_array_join(links, "injury_sks", injuries.drop("player", "team"), "injury_sk")
 
 
-def _merged_lines(stats: DataFrame, teams: DataFrame) -> DataFrame:
-    """The raw lines with their team key; lines printed alike become one that counts its copies."""
-    codes = teams.select(F.col("abbreviation").alias("team_code"), "team_sk")
+def _link_ordinary(
+    lines: DataFrame, paid: DataFrame, events: DataFrame, totals: Sequence[Column]
+) -> DataFrame:
+    """Merge and link the lines behind one shuffle, which gives a player's season to one task."""
     return (
-        lookup_join(pack_cells(stats), codes, ["team_code"], "left")
-        .groupBy("player", "team_sk", "pos", "counts", "rates", *schemas.PERIOD)
-        .agg(F.count("*").alias("copies"), F.min(position_key()).alias("first_position"))
+        _merged_lines(lines.repartition(*PLAYER_SEASON))
+        .join(paid, PLAYER_SEASON, "left")
+        .join(_event_lists(events.repartition(*PLAYER_SEASON), totals), PLAYER_SEASON, "left")
+    )
+
+
+def _link_crowded(
+    lines: DataFrame, paid: DataFrame, events: DataFrame, totals: Sequence[Column]
+) -> DataFrame:
+    """The rows of ``_link_ordinary``, with a player's season spread over many tasks.
+
+    Whoever played without a salary gets a link too. That lets the lines use an inner join, the only
+    kind in which Spark splits a key that is hot on either side: by lines or by salary versions.
+    Lists are built only for those who played, so a placeholder name with a flood of reports but no
+    stat line is never gathered in one place.
+    """
+    played = scratch_table(lines.select(PLAYER_SEASON).distinct())
+    paid = paid.dropna(subset="player")
+    unpaid = played.join(paid.select(PLAYER_SEASON).distinct(), PLAYER_SEASON, "left_anti")
+    # An inner join, because Spark would repeat a semi-join for each kind of event.
+    lists = _event_lists(lookup_join(events, played, PLAYER_SEASON), totals)
+    everyone = paid.unionByName(unpaid, allowMissingColumns=True)
+    links = lookup_join(everyone, lists, PLAYER_SEASON, "left")
+    return lookup_join(_merged_lines(lines), links, PLAYER_SEASON, nulls_match=True)
+
+
+def _merged_lines(lines: DataFrame) -> DataFrame:
+    """Lines printed alike become one that counts its copies."""
+    alike = lines.groupBy("player", "team_sk", "pos", "digits", "counts", "rates", *schemas.PERIOD)
+    return alike.agg(F.count("*").alias("copies"), F.min("position").alias("first_position"))
+
+
+def _event_lists(events: DataFrame, totals: Sequence[Column]) -> DataFrame:
+    return events.groupBy(*PLAYER_SEASON).agg(
+        _sorted_keys("award_sk").alias("award_sks"),
+        _sorted_keys("injury_sk").alias("injury_sks"),
+        F.sum("days_missed").alias("injury_days"),
+        *totals,
     )
 
 

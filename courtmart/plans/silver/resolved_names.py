@@ -53,12 +53,15 @@ def resolved_fact_rows(
         lookup_join(dimension, matches, ["player"], "left").withColumns(renamed)
         for dimension in (salaries, awards, injuries)
     )
-    roster, gained = fact.Roster.of(stats), F.col("gained")
-    paid = fact.contracts(salaries, roster)
+    sizes, gained = fact.season_sizes(stats), F.col("gained")
+    paid = fact.contracts(salaries, sizes)
     exact = paid.where(~gained)
     filling = lookup_join(paid.where(gained), exact, fact.PLAYER_SEASON, "left_anti")
-    links = fact.season_links(
-        roster,
+    linked = fact.linked_lines(
+        stats,
+        teams,
+        seasons,
+        sizes,
         exact.unionByName(filling),
         fact.season_events(awards, injuries, seasons),
         F.count_if(gained & F.isnotnull("award_sk")).alias("awards_gained"),
@@ -66,15 +69,11 @@ def resolved_fact_rows(
     )
     is_regular = (F.col("season_phase") == REGULAR).cast("int")
     per_copy = F.col("awards_gained") * F.col("copies")
-    return (
-        fact.linked_lines(stats, teams, seasons, roster, links)
-        .fillna({"gained": False, "awards_gained": 0, "injuries_gained": 0})
-        .select(
-            *schemas.FACT_STATS.columns,
-            gained.alias("salary_gained"),
-            (per_copy * is_regular).cast("int").alias("awards_gained"),
-            (F.col("injuries_gained") * is_regular).cast("int").alias("injuries_gained"),
-        )
+    return linked.fillna({"gained": False, "awards_gained": 0, "injuries_gained": 0}).select(
+        *schemas.FACT_STATS.columns,
+        gained.alias("salary_gained"),
+        (per_copy * is_regular).cast("int").alias("awards_gained"),
+        (F.col("injuries_gained") * is_regular).cast("int").alias("injuries_gained"),
     )
 
 

@@ -12,6 +12,10 @@ from courtmart.sources.inputs import read_input
 COUNTS = ["rk", *(name for name, kind in schemas.MEASURES.items() if kind == "int")]
 RATES = [name for name in schemas.MEASURES if name not in COUNTS]
 
+# Cells that are empty or that their digits alone spell out: whole counts, and rates in tenths.
+_PLAIN = {"counts": "[0-9]{0,9}+", "rates": r"(?:[0-9]{1,9}+\.[0-9])?+"}
+_PLAIN_LINE = rf"\A(?:{_PLAIN['counts']}A){{{len(COUNTS)}}}(?:{_PLAIN['rates']}A){{{len(RATES)}}}\z"
+
 
 def typed_lines(stats: DataFrame) -> DataFrame:
     """Every raw line, repeats included, with the name split and the measures typed."""
@@ -47,6 +51,58 @@ def read_cells(packed: DataFrame) -> DataFrame:
     return packed.withColumns({"counts": counts, "rates": rates})
 
 
+def squeeze_cells(packed: DataFrame) -> DataFrame:
+    """Shrink the packed texts for a shuffle. Lines are equal afterwards only if they were before.
+
+    Plain cells move into the binary ``digits`` at half a byte a digit, each closed by an A. Any
+    other cell is an E there and stays in its array; a line without one has no arrays.
+    """
+
+    def is_plain(name: str, cell: Column) -> Column:
+        return cell.rlike(rf"\A{_PLAIN[name]}\z")
+
+    def marked(name: str) -> Column:
+        return F.transform(name, lambda cell: F.when(is_plain(name, cell), cell).otherwise("E"))
+
+    def others(name: str) -> Column:
+        return F.transform(name, lambda cell: F.when(~is_plain(name, cell), cell))
+
+    def joined(*arrays: Column | str) -> Column:
+        return F.concat_ws("A", *(F.array_join(cells, "A", "E") for cells in arrays), F.lit(""))
+
+    has_others = F.col("_has_others")
+    text = F.when(has_others, joined(*map(marked, _PLAIN))).otherwise(F.col("_text"))
+    # The F sets leading zeros apart from the one that pads an odd length.
+    digits = F.unhex(F.concat(F.lit("F"), F.replace(text, F.lit("."))))
+    return (
+        packed.withColumn("_text", joined(*_PLAIN))
+        .withColumn("_has_others", ~F.col("_text").rlike(_PLAIN_LINE))
+        .withColumn("digits", digits)
+        .withColumns({name: F.when(has_others, others(name)) for name in _PLAIN})
+        .drop("_text", "_has_others")
+    )
+
+
+def read_squeezed_cells(squeezed: DataFrame) -> DataFrame:
+    """``read_cells`` for the result of ``squeeze_cells``."""
+
+    def count(cell: Column, index: Column) -> Column:
+        other = read_whole_number(F.get("counts", index))
+        return F.when(cell == "E", other).when(cell != "", cell.cast("int"))
+
+    def rate(cell: Column, index: Column) -> Column:
+        other = read_number(F.get("rates", index))
+        return F.when(cell == "E", other).when(cell != "", cell.cast("long") / 10)
+
+    counts = F.transform(F.slice("_cells", 1, len(COUNTS)), count)
+    rates = F.transform(F.slice("_cells", len(COUNTS) + 1, len(RATES)), rate)
+    return (
+        squeezed.withColumn("_cells", F.split(F.substring_index(F.hex("digits"), "F", -1), "A"))
+        .withColumns({"counts": counts, "rates": rates})
+        .drop("digits", "_cells")
+    )
+
+
 def unpack_cells(packed: DataFrame) -> DataFrame:
     """Give each packed cell its column again."""
     counts = (f"counts[{index}] AS {name}" for index, name in enumerate(COUNTS))

@@ -14,7 +14,7 @@ from courtmart.plans.build import JOBS, run_attempt, team_overview, with_depende
 from courtmart.plans.gold.marts import MartSettings
 from courtmart.plans.gold.refresh import pull_job
 from courtmart.plans.jobs import Job, downstream_of
-from courtmart.sources.inputs import read_input, read_inputs
+from courtmart.sources.inputs import read_inputs
 from courtmart.sources.warehouse import Warehouse
 
 WHOLE_TABLE = "All"
@@ -74,8 +74,7 @@ def season_rollover(
     """The overview of the marts after building from the raw tables and opening the next season."""
     warehouse = Warehouse.scratch(spark)
     warehouse.mount(data_dir, schemas.SALARIES, schemas.AWARDS, schemas.INJURIES)
-    for table in (schemas.TEAMS, schemas.SEASONS, schemas.PLAYER_STATS):
-        warehouse.replace(table, read_input(spark, data_dir, table))
+    warehouse.copy_in(data_dir, schemas.TEAMS, schemas.SEASONS, schemas.PLAYER_STATS)
     run_attempt(warehouse, downstream_of(schemas.RAW_TABLES, JOBS))
 
     delivered = read_inputs(spark, data_dir, schemas.CSV_FILES, schemas.STAT_RELOADS)

@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from courtmart import storage
+from courtmart.session import unless_set
 from courtmart.sources import labels
 from courtmart.sources.inputs import MARKER, read_input
 from courtmart.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
+# A task sorts its rows by partition only once it has this many files open.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+
 
 class Warehouse:
     """The tables under ``location``, known to the catalog as ``<prefix><layer>.<name>``.
@@ -129,6 +133,15 @@ class Warehouse:
         for partition in before and before & self._first_files(table):
             self.empty_partition(table, partition.asDict())
 
+    def copy_in(self, data_dir: str, *tables: Table) -> None:
+        """Replace ``tables`` by those of an input folder. Unlike mounted ones, they can be written.
+
+        Nothing is shuffled: each split of the input becomes one file per partition that it holds.
+        """
+        with unless_set(self.spark, _OPEN_FILES):
+            for table in tables:
+                self.replace(table, read_input(self.spark, data_dir, table), grouped=True)
+
     def create_as(self, layer: str, name: str, rows: DataFrame) -> Table:
         """Create or replace a table whose schema is that of a query, and return its declaration."""
         table = Table(layer, name, dict(rows.dtypes))
@@ -220,7 +233,8 @@ class Warehouse:
         self.spark.sql(
             f"""
             CREATE TABLE IF NOT EXISTS {self.name(table)} ({labels.stored_schema(table)})
-            USING parquet OPTIONS (partitionOverwriteMode 'dynamic') {layout} LOCATION :folder
+            USING parquet OPTIONS (partitionOverwriteMode 'dynamic', compression 'zstd')
+            {layout} LOCATION :folder
             """,
             args={"folder": self.path(table)},
         )
