@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from courtmart import schemas
+from courtmart.session import SMALL_ARROW_BATCHES, unless_set
 from courtmart.sources.tables import Table
 from courtmart.sources.warehouse import Warehouse
 
@@ -53,7 +54,9 @@ def run_jobs(
     writers = {job.table: job for job in jobs}
     order = TopologicalSorter({job.table: job.reads for job in jobs}).static_order()
     outcomes: dict[Table, Future] = {}
-    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+    # Set around all jobs: they share the session, so one that ends must not lift the bound.
+    small_batches = unless_set(warehouse.spark, SMALL_ARROW_BATCHES)
+    with small_batches, ThreadPoolExecutor(max(len(jobs), 1)) as pool:
         for job in filter(None, map(writers.get, order)):
             upstream = [outcomes[table] for table in job.reads if table in outcomes]
             # Wrapped anew for each job, so that no two threads share their Spark properties.
