@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtmart import schemas
+from courtmart.session import SMALL_ARROW_BATCHES, unless_set
 from courtmart.sources import sites
 from courtmart.sources.inputs import read_input
 from courtmart.sources.merges import merge_into
@@ -41,12 +42,13 @@ def upsert_crawl(warehouse: Warehouse, fetches: DataFrame) -> None:
         .withColumn("first_seen", F.col("crawl_date"))
         .withColumnRenamed("crawl_date", "last_seen")
     )
-    merge_into(
-        warehouse,
-        INJURY_STATUS,
-        _one_per_report(sightings),
-        lambda stored, new: _one_per_report(stored.unionByName(new)),
-    )
+    with unless_set(warehouse.spark, SMALL_ARROW_BATCHES):
+        merge_into(
+            warehouse,
+            INJURY_STATUS,
+            _one_per_report(sightings),
+            lambda stored, new: _one_per_report(stored.unionByName(new)),
+        )
 
 
 def upsert_crawls(warehouse: Warehouse, fetches: DataFrame) -> None:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from courtmart import schemas
 from courtmart.plans.bronze.batches import LoadLog, is_among, latest_batches, log_batch
 from courtmart.plans.jobs import Job, run_alone
+from courtmart.session import SMALL_ARROW_BATCHES, unless_set
 from courtmart.sources import sites
 from courtmart.sources.pages import page_rows, site_pages
 from courtmart.sources.tables import Table
@@ -25,7 +26,7 @@ EPOCH = date(1970, 1, 1)
 
 def current_rows(fetches: DataFrame, layout: sites.Layout) -> DataFrame:
     """Per partition of a site's table, the records of the latest crawl that yields any."""
-    pages = checkpoint(site_pages(fetches, layout))
+    pages = _stored_pages(fetches, layout)
     latest = latest_batches(pages, layout.table, "crawl_date", rows=F.size("records"))
     return page_rows(latest, layout).drop("crawl_date")
 
@@ -67,7 +68,7 @@ def _write_latest(
     if not crawls:
         return
     table, chosen = layout.table, {}
-    pages = checkpoint(site_pages(fetches.where(F.col("crawl_date").isin(list(crawls))), layout))
+    pages = _stored_pages(fetches.where(F.col("crawl_date").isin(list(crawls))), layout)
     sizes = pages.groupBy("crawl_date", *table.partition_by).agg(F.sum(F.size("records")))
     for day, *labels, rows in sorted(sizes.collect()):
         if loaded := rows > 0 and log.offer(tuple(labels), _as_of(day), crawls[day]):
@@ -78,6 +79,12 @@ def _write_latest(
     warehouse.overwrite_partitions(table, page_rows(latest, layout))
 
 
+def _stored_pages(fetches: DataFrame, layout: sites.Layout) -> DataFrame:
+    """The site's pages, parsed once and a few megabytes at a time."""
+    with unless_set(fetches.sparkSession, SMALL_ARROW_BATCHES):
+        return checkpoint(site_pages(fetches, layout))
+
+
 def _as_of(day: date) -> int:
     return (day - EPOCH) // timedelta(microseconds=1)
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from courtmart import schemas
 from courtmart.operators.joins import lookup_join
 from courtmart.plans.bronze.batches import latest_batches
+from courtmart.session import SMALL_ARROW_BATCHES, unless_set
 from courtmart.sources import sites
 from courtmart.sources.fetches import PAGE_KEY, earliest_per_url
 from courtmart.sources.merges import complete_pending, revise_partitions
@@ -51,7 +52,8 @@ def salary_fetches(fetches: DataFrame) -> DataFrame:
 def add_fetches(warehouse: Warehouse, fetches: DataFrame, batch_id: int) -> None:
     """Store a batch's pages and bring the seasons that they affect up to date."""
     arrived = site_pages(fetches, sites.SALARIES).withColumn("batch_id", F.lit(batch_id))
-    warehouse.overwrite_partitions(SALARY_PAGES, arrived)
+    with unless_set(warehouse.spark, SMALL_ARROW_BATCHES):
+        warehouse.overwrite_partitions(SALARY_PAGES, arrived)
 
     complete_pending(warehouse, LIVE_SALARIES)
     stored = warehouse.read(SALARY_PAGES)

@@ -8,7 +8,7 @@ from courtmart import schemas
 from courtmart.plans.bronze import audit, page_loads
 from courtmart.plans.jobs import run_jobs
 from courtmart.session import SMALL_ARROW_BATCHES
-from courtmart.sources import pages
+from courtmart.sources import pages, sites
 from courtmart.sources.markup import table_parts
 from tests.support import fetch, rows_of, salary_page, table_frame
 
@@ -40,3 +40,9 @@ def test_jobs_side_by_side_get_small_batches_and_leave_no_setting(spark, warehou
     run_jobs(warehouse, [page_loads.AWARDS_LOAD, page_loads.SALARIES_LOAD, audit.QUARANTINE_JOB])
     assert warehouse.read(schemas.SALARIES).count() == PAGES
     assert all(spark.conf.get(name, None) is None for name in SMALL_ARROW_BATCHES)
+
+
+def test_a_load_outside_a_job_gets_small_batches(warehouse, long_pages):
+    page_loads.load_crawls(warehouse, schemas.SALARIES, long_pages, sites.SALARIES)
+    assert warehouse.read(schemas.SALARIES).count() == PAGES
+    assert page_loads.current_rows(long_pages, sites.SALARIES).count() == PAGES
