@@ -10,7 +10,7 @@ from courtmart.sources.inputs import read_input
 from courtmart.sources.pages import read_pages
 from courtmart.sources.sites import LAYOUTS
 from courtmart.sources.tables import Table, text_columns
-from courtmart.storage import checkpoint
+from courtmart.storage import scratch_table
 
 # The row_idx under which a page that was rejected as a whole is listed.
 WHOLE_PAGE = -1
@@ -76,7 +76,7 @@ def batch_outcomes(fetches: DataFrame) -> DataFrame:
 
 def header_variants(fetches: DataFrame) -> DataFrame:
     """Each distinct header of each site, with how many pages and which crawls showed it."""
-    return (
+    return scratch_table(
         read_pages(fetches, LAYOUTS)
         .groupBy("site", F.col("header").alias("header_cells"))
         .agg(
@@ -95,7 +95,7 @@ def displaced_pages(fetches: DataFrame) -> DataFrame:
     """
     entry = ["site", "menu_text"]
     loaded_on = F.when(F.size("records") > 0, F.col("crawl_date"))
-    urls = checkpoint(
+    urls = scratch_table(
         read_pages(fetches, LAYOUTS)
         .groupBy(*entry, "url")
         .agg(

@@ -9,6 +9,7 @@ from courtmart.functions.values import read_whole_number, trim_white_space
 from courtmart.sources.fetches import earliest_per_url, successes
 from courtmart.sources.inputs import read_input, spread
 from courtmart.sources.markup import find_elements
+from courtmart.storage import scratch_table
 
 # The warehouse covers seasons from this year on.
 FIRST_YEAR = 2000
@@ -96,11 +97,12 @@ def further_salary_pages(fetches: DataFrame) -> DataFrame:
     url = F.col("url")
     first_pages = fetches.where((F.col("site") == "salaries") & ~url.contains("/page/"))
     pagers = find_elements(F.col("html"), ".page-numbers")
-    pages = earliest_per_url(
+    candidates = (
         successes(spread(first_pages))
         .withColumn("pager", trim_white_space(F.get(pagers, 0)["text"]))
         .drop("html")
     )
+    pages = scratch_table(earliest_per_url(candidates))
     pager = F.when(F.col("pager").rlike(PAGER_TEXT), F.col("pager"))
     shown, total = (F.substring_index(pager, " ", end).cast("int") for end in (1, -1))
     numbers = F.when(total > shown, F.sequence(shown + 1, total))

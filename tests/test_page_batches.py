@@ -46,3 +46,10 @@ def test_a_load_outside_a_job_gets_small_batches(warehouse, long_pages):
     page_loads.load_crawls(warehouse, schemas.SALARIES, long_pages, sites.SALARIES)
     assert warehouse.read(schemas.SALARIES).count() == PAGES
     assert page_loads.current_rows(long_pages, sites.SALARIES).count() == PAGES
+
+
+def test_the_audit_and_the_page_reports_get_small_batches(warehouse, long_pages):
+    audit.LOAD_AUDIT_JOB.run(warehouse.mount_rows(schemas.PAGE_FETCHES, long_pages))
+    assert rows_of(warehouse.read(audit.LOAD_AUDIT), "page_count", "row_count") == [(PAGES, PAGES)]
+    assert rows_of(audit.header_variants(long_pages), "page_count") == [(PAGES,)]
+    assert audit.displaced_pages(long_pages).isEmpty()
