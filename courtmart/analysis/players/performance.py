@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from courtmart import schemas
 from courtmart.functions.exact import MILLION, millionths
 from courtmart.functions.seasons import POST, REGULAR
-from courtmart.operators.ranking import top_per_group
+from courtmart.operators.ranking import contenders, top_per_group
 from courtmart.plans.silver.stat_lines import distinct_lines, named_lines
 from courtmart.sources.inputs import read_input, spread
 
@@ -37,10 +37,11 @@ def leaders(stats: DataFrame, measures: Sequence[str] = LEADER_MEASURES, k: int
     player = [*schemas.PERIOD, "player"]
     board = [*schemas.PERIOD, "measure_name"]
     best = (
-        named_lines(stats)
-        .groupBy(*player)
-        .agg(*(F.max(name).alias(name) for name in measures))
-        .unpivot(player, list(measures), "measure_name", "best_value")
+        contenders(named_lines(stats), schemas.PERIOD, "player", measures, k)
+        .unpivot(player, list(measures), "measure_name", "value")
+        .where(F.col("value").isNotNull())
+        .groupBy(*board, "player")
+        .agg(F.max("value").alias("best_value"))
     )
     ranked = top_per_group(best, board, "best_value", k, "leader_rank")
     return ranked.select(*board, "player", "best_value", "leader_rank")

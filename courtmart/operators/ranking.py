@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtmart.functions.exact import comparable_mean
 from courtmart.operators.joins import lookup_join
-from courtmart.storage import checkpoint
+from courtmart.storage import checkpoint, scratch_table
+
+BUCKETS_PER_PLACE = 16
 
 
 def top_groups(rows: DataFrame, by: str, column: str, k: int) -> DataFrame:
@@ -17,6 +19,33 @@ def top_groups(rows: DataFrame, by: str, column: str, k: int) -> DataFrame:
     return lookup_join(rows, chosen, [by], "left_semi")
 
 
+def contenders(
+    rows: DataFrame, by: Sequence[str], member: str, columns: Sequence[str], k: int
+) -> DataFrame:
+    """The rows with nulls for values too low to put a ``member`` among its group's best ``k``.
+
+    Members are hashed into buckets. The ``k`` highest bucket maxima belong to ``k`` different
+    members, so no lower value can place. Finding that floor takes no memory per member, but reads
+    ``rows`` once more.
+    """
+    floors = {name: f"_floor_{name}" for name in columns}
+    bucket = F.pmod(F.xxhash64(member), F.lit(BUCKETS_PER_PLACE * max(k, 1))).alias("_bucket")
+
+    def kth_highest(name: str) -> Column:
+        return F.get(F.sort_array(F.collect_list(name), asc=False), k - 1).alias(floors[name])
+
+    def if_high_enough(name: str) -> Column:
+        return F.when(F.col(name) >= F.coalesce(floors[name], name), F.col(name))
+
+    maxima = rows.groupBy(*by, bucket).agg(*(F.max(name).alias(name) for name in columns))
+    per_group = scratch_table(maxima.groupBy(*by).agg(*map(kth_highest, columns)))
+    return (
+        lookup_join(rows, per_group, by)
+        .withColumns({name: if_high_enough(name) for name in columns})
+        .drop(*floors.values())
+    )
+
+
 def top_per_group(rows: DataFrame, by: Sequence[str], column: str, k: int, name: str) -> DataFrame:
     """The rows whose descending rank within their group is at most ``k``, ties included.
 

@@ -70,6 +70,16 @@ def test_summary_with_median(spark, records, values_by_group, either_scan):
     ]
 
 
+def test_contenders_are_few_and_include_the_best_value_of_every_leader(spark):
+    many = [("many", member, member // 2) for member in range(4000)]
+    one_member = [("many", -1, 5000 + line) for line in range(20)]
+    few = [("few", 1, 3), ("few", 2, None)]
+    rows = frame(spark, "grp string, member int, value int", many + one_member + few)
+    kept = set(rows_of(ranking.contenders(rows, ["grp"], "member", ["value"], 4).dropna()))
+    assert kept >= {*many[-4:], one_member[-1], few[0]}
+    assert len(kept) < 40
+
+
 def test_top_per_group_keeps_ties(spark, records, values_by_group):
     ranks = {
         (group, place): 1 + sum(other > value for other in values_by_group[group])
