@@ -40,22 +40,26 @@ def dossiers(warehouse: Warehouse, player: str | None = None) -> DataFrame:
         chosen &= F.col("player") == player
     fact = warehouse.read(schemas.FACT_STATS).where(chosen)
 
-    def referred(dimension: Table, key: str, keys: Column, *columns: str) -> DataFrame:
-        references = fact.select(*PLAYER_SEASON, keys.alias(key)).distinct()
+    def spelt_out(references: DataFrame, dimension: Table, key: str, *columns: str) -> DataFrame:
         rows = warehouse.read(dimension).select(key, *columns)
         return lookup_join(references, rows, [key], "left").drop(key)
 
+    def listed(keys: str, key: str) -> DataFrame:
+        return fact.select(*PLAYER_SEASON, F.explode(F.array_distinct(keys)).alias(key))
+
     def names(column: str) -> Column:
         return F.sort_array(F.collect_set(column))
 
+    lines = fact.select(*PLAYER_SEASON, "salary_sk", "team_sk", "season_sk")
+    lines = spelt_out(lines, schemas.DIM_SALARY, "salary_sk", "salary")
+    lines = spelt_out(lines, schemas.DIM_TEAMS, "team_sk", "team_name")
+    lines = spelt_out(lines, schemas.DIM_SEASONS, "season_sk", "champion")
+    # A repeated reference changes no set or maximum, only the sum of days.
+    injuries = listed("injury_sks", "injury_sk").distinct()
     parts = [
-        referred(schemas.DIM_TEAMS, "team_sk", F.col("team_sk"), "team_name"),
-        referred(schemas.DIM_SEASONS, "season_sk", F.col("season_sk"), "champion"),
-        referred(schemas.DIM_SALARY, "salary_sk", F.col("salary_sk"), "salary"),
-        referred(schemas.DIM_AWARDS, "award_sk", F.explode("award_sks"), "award"),
-        referred(
-            schemas.DIM_INJURIES, "injury_sk", F.explode("injury_sks"), "injury", "days_missed"
-        ),
+        lines,
+        spelt_out(listed("award_sks", "award_sk"), schemas.DIM_AWARDS, "award_sk", "award"),
+        spelt_out(injuries, schemas.DIM_INJURIES, "injury_sk", "injury", "days_missed"),
     ]
     is_champion = F.array_contains(names("team_name"), F.max("champion"))
     return (

@@ -137,3 +137,8 @@ def test_scans_read_only_what_they_need(spark, plan_of):
     assert "ReadSchema: struct<message:string>" in level
     assert "EqualTo(player," in plan_of(lookups.player_salary_lookup(spark, DATA_DIR))
     assert "rk:" not in plan_of(history.season_salaries(spark, DATA_DIR))
+
+
+def test_dossiers_read_the_fact_once_for_its_single_keys_and_once_per_key_list(spark, plan_of):
+    plan = plan_of(lookups.player_dossiers(spark, DATA_DIR))
+    assert len(re.findall(r"^\(\d+\) Scan parquet .*fact_stats", plan, re.MULTILINE)) == 3
